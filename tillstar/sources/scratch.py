@@ -1,0 +1,41 @@
+"""Working space on storage that every executor shares and that outlives the loss of any of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    master = spark.conf.get("spark.master")
+    return master == "local" or master.startswith("local[")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if runs_in_one_process(spark):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application."""
+    return storage.make_temporary_folder(spark, _shared_folder(spark), f"tillstar-{purpose}")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to a scratch table and read them back.
+
+    This cuts the lineage, pins values that a recomputation could change, and tells the optimizer the real
+    size of the rows, so that it can choose a broadcast join where they are small.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

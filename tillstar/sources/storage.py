@@ -1,0 +1,40 @@
+"""The few questions that jobs ask of a file system, for any location that Spark can read."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists. A file system that cannot answer raises."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below a folder; none if the folder does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that the folder exists and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder of a new, unique name below `parent`; it goes away when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
