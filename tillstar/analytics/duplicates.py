@@ -1,5 +1,7 @@
 """Finding customers who are stored more than once."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 
 from tillstar.functions.measures import named
@@ -7,7 +9,9 @@ from tillstar.functions.text import folded
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.sources.scratch import materialize
 
-# Customers who agree in all parts of one of these are compared. Any one field may be wrong or missing.
+PERSONAL_FIELDS = ("first_name", "last_name", "country", "postal_code", "pet_type", "pet_name", "pet_breed", "age")
+
+# Customers who have all parts of one of these keys, and agree in them, form a block.
 BLOCKING_KEYS = (
     ("email",),
     ("mailbox",),
@@ -57,20 +61,30 @@ def likely_duplicates(customers: DataFrame, min_score: float = 0.8) -> DataFrame
 
 def _profiles(customers: DataFrame) -> DataFrame:
     """Each customer's folded fields. The mailbox is the email without host, dots and a '+' suffix."""
-    texts = ("email", "first_name", "last_name", "country", "postal_code", "pet_type", "pet_name", "pet_breed")
-    fields = [f"{folded(f'customer_{name}')} AS {name}" for name in texts]
-    mailbox = f"nullif(regexp_replace({folded('customer_email')}, r'(?s)[+@].*|\\.', ''), '') AS mailbox"
-    return customers.selectExpr("customer_id", f"struct({', '.join(fields)}, {mailbox}, customer_age AS age) AS profile")
+    fields = {name: folded(f"customer_{name}") for name in ("email", *PERSONAL_FIELDS)}
+    fields["age"] = "customer_age"
+    fields["mailbox"] = rf"nullif(regexp_replace({fields['email']}, r'(?s)[+@].*|\.', ''), '')"
+    profile = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return customers.selectExpr("customer_id", f"struct({profile}) AS profile")
+
+
+def _blocks() -> str:
+    """The hashes of the blocks that a profile is in, with nulls for the keys that it lacks.
+
+    Beside the `BLOCKING_KEYS`, named customers who agree in all personal fields but one form a block. Those
+    blocks are so narrow that an older namesake cannot come between two rows of one person.
+    """
+    keys = [(" AND ".join(f"{part} IS NOT NULL" for part in key), key) for key in BLOCKING_KEYS]
+    is_named = "first_name IS NOT NULL AND last_name IS NOT NULL"
+    keys += [(is_named, key) for key in combinations(PERSONAL_FIELDS, len(PERSONAL_FIELDS) - 1)]
+    hashes = (f"IF({needs}, xxhash64({number}, {', '.join(key)}), NULL)" for number, (needs, key) in enumerate(keys))
+    return f"array({', '.join(hashes)})"
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    blocks = ", ".join(
-        f"IF({' AND '.join(f'{part} IS NOT NULL' for part in key)}, xxhash64({number}, {', '.join(key)}), NULL)"
-        for number, key in enumerate(BLOCKING_KEYS)
-    )
     members = (
         profiles.select("customer_id", "profile.*")
-        .selectExpr("customer_id AS customer_b", f"explode(array({blocks})) AS block")
+        .selectExpr("customer_id AS customer_b", f"explode({_blocks()}) AS block")
         .where("block IS NOT NULL")
     )
     oldest = members.groupBy("block").agg(*named(customer_a="min(customer_b)", size="count(*)")).where("size > 1")

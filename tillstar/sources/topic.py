@@ -4,6 +4,7 @@
 result in whatever order the messages reach them.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -65,6 +66,14 @@ class KafkaTopic:
     max_messages_per_batch: int = 2_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> "KafkaTopic":
+        """The topic at `kafka://<host:port>[,<host:port>...]/<name>`."""
+        parts = re.fullmatch(r"kafka://([^/]+)/([^/]+)", address)
+        if parts is None:
+            raise ValueError(f"expected kafka://<servers>/<topic>, got {address!r}")
+        return cls(spark, *parts.groups())
+
     def read_stream(self) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
