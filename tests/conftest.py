@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import made_up
-from tests.support.session import NO_BROADCAST, settings
-from tillstar.sources.scratch import SHARED_FOLDER_SETTING
+from tests.support.session import NO_BROADCAST
+from tillstar.runtime.scratch import SHARED_FOLDER_SETTING
+from tillstar.runtime.session import settings
 
 
 @pytest.fixture(scope="session")

@@ -1,27 +1,11 @@
 """Session settings and plans."""
 
 import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(frame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as output:

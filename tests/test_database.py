@@ -3,10 +3,10 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
-from tests.support.session import settings
 from tillstar.marts.catalog import MARTS
 from tillstar.marts.export import export_marts
 from tillstar.plans.database_sync import import_star
+from tillstar.runtime.session import settings
 from tillstar.sources.database import Database
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sql_text import sql_text

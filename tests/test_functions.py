@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tests.support.made_up import frame
-from tests.support.session import settings
 from tillstar.functions import parsing, text
 from tillstar.functions.dates import utc_day
 from tillstar.functions.measures import money_sum
+from tillstar.runtime.session import settings
 
 
 def evaluate(spark, expression, values, sql_type="string") -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of
 from tests.support.made_up import frame
-from tests.support.session import plan_of, settings
+from tests.support.session import plan_of
 from tillstar.operators import lookup
 from tillstar.operators.components import linked_groups
 from tillstar.operators.cooccurrence import frequent_pairs
@@ -15,6 +15,7 @@ from tillstar.operators.dedup import first_per_key, last_per_key
 from tillstar.operators.ids import fill_ids, highest
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
 from tillstar.operators.ordered import in_slices, running_totals
+from tillstar.runtime.session import settings
 
 
 def largest_share(rows, by=None) -> float:

@@ -117,3 +117,11 @@ def test_the_watcher_loads_each_file_once(spark, landing, land, staging, tmp_pat
 
     assert staged_ids(spark, staging) == [1, 2, 2, 3]
     assert load_staging(landing, staging) == 0
+
+
+def test_the_watcher_copes_with_a_long_list_of_staged_files(spark, landing, land, staging, tmp_path, as_on_a_cluster):
+    land("MOCK_DATA_1.csv", 1)
+    load_staging(landing, staging)
+    land("MOCK_DATA_2.csv", 2)
+    watch_landing(landing, staging, str(tmp_path / "checkpoint"))
+    assert staged_ids(spark, staging) == [1, 2]

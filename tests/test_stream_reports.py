@@ -6,8 +6,8 @@ from tillstar.sources.stream_folder import MergedTable, StreamFolder
 from tillstar.sources.topic import FolderTopic
 from tillstar.sql_text import sql_text
 from tillstar.streaming import reports
+from tillstar.streaming.drill import deliveries
 from tillstar.streaming.redeliveries import RedeliveryFilter
-from tillstar.streaming.replay import deliveries
 
 
 @pytest.fixture

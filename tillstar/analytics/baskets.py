@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.concurrency import run_together
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.scratch import materialize
 
 
 def bought_together(facts: DataFrame, min_baskets: int = 3) -> DataFrame:

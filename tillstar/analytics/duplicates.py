@@ -4,10 +4,10 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.functions.text import folded
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 PERSONAL_FIELDS = ("first_name", "last_name", "country", "postal_code", "pet_type", "pet_name", "pet_breed", "age")
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month
-from tillstar.functions.measures import named
 from tillstar.operators.frames import figures_table
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.

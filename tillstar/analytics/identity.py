@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import money_sum, named, sale_totals
+from tillstar.functions.columns import named
+from tillstar.functions.measures import money_sum, sale_totals
 from tillstar.functions.text import folded
 from tillstar.operators.components import linked_groups
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 
 def store_groups(stores: DataFrame, facts: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month
-from tillstar.functions.measures import cents, merged_totals, named, sale_totals
+from tillstar.functions.measures import cents, merged_totals, sale_totals
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.ordered import running_totals
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 
 def category_leaders(facts: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:

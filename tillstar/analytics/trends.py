@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import cents, merged_totals, named, sale_totals
+from tillstar.functions.columns import named
+from tillstar.functions.measures import cents, merged_totals, sale_totals
 from tillstar.plans.flatten import with_attributes
 from tillstar.sources.warehouse import Warehouse
 

@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.marts import export, reconcile, refresh
 from tillstar.marts.catalog import MARTS
-from tillstar.plans import batch_run, compaction, database_sync, dimensions, facts, flatten, key_map, reloads, strict_star
+from tillstar.plans import (
+    batch_run,
+    compaction,
+    database_sync,
+    dimensions,
+    facts,
+    flatten,
+    key_map,
+    reloads,
+    strict_star,
+)
 from tillstar.plans import staging as staging_table
 from tillstar.quality import integrity, quarantine
 from tillstar.query_index import all_queries

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 
 
 def sale_month() -> list[Column]:

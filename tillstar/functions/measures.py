@@ -1,7 +1,8 @@
 """Money and the other measures of a sale."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tillstar.functions.columns import named
 
 UNIT_PRICE = "IF(sale_quantity > 0, try_divide(sale_total_price, sale_quantity), NULL)"
 
@@ -22,11 +23,6 @@ def money_sum(amount: str) -> str:
     return f"(sum({whole}) / 100 + sum(nanvl(({amount}) - {whole} / 100, 0)))"
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns with the given names."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
-
-
 def sale_totals() -> list[Column]:
     """Aggregates over sales: `sale_count`, `total_quantity` and `total_revenue`."""
     return named(

@@ -1,6 +1,6 @@
 """Lenient conversion of text to numbers and dates: what does not parse becomes null."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from tillstar.functions.text import stripped
 from tillstar.schema import SALE_FIELDS
@@ -61,12 +61,15 @@ def to_type(text: str, sql_type: str, date_formats: Sequence[str]) -> str:
     raise ValueError(f"no parser for type {sql_type!r}")
 
 
-def typed_record(date_formats: Sequence[str], text_rule: Callable[[str], str] = str) -> list[str]:
-    """The projection from a raw record to `source_id` and the typed sale fields.
+def typed_record(
+    date_formats: Sequence[str], text_rule: Callable[[str], str] = str, fields: Iterable[str] = SALE_FIELDS
+) -> list[str]:
+    """The projection from a raw record to `source_id` and the typed sale `fields`.
 
     `text_rule` maps the name of a text field to its expression; by default text stays as it is.
     """
     values = {"source_id": to_integer("id", "bigint")}
-    for name, sql_type in SALE_FIELDS.items():
+    for name in fields:
+        sql_type = SALE_FIELDS[name]
         values[name] = text_rule(name) if sql_type == "string" else to_type(name, sql_type, date_formats)
     return [f"{value} AS {name}" for name, value in values.items()]

@@ -15,7 +15,7 @@ def stripped(text: str) -> str:
 
 def is_blank(text: str) -> str:
     """True for empty text and pure white space, null for null."""
-    return f"({stripped(text)} = '')"
+    return f"(trim(LEADING '{WHITE_SPACE}' FROM {text}) = '')"
 
 
 def null_if_blank(text: str) -> str:

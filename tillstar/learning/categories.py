@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from tillstar.functions.text import folded
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 # The model holds one weight per category and word, for at most this many of the commonest words.
 VOCABULARY_SIZE = 1 << 16

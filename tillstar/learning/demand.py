@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
-from tillstar.sources.scratch import materialize
+from tillstar.functions.columns import named
+from tillstar.runtime.scratch import materialize
 
 # Spans are whole weeks, so that they weigh all weekdays alike.
 LEVEL_DAYS = 56

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.concurrency import run_together
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.ordered import running_totals
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.scratch import materialize
 
 # A rule "who bought a will like b" must hold at least this share of a's links, so a has at most 100 rules.
 MIN_CONFIDENCE = 0.01

@@ -7,8 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import named
-from tillstar.sources.scratch import materialize
+from tillstar.functions.columns import named
+from tillstar.runtime.scratch import materialize
 
 # Aggregates over a customer's visits, in terms of `age`: the days by which a visit precedes the cutoff.
 FEATURES = {

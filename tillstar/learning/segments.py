@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import money_sum, named
-from tillstar.sources.scratch import materialize
+from tillstar.functions.columns import named
+from tillstar.functions.measures import money_sum
+from tillstar.runtime.scratch import materialize
 
 MEASURES = ("recency_days", "orders_count", "total_spent")
 

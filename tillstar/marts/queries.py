@@ -6,8 +6,8 @@ from tillstar.marts import reconcile, refresh
 from tillstar.marts.catalog import MARTS
 from tillstar.marts.export import export_marts
 from tillstar.operators.frames import figures_table
+from tillstar.runtime.scratch import scratch_folder
 from tillstar.sources import feeds
-from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 

@@ -7,7 +7,8 @@ product. A difference therefore points at a stale mart or at facts that have los
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import merged_totals, named, sale_totals
+from tillstar.functions.columns import named
+from tillstar.functions.measures import merged_totals, sale_totals
 from tillstar.marts.ranking import top
 from tillstar.operators.frames import labelled, union_all
 from tillstar.schema import PRODUCT

@@ -7,8 +7,9 @@ Spark, down to the scan.
 
 from pyspark.sql import Column, DataFrame
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month
-from tillstar.functions.measures import UNIT_PRICE, money_sum, named, sale_totals
+from tillstar.functions.measures import UNIT_PRICE, money_sum, sale_totals
 from tillstar.schema import Dimension
 from tillstar.sources.warehouse import Warehouse
 

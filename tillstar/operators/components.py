@@ -8,9 +8,9 @@ import itertools
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 # Once the contracted graph has no more edges than this, one task finishes it in less time than a pass takes.
 REMAINDER_EDGES = 100_000

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import shuffle_partitions
 
 TILE_ITEMS = 128
 
@@ -53,7 +54,7 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
 def _pairs_across(tiles: DataFrame) -> DataFrame:
     later = tiles.where("tile > 0").selectExpr("basket", "items AS others", "explode(sequence(0, tile - 1)) AS tile")
     # A fixed partition count: these rows are few but expand greatly, so Spark must not merge them by size.
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(tiles.sparkSession)
     return (
         tiles.where("tiles > 1")
         .join(later, ["basket", "tile"])

@@ -1,4 +1,4 @@
-"""Small helpers for assembling reports."""
+"""Small helpers for assembling and dividing DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.runtime.session import cores
 from tillstar.schema import Columns, ddl
 
 
@@ -23,3 +24,17 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 def figures_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """A job's own few figures, such as its row counts, as a table that needs no Python worker to be read."""
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]), ddl(columns))
+
+
+def has_few_files(table: DataFrame) -> bool:
+    """Whether a stored table has too few files to keep the cluster busy.
+
+    Spark cannot split a Parquet row group, and a file may be just one. Work that is heavy per row gains
+    more from spreading such a table than the shuffle costs.
+    """
+    return len(table.inputFiles()) < cores(table.sparkSession)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """`rows` divided evenly among all cores by a unique column, which sends a retried task the same rows."""
+    return rows.repartition(cores(rows.sparkSession), by)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.runtime.session import fits_broadcast, shuffle_partitions
+
 # Keys are counted in this many hash buckets, so that finding the hot ones shuffles a fixed amount per task.
 KEY_BUCKETS = 1 << 16
 # Rows are spread in shares no finer than this; Spark's adaptive skew handling splits what is left.
@@ -47,12 +49,6 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     return rows
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast the table, judging by its size and the session's threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
     """Drop, at the scan, nearly all rows of a large `table` whose key is not in `wanted`.
 
@@ -68,7 +64,7 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_ro
 
 def _salts_per_hot_bucket(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """Per lookup, the key buckets that hold more than one share of the rows, with the shares they hold."""
-    shares = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+    shares = min(4 * shuffle_partitions(rows.sparkSession), MAX_SHARES)
     # Position 0 puts all rows in one bucket, which counts the total in the same pass.
     buckets = ", ".join(["0", *(lookup.bucket for lookup in lookups)])
     largest = (

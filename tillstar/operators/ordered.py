@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import materialize
+from tillstar.runtime.scratch import materialize
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

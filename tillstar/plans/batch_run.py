@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named, sale_totals
+from tillstar.functions.columns import named
+from tillstar.functions.measures import sale_totals
 from tillstar.marts.export import export_marts
 from tillstar.plans.dimensions import load_dimensions
 from tillstar.plans.facts import load_facts

@@ -4,8 +4,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month
-from tillstar.functions.measures import named, sale_totals
+from tillstar.functions.measures import sale_totals
 from tillstar.schema import TRACED_FACTS
 from tillstar.sources.tables import counted, read_table
 

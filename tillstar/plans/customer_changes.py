@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.dedup import last_per_key
 from tillstar.operators.ordered import in_slices
 from tillstar.schema import CUSTOMER

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.concurrency import run_together
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.ids import fill_ids, highest
+from tillstar.runtime.concurrency import run_together
 from tillstar.schema import DIMENSIONS, KEY_DEFAULTS, Dimension
 from tillstar.sources.warehouse import Warehouse
 

@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.concurrency import run_together
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.frames import union_all
 from tillstar.plans.dimensions import new_members, with_key_defaults
 from tillstar.quality.integrity import key_violations, require_none
+from tillstar.runtime.concurrency import run_together
 from tillstar.schema import DIMENSIONS, Dimension
 from tillstar.sources.tables import TableFolder
 

@@ -15,10 +15,10 @@ from tillstar.plans.database_sync import mirror_facts
 from tillstar.plans.facts import load_facts
 from tillstar.plans.staging import load_staging, read_staging
 from tillstar.plans.strict_star import build_strict_star
-from tillstar.schema import CUSTOMER, FACTS, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
+from tillstar.runtime.scratch import materialize, scratch_folder
+from tillstar.schema import CUSTOMER, FACTS, PRODUCT, SALE_FIELDS, SELLER, STORE, SUPPLIER, Dimension
 from tillstar.sources import feeds
 from tillstar.sources.database import Database
-from tillstar.sources.scratch import materialize, scratch_folder
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def csv_load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sale files into a new staging table; its records."""
     staging_path = f"{scratch_folder(spark, 'staging')}/sales"
     load_staging(feeds.restored_landing(spark, data_dir), staging_path)
-    return read_staging(spark, staging_path).drop("row_key")
+    return read_staging(spark, staging_path).selectExpr("file_name", "source_id", *SALE_FIELDS)
 
 
 def dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:

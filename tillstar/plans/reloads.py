@@ -6,11 +6,11 @@ Facts are copies of each other if they have a `source_id` and agree in everythin
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.lookup import Lookup, look_up
+from tillstar.runtime.scratch import materialize
 from tillstar.schema import FACTS
-from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import write_table
 
 _CONTENT = [name for name in FACTS if name != "sale_id"]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.parsing import FILE_DATE_FORMATS, typed_record
 from tillstar.operators.ids import highest
+from tillstar.runtime import storage
 from tillstar.schema import STAGED_SALES
-from tillstar.sources import storage
-from tillstar.sources.landing import SALE_FILES, LandingFolder
+from tillstar.sources.landing import ORIGIN, SALE_FILES, FileProgress, LandingFolder
 from tillstar.sources.tables import WriteMode, read_table, write_table
 
-STAGING = {"file_name": "string", **STAGED_SALES}
+STAGING = {**ORIGIN, **STAGED_SALES}
 
 
 def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
@@ -27,19 +27,20 @@ def load_staging(landing: LandingFolder, staging_path: str, overwrite: bool = Fa
     if overwrite or not storage.exists(spark, staging_path):
         records = landing.read(SALE_FILES)
     else:
-        records = landing.read_except(SALE_FILES, read_staging(spark, staging_path))
-    return stage_records(records, staging_path, "overwrite" if overwrite else "append")
+        progress = FileProgress(read_staging(spark, staging_path))
+        records = progress.rest_of(landing.read_except(SALE_FILES, progress.complete_files()))
+    with landing.tuned_for_small_files():
+        return stage_records(records, staging_path, "overwrite" if overwrite else "append")
 
 
 def stage_records(records: DataFrame, staging_path: str, mode: WriteMode) -> int:
-    """Type raw records, number them and write them. Text stays as it is; bad numbers and dates become null.
+    """Type a landing folder's records and write them. Text stays as it is; bad numbers and dates become null.
 
-    Nothing is shuffled, so a file's records land in one Parquet file and appear all at once or not at all.
-    Row keys rise, with gaps, across loads and also across an overwrite: the fact load takes a row key that
-    it has seen for a row that it has loaded.
+    The records of a file that was read whole land in one Parquet file, so they appear all at once or not at
+    all. Row keys rise, with gaps, across loads and also across an overwrite: the fact load takes a row key
+    that it has seen for a row that it has loaded.
     """
     spark = records.sparkSession
     last_key = highest(read_staging(spark, staging_path), "row_key") if storage.exists(spark, staging_path) else 0
-    row_key = f"{last_key}L + 1 + monotonically_increasing_id() AS row_key"
-    typed = records.selectExpr("file_name", row_key, *typed_record(FILE_DATE_FORMATS))
+    typed = records.selectExpr(*ORIGIN, f"{last_key}L + 1 + position AS row_key", *typed_record(FILE_DATE_FORMATS))
     return write_table(typed, staging_path, mode, maxRecordsPerFile=0)

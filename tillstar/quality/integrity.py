@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstar.errors import IntegrityError
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.frames import union_all
 from tillstar.schema import DIMENSIONS, FACT_TABLE, Dimension
 from tillstar.sources.warehouse import Warehouse

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.functions.parsing import FILE_DATE_FORMATS, to_type
 from tillstar.functions.text import folded, is_blank
 from tillstar.operators.frames import figures_table

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.concurrency import run_together
 from tillstar.errors import IntegrityError
+from tillstar.runtime.concurrency import run_together
 from tillstar.schema import KEY_DEFAULTS, LIMITED_TEXT, MAX_TEXT_LENGTH, REQUIRED_DIMENSIONS
 from tillstar.sources.tables import TableFolder
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.frames import labelled, union_all
 from tillstar.plans.dimensions import with_key_defaults
 from tillstar.quality import integrity, profiles, quarantine
+from tillstar.runtime.scratch import scratch_folder
 from tillstar.schema import DIMENSIONS, REQUIRED_DIMENSIONS
 from tillstar.sources import feeds
 from tillstar.sources.landing import SALE_FILES
-from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 

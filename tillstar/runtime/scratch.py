@@ -4,17 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources import storage
+from tillstar.runtime import storage
+from tillstar.runtime.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this session's own JVM."""
-    master = spark.conf.get("spark.master")
-    return master == "local" or master.startswith("local[")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -145,6 +145,8 @@ SALE_FIELDS: Columns = {
     "sale_total_price": "double",
 }
 
+MEASURES = ("sale_quantity", "sale_total_price")
+
 # A record as files and messages carry it: all text, led by its number in the source file.
 RAW_RECORD: Columns = dict.fromkeys(("id", *SALE_FIELDS), "string")
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import IntegrityError
+from tillstar.runtime.session import runs_in_one_process
 from tillstar.schema import Columns
-from tillstar.sources.scratch import runs_in_one_process
 from tillstar.sources.tables import WriteMode
 
 SETTING_PREFIX = "spark.tillstar.database."

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.schema import MESSAGES, STAGED_SALES
+from tillstar.operators.frames import has_few_files, spread
+from tillstar.runtime import storage
+from tillstar.runtime.scratch import scratch_folder
+from tillstar.schema import STAGED_SALES
 from tillstar.sources.landing import LandingFolder, unpack_files
-from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import TableFolder
+from tillstar.sources.topic import FolderTopic
 
 
 def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +16,18 @@ def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read("staged_sales", STAGED_SALES)
 
 
+def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The topic of sale messages, which consumers read where it lies."""
+    path = TableFolder(spark, data_dir).path("sale_messages")
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    return FolderTopic(spark, path)
+
+
 def sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic: `seq`, `sent_at` and the JSON `payload` of every message."""
-    return TableFolder(spark, data_dir).read("sale_messages", MESSAGES)
+    """The same topic as a table, ready for decoding: `seq`, `sent_at` and the JSON `payload` of every message."""
+    messages = message_topic(spark, data_dir).read()
+    return spread(messages, "seq") if has_few_files(messages) else messages
 
 
 def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

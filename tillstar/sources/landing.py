@@ -1,39 +1,49 @@
 """The landing folder, where tills drop their sales as CSV files."""
 
+import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillstar.functions.columns import named
+from tillstar.runtime import storage
+from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import bytes_per_task, cores, settings
 from tillstar.schema import RAW_RECORD, ddl
-from tillstar.sources import storage
+from tillstar.sources.csv_blocks import HEADER_NAMES, read_in_blocks
 from tillstar.sources.tables import STRICT_READ
 
 # The names of the files that the batch load takes, and of those that are published as messages.
 SALE_FILES = "MOCK_DATA*.csv"
 ALL_CSV_FILES = "*.csv"
 
-# Quotes are doubled, a backslash is ordinary, and quoted fields may span lines. Left to detect the line
-# end, Spark would rewrite CRLF inside quoted text; so lines end at LF and `_records` drops the CR.
-_CSV_DIALECT = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "mode": "PERMISSIVE",
-    "inputBufferSize": "65536",
-}
+# What a table keeps of each record's origin, so that `FileProgress` can tell which records it holds.
+ORIGIN = {"file_name": "string", "record_no": "bigint", "file_records": "bigint"}
+
+# Quotes are doubled and a backslash is ordinary.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "65536"}
+# Left to detect the line end, Spark would rewrite CRLF inside quoted text; so lines end at LF, and
+# `_tidy` drops the CR.
+_LINE_END = {"lineSep": "\n"}
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder of sale CSV files, read as `file_name` and the raw record's fields.
+    """A folder of sale CSV files, read as raw records. Empty and absent fields are null, surplus ones ignored.
 
-    Empty and absent fields are null and surplus fields are ignored. Each file is read in order by one
-    task, since quoted line breaks leave no safe place to split it. As everywhere in Spark, names that
-    start with a dot or an underscore are invisible: upload under such a name, then rename.
+    Each record has its `ORIGIN` and a `position` that is unique within one read and consecutive within a file.
+    A file up to `spark.sql.files.maxPartitionBytes` is read whole by one task, and its `record_no` and
+    `file_records` stay null. A larger, oversized one is read in blocks by many.
 
-    With `escaped_names`, the names on disk are percent-encoded forms of the real ones.
+    As everywhere in Spark, names that start with a dot or an underscore are invisible: upload under such a
+    name, then rename. With `escaped_names`, the names on disk are percent-encoded forms of the real ones.
     """
 
     spark: SparkSession
@@ -42,42 +52,111 @@ class LandingFolder:
 
     def read(self, pattern: str) -> DataFrame:
         """The records of all files whose name matches the glob `pattern`."""
-        return self._records(self.spark.read, pattern)
-
-    def read_stream(self, pattern: str, max_files: int) -> DataFrame:
-        """The same records as a stream, from at most `max_files` new files per micro-batch."""
-        return self._records(self.spark.readStream.option("maxFilesPerTrigger", max_files), pattern)
+        return self._read(pattern, F.lit(True))
 
     def read_except(self, pattern: str, done: DataFrame) -> DataFrame:
         """The records of the matching files whose `file_name` is not in `done`. Other files stay unopened.
 
         The new names pass through this process, where Spark holds the folder's whole listing anyway.
         """
-        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.path)
-        new = listing.selectExpr(self._file_name).join(done.select("file_name").distinct(), "file_name", "anti")
-        return self.read(pattern).where(F.col("file_name").isin([row.file_name for row in new.collect()]))
+        listing = self._scan(self.spark.read.format("binaryFile"), pattern).select("file_name")
+        new = listing.join(done.select("file_name").distinct(), "file_name", "anti")
+        return self._read(pattern, F.col("file_name").isin([row.file_name for row in new.collect()]))
+
+    def read_stream(self, pattern: str, max_files: int) -> DataFrame:
+        """`file_name` and fields of the records in files that are not oversized, `max_files` per micro-batch."""
+        rows = self._csv_rows(self.spark.readStream.option("maxFilesPerTrigger", max_files), pattern)
+        return _tidy(rows.where("NOT oversized"))
+
+    def has_oversized(self, pattern: str) -> bool:
+        """Whether a matching file is too large for one task."""
+        return not self._lines(pattern).where("oversized").isEmpty()
+
+    def tuned_for_small_files(self) -> AbstractContextManager:
+        """Settings for the time in which the folder is read.
+
+        By default Spark gives a task at most 32 files however small they are, and a stream looks up each new
+        file in a task of its own. For a till's files, that means tiny tasks which write tiny Parquet files.
+        """
+        return settings(
+            self.spark,
+            {
+                "spark.sql.files.openCostInBytes": "64KB",
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark),
+            },
+        )
 
-    @property
-    def _file_name(self) -> str:
+    def _read(self, pattern: str, wanted: Column) -> DataFrame:
+        rows = self._csv_rows(self.spark.read, pattern).where(wanted)
+        if rows.where("oversized").isEmpty():
+            return with_positions(_tidy(rows))
+        split = read_in_blocks(self._lines(pattern).where(wanted).where("oversized").drop("oversized"), _DIALECT)
+        whole = rows.where(~F.col("oversized") | F.col("file_name").isin(split.unsplittable))
+        return with_positions(_tidy(whole), first=split.record_count).unionByName(split.records)
+
+    def _csv_rows(self, reader: Reader, pattern: str) -> DataFrame:
+        reader = reader.format("csv").schema(ddl(RAW_RECORD)).options(header=True, multiLine=True, **_DIALECT)
+        return self._scan(reader, pattern, "*")
+
+    def _lines(self, pattern: str) -> DataFrame:
+        block = "_metadata.file_block_start AS block"
+        return self._scan(self.spark.read.format("text"), pattern, block, "value AS line")
+
+    def _scan(self, reader: Reader, pattern: str, *columns: str) -> DataFrame:
+        """The matching files' `columns`. A filter on `file_name` or `oversized` skips files without opening them."""
         # Spark reports the name as part of a URI, where a plus sign stands for itself.
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        return f"url_decode({name}) AS file_name" if self.escaped_names else f"{name} AS file_name"
-
-    def _records(self, reader, pattern: str) -> DataFrame:
-        reader = reader.schema(ddl(RAW_RECORD)).options(pathGlobFilter=pattern, **_CSV_DIALECT, **STRICT_READ)
-        first, *others = RAW_RECORD
-        empty_line = f"{first} <=> '\r' AND coalesce({', '.join(others)}) IS NULL"
-        header_line = " AND ".join(f"{name} <=> '{name}'" for name in others[:3])
-        last_field = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(RAW_RECORD))
-        without_line_end = [
-            f"IF(last_field = '{name}', nullif(trim(TRAILING '\r' FROM {name}), ''), {name}) AS {name}" for name in RAW_RECORD
-        ]
-        return (
-            reader.csv(self.path)
-            .where(f"NOT ({empty_line}) AND NOT ({header_line})")
-            .selectExpr(self._file_name, "*", f"CASE {last_field} END AS last_field")
-            .selectExpr("file_name", *without_line_end)
-        )
+        if self.escaped_names:
+            name = f"url_decode({name})"
+        oversized = f"_metadata.file_size > {bytes_per_task(self.spark)}"
+        files = reader.options(pathGlobFilter=pattern, **_LINE_END, **STRICT_READ).load(self.path)
+        return files.selectExpr(f"{name} AS file_name", f"{oversized} AS oversized", *columns)
+
+
+def with_positions(records: DataFrame, first: int = 0) -> DataFrame:
+    """Number the records of files that are read whole, in the order of the scan, and complete their `ORIGIN`."""
+    position = f"{first}L + monotonically_increasing_id() AS position"
+    return records.selectExpr("*", position, "bigint(NULL) AS record_no", "bigint(NULL) AS file_records")
+
+
+def _tidy(rows: DataFrame) -> DataFrame:
+    """Drop empty CRLF lines, repeated headers, and the CR after each record's last field."""
+    first, *others = RAW_RECORD
+    empty_line = rf"{first} <=> '\r' AND coalesce({', '.join(others)}) IS NULL"
+    header_line = " AND ".join(f"{name} <=> '{name}'" for name in HEADER_NAMES)
+    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN {at}" for at, name in reversed(list(enumerate(RAW_RECORD))))
+    without_line_end = [
+        rf"IF(last_field = {at}, nullif(trim(TRAILING '\r' FROM {name}), ''), {name}) AS {name}"
+        for at, name in enumerate(RAW_RECORD)
+    ]
+    return (
+        rows.where(f"NOT ({empty_line}) AND NOT ({header_line})")
+        .selectExpr("*", f"CASE {last_field} END AS last_field")
+        .selectExpr("file_name", *without_line_end)
+    )
+
+
+class FileProgress:
+    """Which of the landing folder's records a table holds, judging by the `ORIGIN` of its rows.
+
+    Rows without `file_records` come from a file that was written whole by one task, and so is complete.
+    """
+
+    def __init__(self, held: DataFrame):
+        self._held = held
+        files = held.groupBy("file_name").agg(*named(complete="count(*) >= coalesce(max(file_records), 0)"))
+        self._files = materialize(files, "file-progress")
+
+    def complete_files(self) -> DataFrame:
+        """The `file_name` of every file that need not be read again."""
+        return self._files.where("complete")
+
+    def rest_of(self, records: DataFrame) -> DataFrame:
+        """`records` without those that an interrupted write has already left in the table."""
+        unfinished = self._files.where("NOT complete")
+        if unfinished.isEmpty():
+            return records
+        return records.join(self._held.join(unfinished, "file_name", "semi"), ["file_name", "record_no"], "anti")
 
 
 def unpack_files(files: DataFrame, path: str) -> LandingFolder:
@@ -89,11 +168,6 @@ def unpack_files(files: DataFrame, path: str) -> LandingFolder:
     folder_uri = storage.make_folder(files.sparkSession, path).replace("s3a://", "s3://", 1)
 
     def write_files(rows):
-        import uuid
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
         file_system, folder = FileSystem.from_uri(folder_uri)
         for file_name, csv_text in rows:
             name = quote(file_name, safe="")

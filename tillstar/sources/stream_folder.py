@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.runtime import storage
 from tillstar.schema import Columns
-from tillstar.sources import storage
 from tillstar.sources.tables import empty_table, read_or_empty, read_table, write_table
 
 NO_BATCH = -1

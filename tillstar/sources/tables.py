@@ -6,8 +6,8 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.runtime import storage
 from tillstar.schema import Columns, ddl
-from tillstar.sources import storage
 
 WriteMode = Literal["append", "overwrite", "errorifexists"]
 

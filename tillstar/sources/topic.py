@@ -4,6 +4,7 @@
 result in whatever order the messages reach them.
 """
 
+import posixpath
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,10 +13,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.operators.frames import has_few_files, spread
+from tillstar.runtime import storage
+from tillstar.runtime.session import cores
 from tillstar.schema import MESSAGES, Columns, ddl
-from tillstar.sources import storage
 from tillstar.sources.tables import STRICT_READ, read_or_empty, write_table
 
+BATCH_BYTES_PER_CORE = 64 << 20
 MAX_KAFKA_PARTITIONS = 1 << 16
 
 
@@ -33,11 +37,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as a folder of Parquet files."""
+    """A topic kept as a Parquet table: a folder of files, or a single one.
+
+    A micro-batch takes `BATCH_BYTES_PER_CORE` for each core of the cluster, or `max_files_per_batch` if given.
+    """
 
     spark: SparkSession
     path: str
-    max_files_per_batch: int = 1000
+    max_files_per_batch: int | None = None
 
     def send(self, messages: DataFrame) -> int:
         """Add messages, which may carry further columns, and return their number."""
@@ -48,9 +55,17 @@ class FolderTopic:
         return read_or_empty(self.spark, columns, self.path)
 
     def read_stream(self) -> DataFrame:
-        storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(MESSAGES))
-        return reader.options(maxFilesPerTrigger=self.max_files_per_batch, **STRICT_READ).parquet(self.path)
+        if not storage.exists(self.spark, self.path):
+            storage.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.schema(ddl(MESSAGES)).options(**STRICT_READ)
+        if self.max_files_per_batch is None:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(self.spark))
+        else:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # Spark streams from a single file only if it is named by a glob.
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        stream = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+        return spread(stream, "seq") if has_few_files(self.read()) else stream
 
     def count_after(self, seq: int) -> int:
         return self.read().where(f"seq > {seq}").count()
@@ -81,7 +96,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             # Splits the offsets of a busy partition over several tasks.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            "minPartitions": cores(self.spark),
             **self.options,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.concurrency import run_together
 from tillstar.operators.dedup import last_per_key
+from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.scratch import scratch_folder
 from tillstar.schema import DIMENSIONS, FACT_TABLE, FACTS, TRACED_FACTS, Columns, Dimension
-from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.stream_folder import NO_BATCH, AppendedTable, MergedTable, StreamFolder
 from tillstar.sources.tables import TableFolder, TableStore, WriteMode
 

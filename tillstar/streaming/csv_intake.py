@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.concurrency import cached
-from tillstar.functions.measures import named, sale_totals
-from tillstar.plans.staging import read_staging, stage_records
-from tillstar.sources import storage
-from tillstar.sources.landing import SALE_FILES, LandingFolder
+from tillstar.functions.columns import named
+from tillstar.functions.measures import sale_totals
+from tillstar.plans.staging import load_staging, read_staging, stage_records
+from tillstar.runtime import storage
+from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import fits_broadcast
+from tillstar.sources.landing import SALE_FILES, LandingFolder, with_positions
 from tillstar.streaming.job import run_stream
 
 log = logging.getLogger(__name__)
@@ -21,22 +23,27 @@ def watch_landing(landing: LandingFolder, staging_path: str, checkpoint: str, ev
     """Append each new sale file to staging exactly once. It shares the table with `load_staging`."""
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
-        log.info("batch %d staged %d rows", batch_id, stage_new_files(records, staging_path))
+        written = stage_records(_not_yet_staged(with_positions(records), staging_path), staging_path, "append")
+        # The stream passes over files that are too large for one task; the batch load reads them in blocks.
+        if landing.has_oversized(SALE_FILES):
+            written += load_staging(landing, staging_path)
+        log.info("batch %d staged %d rows", batch_id, written)
 
-    stream = landing.read_stream(SALE_FILES, MAX_FILES_PER_BATCH)
-    run_stream(stream.writeStream.foreachBatch(apply_batch), checkpoint, every)
+    with landing.tuned_for_small_files():
+        stream = landing.read_stream(SALE_FILES, MAX_FILES_PER_BATCH)
+        run_stream(stream.writeStream.foreachBatch(apply_batch), checkpoint, every)
 
 
-def stage_new_files(records: DataFrame, staging_path: str) -> int:
-    """Stage one micro-batch, except for the files that an earlier attempt or the batch load has staged."""
+def _not_yet_staged(records: DataFrame, staging_path: str) -> DataFrame:
+    """A micro-batch without the files that an earlier attempt or the batch load has staged."""
     spark = records.sparkSession
     if not storage.exists(spark, staging_path):
-        return stage_records(records, staging_path, "append")
-    with cached(records):
-        # Both broadcasts hold names of this batch's files, so at most MAX_FILES_PER_BATCH.
-        arrived = F.broadcast(records.select("file_name").distinct())
-        staged = read_staging(spark, staging_path).join(arrived, "file_name", "semi").select("file_name").distinct()
-        return stage_records(records.join(F.broadcast(staged), "file_name", "anti"), staging_path, "append")
+        return records
+    staged = materialize(read_staging(spark, staging_path).select("file_name").distinct(), "staged-files")
+    if not fits_broadcast(staged):
+        # This leaves only names of the batch's files, so at most MAX_FILES_PER_BATCH.
+        staged = staged.join(F.broadcast(records.select("file_name").distinct()), "file_name", "semi")
+    return records.join(F.broadcast(staged), "file_name", "anti")
 
 
 def file_summary(staging: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """From JSON payloads to typed sales. Everything here works row by row, on streams and tables alike."""
 
+from collections.abc import Iterable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from tillstar.functions.parsing import MESSAGE_DATE_FORMATS, typed_record
 from tillstar.functions.text import cleaned, stripped
-from tillstar.schema import KEY_DEFAULTS, MESSAGES, RAW_RECORD, ddl
+from tillstar.schema import KEY_DEFAULTS, MEASURES, MESSAGES, SALE_FIELDS, ddl
 
 
 class Outcome(StrEnum):
@@ -23,31 +24,35 @@ class Outcome(StrEnum):
 
 IS_REJECTED = f"outcome IN ('{Outcome.MALFORMED}', '{Outcome.NO_RELEASE_DATE}')"
 
+_OUTCOME_FIELDS = ("product_name", "product_category", "product_release_date", "sale_date")
+_OUTCOME = f"""
+    CASE WHEN NOT is_object THEN '{Outcome.MALFORMED}'
+         WHEN product_name IS NOT NULL AND product_category IS NOT NULL AND product_release_date IS NULL
+              THEN '{Outcome.NO_RELEASE_DATE}'
+         WHEN sale_date IS NULL THEN '{Outcome.NO_DATE}'
+         ELSE '{Outcome.OK}' END"""
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_NUMBER_FIELD = rf'("(?:{"|".join(RAW_RECORD)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
-_RESPELLED_NUMBER = r":\s*(?:-?\d+[.eE]|-0)"
+# Some colon is followed by a number with a fraction, an exponent or a negative zero. Hopping from colon to
+# colon finds that in half the time of a plain search.
+_HAS_RESPELLED_NUMBER = r'\A(?:[^:]*:(?: ?"|(?!\s*(?:-?\d+[.eE]|-0))))*+[^:]*+:'
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add `is_object` and the raw record's fields as text; all are null unless the payload is one JSON object.
+def decode(messages: DataFrame, fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
+    """Add `is_object`, and `id` and the `fields` as text; they are null unless the payload is one JSON object.
 
-    Two habits of `from_json` are worked around. It respells numbers (1.50 as 1.5), so those are put in
-    quotes beforehand. And it ignores whatever follows the first value, so the payload is parsed as the first
-    element of an array whose second and last element must be a marker that the payload cannot hold: its hash.
+    `from_json` ignores whatever follows the first value. So the payload is parsed as the first element of
+    an array whose second and last element must be a marker that the payload cannot hold: its own hash.
     """
-    quoted = f"""regexp_replace(payload, r'{_NUMBER_FIELD}', '$1"$2"')"""
-    text = f"IF(payload RLIKE r'{_RESPELLED_NUMBER}', {quoted}, payload)"
+    members = dict.fromkeys(("id", *fields), "string")
     marker = "string(xxhash64(payload))"
-    array = f"""concat('[', {text}, ',{{"id":"', {marker}, '"}}]')"""
-    parsed = f"from_json({array}, 'array<struct<{ddl(RAW_RECORD)}>>', {_STRICT_JSON})"
+    array = f"""concat('[', {_with_quoted_numbers(members)}, ',{{"id":"', {marker}, '"}}]')"""
+    parsed = f"from_json({array}, 'array<struct<{ddl(members)}>>', {_STRICT_JSON})"
     record = f"IF(size(parsed) = 2 AND get(parsed, 1).id = {marker}, get(parsed, 0), NULL)"
     # Behind a generator, the parse runs once; Spark would copy a plain projection into each filter above it.
-    return (
-        messages.selectExpr("*", f"explode(array({parsed})) AS parsed")
-        .selectExpr(*messages.columns, f"{record} AS record")
-        .selectExpr(*messages.columns, "record IS NOT NULL AS is_object", "record.*")
-    )
+    records = messages.selectExpr("*", f"explode(transform(array({parsed}), parsed -> {record})) AS record")
+    return records.selectExpr(*messages.columns, "record IS NOT NULL AS is_object", "record.*")
 
 
 def typed_messages(messages: DataFrame) -> DataFrame:
@@ -55,16 +60,15 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     return decode(messages).where("is_object").selectExpr("seq", *typed_record(MESSAGE_DATE_FORMATS, cleaned))
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Every message with its `outcome` and its record as the star takes it, key defaults included."""
-    outcome = f"""
-        CASE WHEN NOT is_object THEN '{Outcome.MALFORMED}'
-             WHEN product_name IS NOT NULL AND product_category IS NOT NULL AND product_release_date IS NULL
-                  THEN '{Outcome.NO_RELEASE_DATE}'
-             WHEN sale_date IS NULL THEN '{Outcome.NO_DATE}'
-             ELSE '{Outcome.OK}' END"""
-    typed = decode(messages).selectExpr(*MESSAGES, "is_object", *typed_record(MESSAGE_DATE_FORMATS, _star_text))
-    return typed.selectExpr("*", f"{outcome} AS outcome").drop("is_object")
+def classify(messages: DataFrame, fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
+    """Every message with its `outcome` and its record as the star takes it, key defaults included.
+
+    Beside those that decide the outcome, only the named `fields` are decoded.
+    """
+    fields = dict.fromkeys((*fields, *_OUTCOME_FIELDS))
+    record = typed_record(MESSAGE_DATE_FORMATS, _star_text, fields)
+    typed = decode(messages, fields).selectExpr(*MESSAGES, "is_object", *record)
+    return typed.selectExpr("* EXCEPT (is_object)", f"{_OUTCOME} AS outcome")
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -79,7 +83,14 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 def sales(classified: DataFrame) -> DataFrame:
     """The messages that make a fact. A missing quantity or total counts as 0."""
-    return classified.where(f"outcome = '{Outcome.OK}'").fillna(0, ["sale_quantity", "sale_total_price"])
+    return classified.where(f"outcome = '{Outcome.OK}'").fillna(0, MEASURES)
+
+
+def _with_quoted_numbers(members: Iterable[str]) -> str:
+    """The payload with the members' numbers in quotes, if `from_json` would respell one (1.50 as 1.5)."""
+    number_member = rf'("(?:{"|".join(members)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+    quoted = f"""regexp_replace(payload, r'{number_member}', '$1"$2"')"""
+    return f"IF(payload RLIKE r'{_HAS_RESPELLED_NUMBER}', {quoted}, payload)"
 
 
 def _star_text(name: str) -> str:

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.functions.text import null_if_blank
 from tillstar.operators.ids import highest
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.ordered import running_totals
+from tillstar.runtime.scratch import materialize
 from tillstar.schema import MESSAGES, RAW_RECORD, ddl
-from tillstar.sources.landing import ALL_CSV_FILES, LandingFolder
-from tillstar.sources.scratch import materialize
+from tillstar.sources.landing import ALL_CSV_FILES, ORIGIN, FileProgress, LandingFolder
 from tillstar.sources.topic import FolderTopic, KafkaTopic
 from tillstar.streaming.job import run_stream
 
-# A published message also says which record it is, and how many its file has.
-PUBLISHED = {**MESSAGES, "file_name": "string", "record_no": "bigint", "file_records": "bigint"}
+# Beside its payload, a published message says which record it is and how many of its fields are null.
+PUBLISHED = {**MESSAGES, **ORIGIN, "null_fields": "int"}
 
 
 def publish_files(landing: LandingFolder, topic: FolderTopic) -> DataFrame:
@@ -25,27 +25,28 @@ def publish_files(landing: LandingFolder, topic: FolderTopic) -> DataFrame:
     what was sent, so a run after a crash sends exactly the rest.
     """
     sent = topic.read(PUBLISHED)
-    if sent.isEmpty():
-        last_seq = 0
-        messages = _messages(landing.read(ALL_CSV_FILES), last_seq)
-    else:
-        last_seq = highest(sent, "seq")
-        progress = sent.groupBy("file_name").agg(*named(complete="count(*) >= max(file_records)"))
-        records = landing.read_except(ALL_CSV_FILES, progress.where("complete"))
-        unfinished = materialize(progress.where("NOT complete"), "unfinished-files")
-        sent_in_part = sent.join(unfinished, "file_name", "semi")
-        messages = _messages(records, last_seq).join(sent_in_part, ["file_name", "record_no"], "anti")
+    last_seq = highest(sent, "seq")
+    with landing.tuned_for_small_files():
+        if sent.isEmpty():
+            messages = _messages(landing.read(ALL_CSV_FILES), last_seq)
+        else:
+            progress = FileProgress(sent)
+            records = landing.read_except(ALL_CSV_FILES, progress.complete_files())
+            messages = progress.rest_of(_messages(records, last_seq))
     topic.send(messages.select(*PUBLISHED))
     return topic.read(PUBLISHED).where(f"seq > {last_seq}").groupBy("file_name").agg(*named(messages="count(*)"))
 
 
 def _messages(records: DataFrame, last_seq: int) -> DataFrame:
-    """Number the records without sorting them: a file's records get consecutive positions as they are read."""
-    fields = ", ".join(f"{null_if_blank(name)} AS {name}" for name in RAW_RECORD)
+    """Encode the records and number them from their positions, without sorting them."""
+    fields = ", ".join(RAW_RECORD)
     payloads = records.selectExpr(
+        "file_name", "position", *(f"{null_if_blank(name)} AS {name}" for name in RAW_RECORD)
+    ).selectExpr(
         "file_name",
-        "monotonically_increasing_id() AS position",
+        "position",
         f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS payload",
+        f"{len(RAW_RECORD)} - size(array_compact(array({fields}))) AS null_fields",
     )
     payloads = materialize(payloads, "payloads")
     files = payloads.groupBy("file_name").agg(*named(first_position="min(position)", file_records="count(*)"))

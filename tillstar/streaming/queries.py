@@ -1,24 +1,22 @@
 """The streaming jobs as queries over a data folder.
 
-The archived messages are replayed through a topic in scratch space, with a stop and a restart on the way.
-Jobs write to scratch copies, so the data folder stays as it is.
+Each runs its job over the folder's topic, from the earliest message to the last. Checkpoints and tables go
+to scratch space, so the data folder stays as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.flatten import with_attributes
 from tillstar.plans.staging import STAGING
-from tillstar.schema import CUSTOMER, DIMENSIONS, PRODUCT, RAW_RECORD, SELLER, STORE, SUPPLIER, Dimension
+from tillstar.runtime.scratch import materialize, scratch_folder
+from tillstar.schema import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
 from tillstar.sources import feeds
 from tillstar.sources.landing import unpack_files
-from tillstar.sources.scratch import materialize, scratch_folder
 from tillstar.sources.tables import read_or_empty
 from tillstar.sources.topic import FolderTopic
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming import csv_intake, messages, publisher, reports, stream_run
-from tillstar.streaming.metrics import metrics_table
+from tillstar.streaming import csv_intake, drill, messages, publisher, reports, stream_run
 from tillstar.streaming.redeliveries import RedeliveryFilter
-from tillstar.streaming.replay import deliveries, rehearse_crash, replay
 from tillstar.streaming.star import DimensionStream, StarStream
 
 
@@ -36,10 +34,9 @@ def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV files; each message with its count of nulls and some fields decoded from it again."""
     topic = _new_topic(spark)
     publisher.publish_files(feeds.restored_landing(spark, data_dir), topic)
-    null_fields = f"{len(RAW_RECORD)} - size(array_compact(array({', '.join(RAW_RECORD)}))) AS null_fields"
-    shown = ("id", "customer_email", "product_description", "sale_date")
-    decoded = messages.decode(topic.read(publisher.PUBLISHED))
-    return decoded.selectExpr("file_name", "record_no", "seq", "payload", null_fields, *shown)
+    shown = ("customer_email", "product_description", "sale_date")
+    decoded = messages.decode(topic.read(publisher.PUBLISHED), shown)
+    return decoded.selectExpr("file_name", "record_no", "seq", "payload", "null_fields", "id", *shown)
 
 
 def stream_csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +60,14 @@ def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the stored star; per table, the rows before, inserted, updated and after."""
     given = Warehouse(spark, data_dir)
     root = given.scratch_copy()
-    replay(feeds.sale_messages(spark, data_dir), StarStream(_new_topic(spark), root))
+    StarStream(feeds.message_topic(spark, data_dir), root).run()
     return stream_run.table_changes(given, Warehouse(spark, root))
 
 
 def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into an empty star through a crash; each fact with fields of its members."""
     root = scratch_folder(spark, "warehouse")
-    rehearse_crash(feeds.sale_messages(spark, data_dir), _new_topic(spark), root)
+    drill.rehearse_crash(feeds.message_topic(spark, data_dir).read(), scratch_folder(spark, "topic"), root)
     attributes = [
         "customer_email",
         "customer_country",
@@ -89,7 +86,7 @@ def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into an empty star; its facts, each with its number of null ids."""
     root = scratch_folder(spark, "warehouse")
-    replay(feeds.sale_messages(spark, data_dir), StarStream(_new_topic(spark), root))
+    StarStream(feeds.message_topic(spark, data_dir), root).run()
     ids = [dimension.id for dimension in DIMENSIONS]
     null_ids = " + ".join(f"int({name} IS NULL)" for name in ids)
     facts = Warehouse(spark, root, absent_is_empty=True).traced_facts()
@@ -125,47 +122,43 @@ def stream_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be loaded, with the reason."""
-    job = reports.RejectLog(_new_topic(spark), scratch_folder(spark, "rejects"))
-    replay(feeds.sale_messages(spark, data_dir), job)
+    job = reports.RejectLog(feeds.message_topic(spark, data_dir), scratch_folder(spark, "rejects"))
+    job.run()
     return job.table.read()
 
 
 def stream_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages per day and outcome."""
-    report = reports.DailyOutcomes(_new_topic(spark), scratch_folder(spark, "report"))
-    replay(feeds.sale_messages(spark, data_dir), report)
+    report = reports.DailyOutcomes(feeds.message_topic(spark, data_dir), scratch_folder(spark, "report"))
+    report.run()
     return report.read()
 
 
 def stream_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per month, over the stored facts and the streamed sales."""
-    report = reports.MonthlyRevenue(_new_topic(spark), scratch_folder(spark, "report"), data_dir)
-    replay(feeds.sale_messages(spark, data_dir), report)
+    report = reports.MonthlyRevenue(feeds.message_topic(spark, data_dir), scratch_folder(spark, "report"), data_dir)
+    report.run()
     return report.read()
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed takings per day and stored store."""
-    report = reports.StoreDailyRevenue(_new_topic(spark), scratch_folder(spark, "report"), data_dir)
-    replay(feeds.sale_messages(spark, data_dir), report)
+    report = reports.StoreDailyRevenue(feeds.message_topic(spark, data_dir), scratch_folder(spark, "report"), data_dir)
+    report.run()
     return report.read()
 
 
 def stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter repeated payloads out of the topic; each repeat with its original and its delay."""
-    job = RedeliveryFilter(_new_topic(spark), scratch_folder(spark, "deliveries"))
-    replay(feeds.sale_messages(spark, data_dir), job)
+    job = RedeliveryFilter(feeds.message_topic(spark, data_dir), scratch_folder(spark, "deliveries"))
+    job.run()
     return job.redeliveries()
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the star load catch up with a full topic; the outcomes, throughput and lag of each batch."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"), spark.sparkContext.defaultParallelism)
-    for delivery in deliveries(feeds.sale_messages(spark, data_dir), 3):
-        topic.send(delivery)
-    job = StarStream(topic, scratch_folder(spark, "warehouse"), measure_backlog=True)
-    job.run()
-    return metrics_table(job.folder).read()
+    archive = feeds.message_topic(spark, data_dir).read()
+    return drill.rehearse_backlog(archive, scratch_folder(spark, "topic"), scratch_folder(spark, "warehouse"))
 
 
 def _new_topic(spark: SparkSession) -> FolderTopic:
@@ -176,7 +169,7 @@ def _streamed_dimension(spark: SparkSession, data_dir: str, dimension: Dimension
     """Every member, with the id it had before as `stored_id` and the message that last wrote it as `last_seq`."""
     given = Warehouse(spark, data_dir)
     root = given.scratch_copy([dimension], with_facts=False)
-    replay(feeds.sale_messages(spark, data_dir), DimensionStream(_new_topic(spark), root, [dimension]))
+    DimensionStream(feeds.message_topic(spark, data_dir), root, [dimension]).run()
     stored = given.dimension(dimension).selectExpr(dimension.id, f"{dimension.id} AS stored_id")
     members = Warehouse(spark, root).traced_dimension(dimension).join(stored, dimension.id, "left")
     return members.selectExpr(dimension.id, "stored_id", *dimension.fields, "last_seq")

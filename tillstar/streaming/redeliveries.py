@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.concurrency import cached
-from tillstar.functions.measures import named
+from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
+from tillstar.runtime.concurrency import cached
 from tillstar.schema import MESSAGES
 from tillstar.sources.stream_folder import AppendedTable, StreamFolder
 from tillstar.sources.topic import Topic

@@ -8,10 +8,11 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month, utc_day
-from tillstar.functions.measures import money_sum, named, sale_totals
+from tillstar.functions.measures import money_sum, sale_totals
 from tillstar.operators.dedup import first_per_key
-from tillstar.schema import STORE, Columns
+from tillstar.schema import MEASURES, STORE, Columns
 from tillstar.sources.stream_folder import MergedTable, StreamFolder
 from tillstar.sources.topic import Topic
 from tillstar.sources.warehouse import Warehouse
@@ -24,6 +25,8 @@ class LiveReport(TopicJob):
     """A report table in the folder `path`. Subclasses say what a batch adds and how totals combine."""
 
     columns: Columns
+    # The fields of the sale record that the report needs, beside a message's date and outcome.
+    fields: tuple[str, ...] = ()
     # A report that grows only with the calendar is small enough to be rewritten whole after every batch.
     snapshot_every = 1
 
@@ -40,7 +43,7 @@ class LiveReport(TopicJob):
         """The report from the rows of several partial ones."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(self.totals(messages.classify(batch)), batch_id)
+        self.table.write(self.totals(messages.classify(batch, self.fields)), batch_id)
 
     def read(self) -> DataFrame:
         """The report as of the last complete batch."""
@@ -79,6 +82,7 @@ class MonthlyRevenue(LiveReport):
         "total_quantity": "bigint",
         "streamed_sales": "bigint",
     }
+    fields = MEASURES
 
     def __init__(self, topic: Topic, path: str, warehouse_root: str):
         super().__init__(topic, path)
@@ -115,6 +119,7 @@ class StoreDailyRevenue(LiveReport):
         "total_revenue": "double",
         "last_seq": "bigint",
     }
+    fields = (*STORE.key, *MEASURES)
     snapshot_every = MergedTable.snapshot_every
 
     def __init__(self, topic: Topic, path: str, warehouse_root: str):
@@ -150,4 +155,4 @@ class RejectLog(TopicJob):
         self.table = rejects_table(self.folder)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(messages.rejected(messages.classify(batch)), batch_id)
+        self.table.write(messages.rejected(messages.classify(batch, fields=())), batch_id)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.columns import named
 from tillstar.functions.dates import sale_month
-from tillstar.functions.measures import named, sale_totals
+from tillstar.functions.measures import sale_totals
 from tillstar.operators.frames import labelled, union_all
 from tillstar.schema import DIMENSIONS, FACT_TABLE
 from tillstar.sources.landing import LandingFolder
