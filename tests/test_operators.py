@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of
 from tests.support.made_up import frame
 from tests.support.session import plan_of
-from tillstar.operators import lookup
+from tillstar.operators import lookup, pair_cells
 from tillstar.operators.components import linked_groups
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.dedup import first_per_key, last_per_key
@@ -91,14 +91,15 @@ def test_groups_follow_long_chains_and_hot_links(spark, as_on_a_cluster, remaind
     assert all(label in nodes for label, nodes in groups.items())
 
 
-@pytest.mark.parametrize(("min_baskets", "tile_items"), [(3, 1000), (3, 4), (2, 10), (1, 4), (5, 1)])
-def test_frequent_pairs_equal_brute_force(spark, as_on_a_cluster, min_baskets, tile_items):
+@pytest.mark.parametrize(("min_baskets", "small_basket"), [(3, 1000), (3, 4), (2, 10), (1, 4), (5, 1)])
+def test_frequent_pairs_equal_brute_force(spark, as_on_a_cluster, monkeypatch, min_baskets, small_basket):
+    monkeypatch.setattr(pair_cells, "BATCH_PAIRS", 50)
     rng = random.Random(5)
     baskets = [rng.sample(range(60), size) for size in [60, 40, 40, 25, 12, 12, 5] + [1, 2, 3, 4] * 40]
     counts = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
     contents = [{"basket": number, "item": item} for number, items in enumerate(baskets) for item in items]
 
-    pairs = frequent_pairs(frame(spark, {"basket": "int", "item": "bigint"}, contents), min_baskets, tile_items)
+    pairs = frequent_pairs(frame(spark, {"basket": "int", "item": "bigint"}, contents), min_baskets, small_basket)
     assert_same_rows(pairs, [{"a": a, "b": b, "together": n} for (a, b), n in counts.items() if n >= min_baskets])
 
 

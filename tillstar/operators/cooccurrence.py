@@ -1,82 +1,99 @@
-"""Exact counts of the item pairs that share several baskets, however large a basket is."""
+"""Exact counts of the item pairs that share several baskets, however large the baskets are.
 
+The pairs of a large basket never become rows. Items are hashed to groups, and the matrix of pair counts is
+cut into one cell per two groups. Each basket sends a cell just its items of those two groups, so a cell
+holds all that bears on its pairs, counts them in arrays, and returns only the frequent ones.
+"""
+
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
+from tillstar.operators import pair_cells
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.scratch import materialize
-from tillstar.runtime.session import shuffle_partitions
+from tillstar.runtime.session import cores
 
-TILE_ITEMS = 128
+# A basket up to this size has fewer than eight pairs per item, few enough to be counted as rows.
+SMALL_BASKET = 16
+# There are so many groups that a cell receives about this many items.
+CELL_ITEMS = 2_000_000
 
+# Executors receive the counting code with the task, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(pair_cells)
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+
+def frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The pairs `a` < `b` that are `together` in at least `min_baskets` baskets.
 
-    `contents` has distinct rows of `basket` and `item`. Baskets of more than `tile_items` items get two
-    protections. First, each item is withheld from its `min_baskets - 1` largest ones: a frequent pair still
-    meets in the smallest basket it shares, and only pairs that have met are then looked up in the withheld
-    baskets (prefix filtering). A few giant baskets thus cost nothing quadratic. Second, what remains of
-    them is cut into tiles, so no task holds a whole one.
+    `contents` has distinct rows of `basket` and `item`, a `bigint`.
     """
     sizes = contents.groupBy("basket").agg(*named(size="count(*)"))
-    large = materialize(sizes.where(f"size > {tile_items}"), "large-baskets")
-    if large.isEmpty():
-        counts = _count(_pairs_within(_tiles(contents.selectExpr("*", "1 AS tiles"))))
-        return counts.where(f"together >= {min_baskets}")
-
-    sized = materialize(look_up(contents, Lookup(large, ["basket"]), spread_by="item"), "sized-baskets")
-    in_large = sized.where("size IS NOT NULL")
-    place = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place"
-    withheld = in_large.selectExpr("basket", "item", place).where(f"place < {min_baskets}").drop("place")
-    withheld = materialize(withheld, "withheld-items")
+    large = materialize(sizes.where(f"size > {small_basket}"), "large-baskets")
+    large_items, large_pairs = large.selectExpr("sum(size)", "sum(double(size) * size / 2)").first()
+    if large_items is None:
+        return _count_as_rows(contents).where(f"together >= {min_baskets}")
+
+    sized = look_up(contents, Lookup(large, ["basket"]), spread_by="item")
+    counted = materialize(_count_as_rows(sized.where("size IS NULL")), "pair-counts")
+    groups = _group_count(cores(contents.sparkSession), counted.count(), large_items, large_pairs)
+    tiles = _basket_tiles(sized.where("size IS NOT NULL"), groups).unionByName(_pair_tiles(counted, groups))
+    # A fixed partition count, because Spark would merge these partitions by their bytes, not by their work.
+    cells = tiles.repartition(groups * (groups + 1) // 2, "row_group", "column_group")
+    return cells.groupBy("row_group", "column_group").applyInArrow(
+        lambda cell: pair_cells.frequent_in_cell(cell, min_baskets), "a bigint, b bigint, together bigint"
+    )
 
-    expanded = sized.join(withheld, ["basket", "item"], "anti")
-    tiles = _tiles(expanded.selectExpr("basket", "item", f"int(ceil(coalesce(size, 1) / {tile_items})) AS tiles"))
-    met = materialize(_count(_pairs_within(tiles).union(_pairs_across(tiles))), "met-pairs")
-    return _add_withheld(met, withheld, in_large, min_baskets).where(f"together >= {min_baskets}")
 
+def _count_as_rows(small_contents: DataFrame) -> DataFrame:
+    return (
+        small_contents.groupBy("basket")
+        .agg(*named(items="sort_array(collect_list(item))"))
+        .selectExpr("items", "posexplode(items) AS (position, a)")
+        .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
+        .groupBy("a", "b")
+        .agg(*named(together="count(*)"))
+    )
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(*named(together="count(*)"))
 
+def _group_count(core_count: int, counted_pairs: int, large_items: int, large_pairs: float) -> int:
+    """Enough groups to give every core a few cells, and to keep cells within `CELL_ITEMS`.
 
-def _tiles(contents: DataFrame) -> DataFrame:
-    tiled = contents.groupBy("basket", "tiles", *named(tile="int(pmod(xxhash64(item), tiles))"))
-    return tiled.agg(*named(items="sort_array(collect_list(item))"))
+    With g groups, a cell receives 2 / g of the large baskets' items, but no more than two items for each of
+    its 2 / g^2 of the pairs.
+    """
+    for_large = min(2 * large_items / CELL_ITEMS, math.sqrt(4 * large_pairs / CELL_ITEMS))
+    return math.ceil(max(math.sqrt(4 * core_count), math.sqrt(4 * counted_pairs / CELL_ITEMS), for_large))
 
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.where("size(items) > 1").selectExpr("items", "posexplode(items) AS (position, a)")
-    return firsts.selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
+def _group_of(item: str, groups: int) -> str:
+    return f"int(pmod(xxhash64({item}), {groups}))"
 
 
-def _pairs_across(tiles: DataFrame) -> DataFrame:
-    later = tiles.where("tile > 0").selectExpr("basket", "items AS others", "explode(sequence(0, tile - 1)) AS tile")
-    # A fixed partition count: these rows are few but expand greatly, so Spark must not merge them by size.
-    partitions = shuffle_partitions(tiles.sparkSession)
+def _basket_tiles(contents: DataFrame, groups: int) -> DataFrame:
+    """For each cell in which a basket has pairs: its `rows` and `columns` there. Equal tiles add to a `weight`."""
+    parts = contents.groupBy("basket", *named(item_group=_group_of("item", groups)))
+    parts = materialize(parts.agg(*named(items="sort_array(collect_list(item))")), "basket-parts")
     return (
-        tiles.where("tiles > 1")
-        .join(later, ["basket", "tile"])
-        .repartition(partitions, "basket", "tile", "others")
-        .selectExpr("explode(items) AS item", "others")
-        .selectExpr("item", "explode(others) AS other")
-        .selectExpr("least(item, other) AS a", "greatest(item, other) AS b")
+        parts.groupBy("basket")
+        .agg(*named(used="sort_array(collect_list(item_group))"))
+        .selectExpr("*", "posexplode(used) AS (position, row_group)")
+        .selectExpr("basket", "row_group", "explode(slice(used, position + 1, size(used))) AS column_group")
+        .join(parts.toDF("basket", "row_group", "rows"), ["basket", "row_group"])
+        .join(parts.toDF("basket", "column_group", "columns"), ["basket", "column_group"])
+        .groupBy("row_group", "column_group", "rows", "columns")
+        .agg(*named(weight="count(*)"))
     )
 
 
-def _add_withheld(met: DataFrame, withheld: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the counts with the baskets from which one item of a pair was withheld and that hold the other."""
-    per_item = withheld.groupBy("item").agg(*named(baskets="collect_list(basket)"))
-    ends = [Lookup(per_item.toDF(end, f"{end}_baskets"), [end]) for end in ("a", "b")]
-    of_a, of_b = "coalesce(a_baskets, array())", "coalesce(b_baskets, array())"
-    probes = f"""concat(transform({of_a}, basket -> struct(basket AS basket, b AS item)),
-                        transform(array_except({of_b}, {of_a}), basket -> struct(basket AS basket, a AS item)))"""
-    found = (
-        look_up(met, *ends, spread_by="a, b")
-        .selectExpr("a", "b", "together", f"{probes} AS probes")
-        .where(f"together + size(probes) >= {min_baskets}")
-        .selectExpr("a", "b", "inline(probes)")
-        .join(in_large, ["basket", "item"], "semi")
+def _pair_tiles(counted: DataFrame, groups: int) -> DataFrame:
+    """Pairs that are already counted, as tiles of one row and one column."""
+    return counted.select("*", *named(of_a=_group_of("a", groups), of_b=_group_of("b", groups))).selectExpr(
+        "least(of_a, of_b) AS row_group",
+        "greatest(of_a, of_b) AS column_group",
+        "array(IF(of_a <= of_b, a, b)) AS rows",
+        "array(IF(of_a <= of_b, b, a)) AS columns",
+        "together AS weight",
     )
-    return met.union(found.selectExpr("a", "b", "1L")).groupBy("a", "b").agg(*named(together="sum(together)"))
