@@ -11,9 +11,9 @@ BATCH_PAIRS = 1 << 20
 def frequent_in_cell(tiles: pa.Table, min_baskets: int) -> pa.Table:
     """The pairs with a total of at least `min_baskets`, where a tile adds its `weight` to `rows` x `columns`.
 
-    Each row item holds back its `min_baskets - 1` widest tiles of weight 1. They cannot make a pair frequent
-    on their own, so they are only probed for the pairs met elsewhere (prefix filtering). A few giant baskets
-    thus cost nothing quadratic.
+    Each row item holds back its widest tiles as long as they weigh less than `min_baskets` together. They cannot
+    make a pair frequent on their own, so they are only probed for the pairs met elsewhere (prefix filtering). A
+    few giant baskets thus cost nothing quadratic.
     """
     weights = tiles["weight"].to_numpy()
     row_items, row, row_tile = _entries(tiles["rows"])
@@ -25,10 +25,11 @@ def frequent_in_cell(tiles: pa.Table, min_baskets: int) -> pa.Table:
 
     order = np.lexsort((-widths[row_tile], row))
     row, row_tile = row[order], row_tile[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    held = (rank < min_baskets - 1) & (weights[row_tile] == 1)
-    held_tiles = np.full((rank[held].max(initial=-1) + 1, len(row_items)), -1)
-    held_tiles[rank[held], row[held]] = row_tile[held]
+    light = weights[row_tile] < min_baskets
+    weight_so_far = _running_sums(row, weights[row_tile] * light)
+    held = light & (weight_so_far < min_baskets)
+    held_tiles = np.full((weight_so_far[held].max(initial=0), len(row_items)), -1)
+    held_tiles[weight_so_far[held] - 1, row[held]] = row_tile[held]
     row, row_tile = row[~held], row_tile[~held]
 
     found = [np.empty((3, 0), np.int64)]
@@ -38,8 +39,8 @@ def frequent_in_cell(tiles: pa.Table, min_baskets: int) -> pa.Table:
         pairs, pair_of = np.unique(np.repeat(row[batch], width) * len(column_items) + partners, return_inverse=True)
         together = np.bincount(pair_of, np.repeat(weights[tile], width)).astype(np.int64)
         pair_row, pair_column = np.divmod(pairs, len(column_items))
-        for held_tile in held_tiles:
-            together += _contains(memberships, held_tile[pair_row] * len(column_items) + pair_column)
+        for held_tile in held_tiles[:, pair_row]:
+            together += weights[held_tile] * _contains(memberships, held_tile * len(column_items) + pair_column)
         frequent = together >= min_baskets
         found.append(np.stack([row_items[pair_row[frequent]], column_items[pair_column[frequent]], together[frequent]]))
 
@@ -56,6 +57,12 @@ def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return items, index, np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
 
 
+def _running_sums(row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Cumulative sums that start anew at each of the sorted rows."""
+    sums = np.cumsum(values)
+    return sums - (sums - values)[np.searchsorted(row, row)]
+
+
 def _batches(row: np.ndarray, pair_counts: np.ndarray) -> list[slice]:
     """Slices of about `BATCH_PAIRS` pairs that keep the entries of each of the sorted rows together."""
     batch_no = (np.cumsum(pair_counts) - pair_counts)[np.searchsorted(row, row)] // BATCH_PAIRS
