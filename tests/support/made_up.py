@@ -41,7 +41,10 @@ DATES = [
     *("3/4/2024", "03/04/2024", "12/31/2023", "2/29/2024", "1/1/2024", "2024-1-5", "2024-02-29", "5.1.2024") * 3,
     *("2/29/2023", "02/30/2024", "13/1/2024", "1/2/24", " 3/4/2024", "3/4/2024\n", "2024-01-05 10:00:00", "soon", ""),
 ]
-BROKEN_PAYLOADS = [None, "", " ", "null", "5", '"text"', "[1, 2]", "[{}]", "{bad", '{"id": "1"', "{} {}", "{},{}", "{}]"]
+BROKEN_PAYLOADS = [
+    *(None, "", " ", "null", "5", '"text"', "[1, 2]", "[{}]"),
+    *("{bad", '{"id": "1"', "{} {}", "{},{}", "{}]"),
+]
 
 
 def arrow_table(columns, rows) -> pa.Table:
@@ -81,13 +84,25 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for row in staged[::3]:
         row.update(customer_email="walk.in", customer_country=rng.choice(["a", "a", None]), customer_postal_code=None)
     staged += [{**row, "row_key": row["row_key"] + 10_000} for row in staged[:40]]
-    return {
+    tables = {
         "csv_files": _csv_files(rng),
         "staged_sales": staged,
         "sale_messages": _messages(rng),
         "fact_sales": _facts(rng),
         **{dimension.table: _members(rng, dimension, staged) for dimension in DIMENSIONS},
     }
+    _add_undated_products(tables)
+    return tables
+
+
+def _add_undated_products(tables) -> None:
+    """Messages without a release date: of a product that was released once, and of one that was released twice."""
+    releases = [("Ball", date(2020, 1, 1)), ("Rope", date(2020, 1, 1)), ("Rope", date(2021, 1, 1))]
+    for number, (name, day) in enumerate(releases):
+        product = {"product_name": name, "product_category": "Toys"}
+        stored = {"product_id": 1000 + number, "product_release_date": day}
+        tables["dim_product"].append(product | KEY_DEFAULTS | stored)
+        tables["sale_messages"].append(message(5000 + number, **product, product_release_date="soon", product_size=""))
 
 
 def _typed_fields(rng, columns) -> dict:

@@ -36,6 +36,7 @@ def test_maintenance_after_the_batch_chain(run):
     assert list(written) == ["staging", "dimensions", "facts", "marts"]
     assert json.loads(run("compact-facts --warehouse @star --target @months --months 2024-03")) == {"rows": 2}
     assert json.loads(run("remove-reloads --warehouse @star --target @unique")) == {"rows": 2}
+    assert "null_after" in run("backfill-facts --staging @staging --warehouse @star --target @backfilled")
     assert json.loads(run("flatten-star --warehouse @star --target @wide")) == {"rows": 3}
     assert json.loads(run("export-star --warehouse @star --target @copy"))["fact_sales"] == 3
     assert json.loads(run("query --name time_yearly --data-dir @copy --target @years")) == {"rows": 2}
@@ -54,6 +55,9 @@ def test_the_streaming_commands(run):
     run("stream-star --topic @topic --warehouse @star")
     run("run-stream --landing @landing --outbox @topic --warehouse @star")
     assert "24.5" in run("show-mart --warehouse @star --mart time_yearly")
+    assert "no_date_count" in run("show-batches --warehouse @star")
+    assert json.loads(run("repair-rejects --outbox @topic --warehouse @star")) == {"messages": 0}
+    assert run("rehearse-crash --outbox @topic --target @trial") == ""
     assert "no_date" in run("stream-outcomes --topic @topic --target @outcomes")
     assert "24.5" in run("stream-monthly --topic @topic --warehouse @star --target @months")
     assert "24.5" in run("stream-store-days --topic @topic --warehouse @star --target @days")

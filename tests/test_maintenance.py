@@ -3,10 +3,10 @@ from datetime import date
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
 from tests.support.made_up import frame
 from tests.support.session import plan_of
-from tillstar.plans import compaction, reloads
-from tillstar.plans.customer_changes import address_history
-from tillstar.schema import FACTS, STAGED_SALES
-from tillstar.sources.tables import read_table
+from tillstar.plans import backfill, compaction, reloads
+from tillstar.plans.changes import address_history, price_history
+from tillstar.schema import CUSTOMER, FACTS, STAGED_SALES, TRACED_FACTS
+from tillstar.sources.tables import TableFolder, read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sql_text import sql_text
 
@@ -16,9 +16,12 @@ def test_removing_reloads_leaves_exactly_the_other_facts(spark, awkward_dir, tmp
     removed = {row["sale_id"] for row in sql_rows(awkward_dir, sql_text("plans/fact_remove_reloads"))}
     kept = [fact for fact in stored_rows(awkward_dir, "fact_sales") if fact["sale_id"] not in removed]
 
-    assert reloads.remove_reloads(Warehouse(spark, awkward_dir).facts(), target) == len(kept)
+    assert reloads.remove_reloads(Warehouse(spark, awkward_dir).traced_facts(), target) == len(kept)
     assert_same_rows(read_table(spark, FACTS, target), kept)
-    assert reloads.reloaded_facts(read_table(spark, FACTS, target)).isEmpty()
+
+    written, second_target = read_table(spark, TRACED_FACTS, target), str(tmp_path / "again")
+    assert reloads.remove_reloads(written, second_target) == len(kept)
+    assert reloads.removed_facts(written, second_target).isEmpty()
 
 
 def test_compaction_keeps_every_fact_once(spark, awkward_dir, tmp_path):
@@ -54,3 +57,33 @@ def test_an_address_that_spans_many_slices_is_one_version(spark, as_on_a_cluster
         (2, None, 3, date(2024, 1, 1)),
         (3, "a", 700, None),
     ]
+
+
+def test_a_missing_price_does_not_end_a_version(spark):
+    ball = {"product_name": "Ball", "product_category": "Toys", "product_release_date": date(2020, 1, 1)}
+    # The last row is late: it belongs between the first two.
+    prices = [(1, 5.0), (3, None), (4, 5.0), (5, 6.0), (2, 5.0)]
+    rows = [
+        {**ball, "row_key": key, "sale_date": date(2024, 1, day), "product_price": price}
+        for key, (day, price) in enumerate(prices)
+    ]
+    versions = price_history(frame(spark, STAGED_SALES, rows)).orderBy("version_no")
+    assert versions.select("product_price", "valid_to", "row_count").collect() == [
+        (5.0, date(2024, 1, 5), 3),
+        (6.0, None, 1),
+    ]
+
+
+def test_a_backfill_fills_only_null_ids_whose_member_is_known(spark, tmp_path):
+    staged = [{"row_key": key, "customer_email": "a", "seller_email": "new"} for key in (1, 2)]
+    # One to fill, one that is set otherwise, one whose staged row is gone, and one that names none.
+    facts = [{"row_key": 1}, {"row_key": 2, "customer_id": 3}, {"row_key": 9}, {}]
+    tables = TableFolder(spark, str(tmp_path))
+    tables.write("fact_sales", frame(spark, TRACED_FACTS, [{"sale_id": n, **f} for n, f in enumerate(facts)]), "append")
+    tables.write("dim_customer", frame(spark, CUSTOMER.columns, [{"customer_id": 7, "customer_email": "a"}]), "append")
+
+    warehouse = Warehouse(spark, tables.root, absent_is_empty=True)
+    figures = backfill.backfill_ids(warehouse, frame(spark, STAGED_SALES, staged), tables.path("repaired")).collect()
+    assert figures[:2] == [("customer", 3, 1, 2), ("seller", 4, 0, 4)]
+    expected = [fact | ({} if fact["sale_id"] else {"customer_id": 7}) for fact in stored_rows(tmp_path, "fact_sales")]
+    assert_same_rows(stored_rows(tmp_path, "repaired"), expected)

@@ -44,6 +44,8 @@ def test_members_keep_their_json_text(spark):
         '{"id" :\n1E+3 }': "1E+3",
         '{"id": -0, "x": 1}': "-0",
         '{"id": 123456789012345678901234567890}': "123456789012345678901234567890",
+        '{"id": -1e999}': "-1e999",
+        '{"id": "0", "x": 1.50}': "0",
         '{"id": true}': "true",
         '{"id": {"a": [1, 2.5]}}': '{"a":[1,2.5]}',
         '{"id": "1", "id": "2"}': "2",
@@ -55,6 +57,15 @@ def test_members_keep_their_json_text(spark):
     assert {row.payload: row.id for row in rows} == expected
 
 
+def test_bare_numbers_are_typed_from_their_text(spark):
+    payloads = ['{"id": 9007199254740993.5}', '{"store_phone": 5.10, "sale_total_price": 1.50E1}']
+    typed = messages.typed_messages(as_messages(spark, payloads)).orderBy("seq")
+    assert typed.select("source_id", "store_phone", "sale_total_price").collect() == [
+        (2**53 + 1, None, None),
+        (None, "5.10", 15.0),
+    ]
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir):
     sales = messages.sales(messages.classify(spark.read.parquet(f"{sample_dir}/sale_messages.parquet")))
     assert plan_of(sales).count("from_json") == 1

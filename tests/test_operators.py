@@ -1,18 +1,20 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of
 from tests.support.made_up import frame
 from tests.support.session import plan_of
-from tillstar.operators import lookup, pair_cells
+from tillstar.operators import lookup, pair_cells, spreading
 from tillstar.operators.components import linked_groups
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.dedup import first_per_key, last_per_key
-from tillstar.operators.ids import fill_ids, highest
+from tillstar.operators.ids import fill_ids, highest, highest_of_each
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
 from tillstar.operators.ordered import in_slices, running_totals
 from tillstar.runtime.session import settings
@@ -30,6 +32,28 @@ def test_one_row_per_key_is_never_a_mix_of_rows(spark):
     assert rows_of(last_per_key(table, ["key"], "at")) == rows[1:]
 
 
+def test_one_row_per_key_needs_no_sort_for_fixed_width_columns(spark):
+    rows = spark.range(4).selectExpr("'k' AS key", "id AS at", "nullif(id, 0) AS a", "nullif(id, 3) AS b")
+    assert first_per_key(rows, ["key"], "at").collect() == [("k", 0, None, 0)]
+    assert last_per_key(rows, ["key"], "at").collect() == [("k", 3, 3, None)]
+    assert "Sort" not in plan_of(last_per_key(rows, ["key"], "at"))
+
+
+@pytest.mark.parametrize(("rows", "files", "coarse"), [(10_000, 1, True), (100, 1, False), (10_000, 5, False)])
+def test_only_a_sizeable_table_in_few_pieces_is_spread(spark, tmp_path, monkeypatch, rows, files, coarse):
+    monkeypatch.setattr(spreading, "cores", lambda _: 8)
+    path = str(tmp_path / "a table")
+    spark.range(0, rows, 1, files).write.parquet(path)
+    table = spreading.spread_if_coarse(spark.read.parquet(path), "id")
+    assert ("hashpartitioning" in plan_of(table)) == coarse
+    assert table.count() == rows
+
+
+def test_the_highest_id_is_never_below_zero(spark):
+    tables = {"a": spark.range(5).toDF("a"), "b": spark.range(-9, -2).toDF("b"), "c": spark.range(0).toDF("c")}
+    assert highest_of_each(tables) == {"a": 4, "b": 0, "c": 0}
+
+
 def test_fresh_ids_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(20_000).selectExpr("id AS key", "IF(id < 100, id, NULL) AS member_id")
     numbered = rows_of(fill_ids(keys, "member_id", ["key"], above=highest(keys, "member_id")))
@@ -103,6 +127,16 @@ def test_frequent_pairs_equal_brute_force(spark, as_on_a_cluster, monkeypatch, m
     assert_same_rows(pairs, [{"a": a, "b": b, "together": n} for (a, b), n in counts.items() if n >= min_baskets])
 
 
+def test_equal_baskets_below_the_threshold_are_only_probed(monkeypatch):
+    expanded = Mock(wraps=pair_cells._batches)
+    monkeypatch.setattr(pair_cells, "_batches", expanded)
+    items = [list(range(100)), [3, 7]]
+    tiles = pa.table({"row_group": [0, 0], "column_group": [0, 0], "rows": items, "columns": items, "weight": [2, 1]})
+    assert pair_cells.frequent_in_cell(tiles, min_baskets=3).to_pylist() == [{"a": 3, "b": 7, "together": 3}]
+    _, pairs_per_entry = expanded.call_args.args
+    assert pairs_per_entry.sum() == 4
+
+
 def test_giant_baskets_are_not_expanded(spark):
     """Pairing up the items of these two baskets would make 40 billion rows."""
     giants = spark.range(200_000).selectExpr("explode(array(-1L, -2L)) AS basket", "id AS item")

@@ -80,6 +80,15 @@ def test_staging_keeps_file_order_and_completes_an_interrupted_file(spark, landi
     assert sorted(staged_ids(spark, interrupted)) == list(range(201))
 
 
+def test_an_interrupted_file_is_completed_although_it_is_no_longer_oversized(spark, landing, tmp_path):
+    load_staging(landing, str(tmp_path / "whole"))
+    interrupted = str(tmp_path / "interrupted")
+    read_staging(spark, str(tmp_path / "whole")).where("source_id < 50").write.parquet(interrupted)
+    with blocks_of(spark, "128MB"):
+        assert load_staging(landing, interrupted) == 151
+    assert sorted(staged_ids(spark, interrupted)) == list(range(201))
+
+
 def test_the_watcher_loads_an_oversized_file_once(spark, landing, tmp_path):
     watch_landing(landing, str(tmp_path / "staging"), str(tmp_path / "checkpoint"))
     assert sorted(staged_ids(spark, tmp_path / "staging")) == list(range(201))

@@ -1,6 +1,9 @@
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows, without
-from tillstar.quality import profiles, quarantine, queries
+from tests.support.made_up import HEADER, frame, message
+from tillstar.quality import profiles, quarantine, queries, senders
+from tillstar.schema import MESSAGES, RAW_RECORD
 from tillstar.sources import feeds
+from tillstar.sources.landing import ALL_CSV_FILES, LandingFolder
 from tillstar.sources.tables import TableFolder
 from tillstar.sql_text import sql_text
 
@@ -23,3 +26,26 @@ def test_a_value_at_the_threshold_is_found_among_unique_ones(spark):
     value = "CASE WHEN id % 100 = 0 THEN 'at' WHEN id % 100 = 1 AND id > 1 THEN 'below' ELSE string(id) END AS email"
     found = profiles.hot_values(spark.range(0, 200_000, 1, 16).selectExpr(value), ["email"])
     assert_same_rows(found, [{"column_name": "email", "key_value": "at", "estimated_rows": 2000}])
+
+
+def test_files_are_copies_if_they_hold_the_same_records(spark, tmp_path):
+    records = {
+        "a.csv": "1,x\n2,,y\n",
+        "restyled.csv": '"2","","y"\r\n1,x\r\n',
+        "shifted.csv": "1,x\n2,y\n",
+        "repeated.csv": "1,x\n1,x\n2,,y\n",
+    }
+    for name, text in records.items():
+        (tmp_path / name).write_bytes(f"{HEADER}\n{text}".encode())
+    copies = senders.duplicate_files(LandingFolder(spark, str(tmp_path)).read(ALL_CSV_FILES))
+    assert copies.collect() == [("restyled.csv", "a.csv", 2)]
+
+
+def test_a_renamed_field_shows_as_missing_and_unknown(spark):
+    declared = dict.fromkeys(RAW_RECORD)
+    renamed = {name.replace("sale_date", "sold_on"): None for name in declared}
+    sent = [message(1, **declared), message(2, **renamed), message(5, **renamed), {"seq": 6, "payload": "{} {}"}]
+    assert sorted(senders.schema_drift(frame(spark, MESSAGES, sent)).collect()) == [
+        ("sale_date", "missing", 2, 2, 5),
+        ("sold_on", "unknown", 2, 2, 5),
+    ]

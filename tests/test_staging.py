@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tillstar.plans.staging import load_staging, read_staging
 from tillstar.quality.queries import csv_cast_failures
 from tillstar.schema import SALE_FIELDS
 from tillstar.sources.landing import SALE_FILES, LandingFolder
+from tillstar.streaming import csv_intake
 from tillstar.streaming.csv_intake import watch_landing
 
 
@@ -125,3 +127,18 @@ def test_the_watcher_copes_with_a_long_list_of_staged_files(spark, landing, land
     land("MOCK_DATA_2.csv", 2)
     watch_landing(landing, staging, str(tmp_path / "checkpoint"))
     assert staged_ids(spark, staging) == [1, 2]
+
+
+def test_the_watcher_scans_staging_once_per_run(spark, landing, land, staging, tmp_path, monkeypatch):
+    scans = Mock(wraps=csv_intake.last_row_key)
+    monkeypatch.setattr(csv_intake, "last_row_key", scans)
+    monkeypatch.setattr(csv_intake, "MAX_FILES_PER_BATCH", 2)
+    for number in range(5):
+        land(f"MOCK_DATA_{number}.csv", number, number)
+    watch_landing(landing, staging, str(tmp_path / "checkpoint"))
+
+    assert (tmp_path / "checkpoint/commits/2").exists() and scans.call_count == 1
+    rows = rows_of(read_staging(spark, staging))
+    assert sorted(row["source_id"] for row in rows) == sorted([*range(5)] * 2)
+    assert_fresh_ids(rows, "row_key")
+    assert max(row["row_key"] for row in rows) < 10**6

@@ -7,6 +7,8 @@ from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.concurrency import run_together
 from tillstar.runtime.scratch import materialize
 
+BASKET = ("customer_id", "store_id", "sale_date")
+
 
 def bought_together(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The product pairs that share at least `min_baskets` baskets, with their lift over chance.
@@ -14,17 +16,15 @@ def bought_together(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     A basket holds the distinct products that one customer bought in one store on one day; returns and
     sales that lack one of these are left out.
     """
-    purchases = facts.where("sale_quantity > 0").dropna(subset=["customer_id", "store_id", "sale_date", "product_id"])
-    contents = purchases.select("customer_id", "store_id", "sale_date", "product_id").distinct()
-    contents = contents.selectExpr("struct(customer_id, store_id, sale_date) AS basket", "product_id AS item")
-    contents = materialize(contents, "baskets")
+    purchases = facts.where("sale_quantity > 0").selectExpr(*BASKET, "product_id AS item").dropna()
+    contents = materialize(purchases.distinct(), "baskets")
 
     counts = run_together(
         facts.sparkSession,
         {
             "pairs": lambda: materialize(frequent_pairs(contents, min_baskets), "pairs"),
             "items": lambda: materialize(contents.groupBy("item").count(), "items"),
-            "baskets": contents.select("basket").distinct().count,
+            "baskets": contents.select(*BASKET).distinct().count,
         },
     )
     ends = [Lookup(counts["items"].toDF(end, f"baskets_{end}"), [end]) for end in ("a", "b")]

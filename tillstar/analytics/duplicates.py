@@ -1,5 +1,6 @@
 """Finding customers who are stored more than once."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillstar.functions.columns import named
 from tillstar.functions.text import folded
 from tillstar.operators.lookup import Lookup, look_up
+from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime.scratch import materialize
 
 PERSONAL_FIELDS = ("first_name", "last_name", "country", "postal_code", "pet_type", "pet_name", "pet_breed", "age")
@@ -42,21 +44,20 @@ def likely_duplicates(customers: DataFrame, min_score: float = 0.8) -> DataFrame
     keep. The work is thus linear even if a third of all rows are copies of one person, and the pairs still
     connect all those copies. Evidence that either row lacks does not count.
     """
-    profiles = materialize(_profiles(customers), "customer-profiles")
+    profiles = materialize(_profiles(spread_if_coarse(customers, "customer_id")), "customer-profiles")
+    candidates = spread_if_coarse(_candidate_pairs(profiles), "customer_a", "customer_b")
     sides = [Lookup(profiles.toDF(f"customer_{side}", side), [f"customer_{side}"]) for side in "ab"]
-    pairs = look_up(_candidate_pairs(profiles), *sides, spread_by="customer_a, customer_b")
+    pairs = look_up(candidates, *sides, spread_by="customer_a, customer_b")
 
-    similarities = {
-        name: _weighted_mean({_text_similarity(field): 1 for field in fields}) for name, (_, fields) in EVIDENCE.items()
-    }
+    similarities = {name: _text_similarity(fields) for name, (_, fields) in EVIDENCE.items()}
     age_gap = "abs(double(a.age) - b.age)"
     similarities["age_similarity"] = f"IF({age_gap} > {AGE_SPAN}, 0, 1 - {age_gap} / {AGE_SPAN})"
+    # Stored, since Spark would compute the edit distances anew wherever the score and its filter name them.
+    compared = materialize(pairs.select("customer_a", "customer_b", *named(**similarities)), "compared-pairs")
+
     weights = {name: weight for name, (weight, _) in EVIDENCE.items()} | {"age_similarity": AGE_WEIGHT}
-    return (
-        pairs.select("customer_a", "customer_b", *named(**similarities))
-        .selectExpr("customer_a", "customer_b", f"{_weighted_mean(weights)} AS score", *similarities)
-        .where(f"score >= {min_score}")
-    )
+    scored = compared.selectExpr("customer_a", "customer_b", f"{_weighted_mean(weights)} AS score", *similarities)
+    return scored.where(f"score >= {min_score}")
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -92,14 +93,18 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     return materialize(pairs.select("customer_a", "customer_b").distinct(), "candidate-pairs")
 
 
-def _text_similarity(field: str) -> str:
-    """1 for equal texts, falling to 0 where half of the characters must be edited; null if one is missing."""
-    edited = f"levenshtein(a.{field}, b.{field}) / greatest(length(a.{field}), length(b.{field}))"
-    return f"IF({edited} > 0.5, 0, 1 - 2 * {edited})"
+def _text_similarity(fields: Sequence[str]) -> str:
+    """The mean over the fields that both rows have: 1 for equal texts, 0 where half of the text must be edited."""
+    scores, present = [], []
+    for field in fields:
+        a, b = f"a.{field}", f"b.{field}"
+        scores.append(f"greatest(1 - 2 * levenshtein({a}, {b}) / greatest(length({a}), length({b})), 0)")
+        present.append(f"int({a} IS NOT NULL AND {b} IS NOT NULL)")
+    return f"try_divide({' + '.join(scores)}, {' + '.join(present)})"
 
 
 def _weighted_mean(weights: dict[str, int]) -> str:
-    """The weighted mean of the SQL expressions that are not null."""
+    """The weighted mean of the columns that are not null."""
     total = " + ".join(f"coalesce({weight} * {value}, 0)" for value, weight in weights.items())
     present = " + ".join(f"nvl2({value}, {weight}, 0)" for value, weight in weights.items())
     return f"try_divide({total}, {present})"

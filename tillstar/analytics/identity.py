@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
 from tillstar.functions.measures import money_sum, sale_totals
-from tillstar.functions.text import folded
-from tillstar.operators.components import linked_groups
+from tillstar.functions.text import folded, is_blank
+from tillstar.operators.components import connected_components, linked_groups
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.scratch import materialize
+from tillstar.schema import CUSTOMER
 
 
 def store_groups(stores: DataFrame, facts: DataFrame) -> DataFrame:
@@ -43,6 +44,28 @@ def customer_groups(staged: DataFrame) -> DataFrame:
     return _with_group_figures(members, linked_groups(uses), figures).selectExpr("node AS email", "row_count", *figures)
 
 
+def golden_records(customers: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """One row per person: the customers that chains of `duplicates` tie together, merged, and their `stored_rows`.
+
+    Id and email come from the oldest row, the one with the lowest id. Each attribute comes from the newest row in
+    which it is neither null nor blank.
+    """
+    labels = connected_components(duplicates.selectExpr("customer_a AS a", "customer_b AS b"))
+    merged = {"customer_id": "min(customer_id)"}
+    for name, sql_type in CUSTOMER.fields.items():
+        if name in CUSTOMER.key:
+            merged[name] = f"min_by({name}, customer_id)"
+        else:
+            filled = f"NOT {is_blank(name)}" if sql_type == "string" else f"{name} IS NOT NULL"
+            merged[name] = f"max_by({name}, customer_id) FILTER (WHERE {filled})"
+    return (
+        customers.join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .groupBy(*named(person="coalesce(label, customer_id)"))
+        .agg(*named(**merged, stored_rows="count(*)"))
+        .drop("person")
+    )
+
+
 def _with_group_figures(members: DataFrame, labels: DataFrame, figures: dict[str, str]) -> DataFrame:
     """Add aggregates over each node's group, without a window that a giant group would overload."""
     grouped = members.join(labels, "node", "left").selectExpr(*members.columns, "coalesce(label, node) AS label")

@@ -70,3 +70,9 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored pairs of stored customers that are probably the same person."""
     return duplicates.likely_duplicates(Warehouse(spark, data_dir).dimension(CUSTOMER))
+
+
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with the rows of each person merged into one."""
+    customers = Warehouse(spark, data_dir).dimension(CUSTOMER)
+    return identity.golden_records(customers, duplicates.likely_duplicates(customers))

@@ -44,7 +44,8 @@ def seller_ranks(facts: DataFrame, sellers: DataFrame) -> DataFrame:
     # The standing is a struct because, as a join key, that lets a null country match itself.
     standing = f"struct(seller_country, {cents('total_revenue')} AS cents) AS standing"
     scored = sellers.join(totals, "seller_id", "left").fillna(0, figures)
-    scored = materialize(scored.selectExpr("seller_id", "seller_email", "seller_country", *figures, standing), "sellers")
+    scored = scored.selectExpr("seller_id", "seller_email", "seller_country", *figures, standing)
+    scored = materialize(scored, "sellers")
 
     ties = scored.groupBy("standing").agg(*named(tied="count(*)")).select("*", "standing.*")
     ranks = running_totals(ties, [F.desc("cents")], {"at_or_above": "tied"}, within=["seller_country"])

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from tillstar.functions.columns import named
 from tillstar.functions.measures import cents, merged_totals, sale_totals
 from tillstar.plans.flatten import with_attributes
+from tillstar.runtime.session import fits_broadcast
+from tillstar.schema import STORE
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -15,8 +17,15 @@ def revenue_cube(warehouse: Warehouse) -> DataFrame:
     1 for the country. The subtotals are built from the finest totals, not from the facts.
     """
     axes = ("year", "product_category", "store_country")
-    finest = with_attributes(warehouse, axes[1:]).groupBy(*named(year="year(sale_date)"), *axes[1:])
-    cube = finest.agg(*sale_totals()).cube(*axes).agg(*named(rolled_up="int(grouping_id())"), *merged_totals())
+    year = named(year="year(sale_date)")
+    countries = warehouse.dimension(STORE).select("store_id", "store_country")
+    if fits_broadcast(countries):
+        finest = with_attributes(warehouse, axes[1:]).groupBy(*year, *axes[1:]).agg(*sale_totals())
+    else:
+        # A large store dimension meets totals per store, which spares the facts a shuffle.
+        stores = with_attributes(warehouse, ["product_category"]).groupBy(*year, "product_category", "store_id")
+        finest = stores.agg(*sale_totals()).join(countries, "store_id", "left").groupBy(*axes).agg(*merged_totals())
+    cube = finest.cube(*axes).agg(*named(rolled_up="int(grouping_id())"), *merged_totals())
     return cube.select("rolled_up", *axes, "sale_count", "total_quantity", "total_revenue")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.marts import export, reconcile, refresh
 from tillstar.marts.catalog import MARTS
 from tillstar.plans import (
+    backfill,
     batch_run,
     compaction,
     database_sync,
@@ -31,7 +32,7 @@ from tillstar.sources.landing import LandingFolder
 from tillstar.sources.tables import TableFolder, TableStore, read_table, write_table
 from tillstar.sources.topic import FolderTopic, KafkaTopic, Topic
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming import csv_intake, publisher, reports, stream_run
+from tillstar.streaming import csv_intake, drill, metrics, publisher, repair, reports, stream_run
 from tillstar.streaming.redeliveries import RedeliveryFilter
 from tillstar.streaming.star import StarStream
 
@@ -137,7 +138,7 @@ def relay(spark, outbox, kafka, checkpoint, every=None):
 @command
 def stream_star(spark, topic, warehouse, every=None, measure_backlog=False):
     """Upsert the dimensions and append the facts from a topic."""
-    StarStream(_topic(spark, topic), warehouse, measure_backlog).run(every)
+    StarStream(_topic(spark, topic), warehouse, measure_backlog=measure_backlog).run(every)
 
 
 @command
@@ -146,6 +147,25 @@ def run_stream(spark, landing, outbox, warehouse):
     stream_run.run_streaming_chain(LandingFolder(spark, landing), FolderTopic(spark, outbox), warehouse)
 
 
+@command
+def repair_rejects(spark, outbox, warehouse):
+    """Send again the rejected messages whose release date the product dimension can supply."""
+    return {"messages": repair.resend_repairs(FolderTopic(spark, outbox), Warehouse(spark, warehouse))}
+
+
+@command
+def show_batches(spark, warehouse):
+    """Show the outcomes, throughput and lag of the streaming load's latest batches."""
+    return metrics.metrics_table(Warehouse(spark, warehouse).stream).read().orderBy("batch_id", ascending=False)
+
+
+@command
+def rehearse_crash(spark, outbox, target):
+    """Load published messages into a new, trial star through a crash and a restart; fail unless its keys hold."""
+    drill.rehearse_crash(FolderTopic(spark, outbox).read(), f"{target}/topic", target)
+    integrity.verify_star(Warehouse(spark, target))
+
+
 @command
 def stream_outcomes(spark, topic, target, every=None):
     """Keep the count of messages per day and outcome."""
@@ -216,6 +236,12 @@ def compact_facts(spark, warehouse, target, months=None):
     return {"rows": compaction.compact_facts(Warehouse(spark, warehouse).traced_facts(), target, months)}
 
 
+@command
+def backfill_facts(spark, staging, warehouse, target):
+    """Write the facts to a new table, with the ids of members that were loaded after them."""
+    return backfill.backfill_ids(Warehouse(spark, warehouse), staging_table.read_staging(spark, staging), target)
+
+
 @command
 def remove_reloads(spark, warehouse, target):
     """Write the facts to a new table without their reloaded copies."""

@@ -31,3 +31,8 @@ def cleaned(text: str) -> str:
 def folded(text: str) -> str:
     """The stripped text in lower case, or null if nothing remains: equal for variants of one spelling."""
     return f"lower({cleaned(text)})"
+
+
+def is_longer(text: str, limit: int) -> str:
+    """Whether the text has more than `limit` code points; they are counted only where its bytes allow that."""
+    return f"(octet_length({text}) > {limit} AND char_length({text}) > {limit})"

@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from tillstar.functions.text import folded
+from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime.scratch import materialize
 
 # The model holds one weight per category and word, for at most this many of the commonest words.
@@ -25,11 +26,11 @@ def predict_categories(products: DataFrame, staged: DataFrame) -> DataFrame:
     Categories are folded. Only `products` is learned from, and predicting needs no shuffle.
     """
     category = folded("product_category")
-    named_rows = staged.where(f"{folded('product_name')} IS NOT NULL")
+    named_rows = spread_if_coarse(staged, "row_key").where(f"{folded('product_name')} IS NOT NULL")
     named_rows = named_rows.selectExpr("row_key", f"{category} AS given_category", _WORDS)
     # Variants of a product share their text, and count as one example.
-    examples = products.selectExpr(f"{category} AS category", _WORDS).where("category IS NOT NULL").distinct()
-    examples = materialize(examples, "examples")
+    examples = spread_if_coarse(products, "product_id").selectExpr(f"{category} AS category", _WORDS)
+    examples = materialize(examples.where("category IS NOT NULL").distinct(), "examples")
     if examples.isEmpty():
         return named_rows.selectExpr("row_key", "given_category", "string(NULL) AS predicted_category")
 

@@ -41,5 +41,7 @@ def _standardized_logs(profiles: DataFrame) -> str:
     """An array of each measure's logarithm at mean 0 and variance 1, or 0 where the measure is constant."""
     logs = [f"log1p(greatest({name}, 0))" for name in MEASURES]
     moments = profiles.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in logs)).first()
-    scaled = [f"({x} - {mean!r}D) / {spread!r}D" if varies else "0D" for x, (mean, spread, varies) in zip(logs, moments)]
+    scaled = [
+        f"({x} - {mean!r}D) / {spread!r}D" if varies else "0D" for x, (mean, spread, varies) in zip(logs, moments)
+    ]
     return f"array({', '.join(scaled)})"

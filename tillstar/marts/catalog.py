@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.marts import customers, periods, products, stores, suppliers
 from tillstar.marts.rollups import member_sales, monthly_sales
-from tillstar.schema import CUSTOMER, PRODUCT, STORE, SUPPLIER
+from tillstar.schema import CUSTOMER, PRODUCT, STORE, SUPPLIER, Dimension
 from tillstar.sources.warehouse import Warehouse
 
 Source = Callable[[Warehouse], DataFrame]
@@ -36,11 +36,18 @@ def _months(warehouse: Warehouse) -> DataFrame:
     return monthly_sales(warehouse.facts())
 
 
-_all_products = partial(Warehouse.dimension, dimension=PRODUCT)
-_sold_products = partial(member_sales, dimension=PRODUCT)
-_customers = partial(member_sales, dimension=CUSTOMER)
-_stores = partial(member_sales, dimension=STORE)
-_suppliers = partial(member_sales, dimension=SUPPLIER)
+def _all_products(warehouse: Warehouse) -> DataFrame:
+    return warehouse.dimension(PRODUCT)
+
+
+def _members(dimension: Dimension, *fields: str) -> Source:
+    return partial(member_sales, dimension=dimension, fields=fields)
+
+
+_sold_products = _members(PRODUCT, "product_name", "product_category", "product_rating", "product_reviews")
+_customers = _members(CUSTOMER, "customer_email", "customer_country")
+_stores = _members(STORE, "store_name", "store_city", "store_country")
+_suppliers = _members(SUPPLIER, "supplier_name", "supplier_country")
 
 MARTS = {
     "time_monthly": Mart(_months, periods.monthly_totals, "year, month"),

@@ -114,12 +114,12 @@ def suppliers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_inner_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units sold, leaving out facts without a known product."""
-    return reconcile.known_best_sellers(Warehouse(spark, data_dir))
+    return reconcile.known_best_sellers(reconcile.known_product_sales(Warehouse(spark, data_dir)))
 
 
 def check_inner_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per category, leaving out facts without a known product."""
-    return reconcile.known_category_totals(Warehouse(spark, data_dir))
+    return reconcile.known_category_totals(reconcile.known_product_sales(Warehouse(spark, data_dir)))
 
 
 def marts_export(spark: SparkSession, data_dir: str) -> DataFrame:

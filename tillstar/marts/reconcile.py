@@ -11,6 +11,7 @@ from tillstar.functions.columns import named
 from tillstar.functions.measures import merged_totals, sale_totals
 from tillstar.marts.ranking import top
 from tillstar.operators.frames import labelled, union_all
+from tillstar.runtime.scratch import materialize
 from tillstar.schema import PRODUCT
 from tillstar.sources.tables import TableStore
 from tillstar.sources.warehouse import Warehouse
@@ -19,28 +20,35 @@ RECONCILED_MARTS = ("products_top10", "revenue_by_category", "product_rating_sta
 RELATIVE_TOLERANCE = 1e-9
 
 
-def known_best_sellers(warehouse: Warehouse, count: int = 10) -> DataFrame:
-    """The products with the most units sold, among facts whose product is in the dimension."""
-    sold = _known_product_sales(warehouse).select("product_id", "product_name", "total_quantity", "total_revenue")
-    return top(sold, count, "total_quantity", "product_id")
+def known_product_sales(warehouse: Warehouse) -> DataFrame:
+    """The totals of each sold product, leaving out facts whose product is not in the dimension."""
+    products = warehouse.dimension(PRODUCT).select("product_id", "product_name", "product_category")
+    return warehouse.facts().groupBy("product_id").agg(*sale_totals()).join(products, "product_id")
 
 
-def known_category_totals(warehouse: Warehouse) -> DataFrame:
-    """Revenue and units per category, among facts whose product is in the dimension."""
-    categories = _known_product_sales(warehouse).groupBy("product_category").agg(*merged_totals())
+def known_best_sellers(sold: DataFrame, count: int = 10) -> DataFrame:
+    """The products with the most units sold, from `known_product_sales`."""
+    totals = sold.select("product_id", "product_name", "total_quantity", "total_revenue")
+    return top(totals, count, "total_quantity", "product_id")
+
+
+def known_category_totals(sold: DataFrame) -> DataFrame:
+    """Revenue and units per category, from `known_product_sales`."""
+    categories = sold.groupBy("product_category").agg(*merged_totals())
     return categories.select("product_category", "total_revenue", "total_quantity")
 
 
 def reconcile(warehouse: Warehouse, published: TableStore) -> DataFrame:
     """One row of `compare_tables` for each of the `RECONCILED_MARTS`, as read back from `published`."""
+    sold = materialize(known_product_sales(warehouse), "sold")
     ratings = (
         warehouse.dimension(PRODUCT)
         .groupBy("product_id", "product_name")
         .agg(*named(avg_rating="avg(product_rating)", total_reviews="sum(product_reviews)"))
     )
     checks = {
-        "products_top10": (known_best_sellers(warehouse), "product_id"),
-        "revenue_by_category": (known_category_totals(warehouse).drop("total_quantity"), "product_category"),
+        "products_top10": (known_best_sellers(sold), "product_id"),
+        "revenue_by_category": (known_category_totals(sold).drop("total_quantity"), "product_category"),
         "product_rating_stats": (ratings, "product_id"),
     }
     return union_all(
@@ -78,8 +86,3 @@ def _equal(name: str, sql_type: str) -> str:
         return f"{left} <=> {right}"
     close = f"abs({left} - {right}) < {RELATIVE_TOLERANCE} * greatest(abs({left}), abs({right}))"
     return f"({left} <=> {right} OR coalesce({close}, false))"
-
-
-def _known_product_sales(warehouse: Warehouse) -> DataFrame:
-    totals = warehouse.facts().groupBy("product_id").agg(*sale_totals())
-    return totals.join(warehouse.dimension(PRODUCT), "product_id")

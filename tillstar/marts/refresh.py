@@ -6,6 +6,7 @@ its own entry and counts once; after a crash, applying it again is the whole rec
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import merged_totals
 from tillstar.marts.periods import month_on_month, monthly_totals
 from tillstar.marts.rollups import monthly_sales
+from tillstar.runtime.concurrency import run_together
 from tillstar.sources.tables import TableFolder, write_table
 
 LEDGER = "time_monthly_loads"
@@ -36,8 +38,8 @@ def fold_in_load(marts: TableFolder, sales: DataFrame, load_id: str) -> None:
     write_table(entry, f"{marts.path(LEDGER)}/load_id={load_id}", "overwrite")
 
     months = _ledger(marts).groupBy("year", "month").agg(*merged_totals())
-    marts.write("time_monthly", monthly_totals(months), "overwrite")
-    marts.write("time_revenue_comp", month_on_month(months), "overwrite")
+    refreshed = {"time_monthly": monthly_totals(months), "time_revenue_comp": month_on_month(months)}
+    run_together(marts.spark, {name: partial(marts.write, name, rows, "overwrite") for name, rows in refreshed.items()})
 
 
 def months_after_load(marts: TableFolder, load_id: str) -> DataFrame:

@@ -5,6 +5,8 @@ per sale, and no member is hot however much it sold. Measures that a mart does n
 Spark, down to the scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from tillstar.functions.columns import named
@@ -27,7 +29,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*sale_month()).agg(*_measures())
 
 
-def member_sales(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """The measures per id that occurs in the facts, with the dimension's fields where it knows the id."""
+def member_sales(warehouse: Warehouse, dimension: Dimension, fields: Sequence[str]) -> DataFrame:
+    """The measures per id that occurs in the facts, with the dimension's `fields` where it knows the id."""
     totals = warehouse.facts().groupBy(dimension.id).agg(*_measures())
-    return totals.join(warehouse.dimension(dimension).drop("product_description"), dimension.id, "left")
+    return totals.join(warehouse.dimension(dimension).selectExpr(dimension.id, *fields), dimension.id, "left")

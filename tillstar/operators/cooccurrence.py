@@ -28,18 +28,19 @@ cloudpickle.register_pickle_by_value(pair_cells)
 def frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The pairs `a` < `b` that are `together` in at least `min_baskets` baskets.
 
-    `contents` has distinct rows of `basket` and `item`, a `bigint`.
+    `contents` has distinct rows of an `item`, a `bigint`, and of other columns that name its basket; none is null.
     """
-    sizes = contents.groupBy("basket").agg(*named(size="count(*)"))
+    basket = [name for name in contents.columns if name != "item"]
+    sizes = contents.groupBy(*basket).agg(*named(size="count(*)"))
     large = materialize(sizes.where(f"size > {small_basket}"), "large-baskets")
     large_items, large_pairs = large.selectExpr("sum(size)", "sum(double(size) * size / 2)").first()
     if large_items is None:
-        return _count_as_rows(contents).where(f"together >= {min_baskets}")
+        return _count_as_rows(contents, basket).where(f"together >= {min_baskets}")
 
-    sized = look_up(contents, Lookup(large, ["basket"]), spread_by="item")
-    counted = materialize(_count_as_rows(sized.where("size IS NULL")), "pair-counts")
+    sized = look_up(contents, Lookup(large, basket), spread_by="item")
+    counted = materialize(_count_as_rows(sized.where("size IS NULL"), basket), "pair-counts")
     groups = _group_count(cores(contents.sparkSession), counted.count(), large_items, large_pairs)
-    tiles = _basket_tiles(sized.where("size IS NOT NULL"), groups).unionByName(_pair_tiles(counted, groups))
+    tiles = _basket_tiles(sized.where("size IS NOT NULL"), basket, groups).unionByName(_pair_tiles(counted, groups))
     # A fixed partition count, because Spark would merge these partitions by their bytes, not by their work.
     cells = tiles.repartition(groups * (groups + 1) // 2, "row_group", "column_group")
     return cells.groupBy("row_group", "column_group").applyInArrow(
@@ -47,15 +48,10 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SM
     )
 
 
-def _count_as_rows(small_contents: DataFrame) -> DataFrame:
-    return (
-        small_contents.groupBy("basket")
-        .agg(*named(items="sort_array(collect_list(item))"))
-        .selectExpr("items", "posexplode(items) AS (position, a)")
-        .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
-        .groupBy("a", "b")
-        .agg(*named(together="count(*)"))
-    )
+def _count_as_rows(small_contents: DataFrame, basket: list[str]) -> DataFrame:
+    """The pair counts of baskets that are known to be small. Both sides of the join share one shuffle."""
+    a, b = (small_contents.selectExpr(*basket, f"item AS {end}") for end in "ab")
+    return a.hint("merge").join(b, basket).where("a < b").groupBy("a", "b").agg(*named(together="count(*)"))
 
 
 def _group_count(core_count: int, counted_pairs: int, large_items: int, large_pairs: float) -> int:
@@ -72,17 +68,17 @@ def _group_of(item: str, groups: int) -> str:
     return f"int(pmod(xxhash64({item}), {groups}))"
 
 
-def _basket_tiles(contents: DataFrame, groups: int) -> DataFrame:
+def _basket_tiles(contents: DataFrame, basket: list[str], groups: int) -> DataFrame:
     """For each cell in which a basket has pairs: its `rows` and `columns` there. Equal tiles add to a `weight`."""
-    parts = contents.groupBy("basket", *named(item_group=_group_of("item", groups)))
+    parts = contents.groupBy(*basket, *named(item_group=_group_of("item", groups)))
     parts = materialize(parts.agg(*named(items="sort_array(collect_list(item))")), "basket-parts")
     return (
-        parts.groupBy("basket")
+        parts.groupBy(*basket)
         .agg(*named(used="sort_array(collect_list(item_group))"))
         .selectExpr("*", "posexplode(used) AS (position, row_group)")
-        .selectExpr("basket", "row_group", "explode(slice(used, position + 1, size(used))) AS column_group")
-        .join(parts.toDF("basket", "row_group", "rows"), ["basket", "row_group"])
-        .join(parts.toDF("basket", "column_group", "columns"), ["basket", "column_group"])
+        .selectExpr(*basket, "row_group", "explode(slice(used, position + 1, size(used))) AS column_group")
+        .join(parts.toDF(*basket, "row_group", "rows"), [*basket, "row_group"])
+        .join(parts.toDF(*basket, "column_group", "columns"), [*basket, "column_group"])
         .groupBy("row_group", "column_group", "rows", "columns")
         .agg(*named(weight="count(*)"))
     )

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the lowest value of the SQL expression `order`."""
@@ -21,6 +23,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def _pick(rows: DataFrame, key: Sequence[str], aggregate: str, order: str) -> DataFrame:
-    rest = ", ".join(name for name in rows.columns if name not in key)
-    picked = rows.groupBy(*key).agg(F.expr(f"{aggregate}(struct({rest}), {order}) AS picked"))
-    return picked.selectExpr(*(name if name in key else f"picked.{name}" for name in rows.columns))
+    rest = {name: sql_type for name, sql_type in rows.dtypes if name not in key}
+    if _FIXED_WIDTH.issuperset(rest.values()):
+        # Picked one by one, such columns fit a hash aggregate; a struct or a text makes Spark sort the rows.
+        picked = "struct({})".format(", ".join(f"{aggregate}({name}, {order}) AS {name}" for name in rest))
+    else:
+        picked = f"{aggregate}(struct({', '.join(rest)}), {order})"
+    groups = rows.groupBy(*key).agg(F.expr(f"{picked} AS picked"))
+    return groups.selectExpr(*(name if name in key else f"picked.{name}" for name in rows.columns))

@@ -1,13 +1,12 @@
-"""Small helpers for assembling and dividing DataFrames."""
+"""Small helpers for assembling DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.runtime.session import cores
 from tillstar.schema import Columns, ddl
 
 
@@ -26,15 +25,7 @@ def figures_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]), ddl(columns))
 
 
-def has_few_files(table: DataFrame) -> bool:
-    """Whether a stored table has too few files to keep the cluster busy.
-
-    Spark cannot split a Parquet row group, and a file may be just one. Work that is heavy per row gains
-    more from spreading such a table than the shuffle costs.
-    """
-    return len(table.inputFiles()) < cores(table.sparkSession)
-
-
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """`rows` divided evenly among all cores by a unique column, which sends a retried task the same rows."""
-    return rows.repartition(cores(rows.sparkSession), by)
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each named table, counted in a single action."""
+    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -1,10 +1,12 @@
 """Surrogate ids that cannot collide, given out without a central counter or a global sort."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import union_all
+
 LANES = 4096
 
 
@@ -13,6 +15,20 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.selectExpr(f"greatest(max({column}), 0)").first()[0]
 
 
+def highest_of_each(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """`highest` for several id columns, each given with its table, in a single action."""
+    parts = list(enumerate(tables))
+    ids = union_all(tables[column].selectExpr(f"{part} AS part", f"{column} AS id") for part, column in parts)
+    maxima = (f"greatest(max(id) FILTER (WHERE part = {part}), 0) AS {column}" for part, column in parts)
+    return ids.selectExpr(*maxima).first().asDict()
+
+
+def watch_highest(rows: DataFrame, column: str, at_least: int) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that holds the "highest" value of `column` once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.expr(f"greatest(max({column}), {at_least}L) AS highest")), observation
+
+
 def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int) -> DataFrame:
     """Give each row that has no id yet a unique one greater than `above`. Keys must be distinct.
 

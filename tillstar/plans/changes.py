@@ -1,11 +1,13 @@
-"""What the loads hide by keeping only one row per customer: stale attributes and earlier addresses."""
+"""What the loads hide by keeping one row per member: stale attributes, earlier addresses and earlier prices."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.columns import named
 from tillstar.operators.dedup import last_per_key
-from tillstar.operators.ordered import in_slices
-from tillstar.schema import CUSTOMER
+from tillstar.operators.versions import version_history
+from tillstar.plans.dimensions import with_key_defaults
+from tillstar.schema import CUSTOMER, PRODUCT, Dimension
 
 
 def stale_attributes(staged: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,53 +28,16 @@ def stale_attributes(staged: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def address_history(staged: DataFrame) -> DataFrame:
-    """Every version of each customer's country and postal code, numbered and with the dates it was valid.
+    """Every version of each customer's country and postal code, numbered and with the dates it was valid."""
+    return _history(staged, CUSTOMER, ["customer_country", "customer_postal_code"])
 
-    A version is a run of equal addresses among an email's dated rows, ordered by sale date and then load
-    order. A shared account can hold too many rows for one task, so runs are found inside slices of that
-    order and then joined up where one continues into the next slice.
-    """
-    rows = staged.where("customer_email IS NOT NULL AND sale_date IS NOT NULL").selectExpr(
-        "customer_email", "sale_date", "row_key", "struct(customer_country, customer_postal_code) AS address"
-    )
-    runs = _runs_within_slices(in_slices(rows, ["customer_email", "sale_date", "row_key"]))
-    numbered = runs.join(_versions_before_slice(runs), ["customer_email", "slice"])
 
-    # Each run takes part in its own version, and its start date closes the version before.
-    return (
-        numbered.selectExpr("*", "explode(array(true, false)) AS own")
-        .groupBy("customer_email", *named(version_no="int(versions_before + run_no - int(NOT own))"))
-        .agg(
-            *named(
-                customer_country="max(address.customer_country) FILTER (WHERE own)",
-                customer_postal_code="max(address.customer_postal_code) FILTER (WHERE own)",
-                valid_from="min(first_date) FILTER (WHERE own)",
-                valid_to="min(first_date) FILTER (WHERE NOT own)",
-                row_count="sum(row_count) FILTER (WHERE own)",
-            )
-        )
-        .where("version_no > 0")
-    )
+def price_history(staged: DataFrame) -> DataFrame:
+    """Every version of each product's list price. A row without a price says nothing about it."""
+    return _history(with_key_defaults(staged).where("product_price IS NOT NULL"), PRODUCT, ["product_price"])
 
 
-def _runs_within_slices(sliced: DataFrame) -> DataFrame:
-    in_order = "PARTITION BY customer_email, slice ORDER BY sale_date, row_key"
-    return (
-        sliced.selectExpr("*", f"NOT address <=> lag(address) OVER ({in_order}) AS moved")
-        .selectExpr("*", f"sum(int(moved)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run_no")
-        .groupBy("customer_email", "slice", "run_no", "address")
-        .agg(*named(first_date="min(sale_date)", row_count="count(*)"))
-    )
-
-
-def _versions_before_slice(runs: DataFrame) -> DataFrame:
-    """Per email and slice, how many versions ended before the slice's first run."""
-    in_order = "PARTITION BY customer_email ORDER BY slice"
-    return (
-        runs.groupBy("customer_email", "slice")
-        .agg(*named(runs="count(*)", opening="min_by(address, run_no)", closing="max_by(address, run_no)"))
-        .selectExpr("*", f"opening <=> lag(closing) OVER ({in_order}) AS continues")
-        .selectExpr(
-            "customer_email", "slice", f"sum(runs - int(continues)) OVER ({in_order}) - runs AS versions_before"
-        )
-    )
+def _history(records: DataFrame, dimension: Dimension, tracked: Sequence[str]) -> DataFrame:
+    """Versions follow the sale date and then the load order, so a late row falls into its place."""
+    dated = records.where(f"{dimension.has_key} AND sale_date IS NOT NULL")
+    return version_history(dated, dimension.key, tracked, day="sale_date", serial="row_key")

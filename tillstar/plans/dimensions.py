@@ -6,12 +6,13 @@ Keys compare exactly: case and padding matter, and a blank is a value. Stored ro
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tillstar.operators.dedup import first_per_key
+from tillstar.operators.frames import row_counts
 from tillstar.operators.ids import fill_ids, highest
 from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.session import fits_broadcast
 from tillstar.schema import DIMENSIONS, KEY_DEFAULTS, Dimension
 from tillstar.sources.warehouse import Warehouse
 
@@ -26,9 +27,14 @@ def new_members(records: DataFrame, known: DataFrame, dimension: Dimension) -> D
 
     All its attributes come from the key's record with the lowest `row_key`.
     """
+    key = list(dimension.key)
     candidates = records.where(dimension.has_key).selectExpr("row_key", *dimension.fields)
-    unseen = first_per_key(candidates, dimension.key, "row_key").join(known, list(dimension.key), "anti")
-    numbered = fill_ids(unseen, dimension.id, dimension.key, above=highest(known, dimension.id))
+    if fits_broadcast(known):
+        unseen = first_per_key(candidates.join(known, key, "anti"), key, "row_key")
+    else:
+        # A join that shuffles must not meet the records themselves, because one key may hold most of them.
+        unseen = first_per_key(candidates, key, "row_key").join(known, key, "anti")
+    numbered = fill_ids(unseen, dimension.id, key, above=highest(known, dimension.id))
     return numbered.selectExpr(*dimension.columns)
 
 
@@ -65,14 +71,20 @@ def load_dimensions_audited(staged: DataFrame, warehouse_root: str) -> dict[str,
     spark = staged.sparkSession
     warehouse = Warehouse(spark, warehouse_root, absent_is_empty=True)
 
-    def audit(dimension: Dimension) -> LoadAudit:
-        key_rows = with_key_defaults(staged).groupBy(*dimension.key).count()
-        without_key, keys = key_rows.agg(
-            F.expr(f"coalesce(sum(count) FILTER (WHERE NOT {dimension.has_key}), 0)"),
-            F.expr(f"count_if({dimension.has_key})"),
-        ).first()
-        before = warehouse.dimension(dimension).count()
-        inserted = load_dimension(staged, warehouse_root, dimension)
-        return LoadAudit(before, without_key, keys, inserted, warehouse.dimension(dimension).count())
-
-    return run_together(spark, {dimension.name: partial(audit, dimension) for dimension in DIMENSIONS})
+    def stored_tables() -> dict[str, DataFrame]:
+        return {dimension.name: warehouse.dimension(dimension) for dimension in DIMENSIONS}
+
+    def profile_and_load(dimension: Dimension) -> tuple[int, int, int]:
+        return *_staged_key_counts(staged, dimension), load_dimension(staged, warehouse_root, dimension)
+
+    before = row_counts(stored_tables())
+    loads = run_together(spark, {dimension.name: partial(profile_and_load, dimension) for dimension in DIMENSIONS})
+    after = row_counts(stored_tables())
+    return {name: LoadAudit(before[name], *figures, after[name]) for name, figures in loads.items()}
+
+
+def _staged_key_counts(staged: DataFrame, dimension: Dimension) -> Row:
+    """The staged rows without a complete key, and the distinct complete keys."""
+    keys = with_key_defaults(staged).groupBy(*dimension.key).count()
+    without_key = f"coalesce(sum(count) FILTER (WHERE NOT {dimension.has_key}), 0)"
+    return keys.selectExpr(without_key, f"count_if({dimension.has_key})").first()

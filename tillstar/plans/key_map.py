@@ -1,6 +1,5 @@
 """A map from natural keys to surrogate ids, for systems that need stable ids but not the dimensions."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +9,9 @@ from tillstar.operators.frames import union_all
 from tillstar.plans.dimensions import new_members, with_key_defaults
 from tillstar.quality.integrity import key_violations, require_none
 from tillstar.runtime.concurrency import run_together
-from tillstar.schema import DIMENSIONS, Dimension
+from tillstar.schema import KEY_MAPS, Dimension
 from tillstar.sources.tables import TableFolder
 
-_KEYS_ONLY = [
-    replace(dimension, fields={name: dimension.fields[name] for name in dimension.key}) for dimension in DIMENSIONS
-]
-
 
 def extend_key_map(staged: DataFrame, key_map: TableFolder) -> dict[str, int]:
     """Give an id to every staged key that has none, keeping all ids given before; count them per dimension."""
@@ -29,7 +24,7 @@ def extend_key_map(staged: DataFrame, key_map: TableFolder) -> dict[str, int]:
         require_none(key_violations(key_map.read(table, dimension.columns), table, [dimension.id]))
         return added
 
-    return run_together(key_map.spark, {dimension.name: partial(extend, dimension) for dimension in _KEYS_ONLY})
+    return run_together(key_map.spark, {dimension.name: partial(extend, dimension) for dimension in KEY_MAPS})
 
 
 def staged_key_ids(staged: DataFrame, key_map: TableFolder) -> DataFrame:
@@ -40,7 +35,7 @@ def staged_key_ids(staged: DataFrame, key_map: TableFolder) -> DataFrame:
         .agg(*named(first_row_key="min(row_key)", row_count="count(*)"))
         .join(key_map.read(_table(dimension), dimension.columns), list(dimension.key))
         .selectExpr(f"'{dimension.name}' AS dimension", "first_row_key", "row_count", f"{dimension.id} AS surrogate_id")
-        for dimension in _KEYS_ONLY
+        for dimension in KEY_MAPS
     )
 
 

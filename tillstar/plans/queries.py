@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.frames import figures_table
-from tillstar.plans import batch_run, compaction, customer_changes, dimensions, flatten, key_map, reloads
+from tillstar.plans import batch_run, changes, compaction, dimensions, flatten, key_map, reloads
 from tillstar.plans.database_sync import mirror_facts
 from tillstar.plans.facts import load_facts
 from tillstar.plans.staging import load_staging, read_staging
@@ -115,19 +115,25 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer attributes that differ from the latest staged ones."""
     customers = Warehouse(spark, data_dir).dimension(CUSTOMER)
-    return customer_changes.stale_attributes(feeds.staged_sales(spark, data_dir), customers)
+    return changes.stale_attributes(feeds.staged_sales(spark, data_dir), customers)
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each staged customer's address."""
-    return customer_changes.address_history(feeds.staged_sales(spark, data_dir))
+    return changes.address_history(feeds.staged_sales(spark, data_dir))
+
+
+def dim_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each staged product's list price."""
+    return changes.price_history(feeds.staged_sales(spark, data_dir))
 
 
 def fact_remove_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table without its reloaded copies; the removed facts."""
     facts = Warehouse(spark, data_dir).traced_facts()
-    reloads.remove_reloads(facts, f"{scratch_folder(spark, 'facts')}/without_reloads")
-    return reloads.reloaded_facts(facts)
+    target_path = f"{scratch_folder(spark, 'facts')}/without_reloads"
+    reloads.remove_reloads(facts, target_path)
+    return reloads.removed_facts(facts, target_path)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

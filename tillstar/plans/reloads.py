@@ -7,27 +7,32 @@ Facts are copies of each other if they have a `source_id` and agree in everythin
 from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
-from tillstar.operators.dedup import first_per_key
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.scratch import materialize
-from tillstar.schema import FACTS
-from tillstar.sources.tables import write_table
+from tillstar.schema import FACTS, TRACED_FACTS
+from tillstar.sources.tables import read_table, write_table
+
+# A kept fact also says how many `copies` of it there were, itself included.
+KEPT_FACTS = {**TRACED_FACTS, "copies": "bigint"}
 
 _CONTENT = [name for name in FACTS if name != "sale_id"]
+# As a join key, a struct lets null equal null.
+_SALE = f"struct({', '.join(_CONTENT)}) AS sale"
 
 
-def remove_reloads(facts: DataFrame, target_path: str) -> int:
+def remove_reloads(traced_facts: DataFrame, target_path: str) -> int:
     """Write the facts to a new table, keeping the lowest `sale_id` of each set of copies; count the rows."""
-    marked = facts.selectExpr("*", "IF(source_id IS NULL, sale_id, NULL) AS unmatchable")
-    kept = first_per_key(marked, [*_CONTENT, "unmatchable"], "sale_id").drop("unmatchable")
-    return write_table(kept, target_path, "errorifexists")
+    sets = traced_facts.groupBy(*_CONTENT, *named(unmatchable="IF(source_id IS NULL, sale_id, NULL)"))
+    first_copy = named(sale_id="min(sale_id)", row_key="min_by(row_key, sale_id)", seq="min_by(seq, sale_id)")
+    kept = sets.agg(*first_copy, *named(copies="count(*)"))
+    return write_table(kept.select(*KEPT_FACTS), target_path, "errorifexists")
 
 
-def reloaded_facts(facts: DataFrame) -> DataFrame:
-    """The facts that `remove_reloads` drops, each with the `kept_sale_id` of its set."""
-    comparable = facts.where("source_id IS NOT NULL").selectExpr("sale_id", f"struct({', '.join(_CONTENT)}) AS sale")
-    sets = comparable.groupBy("sale").agg(*named(kept_sale_id="min(sale_id)", copies="count(*)"))
-    repeated = materialize(sets.where("copies > 1").drop("copies"), "reloads")
+def removed_facts(facts: DataFrame, target_path: str) -> DataFrame:
+    """The facts that `remove_reloads` left out of `target_path`, each with the `kept_sale_id` of its set."""
+    kept = read_table(facts.sparkSession, KEPT_FACTS, target_path)
+    repeated = materialize(kept.where("copies > 1").selectExpr("sale_id AS kept_sale_id", _SALE), "reloads")
+    comparable = facts.where("source_id IS NOT NULL").selectExpr("sale_id", _SALE)
     return (
         look_up(comparable, Lookup(repeated, ["sale"]), spread_by="sale_id")
         .where("sale_id > kept_sale_id")

@@ -28,19 +28,26 @@ def load_staging(landing: LandingFolder, staging_path: str, overwrite: bool = Fa
         records = landing.read(SALE_FILES)
     else:
         progress = FileProgress(read_staging(spark, staging_path))
-        records = progress.rest_of(landing.read_except(SALE_FILES, progress.complete_files()))
+        records = progress.rest_of(landing.read_except(SALE_FILES, progress.complete_files(), progress.unfinished))
+    rows = as_staged(records, last_row_key(spark, staging_path))
     with landing.tuned_for_small_files():
-        return stage_records(records, staging_path, "overwrite" if overwrite else "append")
+        return write_staged(rows, staging_path, "overwrite" if overwrite else "append")
 
 
-def stage_records(records: DataFrame, staging_path: str, mode: WriteMode) -> int:
-    """Type a landing folder's records and write them. Text stays as it is; bad numbers and dates become null.
+def last_row_key(spark: SparkSession, staging_path: str) -> int:
+    """The number above which the next load's row keys start.
 
-    The records of a file that was read whole land in one Parquet file, so they appear all at once or not at
-    all. Row keys rise, with gaps, across loads and also across an overwrite: the fact load takes a row key
-    that it has seen for a row that it has loaded.
+    Row keys rise, with gaps, across loads and also across an overwrite: the fact load takes a row key that it
+    has seen for a row that it has loaded.
     """
-    spark = records.sparkSession
-    last_key = highest(read_staging(spark, staging_path), "row_key") if storage.exists(spark, staging_path) else 0
-    typed = records.selectExpr(*ORIGIN, f"{last_key}L + 1 + position AS row_key", *typed_record(FILE_DATE_FORMATS))
-    return write_table(typed, staging_path, mode, maxRecordsPerFile=0)
+    return highest(read_staging(spark, staging_path), "row_key") if storage.exists(spark, staging_path) else 0
+
+
+def as_staged(records: DataFrame, last_key: int) -> DataFrame:
+    """A landing folder's records, keyed and typed. Text stays as it is; bad numbers and dates become null."""
+    return records.selectExpr(*ORIGIN, f"{last_key}L + 1 + position AS row_key", *typed_record(FILE_DATE_FORMATS))
+
+
+def write_staged(rows: DataFrame, staging_path: str, mode: WriteMode) -> int:
+    """Write one Parquet file per task, so that a CSV file that was read whole appears at once or not at all."""
+    return write_table(rows, staging_path, mode, maxRecordsPerFile=0)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import named
 from tillstar.functions.parsing import FILE_DATE_FORMATS, to_type
 from tillstar.functions.text import folded, is_blank
-from tillstar.operators.frames import figures_table
+from tillstar.operators.frames import figures_table, union_all
 from tillstar.schema import LIMITED_TEXT, MAX_TEXT_LENGTH, SALE_FIELDS, Dimension
 
 HOT_KEY_COLUMNS = ("customer_email", "seller_email", "product_name", "store_email", "supplier_email")
 
+# Spark generates code only for aggregations of up to 100 figures; one wider than that is several times slower.
+_COLUMNS_PER_SCAN = 12
+
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per sale field in `columns`: the rows, the nulls and the blank texts."""
@@ -118,9 +121,11 @@ def hot_values(rows: DataFrame, columns: Sequence[str] = HOT_KEY_COLUMNS, one_in
 
 
 def _per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row per `column_name` with its named aggregates, all computed in a single pass."""
+    """One row per `column_name` with its named aggregates. Each column is read once."""
     structs = []
     for column, aggregates in figures.items():
         values = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
         structs.append(f"struct('{column}' AS column_name, {values})")
-    return rows.selectExpr(f"array({', '.join(structs)}) AS figures").selectExpr("inline(figures)")
+    scans = [structs[first : first + _COLUMNS_PER_SCAN] for first in range(0, len(structs), _COLUMNS_PER_SCAN)]
+    arrays = union_all(rows.selectExpr(f"array({', '.join(scan)}) AS figures") for scan in scans)
+    return arrays.selectExpr("inline(figures)")

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillstar.errors import IntegrityError
+from tillstar.functions.text import is_longer
+from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime.concurrency import run_together
 from tillstar.schema import KEY_DEFAULTS, LIMITED_TEXT, MAX_TEXT_LENGTH, REQUIRED_DIMENSIONS
 from tillstar.sources.tables import TableFolder
@@ -21,7 +23,7 @@ RULES = [
         for name in dimension.key
         if name not in KEY_DEFAULTS
     ),
-    *((name, "length", f"char_length({name}) > {MAX_TEXT_LENGTH}") for name in LIMITED_TEXT),
+    *((name, "length", is_longer(name, MAX_TEXT_LENGTH)) for name in LIMITED_TEXT),
 ]
 
 
@@ -33,7 +35,7 @@ def split_staging(staged: DataFrame, target: TableFolder) -> dict[str, int]:
     breaks_any = f"coalesce({' OR '.join(broken for _, _, broken in RULES)}, false)"
     findings = ", ".join(f"IF({broken}, struct('{name}', '{rule}'), NULL)" for name, rule, broken in RULES)
     tables = {
-        CLEAN_TABLE: staged.where(f"NOT {breaks_any}"),
+        CLEAN_TABLE: spread_if_coarse(staged, "row_key").where(f"NOT {breaks_any}"),
         QUARANTINE_TABLE: staged.where(breaks_any).selectExpr(
             "*", f"CAST(array_compact(array({findings})) AS {REASONS}) AS reasons"
         ),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.frames import labelled, union_all
 from tillstar.plans.dimensions import with_key_defaults
-from tillstar.quality import integrity, profiles, quarantine
+from tillstar.quality import integrity, profiles, quarantine, senders
 from tillstar.runtime.scratch import scratch_folder
 from tillstar.schema import DIMENSIONS, REQUIRED_DIMENSIONS
 from tillstar.sources import feeds
-from tillstar.sources.landing import SALE_FILES
+from tillstar.sources.landing import ALL_CSV_FILES, SALE_FILES
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 
@@ -52,6 +52,16 @@ def csv_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cast_failures(feeds.restored_landing(spark, data_dir).read(SALE_FILES))
 
 
+def csv_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that repeat another one's records, and whose sales a load would count twice."""
+    return senders.duplicate_files(feeds.restored_landing(spark, data_dir).read(ALL_CSV_FILES))
+
+
+def messages_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared fields that messages leave out, and the unknown ones that they add."""
+    return senders.schema_drift(feeds.sale_messages(spark, data_dir))
+
+
 def fact_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension, how many staged sales would find their id, and why the others would not."""
     records = with_key_defaults(feeds.staged_sales(spark, data_dir))

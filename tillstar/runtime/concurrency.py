@@ -1,12 +1,11 @@
 """Submitting independent Spark actions side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -23,13 +22,3 @@ def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
     return {key: future.result() for key, future in running.items()}
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions share them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -28,6 +28,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see this machine's own disk."""
+    return spark.conf.get("spark.master").startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -43,10 +48,14 @@ def bytes_per_task(spark: SparkSession) -> int:
     return _sql_conf(spark).filesMaxPartitionBytes()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, as `explain("cost")` shows it. No data is read."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table, judging by its estimated size and the session's threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _sql_conf(table.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _sql_conf(table.sparkSession).autoBroadcastJoinThreshold()
 
 
 def _sql_conf(spark: SparkSession):

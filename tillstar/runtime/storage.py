@@ -1,13 +1,17 @@
 """The few questions that jobs ask of a file system, for any location that Spark can read."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class ParquetLayout(NamedTuple):
+    """What the footer of a Parquet file says about its size."""
+
+    rows: int
+    row_groups: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,3 +42,16 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def parquet_layout(spark: SparkSession, file_uri: str) -> ParquetLayout:
+    """The layout of one of a table's `inputFiles`."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(file_uri))
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader_class.open(file_system.getConf(), location)) as reader:
+        return ParquetLayout(reader.getRecordCount(), len(reader.getRowGroups()))
+
+
+def _locate(spark: SparkSession, path):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

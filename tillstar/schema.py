@@ -1,7 +1,7 @@
 """The wide sale record and the star schema that it is split into."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 Columns = Mapping[str, str]
 """Column names in table order, each with its SQL type."""
@@ -43,6 +43,10 @@ class Dimension:
         """SQL condition: no part of the natural key is null."""
         return "(" + " AND ".join(f"{name} IS NOT NULL" for name in self.key) + ")"
 
+    def keys_only(self) -> "Dimension":
+        """The dimension without its attributes: a plain map from natural keys to ids."""
+        return replace(self, fields={name: self.fields[name] for name in self.key})
+
 
 CUSTOMER = Dimension(
     "customer",
@@ -130,6 +134,7 @@ SUPPLIER = Dimension(
 )
 
 DIMENSIONS = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
+KEY_MAPS = tuple(dimension.keys_only() for dimension in DIMENSIONS)
 
 # What a product's key holds where the record names no brand, color or size.
 KEY_DEFAULTS = {"product_brand": "Unknown", "product_color": "Unknown", "product_size": "Standard"}

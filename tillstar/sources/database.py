@@ -1,5 +1,6 @@
 """Tables in a relational database, through JDBC. The database's JDBC jar must be on Spark's class path."""
 
+import tempfile
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -8,13 +9,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import IntegrityError
+from tillstar.runtime import storage
 from tillstar.runtime.session import runs_in_one_process
 from tillstar.schema import Columns
 from tillstar.sources.tables import WriteMode
 
 SETTING_PREFIX = "spark.tillstar.database."
 WRITE_ATTEMPTS = 3
-ROWS_PER_TRIP = 10_000
+ROWS_PER_TRIP = 2000
+
+# The trial database keeps no log file, never waits for the disk, and has pages that suit bulk writes.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+}
 
 
 @dataclass(frozen=True)
@@ -113,10 +123,10 @@ class Database:
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    """A new in-memory Derby database for trial runs. It opens no port, so only this JVM can reach it."""
+    """A new Derby database for trial runs in local mode. It opens no port, so only this JVM can reach it."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-    spark._jvm.java.lang.System.getProperties().putIfAbsent(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    return f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex};create=true"
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+    folder = storage.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "tillstar-database")
+    return f"jdbc:derby:{folder.removeprefix('file:')}/trial;create=true"

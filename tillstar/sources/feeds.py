@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.frames import has_few_files, spread
+from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime import storage
 from tillstar.runtime.scratch import scratch_folder
 from tillstar.schema import STAGED_SALES
@@ -26,8 +26,7 @@ def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same topic as a table, ready for decoding: `seq`, `sent_at` and the JSON `payload` of every message."""
-    messages = message_topic(spark, data_dir).read()
-    return spread(messages, "seq") if has_few_files(messages) else messages
+    return spread_if_coarse(message_topic(spark, data_dir).read(), "seq")
 
 
 def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The landing folder, where tills drop their sales as CSV files."""
 
 import uuid
+from collections.abc import Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -52,25 +54,26 @@ class LandingFolder:
 
     def read(self, pattern: str) -> DataFrame:
         """The records of all files whose name matches the glob `pattern`."""
-        return self._read(pattern, F.lit(True))
+        return self._read(pattern, wanted=F.lit(True), in_blocks=F.col("oversized"))
 
-    def read_except(self, pattern: str, done: DataFrame) -> DataFrame:
+    def read_except(self, pattern: str, done: DataFrame, numbered: Collection[str] = ()) -> DataFrame:
         """The records of the matching files whose `file_name` is not in `done`. Other files stay unopened.
 
+        The `numbered` files are read in blocks whatever their size, so that their records have a `record_no`.
         The new names pass through this process, where Spark holds the folder's whole listing anyway.
         """
-        listing = self._scan(self.spark.read.format("binaryFile"), pattern).select("file_name")
-        new = listing.join(done.select("file_name").distinct(), "file_name", "anti")
-        return self._read(pattern, F.col("file_name").isin([row.file_name for row in new.collect()]))
+        new = self._listing(pattern).join(done.select("file_name").distinct(), "file_name", "anti")
+        name = F.col("file_name")
+        return self._read(pattern, name.isin(_names_in(new)), F.col("oversized") | name.isin(set(numbered)))
 
     def read_stream(self, pattern: str, max_files: int) -> DataFrame:
         """`file_name` and fields of the records in files that are not oversized, `max_files` per micro-batch."""
         rows = self._csv_rows(self.spark.readStream.option("maxFilesPerTrigger", max_files), pattern)
         return _tidy(rows.where("NOT oversized"))
 
-    def has_oversized(self, pattern: str) -> bool:
-        """Whether a matching file is too large for one task."""
-        return not self._lines(pattern).where("oversized").isEmpty()
+    def oversized_files(self, pattern: str) -> set[str]:
+        """The names of the matching files that are too large for one task."""
+        return _names_in(self._listing(pattern).where("oversized"))
 
     def tuned_for_small_files(self) -> AbstractContextManager:
         """Settings for the time in which the folder is read.
@@ -86,13 +89,17 @@ class LandingFolder:
             },
         )
 
-    def _read(self, pattern: str, wanted: Column) -> DataFrame:
+    def _read(self, pattern: str, wanted: Column, in_blocks: Column) -> DataFrame:
         rows = self._csv_rows(self.spark.read, pattern).where(wanted)
-        if rows.where("oversized").isEmpty():
-            return with_positions(_tidy(rows))
-        split = read_in_blocks(self._lines(pattern).where(wanted).where("oversized").drop("oversized"), _DIALECT)
-        whole = rows.where(~F.col("oversized") | F.col("file_name").isin(split.unsplittable))
-        return with_positions(_tidy(whole), first=split.record_count).unionByName(split.records)
+        if rows.where(in_blocks).isEmpty():
+            return with_positions(_tidy(rows), "monotonically_increasing_id()")
+        split = read_in_blocks(self._lines(pattern).where(wanted & in_blocks).drop("oversized"), _DIALECT)
+        whole = _tidy(rows.where(~in_blocks | F.col("file_name").isin(split.unsplittable)))
+        after_the_blocks = f"{split.record_count}L + monotonically_increasing_id()"
+        return with_positions(whole, after_the_blocks).unionByName(split.records)
+
+    def _listing(self, pattern: str) -> DataFrame:
+        return self._scan(self.spark.read.format("binaryFile"), pattern)
 
     def _csv_rows(self, reader: Reader, pattern: str) -> DataFrame:
         reader = reader.format("csv").schema(ddl(RAW_RECORD)).options(header=True, multiLine=True, **_DIALECT)
@@ -108,15 +115,19 @@ class LandingFolder:
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         if self.escaped_names:
             name = f"url_decode({name})"
+        name = f"IF(contains(_metadata.file_name, '%'), {name}, _metadata.file_name)"
         oversized = f"_metadata.file_size > {bytes_per_task(self.spark)}"
         files = reader.options(pathGlobFilter=pattern, **_LINE_END, **STRICT_READ).load(self.path)
         return files.selectExpr(f"{name} AS file_name", f"{oversized} AS oversized", *columns)
 
 
-def with_positions(records: DataFrame, first: int = 0) -> DataFrame:
-    """Number the records of files that are read whole, in the order of the scan, and complete their `ORIGIN`."""
-    position = f"{first}L + monotonically_increasing_id() AS position"
-    return records.selectExpr("*", position, "bigint(NULL) AS record_no", "bigint(NULL) AS file_records")
+def with_positions(records: DataFrame, position: str) -> DataFrame:
+    """Number the records of files that are read whole by an SQL expression, and complete their `ORIGIN`."""
+    return records.select("*", *named(position=position, record_no="bigint(NULL)", file_records="bigint(NULL)"))
+
+
+def _names_in(files: DataFrame) -> set[str]:
+    return {row.file_name for row in files.select("file_name").collect()}
 
 
 def _tidy(rows: DataFrame) -> DataFrame:
@@ -151,12 +162,17 @@ class FileProgress:
         """The `file_name` of every file that need not be read again."""
         return self._files.where("complete")
 
+    @cached_property
+    def unfinished(self) -> set[str]:
+        """The names of the files of which an interrupted write has left only some records."""
+        return _names_in(self._files.where("NOT complete"))
+
     def rest_of(self, records: DataFrame) -> DataFrame:
-        """`records` without those that an interrupted write has already left in the table."""
-        unfinished = self._files.where("NOT complete")
-        if unfinished.isEmpty():
+        """`records` without those that the table holds of the unfinished files."""
+        if not self.unfinished:
             return records
-        return records.join(self._held.join(unfinished, "file_name", "semi"), ["file_name", "record_no"], "anti")
+        held = self._held.where(F.col("file_name").isin(self.unfinished))
+        return records.join(held, ["file_name", "record_no"], "anti")
 
 
 def unpack_files(files: DataFrame, path: str) -> LandingFolder:

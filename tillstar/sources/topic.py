@@ -1,7 +1,7 @@
 """Topics of sale messages. Each is read as a stream of `seq`, `sent_at` and `payload`.
 
 `seq` is unique and alone says which of two messages is the later one; the consumers give the same
-result in whatever order the messages reach them.
+result in whatever order the messages reach them. Only the repair of a rejected message repeats a `seq`.
 """
 
 import posixpath
@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.operators.frames import has_few_files, spread
+from tillstar.operators.spreading import is_coarse, spread
 from tillstar.runtime import storage
 from tillstar.runtime.session import cores
 from tillstar.schema import MESSAGES, Columns, ddl
@@ -65,7 +65,7 @@ class FolderTopic:
         # Spark streams from a single file only if it is named by a glob.
         parent, name = posixpath.split(self.path.rstrip("/"))
         stream = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
-        return spread(stream, "seq") if has_few_files(self.read()) else stream
+        return spread(stream, "seq") if is_coarse(self.read()) else stream
 
     def count_after(self, seq: int) -> int:
         return self.read().where(f"seq > {seq}").count()

@@ -11,7 +11,12 @@ _INCLUDE = re.compile(r"^[ \t]*-- include: (\S+)$", re.MULTILINE)
 
 
 def sql_text(name: str) -> str:
-    """The statement `<package>/<file>`, with each line `-- include: <package>/<file>` filled in."""
+    """The complete statement `<package>/<file>`."""
     package, stem = name.split("/")
-    text = resources.files(f"tillstar.{package}").joinpath("sql", f"{stem}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda line: sql_text(line.group(1)), text)
+    file = resources.files(f"tillstar.{package}").joinpath("sql", f"{stem}.sql")
+    return with_includes(file.read_text(encoding="utf-8"))
+
+
+def with_includes(statement: str) -> str:
+    """The statement with each line `-- include: <package>/<file>` filled in."""
+    return _INCLUDE.sub(lambda line: sql_text(line.group(1)), statement)

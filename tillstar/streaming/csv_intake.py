@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
 from tillstar.functions.measures import sale_totals
-from tillstar.plans.staging import load_staging, read_staging, stage_records
+from tillstar.operators.ids import watch_highest
+from tillstar.plans.staging import as_staged, last_row_key, load_staging, read_staging, write_staged
 from tillstar.runtime import storage
 from tillstar.runtime.scratch import materialize
 from tillstar.runtime.session import fits_broadcast
@@ -18,32 +19,66 @@ log = logging.getLogger(__name__)
 
 MAX_FILES_PER_BATCH = 10_000
 
+# The tasks of a batch, at most one per file, take turns in numbering their records. Spark's own row ids would
+# use up 2^33 row keys per task, and so exhaust them within months.
+_POSITION = f"monotonically_increasing_id() % {1 << 33} * {MAX_FILES_PER_BATCH} + spark_partition_id()"
+
 
 def watch_landing(landing: LandingFolder, staging_path: str, checkpoint: str, every: str | None = None) -> None:
-    """Append each new sale file to staging exactly once. It shares the table with `load_staging`."""
+    """Append each new sale file to staging exactly once. It can take turns with `load_staging` on one table."""
+    with landing.tuned_for_small_files():
+        stream = landing.read_stream(SALE_FILES, MAX_FILES_PER_BATCH)
+        run_stream(stream.writeStream.foreachBatch(_Intake(landing, staging_path).apply_batch), checkpoint, every)
+
+
+class _Intake:
+    """One run of the watcher.
+
+    It scans staging once, for the last row key and for the files that an earlier attempt or the batch load has
+    staged. Later batches need no scan, because within a run the stream offers no file twice.
+    """
 
-    def apply_batch(records: DataFrame, batch_id: int) -> None:
-        written = stage_records(_not_yet_staged(with_positions(records), staging_path), staging_path, "append")
-        # The stream passes over files that are too large for one task; the batch load reads them in blocks.
-        if landing.has_oversized(SALE_FILES):
-            written += load_staging(landing, staging_path)
+    def __init__(self, landing: LandingFolder, staging_path: str):
+        self._landing = landing
+        self._staging_path = staging_path
+        self._last_key: int | None = None
+        self._staged_files: DataFrame | None = None
+        self._oversized_files: set[str] = set()
+
+    def apply_batch(self, records: DataFrame, batch_id: int) -> None:
+        if self._last_key is None:
+            self._scan_staging()
+        new = self._not_yet_staged(with_positions(records, _POSITION))
+        rows, seen = watch_highest(as_staged(new, self._last_key), "row_key", at_least=self._last_key)
+        written = write_staged(rows, self._staging_path, "append")
+        self._last_key = seen.get["highest"]
+        written += self._load_oversized_files()
         log.info("batch %d staged %d rows", batch_id, written)
 
-    with landing.tuned_for_small_files():
-        stream = landing.read_stream(SALE_FILES, MAX_FILES_PER_BATCH)
-        run_stream(stream.writeStream.foreachBatch(apply_batch), checkpoint, every)
-
-
-def _not_yet_staged(records: DataFrame, staging_path: str) -> DataFrame:
-    """A micro-batch without the files that an earlier attempt or the batch load has staged."""
-    spark = records.sparkSession
-    if not storage.exists(spark, staging_path):
-        return records
-    staged = materialize(read_staging(spark, staging_path).select("file_name").distinct(), "staged-files")
-    if not fits_broadcast(staged):
-        # This leaves only names of the batch's files, so at most MAX_FILES_PER_BATCH.
-        staged = staged.join(F.broadcast(records.select("file_name").distinct()), "file_name", "semi")
-    return records.join(F.broadcast(staged), "file_name", "anti")
+    def _scan_staging(self) -> None:
+        spark = self._landing.spark
+        self._last_key = last_row_key(spark, self._staging_path)
+        if storage.exists(spark, self._staging_path):
+            names = read_staging(spark, self._staging_path).select("file_name").distinct()
+            self._staged_files = materialize(names, "staged-files")
+
+    def _not_yet_staged(self, records: DataFrame) -> DataFrame:
+        """Drop the staged files without a shuffle, which would tear the others apart."""
+        staged = self._staged_files
+        if staged is None:
+            return records
+        if not fits_broadcast(staged):
+            # This leaves only names of the batch's files, so at most MAX_FILES_PER_BATCH.
+            staged = staged.join(F.broadcast(records.select("file_name").distinct()), "file_name", "semi")
+        return records.join(F.broadcast(staged), "file_name", "anti")
+
+    def _load_oversized_files(self) -> int:
+        """The stream passes over files that are too large for one task; the batch load reads them in blocks."""
+        present = self._landing.oversized_files(SALE_FILES)
+        if present <= self._oversized_files:
+            return 0
+        self._oversized_files, self._last_key = present, None
+        return load_staging(self._landing, self._staging_path)
 
 
 def file_summary(staging: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """From JSON payloads to typed sales. Everything here works row by row, on streams and tables alike."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.json_text import object_members
 from tillstar.functions.parsing import MESSAGE_DATE_FORMATS, typed_record
 from tillstar.functions.text import cleaned, stripped
-from tillstar.schema import KEY_DEFAULTS, MEASURES, MESSAGES, SALE_FIELDS, ddl
+from tillstar.schema import KEY_DEFAULTS, MEASURES, SALE_FIELDS
 
 
 class Outcome(StrEnum):
@@ -32,32 +33,16 @@ _OUTCOME = f"""
          WHEN sale_date IS NULL THEN '{Outcome.NO_DATE}'
          ELSE '{Outcome.OK}' END"""
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-# Some colon is followed by a number with a fraction, an exponent or a negative zero. Hopping from colon to
-# colon finds that in half the time of a plain search.
-_HAS_RESPELLED_NUMBER = r'\A(?:[^:]*:(?: ?"|(?!\s*(?:-?\d+[.eE]|-0))))*+[^:]*+:'
-
 
 def decode(messages: DataFrame, fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
-    """Add `is_object`, and `id` and the `fields` as text; they are null unless the payload is one JSON object.
-
-    `from_json` ignores whatever follows the first value. So the payload is parsed as the first element of
-    an array whose second and last element must be a marker that the payload cannot hold: its own hash.
-    """
-    members = dict.fromkeys(("id", *fields), "string")
-    marker = "string(xxhash64(payload))"
-    array = f"""concat('[', {_with_quoted_numbers(members)}, ',{{"id":"', {marker}, '"}}]')"""
-    parsed = f"from_json({array}, 'array<struct<{ddl(members)}>>', {_STRICT_JSON})"
-    record = f"IF(size(parsed) = 2 AND get(parsed, 1).id = {marker}, get(parsed, 0), NULL)"
-    # Behind a generator, the parse runs once; Spark would copy a plain projection into each filter above it.
-    records = messages.selectExpr("*", f"explode(transform(array({parsed}), parsed -> {record})) AS record")
-    return records.selectExpr(*messages.columns, "record IS NOT NULL AS is_object", "record.*")
+    """Add `is_object`, and `id` and the `fields` as text; they are null unless the payload is one JSON object."""
+    names = ["id", *fields]
+    return _with_members(messages, names, verbatim=names)
 
 
 def typed_messages(messages: DataFrame) -> DataFrame:
     """`seq` and the typed record of each message that is a JSON object. Text is trimmed; no defaults apply."""
-    return decode(messages).where("is_object").selectExpr("seq", *typed_record(MESSAGE_DATE_FORMATS, cleaned))
+    return _typed(messages, SALE_FIELDS, cleaned).where("is_object").selectExpr("seq", "source_id", *SALE_FIELDS)
 
 
 def classify(messages: DataFrame, fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
@@ -65,9 +50,7 @@ def classify(messages: DataFrame, fields: Iterable[str] = SALE_FIELDS) -> DataFr
 
     Beside those that decide the outcome, only the named `fields` are decoded.
     """
-    fields = dict.fromkeys((*fields, *_OUTCOME_FIELDS))
-    record = typed_record(MESSAGE_DATE_FORMATS, _star_text, fields)
-    typed = decode(messages, fields).selectExpr(*MESSAGES, "is_object", *record)
+    typed = _typed(messages, dict.fromkeys((*fields, *_OUTCOME_FIELDS)), _star_text)
     return typed.selectExpr("* EXCEPT (is_object)", f"{_OUTCOME} AS outcome")
 
 
@@ -86,11 +69,17 @@ def sales(classified: DataFrame) -> DataFrame:
     return classified.where(f"outcome = '{Outcome.OK}'").fillna(0, MEASURES)
 
 
-def _with_quoted_numbers(members: Iterable[str]) -> str:
-    """The payload with the members' numbers in quotes, if `from_json` would respell one (1.50 as 1.5)."""
-    number_member = rf'("(?:{"|".join(members)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
-    quoted = f"""regexp_replace(payload, r'{number_member}', '$1"$2"')"""
-    return f"IF(payload RLIKE r'{_HAS_RESPELLED_NUMBER}', {quoted}, payload)"
+def _with_members(messages: DataFrame, names: Collection[str], verbatim: Collection[str]) -> DataFrame:
+    # Behind a generator, the parse runs once; Spark would copy a plain projection into each filter above it.
+    records = messages.selectExpr("*", f"explode(array({object_members('payload', names, verbatim)})) AS record")
+    return records.selectExpr(*messages.columns, "record IS NOT NULL AS is_object", "record.*")
+
+
+def _typed(messages: DataFrame, fields: Collection[str], text_rule: Callable[[str], str]) -> DataFrame:
+    # However a double is spelled, it keeps its value.
+    verbatim = ["id", *(name for name in fields if SALE_FIELDS[name] != "double")]
+    decoded = _with_members(messages, ["id", *fields], verbatim)
+    return decoded.selectExpr(*messages.columns, "is_object", *typed_record(MESSAGE_DATE_FORMATS, text_rule, fields))
 
 
 def _star_text(name: str) -> str:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.plans.flatten import with_attributes
 from tillstar.plans.staging import STAGING
 from tillstar.runtime.scratch import materialize, scratch_folder
-from tillstar.schema import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
+from tillstar.schema import CUSTOMER, DIMENSIONS, KEY_MAPS, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
 from tillstar.sources import feeds
 from tillstar.sources.landing import unpack_files
 from tillstar.sources.tables import read_or_empty
 from tillstar.sources.topic import FolderTopic
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming import csv_intake, drill, messages, publisher, reports, stream_run
+from tillstar.streaming import csv_intake, drill, messages, publisher, repair, reports, stream_run
 from tillstar.streaming.redeliveries import RedeliveryFilter
 from tillstar.streaming.star import DimensionStream, StarStream
 
@@ -84,9 +84,9 @@ def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into an empty star; its facts, each with its number of null ids."""
+    """Stream the messages into an empty fact table and its key maps; the facts, each with its number of null ids."""
     root = scratch_folder(spark, "warehouse")
-    StarStream(feeds.message_topic(spark, data_dir), root).run()
+    StarStream(feeds.message_topic(spark, data_dir), root, KEY_MAPS).run()
     ids = [dimension.id for dimension in DIMENSIONS]
     null_ids = " + ".join(f"int({name} IS NULL)" for name in ids)
     facts = Warehouse(spark, root, absent_is_empty=True).traced_facts()
@@ -127,6 +127,11 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_reject_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages whose missing release date the product dimension can supply, mended."""
+    return repair.repairs(stream_rejects(spark, data_dir), Warehouse(spark, data_dir).dimension(PRODUCT))
+
+
 def stream_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages per day and outcome."""
     report = reports.DailyOutcomes(feeds.message_topic(spark, data_dir), scratch_folder(spark, "report"))

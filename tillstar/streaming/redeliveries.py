@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
-from tillstar.runtime.concurrency import cached
 from tillstar.schema import MESSAGES
 from tillstar.sources.stream_folder import AppendedTable, StreamFolder
 from tillstar.sources.topic import Topic
@@ -27,12 +26,15 @@ class RedeliveryFilter(TopicJob):
         self._repeats = AppendedTable(self.folder, "repeats", _DELIVERY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.selectExpr("*", "unhex(sha2(payload, 256)) AS digest")) as batch:
+        batch = batch.selectExpr("*", "unhex(sha2(payload, 256)) AS digest").persist()
+        try:
             arrivals = batch.where("digest IS NOT NULL").select(*_DELIVERY)
             earlier = narrow_to(self._passed.read(batch_id - 1), arrivals, ["digest"], batch.count())
             contenders = _first_deliveries(earlier).unionByName(arrivals)
             self._repeats.write(contenders.join(_first_deliveries(contenders), "seq", "anti"), batch_id)
             self._passed.write(batch.join(self._repeats.read_batch(batch_id), "seq", "anti"), batch_id)
+        finally:
+            batch.unpersist()
 
     def originals(self) -> DataFrame:
         """The topic without repeats."""
