@@ -1,12 +1,17 @@
 """These use Derby inside Spark's own JVM, which needs no server."""
 
+from datetime import date
+
 import pytest
 
-from tests.support.compare import assert_same_rows, sql_rows, stored_rows
+from tests.support.compare import assert_fresh_ids, assert_same_rows, sql_rows, stored_rows
+from tests.support.made_up import frame
 from tillstar.marts.catalog import MARTS
 from tillstar.marts.export import export_marts
-from tillstar.plans.database_sync import import_star
+from tillstar.plans.database_sync import import_staging, import_star
+from tillstar.plans.staging import read_staging
 from tillstar.runtime.session import settings
+from tillstar.schema import SALE_FIELDS
 from tillstar.sources.database import Database
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sql_text import sql_text
@@ -64,6 +69,19 @@ def test_the_star_survives_export_and_import(spark, awkward_dir, database, tmp_p
         assert_same_rows(stored_rows(tmp_path, table), stored_rows(awkward_dir, table))
 
 
+def test_a_flat_table_is_imported_whether_its_columns_are_typed_or_text(spark, database, tmp_path):
+    as_text = {"sale_date": "string", "sale_quantity": "string"}
+    typed = {"customer_email": " a ", "product_release_date": date(2020, 1, 5), "product_price": 1e10}
+    rows = [{"id": number, "sale_date": "3/4/2024", "sale_quantity": "2.7", **typed} for number in (7, 7, -90, None)]
+    database.write("flat", frame(spark, {"id": "int", **SALE_FIELDS, **as_text}, rows), "overwrite")
+
+    assert import_staging(database, "flat", str(tmp_path / "staging")) == 4
+    staged = read_staging(spark, str(tmp_path / "staging"))
+    parsed = {"sale_date": date(2024, 3, 4), "sale_quantity": 2, **typed}
+    assert_same_rows(staged.select("source_id", *parsed), [{"source_id": row["id"], **parsed} for row in rows])
+    assert_fresh_ids(staged.collect(), "row_key")
+
+
 def test_marts_can_be_published_to_a_database(spark, awkward_dir, database):
     warehouse = Warehouse(spark, awkward_dir)
     export_marts(warehouse, database, "overwrite")

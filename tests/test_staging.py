@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from unittest.mock import Mock
 
@@ -80,6 +81,14 @@ def test_a_rerun_loads_only_new_files(spark, landing, land, staging):
     assert staged_ids(spark, staging) == [3, 1, 1, 2]
 
 
+def test_a_rerun_does_not_adopt_what_a_killed_run_left_uncommitted(spark, landing, land, staging):
+    land("MOCK_DATA.csv", 1, 2)
+    # This is where a finished task's output waits for the commit of its job.
+    load_staging(landing, f"{staging}/_temporary/0/task_202401010000_0001_m_000000")
+    assert load_staging(landing, staging) == 2
+    assert staged_ids(spark, staging) == [1, 2]
+
+
 def test_a_rerun_does_not_open_loaded_files(spark, landing, land, staging, tmp_path):
     land("MOCK_DATA_old.csv", 1)
     load_staging(landing, staging)
@@ -121,6 +130,15 @@ def test_the_watcher_loads_each_file_once(spark, landing, land, staging, tmp_pat
     assert load_staging(landing, staging) == 0
 
 
+def test_the_watcher_takes_a_file_that_was_written_long_before_it_landed(spark, landing, land, staging, tmp_path):
+    land("MOCK_DATA_1.csv", 1)
+    watch_landing(landing, staging, str(tmp_path / "checkpoint"))
+    land("MOCK_DATA_2.csv", 2)
+    os.utime(tmp_path / "landing" / "MOCK_DATA_2.csv", (1, 1))
+    watch_landing(landing, staging, str(tmp_path / "checkpoint"))
+    assert staged_ids(spark, staging) == [1, 2]
+
+
 def test_the_watcher_copes_with_a_long_list_of_staged_files(spark, landing, land, staging, tmp_path, as_on_a_cluster):
     land("MOCK_DATA_1.csv", 1)
     load_staging(landing, staging)

@@ -62,6 +62,7 @@ OPTIONS = {
     "mode": {"choices": ("append", "overwrite"), "help": "add to the tables or replace them"},
     "measure_backlog": {"action": "store_true", "help": "record with each batch how many messages are waiting"},
     "url": {"help": "JDBC URL; user and password come from the settings spark.tillstar.database.*"},
+    "table": {"help": "name of the table in the database"},
     "prefix": {"help": "put before each table name in the database, such as 'sales.'"},
     "sales": {"help": "path of a table of sales: the facts, or one staged load"},
     "load_id": {"help": "name of the load; a load that is applied again counts once"},
@@ -254,6 +255,12 @@ def flatten_star(spark, warehouse, target, mode="overwrite"):
     return {"rows": write_table(flatten.wide_sales(Warehouse(spark, warehouse)), target, mode)}
 
 
+@command
+def import_staging(spark, url, table, staging):
+    """Copy a flat table of sales from a database into a new staging table."""
+    return {"staging": database_sync.import_staging(Database.from_settings(spark, url), table, staging)}
+
+
 @command
 def import_star(spark, url, warehouse, prefix=""):
     """Copy a star from a database into a new warehouse."""

@@ -12,6 +12,7 @@ DATE_SHAPES = {
     "d.M.yyyy": r"\d\d?\.\d\d?\.(?!0000)\d{4}",
 }
 FILE_DATE_FORMATS = ("M/d/yyyy",)
+DATABASE_DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy")
 MESSAGE_DATE_FORMATS = tuple(DATE_SHAPES)
 
 # Decimal text. Spark's cast alone would also accept 'NaN', 'Infinity', '1.5d' and hexadecimal floats.

@@ -20,9 +20,9 @@ INSPECTED_FILES = 4
 
 
 def is_coarse(table: DataFrame) -> bool:
-    """Whether a scan of a stored table would leave at least half of the cores idle."""
+    """Whether a scan of a Parquet table would leave at least half of the cores idle."""
     spark = table.sparkSession
-    files = table.inputFiles()
+    files = [file for file in table.inputFiles() if file.endswith(".parquet")]
     if not 0 < len(files) <= cores(spark) / 2:
         return False
     layouts = [storage.parquet_layout(spark, file) for file in files[:INSPECTED_FILES]]

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillstar.errors import IntegrityError
 from tillstar.runtime import storage
@@ -59,7 +59,8 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self._options(table))
         split_column, split_type = next(iter(columns.items()))
         if split_type == "bigint":
-            low, high = self._fetch_row(f'SELECT MIN("{split_column}"), MAX("{split_column}") FROM {table}')
+            bounds = f'MIN("{split_column}") AS lowest, MAX("{split_column}") AS highest'
+            low, high = self._fetch_row(f"SELECT {bounds} FROM {table}")
             if low is not None:
                 reader = reader.options(partitionColumn=split_column, lowerBound=low, upperBound=high)
         return reader.load().selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
@@ -92,8 +93,8 @@ class Database:
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             self._save(table, rows, mode)
-            (stored,) = self._fetch_row(f"SELECT COUNT(*) FROM {table}")
-            if int(stored) == expected:
+            (stored,) = self._fetch_row(f"SELECT COUNT(*) AS stored_rows FROM {table}")
+            if stored == expected:
                 return expected
             mode = "overwrite"
         raise IntegrityError(f"{table} holds {stored} rows after {expected} were written")
@@ -105,22 +106,18 @@ class Database:
         tuning = {"batchsize": ROWS_PER_TRIP, "fetchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
         return {**tuning, **self.options, "url": self.url, "dbtable": table}
 
-    def _connect(self):
-        properties = self.spark._jvm.java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+    def _fetch_row(self, query: str) -> Row:
+        return self.spark.read.format("jdbc").options(**self.options, url=self.url, query=query).load().first()
 
     def _execute(self, statement: str) -> None:
-        with self._connect() as connection:
+        """Run a statement that Spark's JDBC source has no words for."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().execute(statement)
 
-    def _fetch_row(self, query: str) -> list[str | None]:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(query)
-            result.next()
-            return [result.getString(index + 1) for index in range(result.getMetaData().getColumnCount())]
-
 
 def _embedded_url(spark: SparkSession) -> str:
     """A new Derby database for trial runs in local mode. It opens no port, so only this JVM can reach it."""

@@ -18,7 +18,7 @@ from tillstar.runtime.scratch import materialize
 from tillstar.runtime.session import bytes_per_task, cores, settings
 from tillstar.schema import RAW_RECORD, ddl
 from tillstar.sources.csv_blocks import HEADER_NAMES, read_in_blocks
-from tillstar.sources.tables import STRICT_READ
+from tillstar.sources.tables import FILES_OF_ANY_AGE, STRICT_READ
 
 # The names of the files that the batch load takes, and of those that are published as messages.
 SALE_FILES = "MOCK_DATA*.csv"
@@ -68,7 +68,7 @@ class LandingFolder:
 
     def read_stream(self, pattern: str, max_files: int) -> DataFrame:
         """`file_name` and fields of the records in files that are not oversized, `max_files` per micro-batch."""
-        rows = self._csv_rows(self.spark.readStream.option("maxFilesPerTrigger", max_files), pattern)
+        rows = self._csv_rows(self.spark.readStream.options(maxFilesPerTrigger=max_files, **FILES_OF_ANY_AGE), pattern)
         return _tidy(rows.where("NOT oversized"))
 
     def oversized_files(self, pattern: str) -> set[str]:

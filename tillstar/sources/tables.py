@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas, and writes that count their rows."""
 
+import secrets
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
@@ -13,6 +14,8 @@ WriteMode = Literal["append", "overwrite", "errorifexists"]
 
 # A table that cannot be read must stop a job, even in a session that is set to skip such files.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# Left to itself, a stream silently passes over a new file that is a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def read_table(spark: SparkSession, columns: Columns, *paths: str) -> DataFrame:
@@ -40,7 +43,10 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def write_table(rows: DataFrame, path: str, mode: WriteMode, **options) -> int:
     """Write `rows` and return their number, which the writing job counts as it goes."""
     rows, written = counted(rows)
-    rows.write.mode(mode).options(**options).parquet(path)
+    # A job commits all task output under its attempt id. With the default of 0, an append would also commit
+    # what a killed application has left there, and so double those rows.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.mode(mode).options(**own_attempt, **options).parquet(path)
     return written.get["rows"]
 
 

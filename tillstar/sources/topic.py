@@ -17,7 +17,7 @@ from tillstar.operators.spreading import is_coarse, spread
 from tillstar.runtime import storage
 from tillstar.runtime.session import cores
 from tillstar.schema import MESSAGES, Columns, ddl
-from tillstar.sources.tables import STRICT_READ, read_or_empty, write_table
+from tillstar.sources.tables import FILES_OF_ANY_AGE, STRICT_READ, read_or_empty, write_table
 
 BATCH_BYTES_PER_CORE = 64 << 20
 MAX_KAFKA_PARTITIONS = 1 << 16
@@ -57,7 +57,7 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(MESSAGES)).options(**STRICT_READ)
+        reader = self.spark.readStream.schema(ddl(MESSAGES)).options(**STRICT_READ, **FILES_OF_ANY_AGE)
         if self.max_files_per_batch is None:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(self.spark))
         else:
