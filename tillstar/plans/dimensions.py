@@ -74,13 +74,17 @@ def load_dimensions_audited(staged: DataFrame, warehouse_root: str) -> dict[str,
     def stored_tables() -> dict[str, DataFrame]:
         return {dimension.name: warehouse.dimension(dimension) for dimension in DIMENSIONS}
 
-    def profile_and_load(dimension: Dimension) -> tuple[int, int, int]:
-        return *_staged_key_counts(staged, dimension), load_dimension(staged, warehouse_root, dimension)
-
-    before = row_counts(stored_tables())
-    loads = run_together(spark, {dimension.name: partial(profile_and_load, dimension) for dimension in DIMENSIONS})
+    key_counts = {dimension.name: partial(_staged_key_counts, staged, dimension) for dimension in DIMENSIONS}
+    steps = {
+        # These tables have listed their files already, so they can be counted while the load appends.
+        "before": partial(row_counts, stored_tables()),
+        "keys": partial(run_together, spark, key_counts),
+        "inserted": partial(load_dimensions, staged, warehouse_root),
+    }
+    before, keys, inserted = run_together(spark, steps).values()
     after = row_counts(stored_tables())
-    return {name: LoadAudit(before[name], *figures, after[name]) for name, figures in loads.items()}
+    tables = {dimension.name: dimension.table for dimension in DIMENSIONS}
+    return {name: LoadAudit(before[name], *keys[name], inserted[table], after[name]) for name, table in tables.items()}
 
 
 def _staged_key_counts(staged: DataFrame, dimension: Dimension) -> Row:
