@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of
 from tests.support.made_up import frame
 from tests.support.session import plan_of
-from tillstar.operators import lookup, pair_cells, spreading
+from tillstar.operators import cooccurrence, lookup, pair_cells, spreading
 from tillstar.operators.components import linked_groups
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.dedup import first_per_key, last_per_key
 from tillstar.operators.ids import fill_ids, highest, highest_of_each
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
-from tillstar.operators.ordered import in_slices, running_totals
+from tillstar.operators.ordered import in_slices, running_totals, with_previous
 from tillstar.runtime.session import settings
 
 
@@ -80,10 +80,25 @@ def test_lookup_in_a_small_table_shuffles_nothing(spark):
     assert "hashpartitioning" not in plan_of(joined)
 
 
-def test_narrowing_broadcasts_only_within_its_bound(spark):
-    table, wanted = spark.range(1000), spark.range(5, 10)
-    assert narrow_to(table, wanted, ["id"], wanted_rows=5).count() == 5
-    assert narrow_to(table, wanted, ["id"], wanted_rows=lookup.MAX_BROADCAST_KEYS + 1) is table
+@pytest.mark.parametrize("wanted_rows", [5, lookup.MAX_BROADCAST_KEYS + 1, None])
+def test_narrowing_works_however_many_rows_want_the_keys(spark, wanted_rows):
+    narrowed = narrow_to(spark.range(1000), spark.range(5, 10), ["id"], wanted_rows)
+    assert sorted(row.id for row in narrowed.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_narrowing_to_more_keys_than_can_be_broadcast_loses_none_and_passes_few_others(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 1000)
+    narrowed = narrow_to(spark.range(100_000), spark.range(5000), ["id"], wanted_rows=5000)
+    wanted, others = narrowed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert wanted == 5000 and others < 0.02 * 95_000
+
+
+@pytest.mark.parametrize("slices", [1, 7, 40])
+def test_the_previous_row_is_found_across_any_slices(spark, as_on_a_cluster, slices):
+    rows = spark.range(900).selectExpr("id", "IF(id < 600, NULL, id % 40) AS team", "nullif(hash(id) % 3, 0) AS points")
+    expected = rows.selectExpr("*", "lag(points) OVER (PARTITION BY team ORDER BY id) AS previous")
+    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+        assert_same_rows(with_previous(rows, ["team"], ["id"], "points"), expected)
 
 
 @pytest.mark.parametrize("within", [[], ["team"]])
@@ -137,6 +152,15 @@ def test_equal_baskets_below_the_threshold_are_only_probed(monkeypatch):
     assert pairs_per_entry.sum() == 4
 
 
+def test_pairs_that_no_large_basket_holds_are_finished_without_python(spark, monkeypatch):
+    handed_over = Mock(wraps=cooccurrence._pair_tiles)
+    monkeypatch.setattr(cooccurrence, "_pair_tiles", handed_over)
+    small = spark.range(2000).selectExpr("id div 2 AS basket", "id % 1000 AS item")
+    pairs = frequent_pairs(small.union(spark.range(17).selectExpr("-1L", "id")), min_baskets=2)
+    assert_same_rows(pairs, [{"a": a, "b": a + 1, "together": 2 + (a < 16)} for a in range(0, 1000, 2)])
+    assert handed_over.call_args.args[0].count() == 8
+
+
 def test_giant_baskets_are_not_expanded(spark):
     """Pairing up the items of these two baskets would make 40 billion rows."""
     giants = spark.range(200_000).selectExpr("explode(array(-1L, -2L)) AS basket", "id AS item")

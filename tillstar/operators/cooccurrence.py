@@ -38,14 +38,27 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SM
         return _count_as_rows(contents, basket).where(f"together >= {min_baskets}")
 
     sized = look_up(contents, Lookup(large, basket), spread_by="item")
-    counted = materialize(_count_as_rows(sized.where("size IS NULL"), basket), "pair-counts")
-    groups = _group_count(cores(contents.sparkSession), counted.count(), large_items, large_pairs)
-    tiles = _basket_tiles(sized.where("size IS NOT NULL"), basket, groups).unionByName(_pair_tiles(counted, groups))
+    large_contents = sized.where("size IS NOT NULL")
+    counted = _flag_open_pairs(_count_as_rows(sized.where("size IS NULL"), basket), large_contents, basket)
+    counted = materialize(counted.where(f"is_open OR together >= {min_baskets}"), "pair-counts")
+    still_open = counted.where("is_open")
+    groups = _group_count(cores(contents.sparkSession), still_open.count(), large_items, large_pairs)
+    tiles = _basket_tiles(large_contents, basket, groups).unionByName(_pair_tiles(still_open, groups))
     # A fixed partition count, because Spark would merge these partitions by their bytes, not by their work.
     cells = tiles.repartition(groups * (groups + 1) // 2, "row_group", "column_group")
-    return cells.groupBy("row_group", "column_group").applyInArrow(
+    from_cells = cells.groupBy("row_group", "column_group").applyInArrow(
         lambda cell: pair_cells.frequent_in_cell(cell, min_baskets), "a bigint, b bigint, together bigint"
     )
+    return from_cells.union(counted.where("NOT is_open").drop("is_open"))
+
+
+def _flag_open_pairs(counted: DataFrame, large_contents: DataFrame, basket: list[str]) -> DataFrame:
+    """Add `is_open`. It is false, and the count is final, where no large basket can hold both items."""
+    basket_bit = f"shiftleft(1L, hash({', '.join(basket)}) & 63)"
+    holders = materialize(large_contents.groupBy("item").agg(*named(baskets=f"bit_or({basket_bit})")), "large-items")
+    ends = [Lookup(holders.toDF(end, f"baskets_of_{end}"), [end]) for end in ("a", "b")]
+    is_open = "coalesce(baskets_of_a & baskets_of_b, 0) <> 0 AS is_open"
+    return look_up(counted, *ends, spread_by="a, b").selectExpr("a", "b", "together", is_open)
 
 
 def _count_as_rows(small_contents: DataFrame, basket: list[str]) -> DataFrame:

@@ -49,17 +49,21 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     return rows
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
+def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int | None = None) -> DataFrame:
     """Drop, at the scan, nearly all rows of a large `table` whose key is not in `wanted`.
 
-    A join that follows then shuffles little of the table. `wanted_rows` is an upper bound of the size of
-    `wanted`; if it is too large to broadcast, the table is returned whole and that join does all the work.
+    A join that follows then shuffles little of the table. If `wanted_rows` bounds `wanted` to a size that can be
+    broadcast, the hashes of its keys are. Otherwise they set three bits each in a Bloom filter of at most
+    `MAX_BROADCAST_KEYS` words, which lets about one other key in a hundred pass when ten million are wanted.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return table
     key_hash = f"xxhash64({', '.join(key)})"
-    hashes = wanted.selectExpr(f"{key_hash} AS wanted_hash")
-    return table.join(F.broadcast(hashes), F.expr(f"{key_hash} = wanted_hash"), "semi")
+    if wanted_rows is not None and wanted_rows <= MAX_BROADCAST_KEYS:
+        hashes = wanted.selectExpr(f"{key_hash} AS wanted_hash")
+        return table.join(F.broadcast(hashes), F.expr(f"{key_hash} = wanted_hash"), "semi")
+    word = f"shiftrightunsigned({key_hash}, 18) % {MAX_BROADCAST_KEYS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS wanted_word")).agg(F.expr(f"bit_or({bits}) AS wanted_bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = wanted_word AND ({bits}) & ~wanted_bits = 0"), "semi")
 
 
 def _salts_per_hot_bucket(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:

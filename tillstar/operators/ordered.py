@@ -20,6 +20,27 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
 
 
+def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add `previous`: the column `value` of the row before, or null in the first row of a group of `within`.
+
+    `order` must be unique in a group. The result does not depend on where the slices are cut.
+    """
+    group, place = ", ".join(within), ", ".join(order)
+    sliced = in_slices(rows, [*within, *order]).selectExpr("*", f"struct(struct({group}) AS scope, {value}) AS own")
+    handed_on = (
+        sliced.groupBy("slice")
+        .agg(F.expr(f"max_by(own, struct({group}, {place})) AS closing"))
+        .selectExpr("slice", "lag(closing) OVER (ORDER BY slice) AS handed_on")
+    )
+    # There is one such row for each shuffle partition, so they can be broadcast.
+    before = f"coalesce(lag(own) OVER (PARTITION BY {group}, slice ORDER BY {place}), handed_on)"
+    return (
+        sliced.join(F.broadcast(handed_on), "slice")
+        .selectExpr("*", f"{before} AS before")
+        .selectExpr(*rows.columns, f"IF(before.scope = own.scope, before.{value}, NULL) AS previous")
+    )
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:
