@@ -3,14 +3,15 @@
 import bisect
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, stored_rows, without
 from tests.support.made_up import write_folder
-from tillstar.learning import demand, queries, recommendations, retention
+from tillstar.learning import categories, demand, queries, recommendations, retention
+from tillstar.runtime.session import settings
 from tillstar.schema import CUSTOMER, PRODUCT
 from tillstar.sources.warehouse import Warehouse
 
@@ -152,6 +153,32 @@ def test_recommendations_beat_the_bestseller_list(spark, test_data, scale):
     assert hits >= 1.1 * baseline
 
 
+def test_recommendations_equal_those_from_all_rules_for_any_slices(spark, sample_dir, as_on_a_cluster):
+    warehouse = Warehouse(spark, sample_dir)
+    early = warehouse.facts().where("sale_quantity > 0 AND sale_date < '2023-07-01'")
+    early = early.join(warehouse.dimension(CUSTOMER), "customer_id").join(warehouse.dimension(PRODUCT), "product_id")
+    chains, links = defaultdict(Counter), defaultdict(Counter)
+    ordered = early.selectExpr("sale_date", "xxhash64(customer_id, product_id)", "customer_id", "product_id")
+    for *_, customer, product in sorted(ordered.collect()):
+        chains[customer][product] += 1
+    for one, other in (link for chain in chains.values() for link in pairwise(chain)):
+        links[one][other] += 1
+        links[other][one] += 1
+    buyers = Counter(product for chain in chains.values() for product in chain)
+    rules = {own: {liked: (n - 1) / near.total() for liked, n in near.items()} for own, near in links.items()}
+
+    expected = {}
+    for customer, chain in chains.items():
+        scores = Counter()
+        for own, times in chain.items():
+            scores |= {liked: times * confidence for liked, confidence in rules.get(own, {}).items()}
+        ranking = sorted(buyers, key=lambda new: (-scores[new], 0 if scores[new] else -buyers[new], new))
+        expected[customer] = [new for new in ranking if new not in chain][:10]
+    for slices in (1, 30):
+        with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+            assert recommended_lists(spark, sample_dir) == {customer: top for customer, top in expected.items() if top}
+
+
 def test_sales_from_the_cutoff_on_change_no_prediction(spark, sample_dir):
     warehouse, cutoff = Warehouse(spark, sample_dir), date(2023, 7, 1)
     customers, products = warehouse.dimension(CUSTOMER), warehouse.dimension(PRODUCT)
@@ -173,14 +200,21 @@ def test_every_named_product_gets_a_known_category(spark, data_dir):
     assert {row["predicted_category"] for row in predictions} <= known
 
 
+def test_every_word_of_a_vast_vocabulary_counts(spark):
+    texts = ["'w' || id AS product_name", "string(NULL) AS product_description", "string(id % 2) AS product_category"]
+    products = spark.range(100_000).selectExpr("id AS product_id", "id AS row_key", *texts)
+    predicted = categories.predict_categories(products, products)
+    assert predicted.where("predicted_category = given_category").count() == 100_000
+
+
 def test_categories_are_predicted_for_unseen_names_too(spark, large_dir):
     products = stored_rows(large_dir, "dim_product")
-    categories, names = ({fold(row[column]) for row in products} for column in ("product_category", "product_name"))
+    known, names = ({fold(row[column]) for row in products} for column in ("product_category", "product_name"))
     name_of = {row["row_key"]: fold(row["product_name"]) for row in stored_rows(large_dir, "staged_sales")}
 
     right, first_of_unseen = [], {}
     for key, given, predicted in queries.product_category_prediction(spark, large_dir).orderBy("row_key").collect():
-        if given in categories:
+        if given in known:
             right.append(given == predicted)
             if name_of[key] not in names:
                 first_of_unseen.setdefault(name_of[key], given == predicted)

@@ -1,45 +1,71 @@
 """A product's category from the words of its name and description, by naive Bayes.
 
-A sale without a category has no product key and loses its product; the prediction lets it be repaired.
+A sale without a category has no product key and loses its product; the prediction lets it be repaired. The model is
+a table with a row for every word ever seen, and texts are scored by a join, so no vocabulary is too large.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.functions.columns import named
 from tillstar.functions.text import folded
-from tillstar.operators.spreading import spread_if_coarse
+from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.scratch import materialize
 
-# The model holds one weight per category and word, for at most this many of the commonest words.
-VOCABULARY_SIZE = 1 << 16
+# A category's word frequencies are blended with this share of those of all categories. A word that a category lacks
+# then costs every such category the same, so only the pairs of word and category that occur need a row.
+BACKGROUND_SHARE = 0.02
 
-# The distinct words of the whole text, and the empty word, which keeps the vocabulary from being empty.
-_WORDS = r"""array_union(array(''),
-    regexp_extract_all(lower(concat_ws(' ', product_name, product_description)), r'[\p{L}\p{N}]+', 0)) AS words"""
+_TEXT = "lower(concat_ws(' ', product_name, product_description))"
+_WORDS = r"array_distinct(regexp_extract_all(text, r'[\p{L}\p{N}]+', 0))"
 
 
 def predict_categories(products: DataFrame, staged: DataFrame) -> DataFrame:
     """For each staged row with a product name: its given category and the one learned from `products`.
 
-    Categories are folded. Only `products` is learned from, and predicting needs no shuffle.
+    Categories are folded, and only `products` is learned from. A text without a known word gets the commonest one.
     """
     category = folded("product_category")
-    named_rows = spread_if_coarse(staged, "row_key").where(f"{folded('product_name')} IS NOT NULL")
-    named_rows = named_rows.selectExpr("row_key", f"{category} AS given_category", _WORDS)
+    named_rows = staged.where(f"{folded('product_name')} IS NOT NULL").selectExpr(
+        "row_key", f"{category} AS given_category", f"{_TEXT} AS text", f"unhex(md5({_TEXT})) AS text_key"
+    )
     # Variants of a product share their text, and count as one example.
-    examples = spread_if_coarse(products, "product_id").selectExpr(f"{category} AS category", _WORDS)
-    examples = materialize(examples.where("category IS NOT NULL").distinct(), "examples")
+    examples = products.selectExpr(f"{category} AS category", f"{_TEXT} AS text").where("category IS NOT NULL")
+    examples = materialize(examples.distinct().selectExpr("category", f"{_WORDS} AS words"), "examples")
     if examples.isEmpty():
         return named_rows.selectExpr("row_key", "given_category", "string(NULL) AS predicted_category")
 
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol=""),
-    ]
-    categories, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labelsArray[0])
-    predicted = naming.transform(classifier.transform(vocabulary.transform(named_rows)))
-    return predicted.select("row_key", "given_category", "predicted_category")
+    texts = materialize(named_rows.select("text_key", "text").distinct(), "product-texts")
+    predicted = materialize(_classify(texts, examples), "predicted-categories")
+    labelled = look_up(named_rows.drop("text"), Lookup(predicted, ["text_key"]), spread_by="row_key")
+    return labelled.select("row_key", "given_category", "predicted_category")
+
+
+def _classify(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    sizes = examples.groupBy("category").agg(*named(examples="count(*)", category_words="sum(size(words))"))
+    sizes = materialize(sizes, "category-sizes")
+    commonest, all_words = sizes.selectExpr("min(struct(-examples, category)).category", "sum(category_words)").first()
+    gains = Lookup(materialize(_word_gains(examples, sizes, all_words), "word-gains"), ["word"])
+
+    words = texts.selectExpr("text_key", f"explode({_WORDS}) AS word")
+    votes = look_up(words, gains, spread_by="text_key").selectExpr("text_key", "inline(gains)")
+    # Of the categories that no word speaks for, only the commonest can win.
+    totals = votes.union(texts.select("text_key", F.lit(commonest), F.lit(0))).groupBy("text_key", "category")
+    return (
+        look_up(totals.agg(*named(gain="sum(gain)")), Lookup(sizes, ["category"]), spread_by="text_key")
+        .groupBy("text_key")
+        .agg(*named(predicted_category="min(struct(-gain / 1e6 - ln(examples), category)).category"))
+    )
+
+
+def _word_gains(examples: DataFrame, sizes: DataFrame, all_words: int) -> DataFrame:
+    """Per word, what it adds to the log-likelihood of each category that has it; in millionths, which add exactly."""
+    uses = examples.selectExpr("category", "explode(words) AS word").groupBy("word", "category").count()
+    odds = all_words * (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE
+    gain = f"bigint(1e6 * log1p({odds}D * use.share / word_count))"
+    return (
+        look_up(uses, Lookup(sizes, ["category"]), spread_by="word")
+        .groupBy("word")
+        .agg(*named(uses="collect_list(struct(category, count / category_words AS share))", word_count="sum(count)"))
+        .selectExpr("word", f"transform(uses, use -> struct(use.category AS category, {gain} AS gain)) AS gains")
+    )

@@ -3,6 +3,8 @@
 A customer's products, in the order of their first purchase, form a chain. Neighbours in many customers'
 chains recommend each other. That takes one link per product bought, where comparing all products of a
 customer, or scoring all products for every customer, would be quadratic.
+
+A product's score for a customer is that of the strongest rule that leads to it from one of theirs. All rules are kept.
 """
 
 from datetime import date
@@ -12,13 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
-from tillstar.operators.ordered import running_totals
+from tillstar.operators.ordered import running_totals, with_previous
 from tillstar.runtime.concurrency import run_together
 from tillstar.runtime.scratch import materialize
 
-# A rule "who bought a will like b" must hold at least this share of a's links, so a has at most 100 rules.
-MIN_CONFIDENCE = 0.01
-# The products of a shared account are handled in pieces of about this many.
+# The ranks that fill the list of a shared account are looked up in pieces of this many.
 PIECE = 10_000
 
 
@@ -33,26 +33,22 @@ def recommend(facts: DataFrame, customers: DataFrame, products: DataFrame, cutof
     model = run_together(
         facts.sparkSession,
         {
-            "rules": lambda: materialize(_rules(bought, owners), "rules"),
+            "rules": lambda: materialize(_rules(bought), "rules"),
             "popular": lambda: materialize(_by_popularity(bought), "popular"),
         },
     )
 
-    suggested = (
-        look_up(bought, Lookup(model["rules"], ["product_id"]), spread_by="customer_id")
-        .selectExpr("customer_id", "times", "inline(rules)")
-        .selectExpr("customer_id", "liked AS product_id", "times * confidence AS score", "0D AS fame", "false AS has")
-    )
     fillers = look_up(_filler_ranks(owners, count), Lookup(model["popular"], ["rank"]), spread_by="customer_id")
-    fillers = fillers.where("product_id IS NOT NULL").selectExpr("customer_id", "product_id", "0L", "1 / rank", "false")
-    owned = bought.selectExpr("customer_id", "product_id", "0L", "0D", "true")
+    fillers = fillers.where("product_id IS NOT NULL").selectExpr("customer_id", "product_id", "-rank", "false")
+    owned = bought.selectExpr("customer_id", "product_id", "0D", "true")
 
-    place = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, fame DESC, product_id) AS place"
+    place = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS place"
     return (
-        suggested.union(fillers)
+        _suggestions(bought, owners, model["rules"], count)
+        .union(fillers)
         .union(owned)
         .groupBy("customer_id", "product_id")
-        .agg(*named(score="sum(score)", fame="max(fame)", has="max(has)"))
+        .agg(*named(score="max(score)", has="max(has)"))
         .where("NOT has")
         .selectExpr("customer_id", place, "product_id")
         .where(f"place <= {count}")
@@ -72,13 +68,12 @@ def _bought(facts: DataFrame, customers: DataFrame, products: DataFrame, cutoff:
     return flagged.where("known_customer AND known_product").select(*totals.columns)
 
 
-def _rules(bought: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per product, its `rules`. Confidences are whole millionths, so that sums of them are exact."""
-    piece = f"pmod(xxhash64(product_id), ceil(owned / {PIECE}))"
-    chain = f"PARTITION BY customer_id, {piece} ORDER BY first_date, xxhash64(customer_id, product_id)"
+def _rules(bought: DataFrame) -> DataFrame:
+    """Rows of "who bought `product_id` will like `liked`", with a `confidence` and its `rank` within the product."""
+    # Products first bought on one day follow each other in a different order for each customer.
+    chains = bought.selectExpr("customer_id", "product_id", "first_date", "xxhash64(customer_id, product_id) AS lot")
     links = (
-        look_up(bought, Lookup(owners, ["customer_id"]), spread_by="product_id")
-        .selectExpr("product_id", f"lag(product_id) OVER ({chain}) AS previous")
+        with_previous(chains, ["customer_id"], ["first_date", "lot", "product_id"], "product_id")
         .where("previous IS NOT NULL")
         .selectExpr("stack(2, product_id, previous, previous, product_id) AS (product_id, liked)")
         .groupBy("product_id", "liked")
@@ -86,13 +81,27 @@ def _rules(bought: DataFrame, owners: DataFrame) -> DataFrame:
     )
     links = materialize(links, "links")
     per_product = links.groupBy("product_id").agg(*named(all_links="sum(links)"))
-    # One link is discounted from each pair: a single customer's choice is chance.
+    # One link is discounted from each pair: a single customer's choice is chance, and gives no confidence at all.
+    rules = look_up(links.where("links > 1"), Lookup(per_product, ["product_id"]), spread_by="liked")
+    rules = rules.selectExpr("product_id", "liked", "(links - 1) / all_links AS confidence")
+    return running_totals(rules, [F.desc("confidence"), "liked"], {"rank": "1"}, within=["product_id"])
+
+
+def _suggestions(bought: DataFrame, owners: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """What the rules suggest, leaving out only what cannot make a customer's list.
+
+    The first `owned + count` rules of a product lead to at least `count` products that are new to the customer,
+    and all of those go before whatever owes its score to a later rule. Ranks are joined in tiers of doubling size,
+    so that a product's long tail is not even met by most of its buyers.
+    """
+    tier = "length(bin({}))".format
+    reaching = look_up(bought, Lookup(owners, ["customer_id"]), spread_by="product_id").selectExpr(
+        "customer_id", "product_id", "times", "owned", f"explode(sequence(1, {tier(f'owned + {count}')})) AS tier"
+    )
     return (
-        look_up(links.where("links > 1"), Lookup(per_product, ["product_id"]), spread_by="liked")
-        .selectExpr("product_id", "liked", "(links - 1) / all_links AS share")
-        .where(f"share >= {MIN_CONFIDENCE}")
-        .groupBy("product_id")
-        .agg(*named(rules="collect_list(struct(liked, bigint(share * 1e6) AS confidence))"))
+        reaching.join(rules.selectExpr("*", f"{tier('rank')} AS tier"), ["product_id", "tier"])
+        .where(f"rank <= owned + {count}")
+        .selectExpr("customer_id", "liked AS product_id", "times * confidence AS score", "false AS has")
     )
 
 
