@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
 from tillstar.functions.text import folded
+from tillstar.operators.components import connected_components
+from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime.scratch import materialize
 
-PERSONAL_FIELDS = ("first_name", "last_name", "country", "postal_code", "pet_type", "pet_name", "pet_breed", "age")
+NAME, ADDRESS, PET = ("first_name", "last_name"), ("country", "postal_code"), ("pet_type", "pet_name", "pet_breed")
+PERSONAL_FIELDS = (*NAME, *ADDRESS, *PET, "age")
+PROFILE_FIELDS = ("email", "mailbox", "host", *PERSONAL_FIELDS)
 
 # Customers who have all parts of one of these keys, and agree in them, form a block.
 BLOCKING_KEYS = (
@@ -24,40 +28,60 @@ BLOCKING_KEYS = (
     ("first_name", "postal_code", "pet_name"),
     ("last_name", "postal_code", "pet_name"),
 )
+# All profiles of a block up to this size are compared. A larger one is divided by each of the refinements.
+SMALL_BLOCK = 32
+REFINEMENTS = (("mailbox",), NAME, ADDRESS, PET, ("age",))
 
-# How much each kind of evidence counts, and the text fields that it compares.
+# How much each kind of evidence counts, and the fields that it compares.
 EVIDENCE = {
     "email_similarity": (4, ("mailbox",)),
-    "name_similarity": (3, ("first_name", "last_name")),
-    "address_similarity": (1, ("country", "postal_code")),
-    "pet_similarity": (2, ("pet_type", "pet_name", "pet_breed")),
+    "name_similarity": (3, NAME),
+    "address_similarity": (1, ADDRESS),
+    "pet_similarity": (2, PET),
+    "age_similarity": (1, ("age",)),
 }
-AGE_WEIGHT = 1
+# Rows with different emails are judged only if both have fields of this much weight; a mailbox alone is too little.
+MIN_EVIDENCE = 6
+# What remains of the similarity of two mailboxes at different hosts.
+OTHER_HOST = 0.9
 # Ages this many years apart have nothing in common.
 AGE_SPAN = 10
+# Rows that score below this are different people, whatever chain of duplicates leads from one to the other.
+CONTRADICTION = 0.6
+
+_ENDS = ("customer_a", "customer_b")
 
 
 def likely_duplicates(customers: DataFrame, min_score: float = 0.8) -> DataFrame:
     """Pairs `customer_a` < `customer_b` that are probably one person, with a `score` and its parts, all 0 to 1.
 
-    Each customer is compared with the oldest row of every block that they are in, the row that a merge would
-    keep. The work is thus linear even if a third of all rows are copies of one person, and the pairs still
-    connect all those copies. Evidence that either row lacks does not count.
+    Rows with equal profiles are each paired with their oldest, which stands for them in all other comparisons. The
+    work is thus linear even if a third of all rows are copies of one person. Evidence that either row lacks does
+    not count for or against, but there must be enough of it.
     """
-    profiles = materialize(_profiles(spread_if_coarse(customers, "customer_id")), "customer-profiles")
-    candidates = spread_if_coarse(_candidate_pairs(profiles), "customer_a", "customer_b")
-    sides = [Lookup(profiles.toDF(f"customer_{side}", side), [f"customer_{side}"]) for side in "ab"]
-    pairs = look_up(candidates, *sides, spread_by="customer_a, customer_b")
+    profiles = _profiles(customers)
+    return _scored(_candidate_pairs(profiles), profiles).where(f"score >= {min_score}")
 
-    similarities = {name: _text_similarity(fields) for name, (_, fields) in EVIDENCE.items()}
-    age_gap = "abs(double(a.age) - b.age)"
-    similarities["age_similarity"] = f"IF({age_gap} > {AGE_SPAN}, 0, 1 - {age_gap} / {AGE_SPAN})"
-    # Stored, since Spark would compute the edit distances anew wherever the score and its filter name them.
-    compared = materialize(pairs.select("customer_a", "customer_b", *named(**similarities)), "compared-pairs")
 
-    weights = {name: weight for name, (weight, _) in EVIDENCE.items()} | {"age_similarity": AGE_WEIGHT}
-    scored = compared.selectExpr("customer_a", "customer_b", f"{_weighted_mean(weights)} AS score", *similarities)
-    return scored.where(f"score >= {min_score}")
+def without_contradictions(customers: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The pairs of `duplicates`, less those that chain a row to a group whose fullest row it contradicts.
+
+    The rows that are cut off keep their pairs among themselves, and are checked in the same way in turn.
+    """
+    profiles = _profiles(customers)
+    gaps = " + ".join(f"int(profile.{name} IS NULL)" for name in PROFILE_FIELDS)
+    pairs = materialize(duplicates.select(*_ENDS), "duplicate-pairs")
+    while True:
+        members = connected_components(pairs.toDF("a", "b")).toDF("customer_id", "label")
+        fullest = named(customer_a=f"min(struct({gaps}, customer_id)).customer_id")
+        anchors = Lookup(members.join(profiles, "customer_id").groupBy("label").agg(*fullest), ["label"])
+        checks = look_up(members, anchors, spread_by="customer_id").selectExpr("customer_a", "customer_id customer_b")
+        strangers = _scored(checks, profiles).where(f"score < {CONTRADICTION}").selectExpr("customer_b", "true")
+        if strangers.isEmpty():
+            return pairs
+        sides = [Lookup(strangers.toDF(end, f"{end}_cut"), [end]) for end in _ENDS]
+        kept = look_up(pairs, *sides, spread_by=", ".join(_ENDS)).where("customer_a_cut <=> customer_b_cut")
+        pairs = materialize(kept.select(*_ENDS), "duplicate-pairs")
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -65,42 +89,80 @@ def _profiles(customers: DataFrame) -> DataFrame:
     fields = {name: folded(f"customer_{name}") for name in ("email", *PERSONAL_FIELDS)}
     fields["age"] = "customer_age"
     fields["mailbox"] = rf"nullif(regexp_replace({fields['email']}, r'(?s)[+@].*|\.', ''), '')"
-    profile = ", ".join(f"{value} AS {name}" for name, value in fields.items())
-    return customers.selectExpr("customer_id", f"struct({profile}) AS profile")
+    fields["host"] = f"regexp_extract({fields['email']}, '(?s)@(.*)')"
+    profile = ", ".join(f"{fields[name]} AS {name}" for name in PROFILE_FIELDS)
+    profiles = spread_if_coarse(customers, "customer_id").selectExpr("customer_id", f"struct({profile}) AS profile")
+    return materialize(profiles, "customer-profiles")
 
 
-def _blocks() -> str:
-    """The hashes of the blocks that a profile is in, with nulls for the keys that it lacks.
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    distinct = materialize(profiles.groupBy("profile").agg(*named(oldest="min(customer_id)")), "distinct-profiles")
+    copies = look_up(profiles, Lookup(distinct, ["profile"]), spread_by="customer_id").select("oldest", "customer_id")
+    found = [copies]
+    members = distinct.selectExpr("oldest AS customer_id", "profile", f"explode({_first_masks()}) AS mask")
+    while True:
+        sized = materialize(_with_blocks(members), "customer-blocks")
+        small, large = sized.where(f"size <= {SMALL_BLOCK}"), sized.where(f"size > {SMALL_BLOCK}")
+        ids = small.groupBy("block").agg(*named(ids="collect_list(customer_id)"))
+        found.append(ids.selectExpr("ids", "explode(ids) AS first_id").selectExpr("first_id", "explode(ids)"))
+        if large.isEmpty():
+            break
+        found.append(large.select("oldest", "customer_id"))
+        finer = "array_remove(array({}), mask)".format(", ".join(f"mask | {_mask(more)}" for more in REFINEMENTS))
+        members = large.selectExpr("customer_id", "profile", f"explode({finer}) AS mask").distinct()
+    pairs = union_all(part.toDF(*_ENDS) for part in found)
+    return materialize(pairs.where("customer_a < customer_b").distinct(), "candidate-pairs")
+
+
+def _mask(fields: Sequence[str]) -> int:
+    """A set of profile fields as bits."""
+    return sum(1 << PROFILE_FIELDS.index(name) for name in fields)
+
+
+def _first_masks() -> str:
+    """The keys by which a profile is blocked: the `BLOCKING_KEYS`, and if it has a name, all its fields but any one."""
+    keys = [(key, key) for key in BLOCKING_KEYS]
+    keys += [(NAME, key) for key in combinations(PERSONAL_FIELDS, len(PERSONAL_FIELDS) - 1)]
+    lacking = [" OR ".join(f"profile.{name} IS NULL" for name in needed) for needed, _ in keys]
+    masks = (f"IF({lacks}, NULL, {_mask(key)})" for lacks, (_, key) in zip(lacking, keys))
+    return f"array_compact(array({', '.join(masks)}))"
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """The members who agree with others in the fields of their `mask`, with that `block`, its `size` and `oldest`."""
+    parts = (f"IF(mask & {_mask([name])} > 0, concat_ws('', string(profile.{name})), '')" for name in PROFILE_FIELDS)
+    blocked = members.selectExpr("*", f"xxhash64(mask, {', '.join(parts)}) AS block")
+    blocks = blocked.groupBy("block").agg(*named(oldest="min(customer_id)", size="count(*)")).where("size > 1")
+    return look_up(blocked, Lookup(blocks, ["block"]), spread_by="customer_id").where("size IS NOT NULL")
+
+
+def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs on which there is enough evidence, with their `score` and its parts."""
+    sides = [Lookup(profiles.toDF(f"customer_{side}", side), [f"customer_{side}"]) for side in "ab"]
+    pairs = look_up(spread_if_coarse(pairs, *_ENDS), *sides, spread_by=", ".join(_ENDS))
+    evidence = " + ".join(f"{weight} * ({_in_both(fields)}) / {len(fields)}" for weight, fields in EVIDENCE.values())
+    pairs = pairs.where(f"a.email = b.email OR {evidence} >= {MIN_EVIDENCE}")
 
-    Beside the `BLOCKING_KEYS`, named customers who agree in all personal fields but one form a block. Those
-    blocks are so narrow that an older namesake cannot come between two rows of one person.
-    """
-    keys = [(" AND ".join(f"{part} IS NOT NULL" for part in key), key) for key in BLOCKING_KEYS]
-    is_named = "first_name IS NOT NULL AND last_name IS NOT NULL"
-    keys += [(is_named, key) for key in combinations(PERSONAL_FIELDS, len(PERSONAL_FIELDS) - 1)]
-    hashes = (f"IF({needs}, xxhash64({number}, {', '.join(key)}), NULL)" for number, (needs, key) in enumerate(keys))
-    return f"array({', '.join(hashes)})"
+    similarities = {name: _text_similarity(fields) for name, (_, fields) in EVIDENCE.items()}
+    similarities["email_similarity"] += f" * IF(a.host = b.host, 1, {OTHER_HOST})"
+    age_gap = "abs(double(a.age) - b.age)"
+    similarities["age_similarity"] = f"IF({age_gap} > {AGE_SPAN}, 0, 1 - {age_gap} / {AGE_SPAN})"
+    # Stored, since Spark would compute the edit distances anew wherever the score and its filter name them.
+    compared = materialize(pairs.select(*_ENDS, *named(**similarities)), "compared-pairs")
+    score = _weighted_mean({name: weight for name, (weight, _) in EVIDENCE.items()})
+    return compared.selectExpr(*_ENDS, f"{score} AS score", *similarities)
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    members = (
-        profiles.select("customer_id", "profile.*")
-        .selectExpr("customer_id AS customer_b", f"explode({_blocks()}) AS block")
-        .where("block IS NOT NULL")
-    )
-    oldest = members.groupBy("block").agg(*named(customer_a="min(customer_b)", size="count(*)")).where("size > 1")
-    pairs = look_up(members, Lookup(oldest, ["block"]), spread_by="customer_b").where("customer_a < customer_b")
-    return materialize(pairs.select("customer_a", "customer_b").distinct(), "candidate-pairs")
+def _in_both(fields: Sequence[str]) -> str:
+    """How many of the fields both rows have."""
+    return " + ".join(f"int(a.{field} IS NOT NULL AND b.{field} IS NOT NULL)" for field in fields)
 
 
 def _text_similarity(fields: Sequence[str]) -> str:
     """The mean over the fields that both rows have: 1 for equal texts, 0 where half of the text must be edited."""
-    scores, present = [], []
-    for field in fields:
-        a, b = f"a.{field}", f"b.{field}"
-        scores.append(f"greatest(1 - 2 * levenshtein({a}, {b}) / greatest(length({a}), length({b})), 0)")
-        present.append(f"int({a} IS NOT NULL AND {b} IS NOT NULL)")
-    return f"try_divide({' + '.join(scores)}, {' + '.join(present)})"
+    edited_share = "levenshtein(a.{0}, b.{0}) / greatest(length(a.{0}), length(b.{0}))"
+    scores = (f"greatest(1 - 2 * {edited_share.format(field)}, 0)" for field in fields)
+    return f"try_divide({' + '.join(scores)}, {_in_both(fields)})"
 
 
 def _weighted_mean(weights: dict[str, int]) -> str:

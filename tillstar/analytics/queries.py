@@ -75,4 +75,5 @@ def customer_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension with the rows of each person merged into one."""
     customers = Warehouse(spark, data_dir).dimension(CUSTOMER)
-    return identity.golden_records(customers, duplicates.likely_duplicates(customers))
+    pairs = duplicates.without_contradictions(customers, duplicates.likely_duplicates(customers))
+    return identity.golden_records(customers, pairs)
