@@ -7,11 +7,12 @@ number, so that 1.50 comes out as 1.5.
 from collections.abc import Collection
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# The next number of a well-formed text, with the punctuation and the whole strings before it.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 # The bare numbers that get respelled: those with a fraction, an exponent or a negative zero.
-_RESPELLED_VALUE = r":\s*+(?:-?\d++[.eE]|-0)"
-# What `from_json` makes of them.
-_RESPELLING = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z'
+_RESPELLED_VALUE = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
+# What `from_json` makes of them, and the arrays and objects that can hold them.
+_RESPELLING = r'\A(?:(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z|[\[{])'
 
 
 def is_object(text: str) -> str:
@@ -22,17 +23,20 @@ def is_object(text: str) -> str:
 def object_members(text: str, names: Collection[str], verbatim: Collection[str]) -> str:
     """A struct of the named top-level members as text, or null unless `text` is exactly one JSON object.
 
-    Numbers keep their spelling at least in the `verbatim` members. Searching every text for bare numbers would
-    cost half as much as parsing it. So that is done only where a parsed member looks respelled, and only a text
-    that has such a number is parsed again, with its numbers in quotes.
+    Numbers keep their spelling, however deeply nested, at least in the `verbatim` members. Searching every text for
+    bare numbers would cost half as much as parsing it. So that is done only where a parsed member looks respelled,
+    and only a text that has such a number is parsed again, with its numbers disguised as strings between two marks.
     """
     values = ", ".join(f"members.{name}" for name in verbatim)
-    # Digits, the minus sign and the quote sort before the colon; most values are ruled out by that alone.
-    looks_respelled = f"exists(array({values}), value -> value < ':' AND value RLIKE r'{_RESPELLING}')"
-    needs_parsing = f"NOT again OR ({looks_respelled} <=> true AND {text} RLIKE r'{_RESPELLED_VALUE}')"
-    parsed = _whole_object(f"IF(again, {_with_quoted_numbers(text, names)}, {text})", names, f"xxhash64({text})")
-    attempt = f"(members, again) -> IF({needs_parsing}, {parsed}, members)"
-    return f"reduce(array(false, true), CAST(NULL AS {_struct_type(names)}), {attempt})"
+    # Digits, the minus sign and the quote sort before the colon; most values are ruled out by their first character.
+    may_hold_number = "(value < ':' OR startswith(value, '[') OR startswith(value, '{'))"
+    looks_respelled = f"exists(array({values}), value -> {may_hold_number} AND value RLIKE r'{_RESPELLING}')"
+    needs_parsing = f"mark IS NULL OR ({looks_respelled} <=> true AND {text} RLIKE r'{_RESPELLED_VALUE}')"
+    disguised = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', concat('$1"', mark, '$2', mark, '"'))"""
+    parsed = _whole_object(f"IF(mark IS NULL, {text}, {disguised})", names, f"xxhash64({text})")
+    unmarked = f"transform(array({parsed}), found -> IF(mark IS NULL, found, {_without_marks('found', names)}))[0]"
+    attempt = f"(members, mark) -> IF({needs_parsing}, {unmarked}, members)"
+    return f"reduce(array(NULL, concat('#', xxhash64({text}), '#')), CAST(NULL AS {_struct_type(names)}), {attempt})"
 
 
 def _whole_object(text: str, names: Collection[str], marker: str) -> str:
@@ -47,9 +51,12 @@ def _whole_object(text: str, names: Collection[str], marker: str) -> str:
     return f"transform(array({elements}), elements -> {first})[0]"
 
 
-def _with_quoted_numbers(text: str, names: Collection[str]) -> str:
-    number_member = rf'("(?:{"|".join(names)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
-    return f"""regexp_replace({text}, r'{number_member}', '$1"$2"')"""
+def _without_marks(members: str, names: Collection[str]) -> str:
+    """A top-level number has just lost its quotes; a nested one still has them, and they go with the marks."""
+    bare = """replace(replace(replace(value, '"' || mark), mark || '"'), mark)"""
+    values = f"transform(array({', '.join(f'{members}.{name}' for name in names)}), value -> {bare})"
+    fields = ", ".join(f"bare[{place}] AS {name}" for place, name in enumerate(names))
+    return f"transform(array({values}), bare -> struct({fields}))[0]"
 
 
 def _struct_type(names: Collection[str]) -> str:
