@@ -102,7 +102,8 @@ def _add_undated_products(tables) -> None:
         product = {"product_name": name, "product_category": "Toys"}
         stored = {"product_id": 1000 + number, "product_release_date": day}
         tables["dim_product"].append(product | KEY_DEFAULTS | stored)
-        tables["sale_messages"].append(message(5000 + number, **product, product_release_date="soon", product_size=""))
+        for seq, stated in ((5000 + number, "soon"), (5010 + number, " ")):
+            tables["sale_messages"].append(message(seq, **product, product_release_date=stated, product_size=""))
 
 
 def _typed_fields(rng, columns) -> dict:

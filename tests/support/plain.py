@@ -59,11 +59,14 @@ def key_of(row, dimension):
     return None if None in key else key
 
 
+def with_defaults(row) -> dict:
+    return row | {name: default for name, default in DEFAULTS.items() if row[name] is None}
+
+
 def first_members(staged, dimension) -> dict:
     """By key, the dimension's fields of the first staged row."""
     members = {}
-    for row in sorted(staged, key=lambda row: row["row_key"]):
-        row = row | {name: default for name, default in DEFAULTS.items() if row[name] is None}
+    for row in map(with_defaults, sorted(staged, key=lambda row: row["row_key"])):
         if key := key_of(row, dimension):
             members.setdefault(key, {name: row[name] for name in dimension.fields})
     return members

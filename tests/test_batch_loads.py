@@ -11,7 +11,7 @@ from tillstar.plans.dimensions import load_dimension, load_dimensions
 from tillstar.plans.facts import load_facts
 from tillstar.plans.strict_star import build_strict_star
 from tillstar.quality.integrity import verify_star
-from tillstar.schema import CUSTOMER, DIMENSIONS, PRODUCT, STAGED_SALES
+from tillstar.schema import CUSTOMER, DIMENSIONS, FACT_TRACE, PRODUCT, STAGED_SALES
 from tillstar.sources import feeds
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.tables import TableFolder
@@ -86,7 +86,7 @@ def test_a_fact_rerun_fills_gaps_and_doubles_nothing(spark, awkward_dir):
     facts = rows_of(Warehouse(spark, root).traced_facts())
     assert_fresh_ids(facts, "sale_id")
     older = [fact for fact in facts if fact["row_key"] is None]
-    assert_same_rows(without(older, "row_key", "seq"), stored_rows(awkward_dir, "fact_sales"))
+    assert_same_rows(without(older, *FACT_TRACE), stored_rows(awkward_dir, "fact_sales"))
 
 
 def test_a_key_that_is_stored_twice_does_not_double_a_sale(spark, tmp_path):

@@ -1,4 +1,7 @@
 from datetime import date
+from pathlib import Path
+
+import pytest
 
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
 from tests.support.made_up import frame
@@ -45,6 +48,25 @@ def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(month" in plan_of(compacted.where("month = 2"))
 
 
+def test_reports_read_the_compacted_facts_and_only_the_months_they_need(spark, tmp_path):
+    def append(*ids):
+        facts = [{"sale_id": number, "sale_date": date(2024, number % 2 + 1, 9)} for number in ids]
+        TableFolder(spark, str(tmp_path)).write("fact_sales", frame(spark, FACTS, facts), "append")
+
+    append(1, 2, 3)
+    path = compaction.compact_warehouse(Warehouse(spark, str(tmp_path)))
+    assert compaction.compact_warehouse(Warehouse(spark, str(tmp_path))) == path
+    append(4, 5)
+    assert sorted(row.sale_id for row in Warehouse(spark, str(tmp_path)).facts().collect()) == [1, 2, 3, 4, 5]
+
+    # Made-up damage, which shows who opens the compacted January.
+    next(Path(path).glob("year=2024/month=1/*.parquet")).write_text("damaged beyond repair")
+    february = Warehouse(spark, str(tmp_path), months=[(2024, 2)])
+    assert sorted(row.sale_id for row in february.facts().collect()) == [1, 3, 5]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Warehouse(spark, str(tmp_path)).facts().collect()
+
+
 def test_an_address_that_spans_many_slices_is_one_version(spark, as_on_a_cluster):
     countries = ["a"] * 700 + [None] * 3 + ["a"] * 700
     rows = [

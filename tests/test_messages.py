@@ -6,9 +6,10 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 from tests.support.made_up import BROKEN_PAYLOADS, NOON, csv_text, frame
 from tests.support.session import plan_of
+from tillstar.runtime.session import settings
 from tillstar.schema import MESSAGES, RAW_RECORD
 from tillstar.sources.landing import LandingFolder
-from tillstar.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
+from tillstar.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tillstar.streaming import messages, publisher, queries
 
 
@@ -48,6 +49,9 @@ def test_members_keep_their_json_text(spark):
         '{"id": "0", "x": 1.50}': "0",
         '{"id": true}': "true",
         '{"id": {"a": [1, 2.5]}}': '{"a":[1,2.5]}',
+        r'{"\u0069d": 5.10}': "5.10",
+        '{"id": [1.50, 1e2, 0.12345678901234567890123]}': "[1.50,1e2,0.12345678901234567890123]",
+        r'{"id": {"1.0": ["a\"-1.0\\", "", -0, null]}}': r'{"1.0":["a\"-1.0\\","",-0,null]}',
         '{"id": "1", "id": "2"}': "2",
         '{"id": "1", "id": null}': None,
         '{"ID": "1", "till": {"id": "2"}}': None,
@@ -57,6 +61,11 @@ def test_members_keep_their_json_text(spark):
     assert {row.payload: row.id for row in rows} == expected
 
 
+def test_a_nested_number_stays_a_number(spark):
+    row = messages.decode(as_messages(spark, ['{"id": 1.50, "product_description": {"sale_quantity": 2}}'])).first()
+    assert (row.id, row.product_description, row.sale_quantity) == ("1.50", '{"sale_quantity":2}', None)
+
+
 def test_bare_numbers_are_typed_from_their_text(spark):
     payloads = ['{"id": 9007199254740993.5}', '{"store_phone": 5.10, "sale_total_price": 1.50E1}']
     typed = messages.typed_messages(as_messages(spark, payloads)).orderBy("seq")
@@ -99,6 +108,43 @@ def test_a_restarted_publisher_sends_exactly_the_rest(spark, tmp_path):
     assert interrupted.read().select("seq").distinct().count() == 9
 
 
+def test_a_restarted_publisher_gives_the_positions_of_an_unbroken_run(spark, tmp_path, monkeypatch):
+    def land(*names):
+        for name in names:
+            (tmp_path / f"{name}.csv").write_text(csv_text(*({"id": f"{name}{n}"} for n in range(3))))
+
+    def send_a_part_and_crash(self, rows):
+        send(self, rows.where("file_name = 'c.csv' AND record_no > 1"))
+        raise OSError("storage is away")
+
+    land("b", "c", "d")
+    landing, topic, send = LandingFolder(spark, str(tmp_path)), FolderTopic(spark, f"{tmp_path}-t"), FolderTopic.send
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FolderTopic, "send", send_a_part_and_crash)
+        publisher.publish_files(landing, topic)
+    land("a")
+    publisher.publish_files(landing, topic)
+    sent = messages.decode(topic.read(), fields=()).select("seq", "id").collect()
+    assert sorted(sent) == list(enumerate([f"{name}{n}" for name in "bcda" for n in range(3)], 1))
+
+
+def test_relayed_messages_keep_their_order_in_whatever_partition(spark):
+    relayed = to_kafka_records(as_messages(spark, ["first", "second", "third"]))
+    assert relayed.select("key").distinct().count() == 3
+    backwards = ["int(key) AS partition", "9L - int(key) AS offset", "timestamp_seconds(-int(key)) AS timestamp"]
+    received = from_kafka_records(relayed.selectExpr("binary(value) AS value", "headers", *backwards))
+    assert [row.payload for row in received.orderBy("precedence").collect()] == ["first", "second", "third"]
+
+
+def test_kafka_options_come_from_the_address_and_the_session(spark):
+    with settings(spark, {"spark.tillstar.topic.kafka.security.protocol": "SASL_SSL"}):
+        topic = KafkaTopic.at(spark, "kafka://a.example:9092/sales?kafka.group.id=tills&startingOffsets=latest")
+    given = {"kafka.bootstrap.servers": "a.example:9092", "kafka.security.protocol": "SASL_SSL"}
+    reading = {"subscribe": "sales", "kafka.group.id": "tills", "startingOffsets": "latest", "includeHeaders": True}
+    assert topic.reader_options().items() >= (given | reading).items()
+    assert topic.writer_options().items() >= (given | {"topic": "sales", "kafka.acks": "all"}).items()
+
+
 def test_kafka_positions_are_unique_and_keep_partition_order(spark):
     positions = [(0, 0), (1, 0), (0, 1), (7, 2**40)]
     records = spark.createDataFrame(
@@ -108,7 +154,7 @@ def test_kafka_positions_are_unique_and_keep_partition_order(spark):
     received = from_kafka_records(records)
     seqs = [row.seq for row in received.collect()]
     assert seqs == sorted(set(seqs))
-    assert dict(received.dtypes) == MESSAGES and received.first().payload == "{é}"
+    assert dict(received.dtypes) == {**MESSAGES, "precedence": "bigint"} and received.first().payload == "{é}"
 
 
 def test_a_kafka_address_names_servers_and_topic(spark):

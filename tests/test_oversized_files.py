@@ -1,5 +1,8 @@
 """Files that are too large for one task are read in blocks, with the same result as when read whole."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from tests.support import plain
@@ -7,7 +10,6 @@ from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of, w
 from tests.support.made_up import HEADER, csv_text
 from tillstar.plans.staging import load_staging, read_staging
 from tillstar.runtime.session import settings
-from tillstar.schema import RAW_RECORD
 from tillstar.sources import feeds
 from tillstar.sources.landing import ALL_CSV_FILES, LandingFolder
 from tillstar.sources.topic import FolderTopic
@@ -35,14 +37,24 @@ def staged_ids(spark, path):
     return [row.source_id for row in read_staging(spark, str(path)).orderBy("row_key").select("source_id").collect()]
 
 
+def read_both_ways(spark, folder, files, block_bytes):
+    """The records of the files, read whole and read in blocks."""
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    landing = LandingFolder(spark, str(folder))
+    whole = rows_of(landing.read(ALL_CSV_FILES))
+    with blocks_of(spark, block_bytes):
+        in_blocks = rows_of(landing.read(ALL_CSV_FILES))
+    # Only the block reader numbers positions without gaps.
+    assert sorted(row["position"] for row in in_blocks) == list(range(len(in_blocks)))
+    return without(whole, "position"), without(in_blocks, "position")
+
+
 def test_blocks_give_what_a_plain_csv_reader_finds(spark, data_dir):
     with blocks_of(spark, 4000):
         records = rows_of(feeds.restored_landing(spark, data_dir).read(ALL_CSV_FILES))
-    split = {row["file_name"] for row in records if row["record_no"]}
-
-    assert split
     expected = [
-        {"file_name": name, "record_no": number if name in split else None, **record}
+        {"file_name": name, "record_no": number, **record}
         for name, number, record in plain.csv_records(data_dir, ALL_CSV_FILES)
     ]
     assert_same_rows(without(records, "position", "file_records"), expected)
@@ -59,15 +71,37 @@ def test_odd_files_read_alike_whole_and_in_blocks(spark, tmp_path):
         "inches.csv": f'{HEADER}\n1,5" bowl\n{filler}2,6" bowl\n',
         "unclosed.csv": f'{HEADER}\n{filler}1,"cut off',
     }
-    for name, text in files.items():
-        (tmp_path / name).write_bytes(text.encode())
-    landing = LandingFolder(spark, str(tmp_path))
+    whole, in_blocks = read_both_ways(spark, tmp_path, files, block_bytes=1000)
+    counts = Counter(row["file_name"] for row in whole)
+    assert counts == {"long.csv": 3, "joined.csv": 402, "renamed.csv": 400, "inches.csv": 402, "unclosed.csv": 401}
+    assert_same_rows(in_blocks, whole)
 
-    with blocks_of(spark, 1000):
-        in_blocks = rows_of(landing.read(ALL_CSV_FILES))
-    assert {row["file_name"] for row in in_blocks if row["record_no"]} == {"long.csv", "joined.csv", "renamed.csv"}
-    whole = landing.read(ALL_CSV_FILES).select("file_name", *RAW_RECORD)
-    assert_same_rows(without(in_blocks, "position", "record_no", "file_records"), whole)
+
+def test_any_jumble_of_quotes_and_line_ends_reads_alike_both_ways(spark, tmp_path):
+    # Made-up damage: random signs behind a proper header.
+    jumbles = ["".join(random.Random(seed).choices('a,,""\n\r', k=1500)) for seed in range(6)]
+    files = {f"{number}.csv": f"id,store_name\n{jumble}end" for number, jumble in enumerate(jumbles)}
+    assert_same_rows(*read_both_ways(spark, tmp_path, files, block_bytes=200))
+
+
+def test_both_readers_keep_a_quoted_carriage_return(spark, tmp_path):
+    text = 'id,store_name,store_city\r\n1,"a\r",,\n4,"\r"\n5,"b\r"\r\n6,c\r\n7,"d\r\ne"\r\n'
+    for records in read_both_ways(spark, tmp_path, {"a.csv": text}, block_bytes=30):
+        names = {row["id"]: row["store_name"] for row in records}
+        assert names == {"1": "a\r", "4": "\r", "5": "b\r", "6": "c", "7": "d\r\ne"}
+
+
+def test_both_readers_go_by_each_files_own_header(spark, tmp_path):
+    unknown = ",".join(f"extra_{number}" for number in range(60))
+    files = {
+        "swapped.csv": '\ufeff"sale_total_price",id,sale_quantity\r\n99.5,1,2,surplus\r\n',
+        "repeated.csv": "id,sale_quantity,ID,sale_quantity\n2,7,x,3\n",
+        "wide.csv": f"{unknown},id\n{unknown},3\n",
+        "nameless.csv": "number,name of the customer\n4,x\n",
+    }
+    for records in read_both_ways(spark, tmp_path, files, block_bytes=30):
+        sales = sorted((row["id"], row["sale_quantity"], row["sale_total_price"]) for row in records)
+        assert sales == [("1", "2", "99.5"), ("2", "3", None), ("3", None, None), ("4", None, None)]
 
 
 def test_staging_keeps_file_order_and_completes_an_interrupted_file(spark, landing, tmp_path):

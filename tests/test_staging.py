@@ -8,9 +8,10 @@ from tests.support import plain
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of
 from tests.support.made_up import HEADER, csv_text
 from tillstar.plans.queries import csv_load_staging
-from tillstar.plans.staging import load_staging, read_staging
+from tillstar.plans.staging import StagingTable, load_staging, read_staging
 from tillstar.quality.queries import csv_cast_failures
 from tillstar.schema import SALE_FIELDS
+from tillstar.sources import landing as landing_module
 from tillstar.sources.landing import SALE_FILES, LandingFolder
 from tillstar.streaming import csv_intake
 from tillstar.streaming.csv_intake import watch_landing
@@ -93,11 +94,23 @@ def test_a_rerun_does_not_open_loaded_files(spark, landing, land, staging, tmp_p
     land("MOCK_DATA_old.csv", 1)
     load_staging(landing, staging)
     land("MOCK_DATA_new.csv", 2)
-    records = landing.read_except(SALE_FILES, read_staging(spark, staging))
+    (records,) = landing.read_except(SALE_FILES, read_staging(spark, staging))
     (tmp_path / "landing" / "MOCK_DATA_old.csv").unlink()
     assert [row.id for row in records.collect()] == ["2"]
 
 
+def test_many_new_files_are_worked_through_a_few_at_a_time(spark, landing, land, staging, monkeypatch):
+    monkeypatch.setattr(landing_module, "FILES_PER_READ", 2)
+    land("MOCK_DATA_0.csv", 0)
+    load_staging(landing, staging)
+    for number, name in enumerate(["it's", "é", "a[1]"], 1):
+        land(f"MOCK_DATA_{name}.csv", number)
+    assert load_staging(landing, staging) == 3
+    assert len(StagingTable(spark, staging).loads()) == 3
+    assert sorted(staged_ids(spark, staging)) == [0, 1, 2, 3]
+    assert_fresh_ids(rows_of(read_staging(spark, staging)), "row_key")
+
+
 def test_overwrite_replaces_the_rows_and_never_reuses_their_keys(spark, landing, land, staging):
     land("MOCK_DATA.csv", 1, 2)
     load_staging(landing, staging)

@@ -1,9 +1,14 @@
 """Calendar periods of sales and messages."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 
 from tillstar.functions.columns import named
 
+Month = tuple[int, int] | None
+"""A year and a month, or None for the undated sales."""
+
 
 def sale_month() -> list[Column]:
     """Grouping columns `year` and `month` of `sale_date`; both are null for an undated sale."""
@@ -13,3 +18,15 @@ def sale_month() -> list[Column]:
 def utc_day(timestamp: str) -> str:
     """The date of an instant in UTC, whatever the session's time zone."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS int))"
+
+
+def in_months(months: Collection[Month]) -> str:
+    """Whether a sale falls in one of the months, as a condition on `sale_date` itself, which reaches the scan."""
+    span = "sale_date BETWEEN make_date({0:d}, {1:d}, 1) AND last_day(make_date({0:d}, {1:d}, 1))"
+    return " OR ".join(span.format(*month) if month else "sale_date IS NULL" for month in months) or "false"
+
+
+def in_month_folders(months: Collection[Month]) -> str:
+    """The same as a condition on the `year` and `month` that name a table's folders."""
+    folder = "(year = {:d} AND month = {:d})"
+    return " OR ".join(folder.format(*month) if month else "year IS NULL" for month in months) or "false"

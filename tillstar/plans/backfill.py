@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import figures_table
 from tillstar.plans.dimensions import with_key_defaults
-from tillstar.plans.facts import resolve_ids
+from tillstar.plans.facts import resolve_ids, with_origin
 from tillstar.runtime.scratch import materialize
-from tillstar.schema import DIMENSIONS, TRACED_FACTS
+from tillstar.schema import DIMENSIONS, KEY_FIELDS, TRACED_FACTS
 from tillstar.sources.tables import read_table, write_table
 from tillstar.sources.warehouse import Warehouse
 
 BACKFILL_FIGURES = {"dimension": "string", "null_before": "bigint", "filled": "bigint", "null_after": "bigint"}
 
 _IDS = [dimension.id for dimension in DIMENSIONS]
-_KEYS = [name for dimension in DIMENSIONS for name in dimension.key]
 _REPAIRABLE = "row_key IS NOT NULL AND ({})".format(" OR ".join(f"{name} IS NULL" for name in _IDS))
+# A fact names its staged row by that row's origin, or, if it was loaded without one, by the row key alone.
+_NAMED_ROW = "struct(file_name, coalesce(record_no, row_key) AS record_no, digest)"
+_NAMES_OF_A_ROW = f"array({_NAMED_ROW}, struct(NULL AS file_name, row_key AS record_no, NULL AS digest))"
 
 
 def backfill_ids(warehouse: Warehouse, staged: DataFrame, target_path: str) -> DataFrame:
@@ -25,9 +27,9 @@ def backfill_ids(warehouse: Warehouse, staged: DataFrame, target_path: str) -> D
     that lack one go through a join.
     """
     facts = warehouse.traced_facts()
-    keys = with_key_defaults(staged).selectExpr("row_key", *_KEYS)
+    keys = with_key_defaults(with_origin(staged)).selectExpr(f"explode({_NAMES_OF_A_ROW}) AS staged_row", *KEY_FIELDS)
     incomplete = facts.where(_REPAIRABLE).withColumnsRenamed({name: f"stored_{name}" for name in _IDS})
-    keyed = materialize(incomplete.join(keys, "row_key", "left"), "incomplete-facts")
+    keyed = materialize(incomplete.join(keys, F.expr(f"staged_row = {_NAMED_ROW}"), "left"), "incomplete-facts")
     repaired = resolve_ids(keyed, warehouse).withColumns({name: F.coalesce(f"stored_{name}", name) for name in _IDS})
 
     untouched = facts.where(f"NOT ({_REPAIRABLE})")

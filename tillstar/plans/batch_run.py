@@ -1,38 +1,47 @@
 """The whole batch chain, from CSV files to published marts."""
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
+from typing import Literal, TypeVar
 
 from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
+from tillstar.functions.dates import sale_month
 from tillstar.functions.measures import sale_totals
 from tillstar.marts.export import export_marts
+from tillstar.operators.ids import highest_of_each
 from tillstar.plans.dimensions import load_dimensions
 from tillstar.plans.facts import load_facts
 from tillstar.plans.flatten import with_attributes
-from tillstar.plans.staging import load_staging, read_staging
+from tillstar.plans.staging import StagingTable, load_staging
+from tillstar.runtime import storage
 from tillstar.schema import DIMENSIONS, FACT_TABLE
 from tillstar.sources.landing import LandingFolder
+from tillstar.sources.ledger import Ledger
 from tillstar.sources.tables import TableStore
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Report = TypeVar("Report")
+
 
 def run_batch(
-    landing: LandingFolder, staging_path: str, warehouse_root: str, marts: TableStore
+    landing: LandingFolder | None, staging_path: str, warehouse_root: str, marts: TableStore
 ) -> dict[str, dict[str, int]]:
     """Load staging, the dimensions and the facts, then overwrite the marts; return the rows written per stage.
 
-    Each stage reads what the one before wrote, and the first failure ends the run. Every stage skips what
-    is already loaded, so the recovery from any failure is to run the chain again.
+    Without a `landing` folder, staging is taken as it is. Each stage reads what the one before wrote, and the first
+    failure ends the run. Every stage skips what is already loaded, so the recovery from any failure is to run the
+    chain again.
     """
-    spark = landing.spark
+    staging = StagingTable(marts.spark, staging_path)
     stages = {
-        "staging": lambda: {"staging": load_staging(landing, staging_path)},
-        "dimensions": lambda: load_dimensions(read_staging(spark, staging_path), warehouse_root),
-        "facts": lambda: {FACT_TABLE: load_facts(read_staging(spark, staging_path), warehouse_root)},
-        "marts": lambda: export_marts(Warehouse(spark, warehouse_root), marts, "overwrite"),
+        "staging": lambda: {"staging": load_staging(landing, staging_path) if landing else 0},
+        "dimensions": lambda: catch_up("dimensions", load_dimensions, staging, warehouse_root),
+        "facts": lambda: {FACT_TABLE: catch_up("facts", load_facts, staging, warehouse_root)},
+        "marts": lambda: export_marts(Warehouse(marts.spark, warehouse_root), marts, "overwrite"),
     }
     written = {}
     for stage, run in stages.items():
@@ -41,6 +50,44 @@ def run_batch(
     return written
 
 
+def catch_up(
+    stage: Literal["dimensions", "facts"],
+    load: Callable[[DataFrame, str], Report],
+    staging: StagingTable,
+    warehouse_root: str,
+) -> Report:
+    """Run `load` on the staging loads that the warehouse's ledger of this stage lacks, then enter them there."""
+    if not storage.exists(staging.spark, staging.path):
+        raise FileNotFoundError(staging.path)
+    ledger = Ledger(staging.spark, f"{warehouse_root}/finished_loads/{stage}")
+    finished = ledger.entries()
+    pending = {name: path for name, path in staging.loads().items() if name not in finished}
+    report = load(staging.read(pending.values()), warehouse_root)
+    for name in pending:
+        ledger.add(name)
+    return report
+
+
+def highest_ids(warehouse: Warehouse) -> dict[str, int]:
+    """The highest value of each of the star's id columns. Whatever is loaded later lies above them."""
+    members = {dimension.id: warehouse.known_keys(dimension) for dimension in DIMENSIONS}
+    return highest_of_each({**members, "sale_id": warehouse.facts()})
+
+
+def load_overview(warehouse: Warehouse, ids_before: Sequence[Mapping[str, int]]) -> DataFrame:
+    """Per load and sale month: the totals of its facts, and how many members that the load inserted take part.
+
+    `ids_before` has the `highest_ids` before each load. Loads count from 1, and older facts as load 0.
+    """
+    load_no = " + ".join(f"int(sale_id > {ids['sale_id']})" for ids in ids_before)
+    newcomers = {}
+    for dimension in DIMENSIONS:
+        last_known = "array(NULL, {})[load_no]".format(", ".join(f"{ids[dimension.id]}L" for ids in ids_before))
+        newcomers[f"new_{dimension.name}s"] = f"count(DISTINCT IF({dimension.id} > {last_known}, {dimension.id}, NULL))"
+    facts = warehouse.facts().selectExpr("*", f"{load_no} AS load_no")
+    return facts.groupBy("load_no", *sale_month()).agg(*sale_totals(), *named(**newcomers))
+
+
 def category_overview(warehouse: Warehouse) -> DataFrame:
     """What the star holds per product category: its totals, and how many members of each dimension take part."""
     members = named(**{f"{dimension.name}s": f"count(DISTINCT {dimension.id})" for dimension in DIMENSIONS})

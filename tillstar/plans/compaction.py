@@ -5,27 +5,32 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.columns import named
-from tillstar.functions.dates import sale_month
+from tillstar.functions.dates import Month, in_months
 from tillstar.functions.measures import sale_totals
+from tillstar.operators.ids import highest
 from tillstar.schema import TRACED_FACTS
-from tillstar.sources.tables import counted, read_table
-
-Month = tuple[int, int] | None
-"""A year and a month, or None for the undated facts."""
+from tillstar.sources.tables import read_table, write_by_month
+from tillstar.sources.warehouse import Warehouse
 
 
 def compact_facts(facts: DataFrame, target_path: str, months: Collection[Month] | None = None) -> int:
     """Write the facts to `year=<y>/month=<m>` folders and return the rows written.
 
     Only the folders that receive rows are replaced, so a rerun doubles nothing, and passing `months`
-    rewrites just those. Rebalancing gives a small month one file and spreads a large one over many tasks.
+    rewrites just those.
     """
-    if months is not None:
-        facts = facts.where(" OR ".join(map(_in_month, months)) or "false")
-    rows, written = counted(facts.select("*", *sale_month()).hint("rebalance", "year", "month"))
-    writer = rows.write.partitionBy("year", "month").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(target_path)
-    return written.get["rows"]
+    chosen = facts if months is None else facts.where(in_months(months))
+    return write_by_month(chosen, target_path, partitionOverwriteMode="dynamic")
+
+
+def compact_warehouse(warehouse: Warehouse) -> str:
+    """Compact all facts so far into the warehouse itself, whose readers use them from then on; return their path."""
+    facts = warehouse.traced_facts()
+    last_id, ledger = str(highest(facts, "sale_id")), warehouse.compactions
+    if last_id not in ledger.entries():
+        write_by_month(facts, ledger.rows_path(last_id))
+        ledger.add(last_id)
+    return ledger.rows_path(last_id)
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
@@ -40,11 +45,3 @@ def folder_summary(compacted: DataFrame) -> DataFrame:
         .agg(*sale_totals(), *named(first_sale_id="min(sale_id)", last_sale_id="max(sale_id)"))
         .select("year", "month", "sale_count", "first_sale_id", "last_sale_id", "total_quantity", "total_revenue")
     )
-
-
-def _in_month(month: Month) -> str:
-    """A condition on `sale_date` itself, which reaches the scan."""
-    if month is None:
-        return "sale_date IS NULL"
-    first_day = "make_date({:d}, {:d}, 1)".format(*month)
-    return f"sale_date BETWEEN {first_day} AND last_day({first_day})"

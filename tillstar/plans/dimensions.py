@@ -6,36 +6,74 @@ Keys compare exactly: case and padding matter, and a blank is a value. Stored ro
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tillstar.operators.dedup import first_per_key
+from tillstar.functions.columns import named
 from tillstar.operators.frames import row_counts
-from tillstar.operators.ids import fill_ids, highest
+from tillstar.operators.ids import fill_ids, highest, id_per_key
+from tillstar.operators.lookup import MAX_BROADCAST_KEYS, narrow_to
 from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.scratch import materialize
 from tillstar.runtime.session import fits_broadcast
 from tillstar.schema import DIMENSIONS, KEY_DEFAULTS, Dimension
 from tillstar.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class NewMembers:
+    """The `rows` that a dimension lacks, and what was counted in finding them."""
+
+    rows: DataFrame
+    rows_without_key: int
+    staged_keys: int
+
+
+@dataclass(frozen=True)
+class LoadAudit:
+    """The figures of one dimension's load."""
+
+    rows_before: int
+    rows_without_key: int
+    staged_keys: int
+    rows_inserted: int
+    rows_after: int
+
+
 def with_key_defaults(staged: DataFrame) -> DataFrame:
     """Staged rows whose missing brand, color and size are filled in, as the product key expects."""
     return staged.fillna(KEY_DEFAULTS)
 
 
-def new_members(records: DataFrame, known: DataFrame, dimension: Dimension) -> DataFrame:
+def new_members(records: DataFrame, known: DataFrame, dimension: Dimension) -> NewMembers:
     """One row, with a fresh id, for each complete key in `records` that `known` lacks.
 
-    All its attributes come from the key's record with the lowest `row_key`.
+    All its attributes come from the key's record with the lowest `row_key`. Keys alone are aggregated to find that
+    record, so only the attributes of new members are ever moved, and none are sorted.
     """
-    key = list(dimension.key)
-    candidates = records.where(dimension.has_key).selectExpr("row_key", *dimension.fields)
-    if fits_broadcast(known):
-        unseen = first_per_key(candidates.join(known, key, "anti"), key, "row_key")
+    key, above = list(dimension.key), highest(known, dimension.id)
+    staged_keys = records.groupBy(*key).agg(*named(row_key="min(row_key)", records="count(*)"))
+    if not fits_broadcast(known):
+        known = narrow_to(known, records, key)
+    matched = staged_keys.join(id_per_key(known, dimension.id, key), key, "left")
+    is_new = f"{dimension.has_key} AND {dimension.id} > {above}"
+    figures = Observation()
+    numbered = fill_ids(matched, dimension.id, key, above).observe(
+        figures,
+        *named(
+            rows_without_key=f"coalesce(sum(IF({dimension.has_key}, 0, records)), 0)",
+            staged_keys=f"count_if({dimension.has_key})",
+            new_keys=f"count_if({is_new})",
+        ),
+    )
+    firsts = materialize(numbered.where(is_new).select("row_key", dimension.id), "new-members")
+    rows_without_key, key_count, new_keys = figures.get.values()
+
+    if new_keys <= MAX_BROADCAST_KEYS:
+        members = records.join(F.broadcast(firsts), "row_key")
     else:
-        # A join that shuffles must not meet the records themselves, because one key may hold most of them.
-        unseen = first_per_key(candidates, key, "row_key").join(known, key, "anti")
-    numbered = fill_ids(unseen, dimension.id, key, above=highest(known, dimension.id))
-    return numbered.selectExpr(*dimension.columns)
+        members = narrow_to(records, firsts, ["row_key"]).join(firsts.hint("shuffle_hash"), "row_key")
+    return NewMembers(members.selectExpr(*dimension.columns), rows_without_key, key_count)
 
 
 def load_dimension(staged: DataFrame, warehouse_root: str, dimension: Dimension, strict: bool = False) -> int:
@@ -43,10 +81,7 @@ def load_dimension(staged: DataFrame, warehouse_root: str, dimension: Dimension,
 
     With `strict`, no key defaults apply, so a product without brand, color or size is left out.
     """
-    warehouse = Warehouse(staged.sparkSession, warehouse_root, absent_is_empty=True)
-    records = staged if strict else with_key_defaults(staged)
-    members = new_members(records, warehouse.known_keys(dimension), dimension)
-    return warehouse.tables.write(dimension.table, members, "append")
+    return _insert(staged if strict else with_key_defaults(staged), warehouse_root, dimension)[-1]
 
 
 def load_dimensions(staged: DataFrame, warehouse_root: str, strict: bool = False) -> dict[str, int]:
@@ -55,40 +90,23 @@ def load_dimensions(staged: DataFrame, warehouse_root: str, strict: bool = False
     return run_together(staged.sparkSession, {dimension.table: partial(load, dimension) for dimension in DIMENSIONS})
 
 
-@dataclass(frozen=True)
-class LoadAudit:
-    """The figures of one dimension's load."""
-
-    rows_before: int
-    rows_without_key: int
-    staged_keys: int
-    rows_inserted: int
-    rows_after: int
-
-
 def load_dimensions_audited(staged: DataFrame, warehouse_root: str) -> dict[str, LoadAudit]:
     """`load_dimensions`, with the staged keys and each table counted before and after; by dimension name."""
-    spark = staged.sparkSession
-    warehouse = Warehouse(spark, warehouse_root, absent_is_empty=True)
+    warehouse = Warehouse(staged.sparkSession, warehouse_root, absent_is_empty=True)
 
     def stored_tables() -> dict[str, DataFrame]:
         return {dimension.name: warehouse.dimension(dimension) for dimension in DIMENSIONS}
 
-    key_counts = {dimension.name: partial(_staged_key_counts, staged, dimension) for dimension in DIMENSIONS}
-    steps = {
-        # These tables have listed their files already, so they can be counted while the load appends.
-        "before": partial(row_counts, stored_tables()),
-        "keys": partial(run_together, spark, key_counts),
-        "inserted": partial(load_dimensions, staged, warehouse_root),
-    }
-    before, keys, inserted = run_together(spark, steps).values()
-    after = row_counts(stored_tables())
-    tables = {dimension.name: dimension.table for dimension in DIMENSIONS}
-    return {name: LoadAudit(before[name], *keys[name], inserted[table], after[name]) for name, table in tables.items()}
-
-
-def _staged_key_counts(staged: DataFrame, dimension: Dimension) -> Row:
-    """The staged rows without a complete key, and the distinct complete keys."""
-    keys = with_key_defaults(staged).groupBy(*dimension.key).count()
-    without_key = f"coalesce(sum(count) FILTER (WHERE NOT {dimension.has_key}), 0)"
-    return keys.selectExpr(without_key, f"count_if({dimension.has_key})").first()
+    insert = partial(_insert, with_key_defaults(staged), warehouse_root)
+    steps = {dimension.name: partial(insert, dimension) for dimension in DIMENSIONS}
+    # These tables have listed their files already, so they can be counted while the load appends.
+    loads = run_together(warehouse.spark, {**steps, "before": partial(row_counts, stored_tables())})
+    before, after = loads.pop("before"), row_counts(stored_tables())
+    return {name: LoadAudit(before[name], *figures, after[name]) for name, figures in loads.items()}
+
+
+def _insert(records: DataFrame, warehouse_root: str, dimension: Dimension) -> tuple[int, int, int]:
+    """The staged rows without a key, the staged keys, and the rows inserted."""
+    warehouse = Warehouse(records.sparkSession, warehouse_root, absent_is_empty=True)
+    new = new_members(records, warehouse.known_keys(dimension), dimension)
+    return new.rows_without_key, new.staged_keys, warehouse.tables.write(dimension.table, new.rows, "append")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.runtime.scratch import materialize
-from tillstar.schema import FACTS, TRACED_FACTS
+from tillstar.schema import FACT_TRACE, FACTS, TRACED_FACTS
 from tillstar.sources.tables import read_table, write_table
 
 # A kept fact also says how many `copies` of it there were, itself included.
@@ -23,7 +23,7 @@ _SALE = f"struct({', '.join(_CONTENT)}) AS sale"
 def remove_reloads(traced_facts: DataFrame, target_path: str) -> int:
     """Write the facts to a new table, keeping the lowest `sale_id` of each set of copies; count the rows."""
     sets = traced_facts.groupBy(*_CONTENT, *named(unmatchable="IF(source_id IS NULL, sale_id, NULL)"))
-    first_copy = named(sale_id="min(sale_id)", row_key="min_by(row_key, sale_id)", seq="min_by(seq, sale_id)")
+    first_copy = named(sale_id="min(sale_id)", **{name: f"min_by({name}, sale_id)" for name in FACT_TRACE})
     kept = sets.agg(*first_copy, *named(copies="count(*)"))
     return write_table(kept.select(*KEPT_FACTS), target_path, "errorifexists")
 

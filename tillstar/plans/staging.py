@@ -1,20 +1,90 @@
-"""Loading the landing folder's sale files into the typed staging table."""
+"""The typed staging table, and loading the landing folder's sale files into it.
+
+Each load has a folder of its own, `load=<name>`, so that later stages can read just the loads that they have not
+finished. A ledger inside the table lists the files of every load, so that a new one reads none of the old.
+"""
+
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.columns import named
 from tillstar.functions.parsing import FILE_DATE_FORMATS, typed_record
 from tillstar.operators.ids import highest
 from tillstar.runtime import storage
-from tillstar.schema import STAGED_SALES
-from tillstar.sources.landing import ORIGIN, SALE_FILES, FileProgress, LandingFolder
-from tillstar.sources.tables import WriteMode, read_table, write_table
+from tillstar.runtime.scratch import scratch_folder
+from tillstar.schema import SALE_FIELDS, STAGED_SALES
+from tillstar.sources.landing import FILE_COUNTS, ORIGIN, SALE_FILES, FileProgress, LandingFolder, unpack_files
+from tillstar.sources.ledger import Ledger
+from tillstar.sources.tables import read_folders, write_table
 
 STAGING = {**ORIGIN, **STAGED_SALES}
 
+_LOAD_PREFIX = "load="
+_STAGED_FILES = {"file_name": "string", "held": "bigint", "file_records": "bigint", "last_row_key": "bigint"}
+
+
+@dataclass(frozen=True)
+class StagingTable:
+    """The staging table at `path`. Parquet files that another tool has put there count as one more load."""
+
+    spark: SparkSession
+    path: str
+
+    def loads(self) -> dict[str, str]:
+        """The path of every load, under a name that no other load of any table has."""
+        names = [name for name in storage.child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+        loads = {name.removeprefix(_LOAD_PREFIX): f"{self.path}/{name}" for name in names if _LOAD_PREFIX in name}
+        if len(loads) < len(names):
+            plain_files = f"{self.path}/*.parquet" if loads else self.path
+            loads[self._name_by_listing(plain_files)] = plain_files
+        return loads
+
+    def read(self, load_paths: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given loads, by default of all. `file_name` is null if a row names no source."""
+        return read_folders(self.spark, STAGING, [self.path] if load_paths is None else load_paths)
+
+    def files(self) -> DataFrame:
+        """A row for each file in each load. Only a load that never reached the ledger is read for it."""
+        loads = self.loads()
+        for name in loads.keys() - self._ledger.entries():
+            self._enter(name, loads[name])
+        return self._ledger.read(_STAGED_FILES, loads)
+
+    def progress(self) -> FileProgress:
+        return FileProgress(self.files(), self.read)
+
+    def add_load(self, rows: DataFrame) -> int:
+        """Write `rows` as a new load and return their number."""
+        name = uuid.uuid4().hex
+        path = f"{self.path}/{_LOAD_PREFIX}{name}"
+        # With one Parquet file per task, a CSV file that was read whole appears at once or not at all.
+        written = write_table(rows, path, "errorifexists", maxRecordsPerFile=0)
+        self._enter(name, path)
+        return written
+
+    def start_anew(self) -> None:
+        """Overwrite the table with one that has no loads."""
+        write_table(self.read([]).selectExpr("*", "'' AS load"), self.path, "overwrite", partition_by=["load"])
+
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/_ledger")
+
+    def _enter(self, name: str, path: str) -> None:
+        figures = named(**FILE_COUNTS, last_row_key="max(row_key)")
+        self._ledger.add(name, self.read([path]).groupBy("file_name").agg(*figures))
+
+    def _name_by_listing(self, path: str) -> str:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return listing.selectExpr("concat_ws('', 'files-', hex(bit_xor(xxhash64(path, modificationTime))))").first()[0]
+
 
 def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
-    """The staging table. `file_name` is null for rows that did not come from a landing folder."""
-    return read_table(spark, STAGING, staging_path)
+    """All rows of a staging table."""
+    return StagingTable(spark, staging_path).read()
 
 
 def load_staging(landing: LandingFolder, staging_path: str, overwrite: bool = False) -> int:
@@ -23,31 +93,30 @@ def load_staging(landing: LandingFolder, staging_path: str, overwrite: bool = Fa
     With `overwrite`, all files are loaded and replace the table. A file is known by its name, so a copy
     under another name is loaded again.
     """
-    spark = landing.spark
-    if overwrite or not storage.exists(spark, staging_path):
-        records = landing.read(SALE_FILES)
-    else:
-        progress = FileProgress(read_staging(spark, staging_path))
-        records = progress.rest_of(landing.read_except(SALE_FILES, progress.complete_files(), progress.unfinished))
-    rows = as_staged(records, last_row_key(spark, staging_path))
+    spark, table = landing.spark, StagingTable(landing.spark, staging_path)
     with landing.tuned_for_small_files():
-        return write_staged(rows, staging_path, "overwrite" if overwrite else "append")
+        if overwrite or not table.loads():
+            rows = as_staged(landing.read(SALE_FILES), last_row_key(spark, staging_path))
+            if overwrite:
+                table.start_anew()
+            return table.add_load(rows)
+        batches = table.progress().missing_records(landing, SALE_FILES)
+        return sum(table.add_load(as_staged(records, last_row_key(spark, staging_path))) for records in batches)
 
 
-def last_row_key(spark: SparkSession, staging_path: str) -> int:
-    """The number above which the next load's row keys start.
+def staged_by_header(files: DataFrame) -> DataFrame:
+    """Load archived files, `file_name` and `csv_text`, by their headers alone into a trial table; its records."""
+    root = scratch_folder(files.sparkSession, "staging")
+    load_staging(replace(unpack_files(files, f"{root}/landing"), assume_usual_order=False), f"{root}/sales")
+    return read_staging(files.sparkSession, f"{root}/sales").select("file_name", "record_no", "source_id", *SALE_FIELDS)
 
-    Row keys rise, with gaps, across loads and also across an overwrite: the fact load takes a row key that it
-    has seen for a row that it has loaded.
-    """
-    return highest(read_staging(spark, staging_path), "row_key") if storage.exists(spark, staging_path) else 0
+
+def last_row_key(spark: SparkSession, staging_path: str) -> int:
+    """The number above which the next load's row keys start. They rise, with gaps, also across an overwrite."""
+    table = StagingTable(spark, staging_path)
+    return highest(table.files(), "last_row_key") if table.loads() else 0
 
 
 def as_staged(records: DataFrame, last_key: int) -> DataFrame:
     """A landing folder's records, keyed and typed. Text stays as it is; bad numbers and dates become null."""
     return records.selectExpr(*ORIGIN, f"{last_key}L + 1 + position AS row_key", *typed_record(FILE_DATE_FORMATS))
-
-
-def write_staged(rows: DataFrame, staging_path: str, mode: WriteMode) -> int:
-    """Write one Parquet file per task, so that a CSV file that was read whole appears at once or not at all."""
-    return write_table(rows, staging_path, mode, maxRecordsPerFile=0)

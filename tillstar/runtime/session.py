@@ -22,6 +22,11 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def settings_below(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with `prefix`, under the rest of their names."""
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
     master = spark.conf.get("spark.master")

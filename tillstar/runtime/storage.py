@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has itself made, with all that it holds."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder of a new, unique name below `parent`; it goes away when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -134,6 +134,7 @@ SUPPLIER = Dimension(
 )
 
 DIMENSIONS = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
+KEY_FIELDS = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 KEY_MAPS = tuple(dimension.keys_only() for dimension in DIMENSIONS)
 
 # What a product's key holds where the record names no brand, color or size.
@@ -170,8 +171,15 @@ FACTS: Columns = {
     "source_id": "bigint",
 }
 
-# A stored fact also names the staged row or the message it came from; older facts name neither.
-TRACED_FACTS: Columns = {**FACTS, "row_key": "bigint", "seq": "bigint"}
+# A stored fact also names the staged row it came from, with that row's origin, or its message; older ones name neither.
+FACT_TRACE: Columns = {
+    "row_key": "bigint",
+    "file_name": "string",
+    "record_no": "bigint",
+    "digest": "bigint",
+    "seq": "bigint",
+}
+TRACED_FACTS: Columns = {**FACTS, **FACT_TRACE}
 
 # The star allows this many characters in every text column but the product description.
 MAX_TEXT_LENGTH = 50

@@ -1,107 +1,85 @@
-"""Reading one CSV file with many tasks, although its quoted fields may hold line breaks.
+"""Finding the records of one CSV file with many tasks, although its quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a line break alone does not show where a record ends. The
-quotes do: a line starts a record exactly if an even number of them precedes it in the file. So the file is
-read as plain lines, in blocks. Each block counts its quotes, and its records for both cases: that it begins
-outside a quoted field (0) or inside one (1). One summary row per block then settles which case holds.
+The file is read as plain lines, in blocks. Each block counts its records for both cases: that it begins outside a
+quoted field (0) or inside one (1). One summary row per block then settles which case holds.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.ordered import running_totals
 from tillstar.runtime.scratch import materialize
-from tillstar.schema import RAW_RECORD, ddl
-
-# A line whose second to fourth fields are these names is a header, wherever it stands.
-HEADER_NAMES = tuple(RAW_RECORD)[1:4]
-
-_HEADER_LINE = r"\A[^,]*" + "".join(f',"?{name}"?' for name in HEADER_NAMES) + r"(?:,|\r?\z)"
-# Every opening quote starts a field or doubles a quote. Otherwise it is plain text, and counting misleads.
-_WELL_QUOTED = r'\A(?:[^"]*+(?<![^,"])"[^"]*+"?)*+[^"]*+\z'
-
+from tillstar.sources.csv_records import ends_in_quotes, is_empty_line, is_usual_header, layout_of
 
-@dataclass(frozen=True)
-class SplitFiles:
-    """The records of the files that could be read in blocks, and the names of those with stray quotes."""
 
-    records: DataFrame
-    record_count: int
-    unsplittable: list[str]
+def split_in_blocks(lines: DataFrame, assume_usual_order: bool) -> tuple[DataFrame, int]:
+    """The records in `lines`, which has `file_name`, `block` and `line` straight from a text scan, and their number.
 
-
-def read_in_blocks(lines: DataFrame, dialect: Mapping[str, str]) -> SplitFiles:
-    """Assemble and parse the records in `lines`: `file_name`, `block` and `line`, straight from a text scan.
-
-    Records have `file_name`, a `position` from 0 across all files, `record_no` from 1 in their file, that
-    file's number of `file_records`, and the raw record's fields.
+    They have the columns of `split_files`, and a `position` from 0 across all files.
     """
     lines = materialize(_count_within_blocks(lines), "csv-lines")
-    blocks = materialize(_settle_blocks(lines), "csv-blocks")
+    blocks = materialize(_settle_blocks(lines, assume_usual_order), "csv-blocks")
     placed = (
         look_up(lines, Lookup(blocks, ["file_name", "block"]), spread_by="line_no")
-        .where("splittable")
-        .selectExpr("*", "parity = start_case AS outside", "records_before + starts[start_case] AS record_no")
+        .selectExpr("*", "inside[start_case] = 0 AS outside", "records_before + starts[start_case] AS record_no")
         .selectExpr("*", "all_so_far - records + starts[start_case] - 1 AS position")
     )
-
-    place = ["file_name", "position", "record_no", "file_records"]
-    one_line = placed.where("outside AND is_data AND odd = 0").select(*place, "line")
+    place = ["file_name", "layout", "file_records", "record_no", "position"]
+    one_line = placed.where("outside AND is_data AND opens = 0").select(*place, "line")
     several_lines = (
-        placed.where("record_no > 0 AND (NOT outside OR (is_data AND odd = 1))")
+        placed.where("record_no > 0 AND (NOT outside OR (is_data AND opens = 1))")
         .groupBy(*place)
         .agg(*named(line=r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"))
     )
-    record = F.from_csv(F.expr(r"trim(TRAILING '\r' FROM line)"), ddl(RAW_RECORD), dict(dialect))
-    return SplitFiles(
-        records=one_line.union(several_lines).withColumn("record", record).select(*place, "record.*"),
-        record_count=blocks.selectExpr("max(all_so_far)").first()[0],
-        unsplittable=[row.file_name for row in blocks.where("NOT splittable").select("file_name").distinct().collect()],
-    )
+    return one_line.union(several_lines), blocks.selectExpr("max(all_so_far)").first()[0]
+
+
+def _with_inside(pieces: DataFrame, order: str) -> DataFrame:
+    """Add whether each piece begins `inside` quotes, for either case of the first piece.
+
+    Begun outside, a piece ends inside if it `opens`. Begun inside it ends the other way, unless a stray quote
+    `resets` it, which makes all that came before irrelevant.
+    """
+    earlier = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cases = ", ".join(f"int((flips + coalesce(max(IF(resets, flips, NULL)) {earlier}, {case})) % 2)" for case in (0, 1))
+    counted = pieces.selectExpr("*", f"coalesce(sum(opens) {earlier}, 0) AS flips")
+    return counted.selectExpr("* EXCEPT (flips)", f"array({cases}) AS inside")
 
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add the `parity` of the block's quotes before each line, and the record `starts` so far in either case."""
-    so_far = "OVER (PARTITION BY file_name, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    is_header = f"(block = 0 AND count_if(line <> '') {so_far} = 1) OR line RLIKE r'{_HEADER_LINE}'"
-    starts = ", ".join(f"count_if(is_data AND parity = {case}) {so_far}" for case in (0, 1))
+    """Add the record `starts` of the block so far, in either case."""
+    order = "PARTITION BY file_name, block ORDER BY line_no"
+    so_far, filled = f"OVER ({order} ROWS UNBOUNDED PRECEDING)", f"NOT {is_empty_line('line')}"
+    starts = ", ".join(f"count_if(is_data AND inside[{case}] = 0) {so_far}" for case in (0, 1))
+    stays_inside = ends_in_quotes("""'"' || line""")
+    lines = lines.selectExpr("*", "monotonically_increasing_id() AS line_no", f"int{ends_in_quotes('line')} AS opens")
     return (
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS line_no",
-            """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS odd""",
-        )
-        .selectExpr(
-            "*", f"(sum(odd) {so_far} - odd) % 2 AS parity", rf"NOT (line IN ('', '\r') OR {is_header}) AS is_data"
-        )
+        _with_inside(lines.selectExpr("*", f"opens = int{stays_inside} AS resets"), order)
+        .selectExpr("*", f"block = 0 AND {filled} AND count_if({filled}) {so_far} = 1 AS is_header")
+        .selectExpr("*", f"{filled} AND NOT is_header AND NOT {is_usual_header('line')} AS is_data")
         .selectExpr("*", f"array({starts}) AS starts")
     )
 
 
-def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: the case that holds at its start, its records, and the records before it."""
-    well_quoted = ", ".join(
-        f"""every(IF(parity = {case}, line, '"' || line) RLIKE r'{_WELL_QUOTED}')""" for case in (0, 1)
+def _settle_blocks(lines: DataFrame, assume_usual_order: bool) -> DataFrame:
+    """Per block: the case that holds at its start, its records, the records before it, and its file's layout."""
+    order, in_file = "PARTITION BY file_name ORDER BY block", "OVER (PARTITION BY file_name)"
+    summaries = lines.groupBy("file_name", "block").agg(
+        *named(opens="max_by(IF(resets, opens, opens ^ inside[0]), line_no)", resets="any(resets)"),
+        *named(starts="max(starts)", header="max(line) FILTER (WHERE is_header)"),
     )
-    so_far, in_file = "OVER (PARTITION BY file_name ORDER BY block)", "OVER (PARTITION BY file_name)"
     blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(*named(odd_lines="sum(odd)", starts="max(starts)", well_quoted=f"array({well_quoted})"))
-        .selectExpr("*", f"int((sum(odd_lines) {so_far} - odd_lines) % 2) AS start_case")
-        .selectExpr("*", "starts[start_case] AS records")
+        _with_inside(summaries, order)
+        .selectExpr("*", "starts[inside[0]] AS records", f"max(header) {in_file} AS file_header")
         .selectExpr(
             "file_name",
             "block",
-            "start_case",
+            "inside[0] AS start_case",
             "records",
-            f"sum(records) {so_far} - records AS records_before",
+            f"sum(records) OVER ({order}) - records AS records_before",
             f"sum(records) {in_file} AS file_records",
-            f"every(well_quoted[start_case]) {in_file} AND sum(odd_lines) {in_file} % 2 = 0 AS splittable",
+            f"{layout_of('file_header', assume_usual_order)} AS layout",
         )
     )
     return running_totals(materialize(blocks, "csv-blocks"), ["file_name", "block"], {"all_so_far": "records"})

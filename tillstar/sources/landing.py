@@ -1,37 +1,36 @@
 """The landing folder, where tills drop their sales as CSV files."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.columns import named
 from tillstar.runtime import storage
 from tillstar.runtime.scratch import materialize
-from tillstar.runtime.session import bytes_per_task, cores, settings
-from tillstar.schema import RAW_RECORD, ddl
-from tillstar.sources.csv_blocks import HEADER_NAMES, read_in_blocks
+from tillstar.runtime.session import bytes_per_task, cores, estimated_bytes, settings
+from tillstar.sources.csv_blocks import split_in_blocks
+from tillstar.sources.csv_records import split_files, with_fields
 from tillstar.sources.tables import FILES_OF_ANY_AGE, STRICT_READ
 
 # The names of the files that the batch load takes, and of those that are published as messages.
 SALE_FILES = "MOCK_DATA*.csv"
 ALL_CSV_FILES = "*.csv"
 
-# What a table keeps of each record's origin, so that `FileProgress` can tell which records it holds.
+# What a table keeps of each record's origin, and the aggregates per file from which `FileProgress` works.
 ORIGIN = {"file_name": "string", "record_no": "bigint", "file_records": "bigint"}
+FILE_COUNTS = {"held": "count(*)", "file_records": "max(file_records)"}
 
-# Quotes are doubled and a backslash is ordinary.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "65536"}
-# Left to detect the line end, Spark would rewrite CRLF inside quoted text; so lines end at LF, and
-# `_tidy` drops the CR.
-_LINE_END = {"lineSep": "\n"}
+# A task holds no larger file in memory.
+WHOLE_FILE_BYTES = 16 << 20
+# New files are worked through this many at a time; only their names pass through this process.
+FILES_PER_READ = 10_000
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -40,9 +39,12 @@ Reader = DataFrameReader | DataStreamReader
 class LandingFolder:
     """A folder of sale CSV files, read as raw records. Empty and absent fields are null, surplus ones ignored.
 
-    Each record has its `ORIGIN` and a `position` that is unique within one read and consecutive within a file.
-    A file up to `spark.sql.files.maxPartitionBytes` is read whole by one task, and its `record_no` and
-    `file_records` stay null. A larger, oversized one is read in blocks by many.
+    Each file's header says which field is which: unknown columns are ignored, missing ones are null, and of repeated
+    names the last counts. With `assume_usual_order`, a header that names no known field stands for the usual one.
+
+    Each record has its `ORIGIN` and a `position` that is unique within one read and consecutive within a file. A
+    file up to `WHOLE_FILE_BYTES` and `spark.sql.files.maxPartitionBytes` is read whole by one task. A larger,
+    oversized one is read in blocks by many, with the same result.
 
     As everywhere in Spark, names that start with a dot or an underscore are invisible: upload under such a
     name, then rename. With `escaped_names`, the names on disk are percent-encoded forms of the real ones.
@@ -51,29 +53,33 @@ class LandingFolder:
     spark: SparkSession
     path: str
     escaped_names: bool = False
+    assume_usual_order: bool = True
 
     def read(self, pattern: str) -> DataFrame:
         """The records of all files whose name matches the glob `pattern`."""
-        return self._read(pattern, wanted=F.lit(True), in_blocks=F.col("oversized"))
+        return self._records(self._texts(self.spark.read, pattern), lambda: self._lines(pattern))
 
-    def read_except(self, pattern: str, done: DataFrame, numbered: Collection[str] = ()) -> DataFrame:
+    def read_except(self, pattern: str, done: DataFrame) -> Iterator[DataFrame]:
         """The records of the matching files whose `file_name` is not in `done`. Other files stay unopened.
 
-        The `numbered` files are read in blocks whatever their size, so that their records have a `record_no`.
-        The new names pass through this process, where Spark holds the folder's whole listing anyway.
+        They come in the order of the names, `FILES_PER_READ` files at a time.
         """
-        new = self._listing(pattern).join(done.select("file_name").distinct(), "file_name", "anti")
-        name = F.col("file_name")
-        return self._read(pattern, name.isin(_names_in(new)), F.col("oversized") | name.isin(set(numbered)))
+        left = materialize(self._listing(pattern).join(done.select("file_name"), "file_name", "anti"), "new-files")
+        texts = self._texts(self.spark.read, pattern)
+        upcoming = left
+        while names := upcoming.orderBy("file_name").selectExpr("file_name", "md5(file_name)").take(FILES_PER_READ):
+            wanted = "md5(file_name) IN ({})".format(", ".join(f"'{digest}'" for _, digest in names))
+            yield self._records(texts.where(wanted), lambda: self._lines(pattern).where(wanted))
+            upcoming = left.where(F.col("file_name") > names[-1].file_name)
 
     def read_stream(self, pattern: str, max_files: int) -> DataFrame:
-        """`file_name` and fields of the records in files that are not oversized, `max_files` per micro-batch."""
-        rows = self._csv_rows(self.spark.readStream.options(maxFilesPerTrigger=max_files, **FILES_OF_ANY_AGE), pattern)
-        return _tidy(rows.where("NOT oversized"))
+        """The records, without `position`, of the files that are not oversized, `max_files` per micro-batch."""
+        texts = self._texts(self.spark.readStream.options(maxFilesPerTrigger=max_files, **FILES_OF_ANY_AGE), pattern)
+        return with_fields(split_files(texts.where("NOT oversized"), self.assume_usual_order))
 
-    def oversized_files(self, pattern: str) -> set[str]:
-        """The names of the matching files that are too large for one task."""
-        return _names_in(self._listing(pattern).where("oversized"))
+    def oversized_signature(self, pattern: str) -> int | None:
+        """A number that changes with the names of the oversized files; None if there is none."""
+        return self._listing(pattern).where("oversized").selectExpr("bit_xor(xxhash64(file_name))").first()[0]
 
     def tuned_for_small_files(self) -> AbstractContextManager:
         """Settings for the time in which the folder is read.
@@ -89,25 +95,26 @@ class LandingFolder:
             },
         )
 
-    def _read(self, pattern: str, wanted: Column, in_blocks: Column) -> DataFrame:
-        rows = self._csv_rows(self.spark.read, pattern).where(wanted)
-        if rows.where(in_blocks).isEmpty():
-            return with_positions(_tidy(rows), "monotonically_increasing_id()")
-        split = read_in_blocks(self._lines(pattern).where(wanted & in_blocks).drop("oversized"), _DIALECT)
-        whole = _tidy(rows.where(~in_blocks | F.col("file_name").isin(split.unsplittable)))
-        after_the_blocks = f"{split.record_count}L + monotonically_increasing_id()"
-        return with_positions(whole, after_the_blocks).unionByName(split.records)
+    @property
+    def _largest_whole_file(self) -> int:
+        return min(WHOLE_FILE_BYTES, bytes_per_task(self.spark))
+
+    def _records(self, texts: DataFrame, lines: Callable[[], DataFrame]) -> DataFrame:
+        whole = split_files(texts.where("NOT oversized"), self.assume_usual_order)
+        if estimated_bytes(texts) <= self._largest_whole_file or (long := lines().where("oversized")).isEmpty():
+            return with_fields(whole).withColumn("position", F.monotonically_increasing_id())
+        in_blocks, count = split_in_blocks(long.drop("oversized"), self.assume_usual_order)
+        return with_fields(whole.withColumn("position", F.monotonically_increasing_id() + count).unionByName(in_blocks))
 
     def _listing(self, pattern: str) -> DataFrame:
         return self._scan(self.spark.read.format("binaryFile"), pattern)
 
-    def _csv_rows(self, reader: Reader, pattern: str) -> DataFrame:
-        reader = reader.format("csv").schema(ddl(RAW_RECORD)).options(header=True, multiLine=True, **_DIALECT)
-        return self._scan(reader, pattern, "*")
+    def _texts(self, reader: Reader, pattern: str) -> DataFrame:
+        return self._scan(reader.format("text").option("wholetext", True), pattern, "value AS text")
 
     def _lines(self, pattern: str) -> DataFrame:
         block = "_metadata.file_block_start AS block"
-        return self._scan(self.spark.read.format("text"), pattern, block, "value AS line")
+        return self._scan(self.spark.read.format("text").option("lineSep", "\n"), pattern, block, "value AS line")
 
     def _scan(self, reader: Reader, pattern: str, *columns: str) -> DataFrame:
         """The matching files' `columns`. A filter on `file_name` or `oversized` skips files without opening them."""
@@ -116,63 +123,31 @@ class LandingFolder:
         if self.escaped_names:
             name = f"url_decode({name})"
         name = f"IF(contains(_metadata.file_name, '%'), {name}, _metadata.file_name)"
-        oversized = f"_metadata.file_size > {bytes_per_task(self.spark)}"
-        files = reader.options(pathGlobFilter=pattern, **_LINE_END, **STRICT_READ).load(self.path)
+        oversized = f"_metadata.file_size > {self._largest_whole_file}"
+        files = reader.options(pathGlobFilter=pattern, **STRICT_READ).load(self.path)
         return files.selectExpr(f"{name} AS file_name", f"{oversized} AS oversized", *columns)
 
 
-def with_positions(records: DataFrame, position: str) -> DataFrame:
-    """Number the records of files that are read whole by an SQL expression, and complete their `ORIGIN`."""
-    return records.select("*", *named(position=position, record_no="bigint(NULL)", file_records="bigint(NULL)"))
-
-
-def _names_in(files: DataFrame) -> set[str]:
-    return {row.file_name for row in files.select("file_name").collect()}
-
-
-def _tidy(rows: DataFrame) -> DataFrame:
-    """Drop empty CRLF lines, repeated headers, and the CR after each record's last field."""
-    first, *others = RAW_RECORD
-    empty_line = rf"{first} <=> '\r' AND coalesce({', '.join(others)}) IS NULL"
-    header_line = " AND ".join(f"{name} <=> '{name}'" for name in HEADER_NAMES)
-    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN {at}" for at, name in reversed(list(enumerate(RAW_RECORD))))
-    without_line_end = [
-        rf"IF(last_field = {at}, nullif(trim(TRAILING '\r' FROM {name}), ''), {name}) AS {name}"
-        for at, name in enumerate(RAW_RECORD)
-    ]
-    return (
-        rows.where(f"NOT ({empty_line}) AND NOT ({header_line})")
-        .selectExpr("*", f"CASE {last_field} END AS last_field")
-        .selectExpr("file_name", *without_line_end)
-    )
-
-
 class FileProgress:
-    """Which of the landing folder's records a table holds, judging by the `ORIGIN` of its rows.
+    """Which of the landing folder's records a table holds.
 
-    Rows without `file_records` come from a file that was written whole by one task, and so is complete.
+    `files` has the `FILE_COUNTS` of the table, in one or more rows per file. Its `rows` themselves are asked for
+    only if an interrupted write has left a part of a file.
     """
 
-    def __init__(self, held: DataFrame):
-        self._held = held
-        files = held.groupBy("file_name").agg(*named(complete="count(*) >= coalesce(max(file_records), 0)"))
-        self._files = materialize(files, "file-progress")
-
-    def complete_files(self) -> DataFrame:
-        """The `file_name` of every file that need not be read again."""
-        return self._files.where("complete")
-
-    @cached_property
-    def unfinished(self) -> set[str]:
-        """The names of the files of which an interrupted write has left only some records."""
-        return _names_in(self._files.where("NOT complete"))
-
-    def rest_of(self, records: DataFrame) -> DataFrame:
-        """`records` without those that the table holds of the unfinished files."""
-        if not self.unfinished:
-            return records
-        held = self._held.where(F.col("file_name").isin(self.unfinished))
-        return records.join(held, ["file_name", "record_no"], "anti")
+    def __init__(self, files: DataFrame, rows: Callable[[], DataFrame]):
+        self._rows = rows
+        states = files.groupBy("file_name").agg(*named(complete="sum(held) >= coalesce(max(file_records), 0)"))
+        self._files = materialize(states, "file-progress")
+
+    def missing_records(self, landing: LandingFolder, pattern: str) -> Iterator[DataFrame]:
+        """The records of the matching files that the table lacks, a bounded number of files at a time."""
+        batches = landing.read_except(pattern, self._files.where("complete"))
+        unfinished = self._files.where("NOT complete")
+        if unfinished.isEmpty():
+            return batches
+        held = materialize(self._rows().join(unfinished, "file_name", "semi").select(*ORIGIN), "held-records")
+        return (records.join(held, ["file_name", "record_no"], "anti") for records in batches)
 
 
 def unpack_files(files: DataFrame, path: str) -> LandingFolder:

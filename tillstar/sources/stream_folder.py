@@ -3,18 +3,22 @@
 A batch only ever writes folders that carry its own id, so applying it twice changes nothing. Readers
 take batches up to the last one that Spark has committed in the checkpoint, so all tables of a job move
 forward together and a crashed batch is never seen.
+
+Every `FOLD_EVERY` batches are folded into one folder, every `FOLD_EVERY` such folds into a larger one, and so on.
+So the folders that a reader opens, and the times that a row is rewritten, grow only with the logarithm of the batches.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.runtime import storage
 from tillstar.schema import Columns
-from tillstar.sources.tables import empty_table, read_or_empty, read_table, write_table
+from tillstar.sources.tables import read_folders, read_table, write_by_month, write_table
 
 NO_BATCH = -1
+FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -36,32 +40,81 @@ class StreamFolder:
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table to which each micro-batch adds rows."""
+    """A table to which each micro-batch adds rows. If only some columns are `lasting`, a fold keeps just those."""
 
     folder: StreamFolder
     name: str
     columns: Columns
+    _: KW_ONLY
+    lasting: Sequence[str] = ("*",)
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of a batch, in place of what an earlier attempt left, and count them."""
-        return write_table(rows.selectExpr(*self.columns), self._batch_path(batch_id), "overwrite")
+        written = write_table(rows.selectExpr(*self.columns), self._part_path(batch_id, batch_id), "overwrite")
+        first = self._fold_start(batch_id)
+        if first < batch_id:
+            parts = [*self._parts(batch_id - 1, first), (batch_id, batch_id)]
+            self._write_fold(self._read_parts(parts).select(*self.lasting), self._part_path(first, batch_id))
+        return written
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one batch wrote, committed or not."""
-        return read_table(self.folder.spark, self.columns, self._batch_path(batch_id))
+        return read_table(self.folder.spark, self.columns, self._part_path(batch_id, batch_id))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table as of batch `up_to`; by default, of the last complete one."""
-        up_to = self.folder.last_batch() if up_to is None else up_to
-        batches = read_or_empty(self.folder.spark, {**self.columns, "batch": "bigint"}, self._path)
-        return batches.where(f"batch <= {up_to}").drop("batch")
+        return self._read_parts(self._parts(self.folder.last_batch() if up_to is None else up_to))
+
+    def retire(self, own_batches: range) -> None:
+        """Remove the folders that went into the fold of the last of `own_batches`, as far as those wrote them.
+
+        Only the run that applied these batches may call this, so no run removes what another has made.
+        """
+        if own_batches and (first := self._fold_start(last := own_batches[-1])) < last:
+            for part in [*self._parts(last - 1, first), (last, last)]:
+                if part[1] in own_batches:
+                    storage.remove_folder(self.folder.spark, self._part_path(*part))
+
+    def _fold_start(self, batch_id: int) -> int:
+        """The first batch of the fold that ends with this one; itself if there is no such fold."""
+        span = 1
+        while batch_id != NO_BATCH and (batch_id + 1) % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        return batch_id + 1 - span
+
+    def _write_fold(self, rows: DataFrame, path: str) -> None:
+        write_table(rows, path, "overwrite")
+
+    def _parts(self, up_to: int, first: int = NO_BATCH) -> list[tuple[int, int]]:
+        """The first and last batch of each of the fewest folders that hold those batches."""
+        parts = []
+        while up_to >= first:
+            choices = dict.fromkeys([(self._fold_start(up_to), up_to), (up_to, up_to)])
+            part = next((part for part in choices if storage.exists(self.folder.spark, self._part_path(*part))), None)
+            if part is None and (up_to == NO_BATCH or not storage.exists(self.folder.spark, self._path)):
+                break
+            # A folder that is missing from the middle of a table stays in the list, so that reading it fails.
+            parts.append(part or (up_to, up_to))
+            up_to = parts[-1][0] - 1
+        return parts
+
+    def _read_parts(self, parts: list[tuple[int, int]]) -> DataFrame:
+        return read_folders(self.folder.spark, self.columns, [self._part_path(*part) for part in parts])
 
     @property
     def _path(self) -> str:
         return f"{self.folder.path}/{self.name}"
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self._path}/batch={batch_id}"
+    def _part_path(self, first: int, last: int) -> str:
+        return f"{self._path}/batch={last}" if first == last else f"{self._path}/batches={first}..{last}"
+
+
+@dataclass(frozen=True)
+class MonthlyTable(AppendedTable):
+    """A table of sales, whose folds hold one folder per sale month."""
+
+    def _write_fold(self, rows: DataFrame, path: str) -> None:
+        write_by_month(rows, path)
 
 
 @dataclass(frozen=True)
@@ -69,42 +122,29 @@ class MergedTable(AppendedTable):
     """A table whose rows are updated by key.
 
     A batch writes only its own changes, and `merge` reduces changes to one row per key. It must give the
-    same result in any order and grouping, as a sum or a latest-row rule does. Every `snapshot_every`
-    batches the merged table is stored too, which bounds the number of folders that a reader opens.
+    same result in any order and grouping, as a sum or a latest-row rule does. A table that stays small can be
+    folded whole, into a snapshot, after each `snapshot_every` batches.
     """
 
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 32
-
-    def write(self, rows: DataFrame, batch_id: int) -> int:
-        written = super().write(rows, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            merged = self.merge(self.changes(batch_id - 1).unionByName(self.read_batch(batch_id)))
-            write_table(merged, self._snapshot_path(batch_id), "overwrite")
-        return written
+    snapshot_every: int | None = None
 
     def read(self, up_to: int | None = None) -> DataFrame:
-        up_to = self.folder.last_batch() if up_to is None else up_to
         return self.merge(self.changes(up_to)).selectExpr(*self.columns)
 
+    def changes(self, up_to: int | None = None) -> DataFrame:
+        """The rows before merging: those of the folds, and of the batches after them."""
+        return super().read(up_to)
+
     def start_from(self, rows: DataFrame) -> None:
         """Set what the table holds before the first batch. Once a batch is complete, this does nothing."""
         if self.folder.last_batch() == NO_BATCH:
-            write_table(rows.selectExpr(*self.columns), self._snapshot_path(NO_BATCH), "overwrite")
-
-    def changes(self, up_to: int) -> DataFrame:
-        """The unmerged rows: the newest snapshot up to that batch, and the batches after it."""
-        spark = self.folder.spark
-        if not storage.exists(spark, self._path):
-            up_to = NO_BATCH
-        paths = []
-        for batch_id in reversed(range(NO_BATCH, up_to + 1)):
-            if storage.exists(spark, self._snapshot_path(batch_id)):
-                paths.append(self._snapshot_path(batch_id))
-                break
-            if batch_id != NO_BATCH:
-                paths.append(self._batch_path(batch_id))
-        return read_table(spark, self.columns, *paths) if paths else empty_table(spark, self.columns)
+            self.write(rows, NO_BATCH)
+
+    def _fold_start(self, batch_id: int) -> int:
+        if self.snapshot_every is None:
+            return super()._fold_start(batch_id)
+        return batch_id if (batch_id + 1) % self.snapshot_every else NO_BATCH
 
-    def _snapshot_path(self, batch_id: int) -> str:
-        return f"{self._path}_snapshots/batch={batch_id}"
+    def _write_fold(self, rows: DataFrame, path: str) -> None:
+        super()._write_fold(self.merge(rows), path)

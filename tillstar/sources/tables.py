@@ -1,12 +1,14 @@
 """Parquet tables with declared schemas, and writes that count their rows."""
 
 import secrets
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import sale_month
 from tillstar.runtime import storage
 from tillstar.schema import Columns, ddl
 
@@ -23,6 +25,12 @@ def read_table(spark: SparkSession, columns: Columns, *paths: str) -> DataFrame:
     return spark.read.schema(ddl(columns)).options(**STRICT_READ).parquet(*paths)
 
 
+def read_folders(spark: SparkSession, columns: Columns, paths: Iterable[str]) -> DataFrame:
+    """The rows of all files at any depth below the paths, of which there may be none."""
+    reader = spark.read.schema(ddl(columns)).options(recursiveFileLookup=True, **STRICT_READ)
+    return reader.parquet(*paths) if (paths := list(paths)) else empty_table(spark, columns)
+
+
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with them."""
     nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
@@ -40,19 +48,28 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.expr("count(*) AS rows")), observation
 
 
-def write_table(rows: DataFrame, path: str, mode: WriteMode, **options) -> int:
+def write_table(rows: DataFrame, path: str, mode: WriteMode, partition_by: Sequence[str] = (), **options) -> int:
     """Write `rows` and return their number, which the writing job counts as it goes."""
     rows, written = counted(rows)
     # A job commits all task output under its attempt id. With the default of 0, an append would also commit
     # what a killed application has left there, and so double those rows.
     own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.write.mode(mode).options(**own_attempt, **options).parquet(path)
+    options = {"partitionOverwriteMode": "static", **own_attempt, **options}
+    rows.write.mode(mode).options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 
+def write_by_month(sales: DataFrame, path: str, **options) -> int:
+    """Overwrite `year=<y>/month=<m>` folders. Rebalancing gives a small month one file and a large one many tasks."""
+    dated = sales.select("*", *sale_month()).hint("rebalance", "year", "month")
+    return write_table(dated, path, "overwrite", ["year", "month"], **options)
+
+
 class TableStore(Protocol):
     """A place that holds tables by name: a folder or a database."""
 
+    spark: SparkSession
+
     def read(self, table: str, columns: Columns) -> DataFrame:
         """The given columns of a table, which must exist."""
 

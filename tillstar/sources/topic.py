@@ -1,7 +1,8 @@
-"""Topics of sale messages. Each is read as a stream of `seq`, `sent_at` and `payload`.
+"""Topics of sale messages. Each is read as a stream of `seq`, `sent_at`, `payload` and `precedence`.
 
-`seq` is unique and alone says which of two messages is the later one; the consumers give the same
-result in whatever order the messages reach them. Only the repair of a rejected message repeats a `seq`.
+`seq` is unique. Of two messages the one with the higher `precedence` is the later, and where that is null, as it is
+for an ordinary message of a folder topic, `seq` stands in. The consumers give the same result in whatever order
+the messages reach them.
 """
 
 import posixpath
@@ -9,18 +10,22 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.operators.spreading import is_coarse, spread
 from tillstar.runtime import storage
-from tillstar.runtime.session import cores
+from tillstar.runtime.session import cores, settings_below
 from tillstar.schema import MESSAGES, Columns, ddl
 from tillstar.sources.tables import FILES_OF_ANY_AGE, STRICT_READ, read_or_empty, write_table
 
 BATCH_BYTES_PER_CORE = 64 << 20
 MAX_KAFKA_PARTITIONS = 1 << 16
+KAFKA_SETTING_PREFIX = "spark.tillstar.topic."
+PRECEDENCE_HEADER = "precedence"
 
 
 class Topic(Protocol):
@@ -57,7 +62,8 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(MESSAGES)).options(**STRICT_READ, **FILES_OF_ANY_AGE)
+        columns = ddl({**MESSAGES, "precedence": "bigint"})
+        reader = self.spark.readStream.schema(columns).options(**STRICT_READ, **FILES_OF_ANY_AGE)
         if self.max_files_per_batch is None:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(self.spark))
         else:
@@ -83,35 +89,68 @@ class KafkaTopic:
 
     @classmethod
     def at(cls, spark: SparkSession, address: str) -> "KafkaTopic":
-        """The topic at `kafka://<host:port>[,<host:port>...]/<name>`."""
-        parts = re.fullmatch(r"kafka://([^/]+)/([^/]+)", address)
+        """The topic at `kafka://<host:port>[,<host:port>...]/<name>[?<option>=<value>&...]`.
+
+        Options, such as `kafka.group.id`, may also be session settings below `spark.tillstar.topic.`, which keeps
+        credentials off the command line.
+        """
+        parts = re.fullmatch(r"kafka://([^/]+)/([^/?]+)(?:\?(.*))?", address)
         if parts is None:
-            raise ValueError(f"expected kafka://<servers>/<topic>, got {address!r}")
-        return cls(spark, *parts.groups())
+            raise ValueError("expected an address of the form kafka://<servers>/<topic>")
+        servers, name, query = parts.groups("")
+        return cls(spark, servers, name, options=settings_below(spark, KAFKA_SETTING_PREFIX) | dict(parse_qsl(query)))
 
-    def read_stream(self) -> DataFrame:
-        options = {
+    def reader_options(self) -> dict:
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": True,
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             # Splits the offsets of a busy partition over several tasks.
             "minPartitions": cores(self.spark),
             **self.options,
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+
+    def writer_options(self) -> dict:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
+
+    def read_stream(self) -> DataFrame:
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def count_after(self, seq: int) -> None:
         """Spark reports a Kafka source's lag itself, as `maxOffsetsBehindLatest` in the query's progress."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that delivers a stream of `key` and `value` at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
-        return records.writeStream.format("kafka").options(**options)
+        """A writer that delivers a stream of Kafka records at least once."""
+        return records.writeStream.format("kafka").options(**self.writer_options())
+
+
+def with_precedence(messages: DataFrame) -> DataFrame:
+    """The messages with a `precedence` that is never null."""
+    given = ["precedence"] if "precedence" in messages.columns else []
+    return messages.withColumn("precedence", F.coalesce(*given, "seq"))
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. A header keeps their order, so they can be spread evenly over all partitions."""
+    headers = f"array(struct('{PRECEDENCE_HEADER}' AS key, binary(string(precedence)) AS value)) AS headers"
+    return with_precedence(messages).selectExpr("string(seq) AS key", "payload AS value", headers)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` follows the offset, and so keeps the order within each partition."""
+    """Kafka records as messages. `seq` follows the offset, which orders them only within one partition.
+
+    Their `precedence` is therefore the header that `to_kafka_records` writes, or else their timestamp. The two do not
+    compare, so feed a topic in only one of these ways.
+    """
+    precedence = "unix_micros(timestamp)"
+    if "headers" in records.columns:
+        header = f"get(filter(headers, header -> header.key = '{PRECEDENCE_HEADER}'), 0).value"
+        precedence = f"coalesce(try_cast(string({header}) AS bigint), {precedence})"
     return records.selectExpr(
-        f"offset * {MAX_KAFKA_PARTITIONS} + partition AS seq", "timestamp AS sent_at", "string(value) AS payload"
+        f"offset * {MAX_KAFKA_PARTITIONS} + partition AS seq",
+        "timestamp AS sent_at",
+        "string(value) AS payload",
+        f"{precedence} AS precedence",
     )

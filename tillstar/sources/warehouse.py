@@ -1,16 +1,35 @@
 """The star schema in a folder, as batch loads and the streaming load leave it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.dates import Month, in_month_folders, in_months
 from tillstar.operators.dedup import last_per_key
 from tillstar.runtime.concurrency import run_together
 from tillstar.runtime.scratch import scratch_folder
 from tillstar.schema import DIMENSIONS, FACT_TABLE, FACTS, TRACED_FACTS, Columns, Dimension
-from tillstar.sources.stream_folder import NO_BATCH, AppendedTable, MergedTable, StreamFolder
-from tillstar.sources.tables import TableFolder, TableStore, WriteMode
+from tillstar.sources.ledger import Ledger
+from tillstar.sources.stream_folder import NO_BATCH, MergedTable, MonthlyTable, StreamFolder
+from tillstar.sources.tables import TableFolder, TableStore, WriteMode, read_table
+
+# Of two streamed versions of a member, the one for which this is greater counts.
+VERSION_ORDER = "struct(precedence, last_seq)"
+
+
+class Star(Protocol):
+    """What loads and reports read of a star, whether it is kept in a folder or in a database."""
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """The current row of every member."""
+
+    def known_keys(self, dimension: Dimension) -> DataFrame:
+        """Id and natural key of every member, some perhaps more than once."""
+
+    def traced_facts(self) -> DataFrame:
+        """One row per sale, with its `FACT_TRACE`."""
 
 
 class Warehouse:
@@ -21,16 +40,26 @@ class Warehouse:
     was complete when it was made, so a reader never meets a fact without its dimension rows. Any number of
     jobs may read a warehouse; one at a time may load it.
 
-    Loads pass `absent_is_empty` to start from nothing. For a report, an absent table is an error.
+    Loads pass `absent_is_empty` to start from nothing. For a report, an absent table is an error. With `months`,
+    the facts are only those of these months, and of the compacted facts no other month is opened.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, absent_is_empty: bool = False, as_of_batch: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        absent_is_empty: bool = False,
+        as_of_batch: int | None = None,
+        months: Collection[Month] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.tables = TableFolder(spark, root)
         self.stream = StreamFolder(spark, f"{root}/stream")
+        # Each entry is named by a sale id, and holds all facts up to it by month.
+        self.compactions = Ledger(spark, f"{root}/compacted")
+        self._months = months
         self.as_of_batch = self.stream.last_batch() if as_of_batch is None else as_of_batch
         self._absent_is_empty = absent_is_empty or self.as_of_batch != NO_BATCH
 
@@ -43,36 +72,43 @@ class Warehouse:
         loaded = self._loaded(dimension.table, dimension.columns).selectExpr("*", "bigint(NULL) AS last_seq")
         if self.as_of_batch == NO_BATCH:
             return loaded
-        streamed = self.streamed_dimension(dimension).read(self.as_of_batch)
+        streamed = self.streamed_dimension(dimension).read(self.as_of_batch).drop("precedence")
         return loaded.join(streamed, dimension.id, "anti").unionByName(streamed)
 
-    def known_keys(self, dimension: Dimension) -> DataFrame:
-        """Id and natural key of every member, some more than once. Unlike `dimension`, it needs no shuffle."""
-        columns = (dimension.id, *dimension.key)
-        loaded = self._loaded(dimension.table, dimension.columns).selectExpr(*columns)
+    def versions(self, dimension: Dimension) -> DataFrame:
+        """The loaded row and the streamed versions of every member. Unlike `dimension`, it needs no shuffle."""
+        loaded = self._loaded(dimension.table, dimension.columns)
+        loaded = loaded.selectExpr("*", "bigint(NULL) AS last_seq", "bigint(NULL) AS precedence")
         if self.as_of_batch == NO_BATCH:
             return loaded
-        return loaded.union(self.streamed_dimension(dimension).changes(self.as_of_batch).selectExpr(*columns))
+        return loaded.unionByName(self.streamed_dimension(dimension).changes(self.as_of_batch))
+
+    def known_keys(self, dimension: Dimension) -> DataFrame:
+        """Id and natural key of every member, some more than once."""
+        return self.versions(dimension).selectExpr(dimension.id, *dimension.key)
 
     def facts(self) -> DataFrame:
         """One row per sale."""
         return self.traced_facts().selectExpr(*FACTS)
 
     def traced_facts(self) -> DataFrame:
-        """The same with `row_key` and `seq`: the staged row or the message that a fact came from."""
-        loaded = self._loaded(FACT_TABLE, TRACED_FACTS)
-        if self.as_of_batch == NO_BATCH:
-            return loaded
-        return loaded.unionByName(self.streamed_facts().read(self.as_of_batch), allowMissingColumns=True)
+        """The same with the `FACT_TRACE`: the staged row or the message that a fact came from."""
+        facts = self._loaded(FACT_TABLE, TRACED_FACTS)
+        if self.as_of_batch != NO_BATCH:
+            facts = facts.unionByName(self.streamed_facts().read(self.as_of_batch), allowMissingColumns=True)
+        if last_compacted := max(self.compactions.entries(), key=int, default=None):
+            facts = self._compacted(last_compacted).unionByName(facts.where(f"sale_id > {last_compacted}"))
+        return facts if self._months is None else facts.where(in_months(self._months))
 
     def streamed_dimension(self, dimension: Dimension) -> MergedTable:
-        """The stream's versions of a dimension's rows; per member, the highest `last_seq` wins."""
-        latest = partial(last_per_key, key=[dimension.id], order="last_seq")
-        return MergedTable(self.stream, dimension.table, {**dimension.columns, "last_seq": "bigint"}, latest)
+        """The stream's versions of a dimension's rows; per member, the last by `VERSION_ORDER` wins."""
+        columns = {**dimension.columns, "last_seq": "bigint", "precedence": "bigint"}
+        latest = partial(last_per_key, key=[dimension.id], order=VERSION_ORDER)
+        return MergedTable(self.stream, dimension.table, columns, latest)
 
-    def streamed_facts(self) -> AppendedTable:
+    def streamed_facts(self) -> MonthlyTable:
         """The facts that the stream added."""
-        return AppendedTable(self.stream, FACT_TABLE, {**FACTS, "seq": "bigint"})
+        return MonthlyTable(self.stream, FACT_TABLE, {**FACTS, "seq": "bigint"})
 
     def copy_to(
         self,
@@ -94,6 +130,11 @@ class Warehouse:
         self.copy_to(copy, dimensions=dimensions, with_facts=with_facts)
         return copy.root
 
+    def _compacted(self, entry: str) -> DataFrame:
+        columns = {**TRACED_FACTS, "year": "int", "month": "int"}
+        facts = read_table(self.spark, columns, self.compactions.rows_path(entry))
+        return (facts if self._months is None else facts.where(in_month_folders(self._months))).drop("year", "month")
+
     def _loaded(self, table: str, columns: Columns) -> DataFrame:
         read = self.tables.read_or_empty if self._absent_is_empty else self.tables.read
         return read(table, columns)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import named
 from tillstar.functions.measures import sale_totals
 from tillstar.operators.ids import watch_highest
-from tillstar.plans.staging import as_staged, last_row_key, load_staging, read_staging, write_staged
-from tillstar.runtime import storage
-from tillstar.runtime.scratch import materialize
+from tillstar.plans.staging import StagingTable, as_staged, last_row_key, load_staging
 from tillstar.runtime.session import fits_broadcast
-from tillstar.sources.landing import SALE_FILES, LandingFolder, with_positions
+from tillstar.sources.landing import SALE_FILES, LandingFolder
 from tillstar.streaming.job import run_stream
 
 log = logging.getLogger(__name__)
@@ -34,39 +32,34 @@ def watch_landing(landing: LandingFolder, staging_path: str, checkpoint: str, ev
 class _Intake:
     """One run of the watcher.
 
-    It scans staging once, for the last row key and for the files that an earlier attempt or the batch load has
-    staged. Later batches need no scan, because within a run the stream offers no file twice.
+    It reads staging's ledger once, for the last row key and for the files that an earlier attempt or the batch load
+    has staged. Later batches need not, because within a run the stream offers no file twice.
     """
 
     def __init__(self, landing: LandingFolder, staging_path: str):
         self._landing = landing
-        self._staging_path = staging_path
+        self._staging = StagingTable(landing.spark, staging_path)
         self._last_key: int | None = None
         self._staged_files: DataFrame | None = None
-        self._oversized_files: set[str] = set()
+        self._oversized_files: int | None = None
 
     def apply_batch(self, records: DataFrame, batch_id: int) -> None:
         if self._last_key is None:
             self._scan_staging()
-        new = self._not_yet_staged(with_positions(records, _POSITION))
+        new = self._not_yet_staged(records.selectExpr("*", f"{_POSITION} AS position"))
         rows, seen = watch_highest(as_staged(new, self._last_key), "row_key", at_least=self._last_key)
-        written = write_staged(rows, self._staging_path, "append")
+        written = self._staging.add_load(rows)
         self._last_key = seen.get["highest"]
         written += self._load_oversized_files()
         log.info("batch %d staged %d rows", batch_id, written)
 
     def _scan_staging(self) -> None:
-        spark = self._landing.spark
-        self._last_key = last_row_key(spark, self._staging_path)
-        if storage.exists(spark, self._staging_path):
-            names = read_staging(spark, self._staging_path).select("file_name").distinct()
-            self._staged_files = materialize(names, "staged-files")
+        self._last_key = last_row_key(self._staging.spark, self._staging.path)
+        self._staged_files = self._staging.files().select("file_name")
 
     def _not_yet_staged(self, records: DataFrame) -> DataFrame:
         """Drop the staged files without a shuffle, which would tear the others apart."""
         staged = self._staged_files
-        if staged is None:
-            return records
         if not fits_broadcast(staged):
             # This leaves only names of the batch's files, so at most MAX_FILES_PER_BATCH.
             staged = staged.join(F.broadcast(records.select("file_name").distinct()), "file_name", "semi")
@@ -74,11 +67,11 @@ class _Intake:
 
     def _load_oversized_files(self) -> int:
         """The stream passes over files that are too large for one task; the batch load reads them in blocks."""
-        present = self._landing.oversized_files(SALE_FILES)
-        if present <= self._oversized_files:
+        present = self._landing.oversized_signature(SALE_FILES)
+        if present in (None, self._oversized_files):
             return 0
         self._oversized_files, self._last_key = present, None
-        return load_staging(self._landing, self._staging_path)
+        return load_staging(self._landing, self._staging.path)
 
 
 def file_summary(staging: DataFrame) -> DataFrame:

@@ -5,9 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.sources.stream_folder import StreamFolder
+from tillstar.sources.stream_folder import AppendedTable, StreamFolder
 from tillstar.sources.topic import Topic
 
+# Folders that a fold has replaced stay for this many more batches, so that readers under way can finish.
+GRACE_BATCHES = 64
+
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Run a stream from its checkpoint on, and block meanwhile.
@@ -33,7 +36,18 @@ class TopicJob(ABC):
 
     def run(self, every: str | None = None) -> None:
         """Consume the messages that have arrived; with an interval such as "30 seconds", keep consuming."""
-        run_stream(self.topic.read_stream().writeStream.foreachBatch(self.apply_batch), self.folder.checkpoint, every)
+        first_batch = self.folder.last_batch() + 1
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            self.apply_batch(batch, batch_id)
+            for table in self.tables():
+                table.retire(range(first_batch, batch_id - GRACE_BATCHES))
+
+        run_stream(self.topic.read_stream().writeStream.foreachBatch(step), self.folder.checkpoint, every)
+
+    @abstractmethod
+    def tables(self) -> list[AppendedTable]:
+        """The tables that every batch writes."""
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

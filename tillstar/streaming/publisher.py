@@ -1,5 +1,7 @@
 """Publishing the landing folder's CSV records as JSON messages."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
@@ -8,63 +10,72 @@ from tillstar.operators.ids import highest
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.ordered import running_totals
 from tillstar.runtime.scratch import materialize
-from tillstar.schema import MESSAGES, RAW_RECORD, ddl
-from tillstar.sources.landing import ALL_CSV_FILES, ORIGIN, FileProgress, LandingFolder
-from tillstar.sources.topic import FolderTopic, KafkaTopic
+from tillstar.schema import MESSAGES, RAW_RECORD
+from tillstar.sources.landing import ALL_CSV_FILES, FILE_COUNTS, ORIGIN, FileProgress, LandingFolder
+from tillstar.sources.ledger import Ledger
+from tillstar.sources.topic import FolderTopic, KafkaTopic, to_kafka_records
 from tillstar.streaming.job import run_stream
 
 # Beside its payload, a published message says which record it is and how many of its fields are null.
 PUBLISHED = {**MESSAGES, **ORIGIN, "null_fields": "int"}
+# The messages of a file take the positions from `seq_before` + 1 on.
+_RESERVATIONS = {"file_name": "string", "file_records": "bigint", "seq_before": "bigint"}
 
 
 def publish_files(landing: LandingFolder, topic: FolderTopic) -> DataFrame:
     """Send every record that the topic does not hold yet; return `file_name` and `messages` sent of each file.
 
     A payload has all fields of the raw record, as unchanged text, or null where blank. `seq` continues
-    from the topic's last message, by file name and then in file order. The topic itself is the record of
-    what was sent, so a run after a crash sends exactly the rest.
+    from the topic's last message, by file name and then in file order. Each file's positions are reserved before
+    anything is sent, so a run after a crash sends exactly the rest, under the positions of an unbroken run.
     """
-    sent = topic.read(PUBLISHED)
-    last_seq = highest(sent, "seq")
+    sent, run = topic.read(PUBLISHED), uuid.uuid4().hex
     with landing.tuned_for_small_files():
         if sent.isEmpty():
-            messages = _messages(landing.read(ALL_CSV_FILES), last_seq)
+            batches = [landing.read(ALL_CSV_FILES)]
         else:
-            progress = FileProgress(sent)
-            records = landing.read_except(ALL_CSV_FILES, progress.complete_files())
-            messages = progress.rest_of(_messages(records, last_seq))
-    topic.send(messages.select(*PUBLISHED))
-    return topic.read(PUBLISHED).where(f"seq > {last_seq}").groupBy("file_name").agg(*named(messages="count(*)"))
-
-
-def _messages(records: DataFrame, last_seq: int) -> DataFrame:
-    """Encode the records and number them from their positions, without sorting them."""
-    fields = ", ".join(RAW_RECORD)
-    payloads = records.selectExpr(
-        "file_name", "position", *(f"{null_if_blank(name)} AS {name}" for name in RAW_RECORD)
-    ).selectExpr(
-        "file_name",
-        "position",
-        f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS payload",
-        f"{len(RAW_RECORD)} - size(array_compact(array({fields}))) AS null_fields",
-    )
-    payloads = materialize(payloads, "payloads")
-    files = payloads.groupBy("file_name").agg(*named(first_position="min(position)", file_records="count(*)"))
-    files = materialize(running_totals(files, ["file_name"], {"records_so_far": "file_records"}), "file-offsets")
-    return look_up(payloads, Lookup(files, ["file_name"]), spread_by="position").selectExpr(
-        "*",
-        "position - first_position + 1 AS record_no",
-        f"{last_seq}L + records_so_far - file_records + position - first_position + 1 AS seq",
-        "current_timestamp() AS sent_at",
-    )
+            progress = FileProgress(sent.groupBy("file_name").agg(*named(**FILE_COUNTS)), lambda: sent)
+            batches = progress.missing_records(landing, ALL_CSV_FILES)
+        for records in batches:
+            _reserve_positions(records, topic)
+            topic.send(_messages(records, topic).selectExpr(*PUBLISHED, f"'{run}' AS run"))
+    own = topic.read({"file_name": "string", "run": "string"}).where(f"run = '{run}'")
+    return own.groupBy("file_name").agg(*named(messages="count(*)"))
 
 
-def to_kafka_records(published: DataFrame) -> DataFrame:
-    """Published messages as Kafka records. The key keeps the messages of a file in one partition."""
-    return published.selectExpr("file_name AS key", "payload AS value")
+def last_seq(topic: FolderTopic) -> int:
+    """The highest position that is taken or reserved."""
+    reserved = _reservations(topic).selectExpr("seq_before + file_records AS seq")
+    return highest(reserved.union(topic.read().select("seq")), "seq")
 
 
 def relay_to_kafka(outbox: FolderTopic, kafka: KafkaTopic, checkpoint: str, every: str | None = None) -> None:
     """Forward published messages to Kafka. After a crash some may be sent again; none is lost."""
-    published = outbox.spark.readStream.schema(ddl(PUBLISHED)).parquet(outbox.path)
-    run_stream(kafka.writer(to_kafka_records(published)), checkpoint, every)
+    run_stream(kafka.writer(to_kafka_records(outbox.read_stream())), checkpoint, every)
+
+
+def _ledger(topic: FolderTopic) -> Ledger:
+    return Ledger(topic.spark, f"{topic.path}/_reservations")
+
+
+def _reservations(topic: FolderTopic) -> DataFrame:
+    return _ledger(topic).read(_RESERVATIONS, _ledger(topic).entries())
+
+
+def _reserve_positions(records: DataFrame, topic: FolderTopic) -> None:
+    files = records.select("file_name", "file_records").distinct().join(_reservations(topic), "file_name", "anti")
+    ordered = running_totals(materialize(files, "new-files"), ["file_name"], {"so_far": "file_records"})
+    seq_before = f"{last_seq(topic)}L + so_far - file_records AS seq_before"
+    _ledger(topic).add(uuid.uuid4().hex, ordered.selectExpr("file_name", "file_records", seq_before))
+
+
+def _messages(records: DataFrame, topic: FolderTopic) -> DataFrame:
+    """Encode the records and number them within their files' reservations, without sorting them."""
+    fields = ", ".join(RAW_RECORD)
+    payloads = records.selectExpr(*ORIGIN, *(f"{null_if_blank(name)} AS {name}" for name in RAW_RECORD)).selectExpr(
+        *ORIGIN,
+        f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS payload",
+        f"{len(RAW_RECORD)} - size(array_compact(array({fields}))) AS null_fields",
+    )
+    placed = look_up(payloads, Lookup(_reservations(topic).drop("file_records"), ["file_name"]), spread_by="record_no")
+    return placed.selectExpr("*", "seq_before + record_no AS seq", "current_timestamp() AS sent_at")

@@ -25,6 +25,9 @@ class RedeliveryFilter(TopicJob):
         self._passed = AppendedTable(self.folder, "passed", {**_DELIVERY, "payload": "string"})
         self._repeats = AppendedTable(self.folder, "repeats", _DELIVERY)
 
+    def tables(self) -> list[AppendedTable]:
+        return [self._passed, self._repeats]
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.selectExpr("*", "unhex(sha2(payload, 256)) AS digest").persist()
         try:

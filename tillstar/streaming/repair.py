@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillstar.functions.columns import named
+from tillstar.functions.text import cleaned
+from tillstar.operators.ids import fill_ids
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.schema import PRODUCT
 from tillstar.sources.topic import FolderTopic
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.messages import Outcome, classify
+from tillstar.streaming.messages import Outcome, classify, decode
+from tillstar.streaming.publisher import last_seq
 from tillstar.streaming.star import rejects_table
 
 _REST_OF_KEY = [name for name in PRODUCT.key if name != "product_release_date"]
@@ -16,15 +19,17 @@ _REST_OF_KEY = [name for name in PRODUCT.key if name != "product_release_date"]
 def repairs(rejects: DataFrame, products: DataFrame) -> DataFrame:
     """`seq`, `release_date` and mended `payload` of the rejects whose product is known beyond doubt.
 
-    That is so if the stored products with the same name, category, brand, color and size have a single release
-    date. It is added as the payload's last member, which overrides an earlier one; all else stays as it was sent.
+    That is so if the message's date is absent, null or blank, and the stored products with the same name, category,
+    brand, color and size have a single release date. A date that is stated but unreadable may be that of another
+    product, and is never replaced. The date is added as the payload's last member; all else stays as it was sent.
     """
     dates = named(release_date="min(product_release_date)", last_release="max(product_release_date)")
     certain = products.groupBy(*_REST_OF_KEY).agg(*dates).where("release_date = last_release")
-    undated = classify(rejects.where(f"reason = '{Outcome.NO_RELEASE_DATE}'"), _REST_OF_KEY)
+    stated = decode(rejects.where(f"reason = '{Outcome.NO_RELEASE_DATE}'"), ["product_release_date"])
+    undated = stated.where(f"{cleaned('product_release_date')} IS NULL").select("seq", "payload")
     last_member = """concat(', "product_release_date": "', release_date, '"}')"""
     return (
-        look_up(undated, Lookup(certain, _REST_OF_KEY), spread_by="seq")
+        look_up(classify(undated, _REST_OF_KEY), Lookup(certain, _REST_OF_KEY), spread_by="seq")
         .where("release_date IS NOT NULL")
         .selectExpr("seq", "release_date", rf"regexp_replace(payload, r'[}}]\s*\z', {last_member}) AS payload")
     )
@@ -33,10 +38,11 @@ def repairs(rejects: DataFrame, products: DataFrame) -> DataFrame:
 def resend_repairs(topic: FolderTopic, warehouse: Warehouse) -> int:
     """Send the `repairs` of the warehouse's rejects to its topic, each only once, and return their number.
 
-    The next run of the streaming load takes them in. A repair keeps the `seq` of the message that it stands for,
-    so it does not undo what later messages have written to the dimensions.
+    The next run of the streaming load takes them in. A repair gets a fresh `seq`, and the old one as its
+    `precedence`, so it does not undo what later messages have written to the dimensions.
     """
-    resent = topic.read({"seq": "bigint", "repaired": "boolean"}).where("repaired")
+    resent = topic.read({"precedence": "bigint", "repaired": "boolean"}).where("repaired")
     mended = repairs(rejects_table(warehouse.stream).read(warehouse.as_of_batch), warehouse.dimension(PRODUCT))
-    new = mended.join(resent, "seq", "anti")
-    return topic.send(new.selectExpr("seq", "current_timestamp() AS sent_at", "payload", "true AS repaired"))
+    new = mended.selectExpr("seq AS precedence", "payload").join(resent, "precedence", "anti")
+    numbered = fill_ids(new, "seq", ["precedence"], above=last_seq(topic))
+    return topic.send(numbered.selectExpr("*", "current_timestamp() AS sent_at", "true AS repaired"))

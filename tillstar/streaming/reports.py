@@ -13,7 +13,7 @@ from tillstar.functions.dates import sale_month, utc_day
 from tillstar.functions.measures import money_sum, sale_totals
 from tillstar.operators.dedup import first_per_key
 from tillstar.schema import MEASURES, STORE, Columns
-from tillstar.sources.stream_folder import MergedTable, StreamFolder
+from tillstar.sources.stream_folder import AppendedTable, MergedTable, StreamFolder
 from tillstar.sources.topic import Topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import messages
@@ -28,7 +28,7 @@ class LiveReport(TopicJob):
     # The fields of the sale record that the report needs, beside a message's date and outcome.
     fields: tuple[str, ...] = ()
     # A report that grows only with the calendar is small enough to be rewritten whole after every batch.
-    snapshot_every = 1
+    snapshot_every: int | None = 1
 
     def __init__(self, topic: Topic, path: str):
         super().__init__(topic, StreamFolder(topic.spark, path))
@@ -42,6 +42,9 @@ class LiveReport(TopicJob):
     def combine(self, totals: DataFrame) -> DataFrame:
         """The report from the rows of several partial ones."""
 
+    def tables(self) -> list[AppendedTable]:
+        return [self.table]
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(self.totals(messages.classify(batch, self.fields)), batch_id)
 
@@ -120,7 +123,7 @@ class StoreDailyRevenue(LiveReport):
         "last_seq": "bigint",
     }
     fields = (*STORE.key, *MEASURES)
-    snapshot_every = MergedTable.snapshot_every
+    snapshot_every = None
 
     def __init__(self, topic: Topic, path: str, warehouse_root: str):
         super().__init__(topic, path)
@@ -154,5 +157,8 @@ class RejectLog(TopicJob):
         super().__init__(topic, StreamFolder(topic.spark, path))
         self.table = rejects_table(self.folder)
 
+    def tables(self) -> list[AppendedTable]:
+        return [self.table]
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(messages.rejected(messages.classify(batch, fields=())), batch_id)

@@ -12,6 +12,7 @@ WITH undated AS (
                          coalesce(nullif(body ->> 'product_color', ''), 'Unknown'),
                          coalesce(nullif(body ->> 'product_size', ''), 'Standard')]] AS key
     FROM undated
+    WHERE regexp_full_match(coalesce(body ->> 'product_release_date', ''), '[\t-\r\x85\pZ]*')
 )
 SELECT seq, min(product_release_date) AS release_date,
        regexp_replace(payload, '\}\s*$', '') || ', "product_release_date": "' || release_date || '"}' AS payload
