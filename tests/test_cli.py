@@ -35,6 +35,8 @@ def test_maintenance_after_the_batch_chain(run):
     written = json.loads(run("run-batch --landing @landing --staging @staging --warehouse @star --marts @marts"))
     assert list(written) == ["staging", "dimensions", "facts", "marts"]
     assert json.loads(run("compact-facts --warehouse @star --target @months --months 2024-03")) == {"rows": 2}
+    assert "last_sale_id" in run("compact-star --warehouse @star")
+    assert "12.25" in run("show-mart --warehouse @star --mart customers_top10 --months undated")
     assert json.loads(run("remove-reloads --warehouse @star --target @unique")) == {"rows": 2}
     assert "null_after" in run("backfill-facts --staging @staging --warehouse @star --target @backfilled")
     assert json.loads(run("flatten-star --warehouse @star --target @wide")) == {"rows": 3}
@@ -64,6 +66,14 @@ def test_the_streaming_commands(run):
     assert "original_seq" in run("filter-redeliveries --topic @topic --target @once")
 
 
+def test_the_two_chains_are_reconciled(run):
+    run("run-batch --landing @landing --staging @staging --warehouse @star --marts @marts")
+    run("run-stream --landing @landing --outbox @topic --warehouse @live")
+    report = run("reconcile-chains --warehouse @star --streamed @live --outbox @topic --target @findings")
+    assert json.loads(report) == {"findings": 1}
+    assert "old_text" in run("stream-dimensions --topic @topic --warehouse @members")
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     listed = json.loads(run("list-queries"))
     assert "products_top10" in listed and all(listed.values())

@@ -8,7 +8,9 @@ from tests.support.compare import assert_fresh_ids, assert_same_rows, sql_rows,
 from tests.support.made_up import frame
 from tillstar.marts.catalog import MARTS
 from tillstar.marts.export import export_marts
+from tillstar.marts.queries import marts_database_export
 from tillstar.plans.database_sync import import_staging, import_star
+from tillstar.plans.facts import load_facts
 from tillstar.plans.staging import read_staging
 from tillstar.runtime.session import settings
 from tillstar.schema import SALE_FIELDS
@@ -81,6 +83,11 @@ def test_a_flat_table_is_imported_whether_its_columns_are_typed_or_text(spark, d
     assert_same_rows(staged.select("source_id", *parsed), [{"source_id": row["id"], **parsed} for row in rows])
     assert_fresh_ids(staged.collect(), "row_key")
 
+    assert load_facts(staged, str(tmp_path / "star")) == 4
+    database.write("flat", frame(spark, {"id": "int", **SALE_FIELDS, **as_text}, [rows[0], {"id": -900}]), "append")
+    assert import_staging(database, "flat", str(tmp_path / "grown")) == 6
+    assert load_facts(read_staging(spark, str(tmp_path / "grown")), str(tmp_path / "star")) == 2
+
 
 def test_marts_can_be_published_to_a_database(spark, awkward_dir, database):
     warehouse = Warehouse(spark, awkward_dir)
@@ -90,6 +97,13 @@ def test_marts_can_be_published_to_a_database(spark, awkward_dir, database):
         assert_same_rows(published, sql_rows(awkward_dir, sql_text(f"marts/{name}")))
 
 
+def test_the_export_shows_every_row_of_every_mart(spark, sample_dir):
+    published = marts_database_export(spark, sample_dir)
+    blank = dict.fromkeys(published.columns)
+    marts = {name: sql_rows(sample_dir, sql_text(f"marts/{name}")) for name in MARTS}
+    assert_same_rows(published, [blank | row | {"mart": name} for name, rows in marts.items() for row in rows])
+
+
 def test_address_and_credentials_come_from_the_session_and_are_not_printed(spark):
     # A made-up address and password; nothing connects to them.
     values = {"url": "jdbc:postgresql://db.example/sales", "password": "made-up", "connections": "3"}

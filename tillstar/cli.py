@@ -9,6 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.dates import Month
 from tillstar.marts import export, reconcile, refresh
 from tillstar.marts.catalog import MARTS
 from tillstar.plans import (
@@ -24,22 +25,25 @@ from tillstar.plans import (
     strict_star,
 )
 from tillstar.plans import staging as staging_table
-from tillstar.quality import integrity, quarantine
+from tillstar.quality import chains, integrity, quarantine
 from tillstar.query_index import all_queries
 from tillstar.schema import FACTS
 from tillstar.sources.database import Database
+from tillstar.sources.database_star import DatabaseStar
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.tables import TableFolder, TableStore, read_table, write_table
 from tillstar.sources.topic import FolderTopic, KafkaTopic, Topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import csv_intake, drill, metrics, publisher, repair, reports, stream_run
+from tillstar.streaming.attribute_changes import AuditedDimensionStream
+from tillstar.streaming.database_upsert import DatabaseStream
 from tillstar.streaming.redeliveries import RedeliveryFilter
 from tillstar.streaming.star import StarStream
 
 SHOWN_ROWS = 50
 
 
-def _month(text: str) -> compaction.Month:
+def _month(text: str) -> Month:
     if text == "undated":
         return None
     year, month = text.split("-")
@@ -51,11 +55,12 @@ OPTIONS = {
     "landing": {"help": "folder of the tills' CSV files"},
     "staging": {"help": "path of the staging table"},
     "warehouse": {"help": "root folder of the star"},
+    "streamed": {"help": "root folder of the star that the stream has loaded"},
     "marts": {"help": "folder or JDBC URL of the published marts"},
     "target": {"help": "where the result is written"},
-    "topic": {"help": "folder of messages, or kafka://<servers>/<topic>"},
+    "topic": {"help": "folder of messages, or kafka://<servers>/<topic>[?kafka.group.id=<group>&...]"},
     "outbox": {"help": "folder of published messages"},
-    "kafka": {"help": "kafka://<servers>/<topic>"},
+    "kafka": {"help": "kafka://<servers>/<topic>; further options are the settings spark.tillstar.topic.*"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "every": {"help": "keep running and look for new data this often, such as '30 seconds'"},
     "overwrite": {"action": "store_true", "help": "replace the table instead of adding to it"},
@@ -89,15 +94,17 @@ def load_staging(spark, landing, staging, overwrite=False):
 
 @command
 def load_dimensions(spark, staging, warehouse):
-    """Add staging's unseen members to the five dimensions."""
-    audits = dimensions.load_dimensions_audited(staging_table.read_staging(spark, staging), warehouse)
+    """Add the unseen members of staging's new loads to the five dimensions."""
+    table = staging_table.StagingTable(spark, staging)
+    audits = batch_run.catch_up("dimensions", dimensions.load_dimensions_audited, table, warehouse)
     return {name: asdict(audit) for name, audit in audits.items()}
 
 
 @command
 def load_facts(spark, staging, warehouse):
     """Append the staged sales that have no fact yet."""
-    return {"fact_sales": facts.load_facts(staging_table.read_staging(spark, staging), warehouse)}
+    table = staging_table.StagingTable(spark, staging)
+    return {"fact_sales": batch_run.catch_up("facts", facts.load_facts, table, warehouse)}
 
 
 @command
@@ -107,9 +114,9 @@ def export_marts(spark, warehouse, marts, mode="append"):
 
 
 @command
-def run_batch(spark, landing, staging, warehouse, marts):
+def run_batch(spark, staging, warehouse, marts, landing=None):
     """Load staging, dimensions and facts, then overwrite the marts."""
-    return batch_run.run_batch(LandingFolder(spark, landing), staging, warehouse, _store(spark, marts))
+    return batch_run.run_batch(landing and LandingFolder(spark, landing), staging, warehouse, _store(spark, marts))
 
 
 @command
@@ -142,6 +149,20 @@ def stream_star(spark, topic, warehouse, every=None, measure_backlog=False):
     StarStream(_topic(spark, topic), warehouse, measure_backlog=measure_backlog).run(every)
 
 
+@command
+def stream_dimensions(spark, topic, warehouse, every=None):
+    """Upsert only the dimensions from a topic, and list every attribute that changes."""
+    job = AuditedDimensionStream(_topic(spark, topic), warehouse)
+    job.run(every)
+    return job.changes.read()
+
+
+@command
+def stream_database(spark, topic, url, checkpoint, prefix="", every=None):
+    """Upsert the dimensions and insert the facts of a star in a database."""
+    DatabaseStream(_topic(spark, topic), _database_star(spark, url, prefix), checkpoint).run(every)
+
+
 @command
 def run_stream(spark, landing, outbox, warehouse):
     """Publish the new CSV records, then stream them into the star."""
@@ -194,9 +215,9 @@ def filter_redeliveries(spark, topic, target, every=None):
 
 
 @command
-def show_mart(spark, warehouse, mart):
+def show_mart(spark, warehouse, mart, months=None):
     """Compute one mart and show its first rows."""
-    return MARTS[mart].in_reading_order(Warehouse(spark, warehouse))
+    return MARTS[mart].in_reading_order(Warehouse(spark, warehouse, months=months))
 
 
 @command
@@ -205,6 +226,13 @@ def reconcile_marts(spark, warehouse, marts):
     return reconcile.reconcile(Warehouse(spark, warehouse), _store(spark, marts))
 
 
+@command
+def reconcile_chains(spark, warehouse, streamed, outbox, target):
+    """Write the sales on which a batch-loaded and a streamed star disagree."""
+    findings = chains.disagreements(Warehouse(spark, warehouse), Warehouse(spark, streamed), FolderTopic(spark, outbox))
+    return {"findings": write_table(findings, target, "errorifexists")}
+
+
 @command
 def refresh_marts(spark, sales, load_id, target):
     """Fold one load of sales into the monthly marts."""
@@ -233,10 +261,17 @@ def map_keys(spark, staging, target):
 
 @command
 def compact_facts(spark, warehouse, target, months=None):
-    """Rewrite the facts as one folder per sale month."""
+    """Write the facts to a table of their own, with one folder per sale month."""
     return {"rows": compaction.compact_facts(Warehouse(spark, warehouse).traced_facts(), target, months)}
 
 
+@command
+def compact_star(spark, warehouse):
+    """Compact the facts by month within the warehouse, where all reports read them from then on."""
+    path = compaction.compact_warehouse(Warehouse(spark, warehouse))
+    return compaction.folder_summary(compaction.read_compacted(spark, path))
+
+
 @command
 def backfill_facts(spark, staging, warehouse, target):
     """Write the facts to a new table, with the ids of members that were loaded after them."""
@@ -273,6 +308,18 @@ def export_star(spark, warehouse, target, overwrite=False):
     return Warehouse(spark, warehouse).copy_to(_store(spark, target), "overwrite" if overwrite else "errorifexists")
 
 
+@command
+def create_database_star(spark, warehouse, url, prefix=""):
+    """Copy the star into new database tables with primary and unique keys, ready for loads and streams."""
+    return _database_star(spark, url, prefix).fill_from(Warehouse(spark, warehouse))
+
+
+@command
+def load_database_star(spark, url, table, prefix=""):
+    """Load a staging table of a database into the star of that database."""
+    return database_sync.load_database_star(_database_star(spark, url, prefix), table)
+
+
 @command
 def list_queries(spark):
     """List the queries over a data folder."""
@@ -293,6 +340,10 @@ def _store(spark: SparkSession, location: str) -> TableStore:
     return Database.from_settings(spark, location) if location.startswith("jdbc:") else TableFolder(spark, location)
 
 
+def _database_star(spark: SparkSession, url: str, prefix: str) -> DatabaseStar:
+    return DatabaseStar(Database.from_settings(spark, url), prefix)
+
+
 def _topic(spark: SparkSession, location: str) -> Topic:
     return KafkaTopic.at(spark, location) if location.startswith("kafka://") else FolderTopic(spark, location)
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.marts import reconcile, refresh
 from tillstar.marts.catalog import MARTS
-from tillstar.marts.export import export_marts
+from tillstar.marts.export import export_marts, published_rows
 from tillstar.operators.frames import figures_table
 from tillstar.runtime.scratch import scratch_folder
 from tillstar.sources import feeds
+from tillstar.sources.database import Database
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 
@@ -129,6 +130,13 @@ def marts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures_table(spark, {"mart": "string", "row_count": "bigint"}, written.items())
 
 
+def marts_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all twenty marts to the session's database; their rows as read back."""
+    warehouse, database = Warehouse(spark, data_dir), Database.from_settings(spark)
+    export_marts(warehouse, database, "overwrite")
+    return published_rows(warehouse, database)
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish three product marts; how each differs from the answer recomputed from the star."""
     warehouse = Warehouse(spark, data_dir)

@@ -10,15 +10,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.frames import figures_table
+from tillstar.operators.ids import highest
 from tillstar.plans import batch_run, changes, compaction, dimensions, flatten, key_map, reloads
-from tillstar.plans.database_sync import mirror_facts
+from tillstar.plans.database_sync import load_database_star, mirror_facts
 from tillstar.plans.facts import load_facts
 from tillstar.plans.staging import load_staging, read_staging
 from tillstar.plans.strict_star import build_strict_star
+from tillstar.runtime.concurrency import run_together
 from tillstar.runtime.scratch import materialize, scratch_folder
-from tillstar.schema import CUSTOMER, FACTS, PRODUCT, SALE_FIELDS, SELLER, STORE, SUPPLIER, Dimension
+from tillstar.schema import (
+    CUSTOMER,
+    FACT_TABLE,
+    FACTS,
+    MEASURES,
+    PRODUCT,
+    SALE_FIELDS,
+    SELLER,
+    STORE,
+    SUPPLIER,
+    Dimension,
+)
 from tillstar.sources import feeds
 from tillstar.sources.database import Database
+from tillstar.sources.database_star import DatabaseStar
 from tillstar.sources.tables import TableFolder
 from tillstar.sources.warehouse import Warehouse
 
@@ -72,9 +86,11 @@ def dim_product_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged sales to the fact table, with the ids that the dimensions hold now; the new facts."""
-    root = Warehouse(spark, data_dir).scratch_copy()
+    given = Warehouse(spark, data_dir)
+    steps = {"copy": given.scratch_copy, "last_id": lambda: highest(given.facts(), "sale_id")}
+    root, last_id = run_together(spark, steps).values()
     load_facts(feeds.staged_sales(spark, data_dir), root)
-    return Warehouse(spark, root).traced_facts().where("row_key IS NOT NULL").select("row_key", *FACTS)
+    return Warehouse(spark, root).traced_facts().where(f"sale_id > {last_id}").select("row_key", *FACTS)
 
 
 def batch_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +101,20 @@ def batch_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_run.category_overview(Warehouse(spark, root))
 
 
+def batch_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain on the stored star twice, for staging and then the CSV files; what each load added per month."""
+    root = Warehouse(spark, data_dir).scratch_copy()
+    loads = [
+        (None, TableFolder(spark, data_dir).path("staged_sales")),
+        (feeds.restored_landing(spark, data_dir), f"{root}/staging"),
+    ]
+    ids_before = []
+    for landing, staging_path in loads:
+        ids_before.append(batch_run.highest_ids(Warehouse(spark, root)))
+        batch_run.run_batch(landing, staging_path, root, TableFolder(spark, f"{root}/marts"))
+    return batch_run.load_overview(Warehouse(spark, root), ids_before)
+
+
 def flat_to_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star from staging under strict keys; each fact with fields of the rows that its ids point to."""
     root = scratch_folder(spark, "warehouse")
@@ -138,9 +168,8 @@ def fact_remove_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the facts by sale month; what each month's folder holds."""
-    target_path = scratch_folder(spark, "facts")
-    compaction.compact_facts(Warehouse(spark, data_dir).traced_facts(), target_path)
-    return compaction.folder_summary(compaction.read_compacted(spark, target_path))
+    warehouse = Warehouse(spark, Warehouse(spark, data_dir).scratch_copy(dimensions=()))
+    return compaction.folder_summary(compaction.read_compacted(spark, compaction.compact_warehouse(warehouse)))
 
 
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +186,22 @@ def database_roundtrip(
     return database.read(table, FACTS)
 
 
+def database_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put staging and the star into the session's database and load them there; each new fact with member fields."""
+    star = DatabaseStar.for_trial(spark)
+    star.fill_from(Warehouse(spark, data_dir))
+    star.database.write(f"{star.prefix}staged_sales", feeds.staged_sales(spark, data_dir), "errorifexists")
+    last_id = star.highest_id(FACT_TABLE, "sale_id")
+    load_database_star(star, f"{star.prefix}staged_sales")
+    attributes = [
+        *("customer_email", "customer_country", "seller_email", "seller_postal_code"),
+        *("product_name", "product_brand", "product_price"),
+        *("store_email", "store_phone", "store_location", "supplier_email", "supplier_contact"),
+    ]
+    appended = flatten.with_attributes(star, attributes).where(f"sale_id > {last_id}")
+    return appended.select("row_key", "sale_id", "source_id", "sale_date", *MEASURES, *attributes)
+
+
 def _inserted_members(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     given = Warehouse(spark, data_dir, absent_is_empty=True)
     root = given.scratch_copy([dimension], with_facts=False)

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.frames import labelled, union_all
+from tillstar.plans.batch_run import run_batch
 from tillstar.plans.dimensions import with_key_defaults
-from tillstar.quality import integrity, profiles, quarantine, senders
-from tillstar.runtime.scratch import scratch_folder
+from tillstar.quality import chains, integrity, profiles, quarantine, senders
+from tillstar.runtime.scratch import materialize, scratch_folder
 from tillstar.schema import DIMENSIONS, REQUIRED_DIMENSIONS
 from tillstar.sources import feeds
 from tillstar.sources.landing import ALL_CSV_FILES, SALE_FILES
 from tillstar.sources.tables import TableFolder
+from tillstar.sources.topic import FolderTopic
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.stream_run import run_streaming_chain
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,13 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     target = TableFolder(spark, scratch_folder(spark, "quarantine"))
     quarantine.split_staging(feeds.staged_sales(spark, data_dir), target)
     return quarantine.quarantine_reasons(target)
+
+
+def batch_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files through the batch and the streaming chain; the sales on which the two stars disagree."""
+    root, landing = scratch_folder(spark, "chains"), feeds.restored_landing(spark, data_dir)
+    topic = FolderTopic(spark, f"{root}/topic")
+    run_batch(landing, f"{root}/staging", f"{root}/batch", TableFolder(spark, f"{root}/marts"))
+    run_streaming_chain(landing, topic, f"{root}/stream")
+    stars = (Warehouse(spark, f"{root}/{chain}", absent_is_empty=True) for chain in ("batch", "stream"))
+    return materialize(chains.disagreements(*stars, topic), "findings")

@@ -2,15 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillstar.errors import IntegrityError
 from tillstar.runtime import storage
-from tillstar.runtime.session import runs_in_one_process
+from tillstar.runtime.session import runs_in_one_process, settings_below
 from tillstar.schema import Columns
 from tillstar.sources.tables import WriteMode
 
@@ -18,6 +19,10 @@ SETTING_PREFIX = "spark.tillstar.database."
 WRITE_ATTEMPTS = 3
 ROWS_PER_TRIP = 2000
 
+# The standard SQL types of Spark's, and the databases that call unlimited text TEXT rather than CLOB.
+_SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "string": "CLOB"}
+_TEXT_DATABASES = ("jdbc:postgresql:", "jdbc:sqlite:")
+
 # The trial database keeps no log file, never waits for the disk, and has pages that suit bulk writes.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -27,6 +32,11 @@ _DERBY_SETTINGS = {
 }
 
 
+def quoted(names: Iterable[str], table_alias: str = "") -> str:
+    """A list of column names for the database's SQL."""
+    return ", ".join(f'{table_alias}"{name}"' for name in names)
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC `url`, reached over at most `connections` connections per table.
@@ -45,11 +55,7 @@ class Database:
 
         `.url` and `.connections` fill the fields of those names; every other setting is a JDBC option.
         """
-        options = {
-            name.removeprefix(SETTING_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTING_PREFIX)
-        }
+        options = settings_below(spark, SETTING_PREFIX)
         configured_url = options.pop("url", None)
         connections = int(options.pop("connections", cls.connections))
         return cls(spark, url or configured_url or _embedded_url(spark), options, connections)
@@ -60,29 +66,56 @@ class Database:
         split_column, split_type = next(iter(columns.items()))
         if split_type == "bigint":
             bounds = f'MIN("{split_column}") AS lowest, MAX("{split_column}") AS highest'
-            low, high = self._fetch_row(f"SELECT {bounds} FROM {table}")
+            low, high = self.fetch_row(f"SELECT {bounds} FROM {table}")
             if low is not None:
                 reader = reader.options(partitionColumn=split_column, lowerBound=low, upperBound=high)
         return reader.load().selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
     def write(self, table: str, rows: DataFrame, mode: WriteMode) -> int:
-        """Write `rows` exactly once, creating the table if need be, and return their number.
-
-        Appended rows go to a table of their own first and move over in one statement, so an append that
-        fails leaves the target as it was.
-        """
+        """Write `rows` exactly once, creating the table if need be, and return their number."""
         if mode != "append":
             return self._fill(table, rows, mode)
-        incoming = f"{table}_in_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in rows.columns)
         self._save(table, rows.limit(0), "append")
-        self._save(incoming, rows.limit(0), "errorifexists")
+        return self.append(table, rows)
+
+    def append(self, table: str, rows: DataFrame, columns: Columns | None = None) -> int:
+        """Add rows to an existing table, whose declared `columns` may be given. If that fails, none is added."""
+        with self.incoming(table, rows, columns) as (incoming, written):
+            self.execute(f"INSERT INTO {table} ({quoted(rows.columns)}) SELECT {quoted(rows.columns)} FROM {incoming}")
+        return written
+
+    @contextmanager
+    def incoming(self, table: str, rows: DataFrame, columns: Columns | None = None) -> Iterator[tuple[str, int]]:
+        """The name and size of a temporary table beside `table` that holds `rows`, written over all connections.
+
+        One statement can then move or merge them within the database, as a single transaction.
+        """
+        name = f"{table}_in_{uuid.uuid4().hex[:12]}"
+        sized = [f"{column} {kind}" for column, kind in (columns or {}).items() if "(" in kind]
+        writer = replace(self, options={**self.options, "createTableColumnTypes": ", ".join(sized)}) if sized else self
+        writer._save(name, rows.limit(0), "errorifexists")
         try:
-            written = self._fill(incoming, rows, "append")
-            self._execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
+            yield name, writer._fill(name, rows, "append")
         finally:
-            self._execute(f"DROP TABLE {incoming}")
-        return written
+            self.execute(f"DROP TABLE {name}")
+
+    def create(self, table: str, columns: Columns, unique: str) -> None:
+        """Create a table unless it exists, with its first column as the primary key and one more that is `unique`."""
+        if self._has(table):
+            return
+        types = _SQL_TYPES | ({"string": "TEXT"} if self.url.startswith(_TEXT_DATABASES) else {})
+        keys = {next(iter(columns)): " NOT NULL PRIMARY KEY", unique: " UNIQUE"}
+        declared = (f'"{name}" {types.get(kind, kind.upper())}{keys.get(name, "")}' for name, kind in columns.items())
+        self.execute(f"CREATE TABLE {table} ({', '.join(declared)})")
+
+    def fetch_row(self, query: str) -> Row:
+        """The first row of a query in the database's own SQL."""
+        return self.spark.read.format("jdbc").options(**self.options, url=self.url, query=query).load().first()
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that Spark's JDBC source has no words for."""
+        with self._connect() as connection:
+            connection.createStatement().execute(statement)
 
     def _fill(self, table: str, rows: DataFrame, mode: WriteMode) -> int:
         """Make `rows` the whole content of a table.
@@ -93,7 +126,7 @@ class Database:
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             self._save(table, rows, mode)
-            (stored,) = self._fetch_row(f"SELECT COUNT(*) AS stored_rows FROM {table}")
+            (stored,) = self.fetch_row(f"SELECT COUNT(*) AS stored_rows FROM {table}")
             if stored == expected:
                 return expected
             mode = "overwrite"
@@ -106,17 +139,21 @@ class Database:
         tuning = {"batchsize": ROWS_PER_TRIP, "fetchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
         return {**tuning, **self.options, "url": self.url, "dbtable": table}
 
-    def _fetch_row(self, query: str) -> Row:
-        return self.spark.read.format("jdbc").options(**self.options, url=self.url, query=query).load().first()
+    def _has(self, table: str) -> bool:
+        """Whether a table exists. A database that cannot be reached raises."""
+        with self._connect() as connection:
+            try:
+                connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
 
-    def _execute(self, statement: str) -> None:
-        """Run a statement that Spark's JDBC source has no words for."""
+    def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
 def _embedded_url(spark: SparkSession) -> str:

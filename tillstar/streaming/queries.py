@@ -11,11 +11,15 @@ from tillstar.plans.staging import STAGING
 from tillstar.runtime.scratch import materialize, scratch_folder
 from tillstar.schema import CUSTOMER, DIMENSIONS, KEY_MAPS, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
 from tillstar.sources import feeds
+from tillstar.sources.database_star import DatabaseStar
 from tillstar.sources.landing import unpack_files
 from tillstar.sources.tables import read_or_empty
 from tillstar.sources.topic import FolderTopic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import csv_intake, drill, messages, publisher, repair, reports, stream_run
+from tillstar.streaming.attribute_changes import AuditedDimensionStream
+from tillstar.streaming.database_upsert import DatabaseStream
+from tillstar.streaming.job import TopicJob
 from tillstar.streaming.redeliveries import RedeliveryFilter
 from tillstar.streaming.star import DimensionStream, StarStream
 
@@ -120,6 +124,27 @@ def stream_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_dimension(spark, data_dir, SUPPLIER)
 
 
+def stream_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages into the five dimensions; every change to an attribute, with its old and new value."""
+    job = AuditedDimensionStream(_new_topic(spark), Warehouse(spark, data_dir).scratch_copy(with_facts=False))
+    _consume_in_two_runs(job, data_dir)
+    return job.changes.read()
+
+
+def stream_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages into a star in the session's database; each fact with its ids and fields of its members."""
+    star = DatabaseStar.for_trial(spark)
+    star.fill_from(Warehouse(spark, data_dir), with_facts=False)
+    _consume_in_two_runs(DatabaseStream(_new_topic(spark), star, scratch_folder(spark, "stream")), data_dir)
+    attributes = [
+        *("customer_email", "customer_country", "seller_email", "seller_postal_code"),
+        *("product_name", "product_brand", "product_material"),
+        *("store_email", "store_phone", "store_location", "supplier_email", "supplier_contact"),
+    ]
+    ids = [dimension.id for dimension in DIMENSIONS]
+    return with_attributes(star, attributes).select("seq", "sale_date", *ids, *attributes)
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be loaded, with the reason."""
     job = reports.RejectLog(feeds.message_topic(spark, data_dir), scratch_folder(spark, "rejects"))
@@ -170,6 +195,13 @@ def _new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_folder(spark, "topic"))
 
 
+def _consume_in_two_runs(job: TopicJob, data_dir: str) -> None:
+    """Pass the folder's messages on to the job's topic in order, with a stop and a restart halfway."""
+    for delivery in drill.deliveries(feeds.message_topic(job.spark, data_dir).read(), 2):
+        job.topic.send(delivery)
+        job.run()
+
+
 def _streamed_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     """Every member, with the id it had before as `stored_id` and the message that last wrote it as `last_seq`."""
     given = Warehouse(spark, data_dir)
