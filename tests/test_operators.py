@@ -17,6 +17,9 @@ from tillstar.operators.dedup import first_per_key, last_per_key
 from tillstar.operators.ids import fill_ids, highest, highest_of_each
 from tillstar.operators.lookup import Lookup, look_up, narrow_to
 from tillstar.operators.ordered import in_slices, running_totals, with_previous
+from tillstar.runtime import storage
+from tillstar.runtime.concurrency import run_together
+from tillstar.runtime.scratch import scratch_folder, scratch_scope
 from tillstar.runtime.session import settings
 
 
@@ -49,6 +52,15 @@ def test_only_a_sizeable_table_in_few_pieces_is_spread(spark, tmp_path, monkeypa
     assert table.count() == rows
 
 
+def test_a_scratch_scope_frees_its_own_folders_only(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope(spark):
+        (within,) = run_together(spark, {"thread": lambda: scratch_folder(spark, "within")}).values()
+        assert storage.exists(spark, within)
+    after = scratch_folder(spark, "after")
+    assert [storage.exists(spark, folder) for folder in (before, within, after)] == [True, False, True]
+
+
 def test_the_highest_id_is_never_below_zero(spark):
     tables = {"a": spark.range(5).toDF("a"), "b": spark.range(-9, -2).toDF("b"), "c": spark.range(0).toDF("c")}
     assert highest_of_each(tables) == {"a": 4, "b": 0, "c": 0}

@@ -16,6 +16,7 @@ from tillstar.plans.facts import load_facts
 from tillstar.plans.flatten import with_attributes
 from tillstar.plans.staging import StagingTable, load_staging
 from tillstar.runtime import storage
+from tillstar.runtime.scratch import scratch_scope
 from tillstar.schema import DIMENSIONS, FACT_TABLE
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.ledger import Ledger
@@ -45,7 +46,8 @@ def run_batch(
     }
     written = {}
     for stage, run in stages.items():
-        written[stage] = run()
+        with scratch_scope(marts.spark):
+            written[stage] = run()
         log.info("stage %s wrote %s", stage, written[stage])
     return written
 

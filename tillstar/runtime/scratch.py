@@ -1,6 +1,8 @@
 """Working space on storage that every executor shares and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from tillstar.runtime import storage
 from tillstar.runtime.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# As a local property, the folder of a `scratch_scope` also holds for the threads of `run_together`.
+_SCOPE_PROPERTY = "tillstar.scratch.scope"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,8 +24,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, _shared_folder(spark), f"tillstar-{purpose}")
+    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application or `scratch_scope`."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _shared_folder(spark)
+    return storage.make_temporary_folder(spark, parent, f"tillstar-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends. Nothing that reads them may outlive it."""
+    outer, folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark, "scope")
+    spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, outer)
+        storage.remove_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

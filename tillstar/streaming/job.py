@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.runtime.scratch import scratch_scope
 from tillstar.sources.stream_folder import AppendedTable, StreamFolder
 from tillstar.sources.topic import Topic
 
@@ -39,7 +40,8 @@ class TopicJob(ABC):
         first_batch = self.folder.last_batch() + 1
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(batch, batch_id)
+            with scratch_scope(self.spark):
+                self.apply_batch(batch, batch_id)
             for table in self.tables():
                 table.retire(range(first_batch, batch_id - GRACE_BATCHES))
 
