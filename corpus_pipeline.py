@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.jaccard import JaccardJoin
 from tillstar.llm.language import keep_identified, train_language_model
 from tillstar.llm.packing import pack_documents
-from tillstar.llm.shuffling import settle
 from tillstar.llm.substrings import keep_new_passages
 from tillstar.llm.tables import documents
+from tillstar.runtime.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of what all stages leave of a data folder's documents."""
-    docs = documents(spark, sf_dir)
+    docs, results = documents(spark, sf_dir), scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
