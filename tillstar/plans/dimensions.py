@@ -15,7 +15,7 @@ from tillstar.operators.ids import fill_ids, highest, id_per_key
 from tillstar.operators.lookup import MAX_BROADCAST_KEYS, narrow_to
 from tillstar.runtime.concurrency import run_together
 from tillstar.runtime.scratch import materialize
-from tillstar.runtime.session import fits_broadcast
+from tillstar.runtime.session import estimated_bytes, fits_broadcast
 from tillstar.schema import DIMENSIONS, KEY_DEFAULTS, Dimension
 from tillstar.sources.warehouse import Warehouse
 
@@ -45,6 +45,13 @@ def with_key_defaults(staged: DataFrame) -> DataFrame:
     return staged.fillna(KEY_DEFAULTS)
 
 
+def ids_for(records: DataFrame, known: DataFrame, dimension: Dimension) -> DataFrame:
+    """The id of each known key. Where a small load meets a large dimension, the keys it lacks go at the scan."""
+    if not fits_broadcast(known) and estimated_bytes(records.select(*dimension.key)) < estimated_bytes(known):
+        known = narrow_to(known, records, dimension.key)
+    return id_per_key(known, dimension.id, dimension.key)
+
+
 def new_members(records: DataFrame, known: DataFrame, dimension: Dimension) -> NewMembers:
     """One row, with a fresh id, for each complete key in `records` that `known` lacks.
 
@@ -53,9 +60,7 @@ def new_members(records: DataFrame, known: DataFrame, dimension: Dimension) -> N
     """
     key, above = list(dimension.key), highest(known, dimension.id)
     staged_keys = records.groupBy(*key).agg(*named(row_key="min(row_key)", records="count(*)"))
-    if not fits_broadcast(known):
-        known = narrow_to(known, records, key)
-    matched = staged_keys.join(id_per_key(known, dimension.id, key), key, "left")
+    matched = staged_keys.join(ids_for(records, known, dimension), key, "left")
     is_new = f"{dimension.has_key} AND {dimension.id} > {above}"
     figures = Observation()
     numbered = fill_ids(matched, dimension.id, key, above).observe(
