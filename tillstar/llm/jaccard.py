@@ -19,7 +19,7 @@ from tillstar.llm.ragged import Ragged
 from tillstar.llm.shingles import Similarity, take_census
 from tillstar.llm.shuffling import settle
 from tillstar.operators.components import connected_components
-from tillstar.operators.lookup import Lookup, look_up
+from tillstar.operators.lookup import Lookup, look_up, narrow_to
 from tillstar.runtime.session import cores
 
 ORDERS = 3
@@ -51,7 +51,7 @@ class JaccardJoin:
 
         candidates = settle(self._filter.first_candidates(), "candidates")
         wanted = candidates.selectExpr("explode(array(a, b)) AS key").union(self._filter.holders.select("key"))
-        self._sets = settle(self._sets_of(texts, wanted.distinct()), "sets")
+        self._sets = settle(self._sets_of(texts, wanted), "sets")
         held = self._sets.selectExpr("coalesce(sum(size), 0)").first()[0]
         self._lots = max(math.ceil(held / SHINGLES_PER_LOT), 4 * cores(docs.sparkSession))
         self._first_links = settle(self._verify(candidates), "links")
@@ -88,7 +88,7 @@ class JaccardJoin:
         a link for each pair of them, so prefer `components` unless the pairs themselves are wanted.
         """
         nobody = self.members.selectExpr("key", "key AS label").where("false")
-        links = self._first_links.union(self._verify(self._filter.remaining_candidates(nobody)))
+        links = self._first_links.union(self._links_between(nobody))
         first_ids = settle(self.members.groupBy("key").agg(F.min("doc_id")), "first-ids")
         ends = [Lookup(first_ids.toDF(end, f"{end}_id"), [end]) for end in ("a", "b")]
         ordered = ["least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity"]
@@ -103,17 +103,21 @@ class JaccardJoin:
     def _labelled(self) -> DataFrame:
         """The members with a `label` that is the same throughout a component."""
         groups = connected_components(self._first_links).toDF("key", "label")
-        more_links = settle(self._verify(self._filter.remaining_candidates(groups)), "links")
+        more_links = self._links_between(groups)
         if not more_links.isEmpty():
             groups = connected_components(groups.toDF("a", "b").union(more_links.select("a", "b"))).toDF("key", "label")
         labelled = look_up(self.members, Lookup(groups, ["key"]), spread_by="doc_id")
         return settle(labelled.withColumn("label", F.coalesce("label", "key")), "labelled")
 
+    def _links_between(self, groups: DataFrame) -> DataFrame:
+        """The links that the first pass may have missed, except within one of the `groups`."""
+        return settle(self._verify(settle(self._filter.remaining_candidates(groups), "candidates")), "links")
+
     def _sets_of(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         similarity = self.similarity
         shingles = text_function(lambda portion: similarity.shingle_sets(portion).to_binary(), "binary")
-        distinct = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key", "semi")
-        sets = distinct.select("key", shingles("text").alias("shingles"))
+        distinct = narrow_to(texts.select("key", "text"), wanted, ["key"]).dropDuplicates(["key"])
+        sets = distinct.join(wanted.distinct(), "key", "semi").select("key", shingles("text").alias("shingles"))
         return sets.withColumn("size", F.expr("octet_length(shingles) div 8"))
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
@@ -123,9 +127,10 @@ class JaccardJoin:
         copied for each partner; a task keeps one lot in memory while its visitors stream by.
         """
         similarity = self.similarity
-        residents = self._sets.selectExpr(f"pmod(key, {self._lots}) AS lot", "key", "shingles")
+        of_a, of_b = (narrow_to(self._sets, candidates.selectExpr(f"{end} AS key"), ["key"]) for end in ("a", "b"))
+        residents = of_b.selectExpr(f"pmod(key, {self._lots}) AS lot", "key", "shingles")
         visits = candidates.groupBy(*named(key="a", lot=f"pmod(b, {self._lots})"))
-        visitors = visits.agg(*named(partners="collect_list(b)")).join(self._sets.drop("size"), "key")
+        visitors = visits.agg(*named(partners="collect_list(b)")).join(of_a.drop("size"), "key")
         return (
             residents.unionByName(visitors, allowMissingColumns=True)
             .repartition("lot")
