@@ -20,7 +20,7 @@ def extend_key_map(staged: DataFrame, key_map: TableFolder) -> dict[str, int]:
     def extend(dimension: Dimension) -> int:
         table = _table(dimension)
         known = key_map.read_or_empty(table, dimension.columns)
-        added = key_map.write(table, new_members(records, known, dimension), "append")
+        added = key_map.write(table, new_members(records, known, dimension).rows, "append")
         require_none(key_violations(key_map.read(table, dimension.columns), table, [dimension.id]))
         return added
 
