@@ -6,11 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time; its arrays take some tens of times as much memory.
 PORTION_BYTES = 4 << 20
+# Left alone, Spark hands over 64 MB at a time, of which it and Python each keep copies outside the executor's heap.
+PORTION_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": PORTION_BYTES}
+
+
+def use_portion_batches(spark: SparkSession) -> None:
+    """Apply `PORTION_BATCHES` to a session for good. It is for jobs to call; no operator changes a session."""
+    for name, value in PORTION_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -31,8 +39,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to about `limit`. A row is never cut."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    """Cut rows into even runs whose sizes add up to about `limit`. A row is never cut."""
+    total = int(sizes.sum())
+    even_share = total // max(round(total / limit), 1) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // even_share)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

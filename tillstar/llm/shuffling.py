@@ -12,6 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.llm.columns import PORTION_BATCHES
 from tillstar.llm.ragged import run_starts
 from tillstar.runtime.scratch import materialize
 from tillstar.runtime.session import settings, shuffle_partitions
@@ -24,7 +25,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared scratch folder and have Spark free the shuffle files that led to them."""
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES | PORTION_BATCHES):
         return materialize(rows, purpose)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.llm.columns import use_portion_batches
 from tillstar.operators.spreading import spread_if_coarse
 from tillstar.sources.tables import STRICT_READ, TableFolder
 
@@ -12,5 +13,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with the columns and types that its files have."""
+    """A table with the columns and types that its files have, in a session that is set up for corpus jobs."""
+    use_portion_batches(spark)
     return spark.read.options(**STRICT_READ).parquet(TableFolder(spark, data_dir).path(table))
