@@ -9,6 +9,7 @@ from tests.llm.corpora import bag, documents_of, edited, odd_rows, prose, words_
 from tillstar.llm.jaccard import JaccardJoin
 from tillstar.llm.prefix_filter import PrefixFilter
 from tillstar.llm.shingles import Similarity, take_census
+from tillstar.llm.verification import verify
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -105,5 +106,14 @@ def test_more_orders_leave_fewer_false_candidates(spark):
     assert three < 0.1 * one
 
 
+def test_unrelated_candidates_are_refuted_without_their_texts(spark):
+    keyed = documents_of(spark, [(n, prose(n, 1200 + 10 * n)) for n in range(20)]).selectExpr("*", "doc_id AS key")
+    census, _ = take_census(keyed, Similarity(), orders=1, crowd=100)
+    unreadable = keyed.selectExpr("key", "string(raise_error('a text was read')) AS text")
+    neighbours = spark.range(19).selectExpr("id AS a", "id + 1 AS b")
+    assert census.selectExpr("count(DISTINCT size(parity))").first()[0] == 2
+    assert verify(neighbours, unreadable, census, Similarity()).isEmpty()
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents_of(spark, [])).components().collect() == []

@@ -5,28 +5,22 @@ several global orders, and each is verified on its two whole sets.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
-from tillstar.llm.columns import document_id, text_function, whole_text
+from tillstar.llm.columns import document_id, whole_text
 from tillstar.llm.prefix_filter import PrefixFilter
-from tillstar.llm.ragged import Ragged
 from tillstar.llm.shingles import Similarity, take_census
 from tillstar.llm.shuffling import settle
+from tillstar.llm.verification import verify
 from tillstar.operators.components import connected_components
-from tillstar.operators.lookup import Lookup, look_up, narrow_to
-from tillstar.runtime.session import cores
+from tillstar.operators.lookup import Lookup, look_up
 
 ORDERS = 3
 # The postings of a shingle that this many documents hold are spread over many tasks.
 CROWD = 1000
-# While verifying, a task holds sets of about this many shingles in all.
-SHINGLES_PER_LOT = 2_000_000
 
 
 class JaccardJoin:
@@ -43,18 +37,13 @@ class JaccardJoin:
         if not 1 <= orders <= 8:
             raise ValueError("there must be one to eight orders")
         self.docs, self.similarity = docs, similarity
-        texts = docs.select(document_id(), _text_key().alias("key"), whole_text().alias("text"))
-        self.members, global_orders = take_census(texts, similarity, orders, crowd)
+        self._texts = docs.select(document_id(), _text_key().alias("key"), whole_text().alias("text"))
+        self._census, global_orders = take_census(self._texts, similarity, orders, crowd)
+        self.members = self._census.select("doc_id", "key", "n_shingles")
         rows, shingles = self.members.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
         postings = orders * (rows + math.ceil(shingles * (1 - similarity.threshold)))
-        self._filter = PrefixFilter.build(texts, similarity, global_orders, postings)
-
-        candidates = settle(self._filter.first_candidates(), "candidates")
-        wanted = candidates.selectExpr("explode(array(a, b)) AS key").union(self._filter.holders.select("key"))
-        self._sets = settle(self._sets_of(texts, wanted), "sets")
-        held = self._sets.selectExpr("coalesce(sum(size), 0)").first()[0]
-        self._lots = max(math.ceil(held / SHINGLES_PER_LOT), 4 * cores(docs.sparkSession))
-        self._first_links = settle(self._verify(candidates), "links")
+        self._filter = PrefixFilter.build(self._texts, similarity, global_orders, postings)
+        self._first_links = self._verify(self._filter.first_candidates())
 
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach, its own included.
@@ -88,7 +77,7 @@ class JaccardJoin:
         a link for each pair of them, so prefer `components` unless the pairs themselves are wanted.
         """
         nobody = self.members.selectExpr("key", "key AS label").where("false")
-        links = self._first_links.union(self._links_between(nobody))
+        links = self._first_links.union(self._verify(self._filter.remaining_candidates(nobody)))
         first_ids = settle(self.members.groupBy("key").agg(F.min("doc_id")), "first-ids")
         ends = [Lookup(first_ids.toDF(end, f"{end}_id"), [end]) for end in ("a", "b")]
         ordered = ["least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity"]
@@ -103,63 +92,15 @@ class JaccardJoin:
     def _labelled(self) -> DataFrame:
         """The members with a `label` that is the same throughout a component."""
         groups = connected_components(self._first_links).toDF("key", "label")
-        more_links = self._links_between(groups)
+        more_links = self._verify(self._filter.remaining_candidates(groups))
         if not more_links.isEmpty():
             groups = connected_components(groups.toDF("a", "b").union(more_links.select("a", "b"))).toDF("key", "label")
         labelled = look_up(self.members, Lookup(groups, ["key"]), spread_by="doc_id")
         return settle(labelled.withColumn("label", F.coalesce("label", "key")), "labelled")
 
-    def _links_between(self, groups: DataFrame) -> DataFrame:
-        """The links that the first pass may have missed, except within one of the `groups`."""
-        return settle(self._verify(settle(self._filter.remaining_candidates(groups), "candidates")), "links")
-
-    def _sets_of(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-        similarity = self.similarity
-        shingles = text_function(lambda portion: similarity.shingle_sets(portion).to_binary(), "binary")
-        distinct = narrow_to(texts.select("key", "text"), wanted, ["key"]).dropDuplicates(["key"])
-        sets = distinct.join(wanted.distinct(), "key", "semi").select("key", shingles("text").alias("shingles"))
-        return sets.withColumn("size", F.expr("octet_length(shingles) div 8"))
-
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates (a, b) that are similar, with their `similarity`.
-
-        Sets are divided into lots. Each `a` visits every lot that holds partners of it once, rather than being
-        copied for each partner; a task keeps one lot in memory while its visitors stream by.
-        """
-        similarity = self.similarity
-        of_a, of_b = (narrow_to(self._sets, candidates.selectExpr(f"{end} AS key"), ["key"]) for end in ("a", "b"))
-        residents = of_b.selectExpr(f"pmod(key, {self._lots}) AS lot", "key", "shingles")
-        visits = candidates.groupBy(*named(key="a", lot=f"pmod(b, {self._lots})"))
-        visitors = visits.agg(*named(partners="collect_list(b)")).join(of_a.drop("size"), "key")
-        return (
-            residents.unionByName(visitors, allowMissingColumns=True)
-            .repartition("lot")
-            .sortWithinPartitions("lot", F.col("partners").isNotNull())
-            .mapInArrow(lambda batches: _compare(batches, similarity), "a bigint, b bigint, similarity double")
-        )
+        return verify(candidates, self._texts, self._census, self.similarity)
 
 
 def _text_key() -> Column:
     return F.xxhash64(whole_text())
-
-
-def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    current_lot, residents = None, {}
-    for batch in batches:
-        links = []
-        rows = zip(batch["lot"].to_pylist(), batch["key"].to_pylist(), Ragged.of_lists(batch["partners"]))
-        for (lot, key, partners), shingle_bytes in zip(rows, Ragged.of_bytes(batch["shingles"])):
-            own = shingle_bytes.view(np.uint64)
-            if lot != current_lot:
-                current_lot, residents = lot, {}
-            if not len(partners):
-                residents[key] = own.copy()
-                continue
-            others = Ragged.of_arrays([residents[partner] for partner in partners.tolist()], np.uint64)
-            shared = own.take(np.searchsorted(own, others.values), mode="clip") == others.values
-            overlaps = others.holding(shared).reduce(np.add, np.int64)
-            similar = similarity.reached(overlaps, len(own), others.lengths)
-            ratios = overlaps / (len(own) + others.lengths - overlaps)
-            links.append((np.full(similar.sum(), key), partners[similar], ratios[similar]))
-        if links:
-            yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["a", "b", "similarity"])

@@ -26,7 +26,8 @@ SKETCH_CELLS = 1 << 21
 STRIP_CELLS = 1 << 13
 
 _CENSUS = pa.schema(
-    {"doc_id": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64(), "strip": pa.int64(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64(), "parity": pa.list_(pa.int64())}
+    | {"strip": pa.int64(), "counts": pa.binary()}
 )
 
 
@@ -63,6 +64,18 @@ class Similarity:
         distinct[shingles.starts[shingles.lengths > 0]] = True
         return shingles.where(distinct)
 
+    def parity_maps(self, sets: Ragged) -> Ragged:
+        """Per set, 64-bit words in which each shingle flips one bit. Sets differ in no fewer shingles than bits.
+
+        A map has several times as many bits as a similar set can differ in, and its length is a power of two.
+        """
+        words = 1 << np.frexp(self.prefix_lengths(sets.lengths) // 8)[1].astype(np.int64)
+        maps = Ragged.of_lengths(np.zeros(words.sum(), np.int64), words)
+        hashes = sets.values.view(np.int64)
+        places = np.repeat(maps.starts, sets.lengths) + (hashes >> 6 & np.repeat(words - 1, sets.lengths))
+        np.bitwise_xor.at(maps.values, places, 1 << (hashes & 63))
+        return maps
+
 
 @dataclass(frozen=True)
 class GlobalOrders:
@@ -82,7 +95,7 @@ class GlobalOrders:
 
 
 def take_census(texts: DataFrame, similarity: Similarity, orders: int, crowd: int) -> tuple[DataFrame, GlobalOrders]:
-    """In one scan of `doc_id`, `key` and `text`: each row with its `n_shingles` in place of the text, and the orders.
+    """In one scan: each row's `doc_id` and `key` with the `n_shingles` and `parity` of its `text`, and the orders.
 
     A shingle is crowded if its cell counts `crowd` more documents than most cells do.
     """
@@ -93,19 +106,20 @@ def take_census(texts: DataFrame, similarity: Similarity, orders: int, crowd: in
             sets = similarity.shingle_sets(portion["text"])
             for order, counters in enumerate(sketch):
                 np.add.at(counters, _cells(mix(sets.values, order)), np.uint32(1))
-            yield padded_rows(_CENSUS, doc_id=portion["doc_id"], key=portion["key"], n_shingles=sets.lengths)
+            figures = {"n_shingles": sets.lengths, "parity": similarity.parity_maps(sets).to_lists()}
+            yield padded_rows(_CENSUS, doc_id=portion["doc_id"], key=portion["key"], **figures)
         strips = sketch.reshape(-1, STRIP_CELLS)
         used = np.flatnonzero(strips.any(axis=1))
         yield padded_rows(_CENSUS, strip=used, counts=_packed(strips[strip] for strip in used))
 
     census = settle(texts.mapInArrow(count, from_arrow_schema(_CENSUS)), "census")
     strips = census.where("strip IS NOT NULL").select("strip", "counts")
-    sums = strips.repartition("strip").mapInArrow(_add_strips, strips.schema).toArrow()
+    sums = settle(strips.repartition("strip").mapInArrow(_add_strips, strips.schema), "sketch").toArrow()
     sketch = np.zeros((orders, SKETCH_CELLS), np.int64)
     for strip, counts in _unpacked(sums.to_batches()):
         sketch.reshape(-1, STRIP_CELLS)[strip] = counts
     sketch -= sketch.min(axis=1, keepdims=True)
-    members = census.where("strip IS NULL").select("doc_id", "key", "n_shingles")
+    members = census.where("strip IS NULL").drop(*strips.columns)
     return members, GlobalOrders(_levels(sketch), _levels(np.median(sketch, axis=1) + crowd))
 
 
