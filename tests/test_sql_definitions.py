@@ -20,6 +20,7 @@ STATED = [
 ROWS_WITHOUT_DATA = {
     "rating_sales_corr": 1,
     "marts_export": 20,
+    "marts_database_export": 1,
     "reconcile_marts": 3,
     "dimensions_load": 5,
     "dq_duplicate_keys": 10,
