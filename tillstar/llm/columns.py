@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time; its arrays take some tens of times as much memory.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 # Left alone, Spark hands over 64 MB at a time, of which it and Python each keep copies outside the executor's heap.
 PORTION_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": PORTION_BYTES}
 
@@ -55,12 +55,19 @@ def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if batch.num_rows:
             yield from (batch[rows] for rows in portions(byte_sizes(batch["text"])))
+        _release_memory()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A column function that runs `compute` over portions of texts without nulls."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
+        _release_memory()
         return pa.concat_arrays([compute(texts[rows]) for rows in portions(byte_sizes(texts))])
 
     return F.arrow_udf(in_portions, result_type)
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, and a Python worker lives on from task to task."""
+    pa.default_memory_pool().release_unused()

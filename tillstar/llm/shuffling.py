@@ -19,7 +19,7 @@ from tillstar.runtime.session import settings, shuffle_partitions
 
 BUNDLES = "bucket bigint, bundle binary"
 # A task holds the records of one bucket at a time.
-RECORDS_PER_BUCKET = 500_000
+RECORDS_PER_BUCKET = 300_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
