@@ -16,7 +16,7 @@ from tillstar.llm.shingles import Similarity, take_census
 from tillstar.llm.shuffling import settle
 from tillstar.llm.verification import verify
 from tillstar.operators.components import connected_components
-from tillstar.operators.lookup import Lookup, look_up
+from tillstar.operators.lookup import Lookup, look_up, narrow_to
 
 ORDERS = 3
 # The postings of a shingle that this many documents hold are spread over many tasks.
@@ -60,15 +60,21 @@ class JaccardJoin:
 
         Null ids come last, and of a repeated row one stays. Texts without words link with nothing, so they stay.
         """
-        # One column for both, so that a null id joins and the documents are shuffled only once.
+        # One column for both, so that a null id joins like any other.
         identity = F.struct("doc_id", "key").alias("identity")
-        labelled = self._labelled().select("*", identity)
-        best = "min(struct(doc_id IS NULL, identity)).identity"
-        firsts = labelled.where("n_shingles > 0").groupBy("label").agg(*named(identity=best))
-        kept = firsts.select("identity").union(labelled.where("n_shingles = 0").select("identity"))
+        counted = self._labelled().groupBy("label", "n_shingles", identity).count()
+        firsts = counted.groupBy("label").agg(*named(best="min(struct(identity.doc_id IS NULL, identity)).identity"))
+        judged = look_up(counted, Lookup(firsts, ["label"]), spread_by="identity")
+        judged = judged.selectExpr("identity", "count", "n_shingles = 0 OR identity = best AS stays")
+        exceptions = settle(judged.where("NOT stays OR count > 1"), "surplus-rows")
+
         rows = self.docs.select(document_id(), _text_key().alias("key"), F.struct("*").alias("row"))
-        distinct = rows.select(identity, "row").dropDuplicates(["identity"])
-        return distinct.join(kept, "identity", "semi").select("row.*")
+        rows = rows.select(identity, "row")
+        kept = rows.join(exceptions.hint("shuffle_hash"), "identity", "anti")
+        if not (repeated := exceptions.where("stays")).isEmpty():
+            copies = narrow_to(rows, repeated, ["identity"]).dropDuplicates(["identity"])
+            kept = kept.unionByName(copies.join(repeated, "identity", "semi"))
+        return kept.select("row.*")
 
     def links(self) -> DataFrame:
         """Every link between different texts: `doc_id`, `other_id` and `similarity`.
