@@ -29,12 +29,16 @@ CHUNK_BYTES = 512
 HASH_WINDOW = 8
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """`doc_id`, the `ids` of the whole `text` as the tokenizers library gives them, and `n_reused_bytes`.
 
     `chunk_bytes` is the mean size of a chunk; it decides how much is reused, never what the ids are. No token is
     added at either end, and a special token's string inside a text becomes that token. A null or empty text has no
     ids. Every row gives one row, also if its `doc_id` is repeated or null; other columns are ignored.
+
+    With `round_trip`, the result is that of `decode` applied to it, but needs no second Python process per task.
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     texts = docs.select(document_id(), whole_text().alias("text"))
@@ -50,13 +54,14 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["size"].to_numpy()):
-                yield _assemble(batch[rows], chunk_bytes, vocabulary())
+                encoded = _assemble(batch[rows], chunk_bytes, vocabulary())
+                yield encoded.append_column("text", _spell(encoded["ids"], vocabulary())) if round_trip else encoded
 
     deflated = text_function(deflate, "binary")("text").alias("deflated")
     return (
         texts.select("doc_id", deflated, F.octet_length("text").alias("size"))
         .join(reusable, "doc_id", "left")
-        .mapInArrow(assemble, "doc_id bigint, ids array<int>, n_reused_bytes bigint")
+        .mapInArrow(assemble, "doc_id bigint, ids array<int>, n_reused_bytes bigint" + ", text string" * round_trip)
     )
 
 
@@ -68,13 +73,8 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     vocabulary = broadcast_vocabulary(encoded.sparkSession, tokenizer_path)
 
     def spell(lists: pa.Array) -> pa.Array:
-        lengths, known = lists.value_lengths().fill_null(0).to_numpy(), vocabulary()
-        texts = []
-        for rows in portions(lengths, PORTION_BYTES // 4):
-            ids = Ragged.of_lengths(lists[rows].flatten().fill_null(-1).to_numpy(), lengths[rows])
-            spelled = known.spell(ids.where((ids.values >= 0) & (ids.values < len(known.spellings))))
-            texts.append(pa.array([text.tobytes().decode(errors="replace") for text in spelled], pa.string()))
-        return pa.concat_arrays(texts)
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        return pa.concat_arrays([_spell(lists[rows], vocabulary()) for rows in portions(lengths, PORTION_BYTES // 4)])
 
     return encoded.withColumn("text", F.arrow_udf(spell, "string")("ids"))
 
@@ -164,3 +164,9 @@ def _repair_joins(texts: Ragged, chunks: Ragged, chunk_ids: np.ndarray, vocabula
     gaps = first - offsets_of(last - first)[:-1]
     ids = np.insert(sound, np.repeat(gaps, mended.lengths), mended.values)
     return Ragged(ids, np.searchsorted(offsets_of(token_sizes[ids]), texts.offsets))
+
+
+def _spell(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = Ragged.of_lengths(lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0))
+    spelled = vocabulary.spell(ids.where((ids.values >= 0) & (ids.values < len(vocabulary.spellings))))
+    return pa.array([text.tobytes().decode(errors="replace") for text in spelled], pa.string())

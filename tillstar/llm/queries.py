@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.encoding import decode, encode
+from tillstar.llm.encoding import encode
 from tillstar.llm.jaccard import JaccardJoin
 from tillstar.llm.language import identify_language, train_language_model
 from tillstar.llm.licences import scan_licences
@@ -30,7 +30,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text that they decode to."""
-    return decode(encode(documents(spark, data_dir))).selectExpr(
+    return encode(documents(spark, data_dir), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
