@@ -22,7 +22,7 @@ from tillstar.llm.ragged import Ragged, offsets_of, ranges
 from tillstar.llm.shuffling import deflate, inflate, settle
 from tillstar.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from tillstar.llm.words import GOLDEN, hash_each
-from tillstar.operators.lookup import Lookup, look_up
+from tillstar.operators.lookup import Lookup, look_up, narrow_to
 
 CHUNK_BYTES = 512
 # The rolling hash is a register that holds this many of the latest bytes, times an odd number.
@@ -43,12 +43,12 @@ def encode(
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     texts = docs.select(document_id(), whole_text().alias("text"))
     chunks = settle(_list_chunks(texts.where("doc_id IS NOT NULL"), chunk_bytes), "chunks")
-    shared = settle(_encode_shared(chunks, texts, vocabulary), "shared-chunks")
+    shared = settle(_encode_shared(chunks, texts, chunk_bytes, vocabulary), "shared-chunks")
     reusable = (
-        look_up(chunks.select("doc_id", "chunk").distinct(), Lookup(shared, ["chunk"]), spread_by="doc_id")
+        look_up(chunks.select("doc_id", "chunk"), Lookup(shared, ["chunk"]), spread_by="doc_id")
         .where("ids IS NOT NULL")
         .groupBy("doc_id")
-        .agg(*named(shared="collect_list(struct(chunk, ids))"))
+        .agg(*named(shared="collect_set(struct(chunk, ids))"))
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,37 +93,34 @@ def cut_into_chunks(texts: Ragged, chunk_bytes: int) -> tuple[Ragged, np.ndarray
 
 
 def _list_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Where each chunk occurs. Its hash stands for it, so that finding the shared ones moves no text."""
+    """Which document holds which chunk. A hash stands for the chunk, so that finding the shared ones moves no text."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_portions(batches):
-            raw = Ragged.of_bytes(portion["text"])
-            chunks, firsts = cut_into_chunks(raw, chunk_bytes)
-            rows = Ragged(chunks.starts, firsts).owners()
-            yield pa.record_batch(
-                {
-                    "chunk": hash_each(chunks.to_binary()).view(np.int64),
-                    "doc_id": portion["doc_id"].take(rows),
-                    "start": (chunks.starts - raw.starts[rows]).astype(np.int32),
-                    "size": chunks.lengths.astype(np.int32),
-                }
-            )
-
-    return texts.mapInArrow(locate, "chunk bigint, doc_id bigint, start int, size int")
-
-
-def _encode_shared(chunks: DataFrame, texts: DataFrame, vocabulary: Callable[[], Vocabulary]) -> DataFrame:
+            chunks, firsts = cut_into_chunks(Ragged.of_bytes(portion["text"]), chunk_bytes)
+            holders = portion["doc_id"].take(Ragged(chunks.starts, firsts).owners())
+            yield pa.record_batch({"chunk": _hashes_of(chunks), "doc_id": holders})
+
+    return texts.mapInArrow(locate, "chunk bigint, doc_id bigint")
+
+
+def _encode_shared(chunks: DataFrame, texts: DataFrame, chunk_bytes: int, vocabulary: Callable) -> DataFrame:
     """`chunk` and `ids` of the chunks that occur more than once, each cut from the first document that holds it."""
-    firsts = (
-        chunks.groupBy("chunk")
-        .agg(*named(place="min(struct(doc_id, start, size))", uses="count(*)"))
-        .where("uses > 1")
-        .select("chunk", "place.*")
-    )
-    content = whole_text(F.expr("string(substring(binary(text), start + 1, size))"))
-    contents = firsts.join(texts, "doc_id").groupBy("chunk").agg(F.min(content).alias("content"))
-    ids = text_function(lambda portion: encode_each(Ragged.of_bytes(portion), vocabulary()).to_lists(), "array<int>")
-    return contents.select("chunk", ids("content").alias("ids"))
+
+    def encode_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in text_portions(batches):
+            own, _ = cut_into_chunks(Ragged.of_bytes(portion["text"]), chunk_bytes)
+            hashes, rows, _ = np.intersect1d(_hashes_of(own), portion["wanted"].flatten(), return_indices=True)
+            yield pa.record_batch({"chunk": hashes, "ids": encode_each(own.take(rows), vocabulary()).to_lists()})
+
+    firsts = chunks.groupBy("chunk").agg(*named(doc_id="min(doc_id)", uses="count(*)")).where("uses > 1")
+    wanted = settle(firsts.groupBy("doc_id").agg(*named(wanted="collect_list(chunk)")), "wanted-chunks")
+    holders = narrow_to(texts, wanted, ["doc_id"]).join(wanted.hint("shuffle_hash"), "doc_id")
+    return holders.mapInArrow(encode_wanted, "chunk bigint, ids array<int>").dropDuplicates(["chunk"])
+
+
+def _hashes_of(chunks: Ragged) -> np.ndarray:
+    return hash_each(chunks.to_binary()).view(np.int64)
 
 
 def _assemble(portion: pa.RecordBatch, chunk_bytes: int, vocabulary: Vocabulary) -> pa.RecordBatch:
@@ -140,11 +137,10 @@ def _assemble(portion: pa.RecordBatch, chunk_bytes: int, vocabulary: Vocabulary)
 
 def _match_shared(chunks: Ragged, shared: pa.StructArray, vocabulary: Vocabulary) -> tuple[np.ndarray, Ragged]:
     """Which chunks have their ids in `shared`, and those ids. They must spell the chunk, as hashes can collide."""
-    contents = chunks.to_binary()
-    entries = pc.index_in(hash_each(contents).view(np.int64), shared.field("chunk"))
+    entries = pc.index_in(_hashes_of(chunks), shared.field("chunk"))
     rows = np.flatnonzero(entries.is_valid())
     ids = Ragged.of_lists(shared.field("ids").take(entries.drop_null()))
-    right = np.flatnonzero(pc.equal(vocabulary.spell(ids).to_binary(), contents.take(rows)))
+    right = np.flatnonzero(pc.equal(vocabulary.spell(ids).to_binary(), chunks.to_binary().take(rows)))
     return rows[right], ids.take(right)
 
 
