@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.ragged import run_starts
-from tillstar.runtime.session import shuffle_partitions
+from tillstar.runtime.session import cores
 
 # A block holds about this many components of vectors; a task holds one block of each side.
 BLOCK_VALUES = 1 << 22
@@ -36,7 +36,8 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, block_valu
     """
     queries, corpus = _usable(queries), _usable(corpus)
     query_blocks = _blocks_for(queries, block_values)
-    enough_tiles = math.ceil(2 * shuffle_partitions(corpus.sparkSession) / query_blocks)
+    # Every further corpus block costs a copy of all queries, so there are only as many as memory and idle cores ask.
+    enough_tiles = math.ceil(2 * cores(corpus.sparkSession) / query_blocks)
     corpus_blocks = max(_blocks_for(corpus, block_values), enough_tiles)
 
     def tiles(rows: DataFrame, query_block: Column, corpus_block: Column):
