@@ -1,6 +1,7 @@
 """Successive loads into one warehouse lose no sale, double none, and leave finished loads unread."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -8,15 +9,15 @@ from tests.support import plain
 from tests.support.compare import assert_fresh_ids, assert_same_rows, rows_of, stored_rows
 from tests.support.made_up import csv_text, frame
 from tests.support.session import plan_of
-from tillstar.plans import dimensions, queries
-from tillstar.plans.batch_run import run_batch
+from tillstar.plans import dimensions, queries, staging
+from tillstar.plans.batch_run import catch_up, run_batch
 from tillstar.plans.facts import load_facts
 from tillstar.plans.staging import load_staging
 from tillstar.quality.queries import batch_stream_reconcile
 from tillstar.schema import DIMENSIONS, PRODUCT, STAGED_SALES
 from tillstar.sources import feeds
 from tillstar.sources.landing import LandingFolder
-from tillstar.sources.tables import TableFolder
+from tillstar.sources.tables import TableFolder, write_table
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -68,6 +69,19 @@ def test_a_later_run_reads_no_finished_load(new_facts, tmp_path):
     assert finished and new_facts() == 1
 
 
+def test_a_load_that_is_still_being_written_is_not_taken_for_finished(spark, tmp_path, monkeypatch):
+    table, root = staging.StagingTable(spark, str(tmp_path / "staging")), str(tmp_path / "star")
+
+    def write_beside_a_fact_load(rows, path, mode, **options):
+        Path(path).mkdir(parents=True)
+        assert catch_up("facts", load_facts, table, root) == 0
+        return write_table(rows, path, "append", **options)
+
+    monkeypatch.setattr(staging, "write_table", write_beside_a_fact_load)
+    table.add_load(sales(spark, 1.0, 2.0))
+    assert catch_up("facts", load_facts, table, root) == 2
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
 def test_new_members_are_found_without_sorting_wide_rows(
     spark, sample_dir, as_on_a_cluster, monkeypatch, broadcast_limit

@@ -63,7 +63,7 @@ def catch_up(
         raise FileNotFoundError(staging.path)
     ledger = Ledger(staging.spark, f"{warehouse_root}/finished_loads/{stage}")
     finished = ledger.entries()
-    pending = {name: path for name, path in staging.loads().items() if name not in finished}
+    pending = {name: path for name, path in staging.closed_loads().items() if name not in finished}
     report = load(staging.read(pending.values()), warehouse_root)
     for name in pending:
         ledger.add(name)

@@ -23,6 +23,7 @@ from tillstar.sources.tables import read_folders, write_table
 STAGING = {**ORIGIN, **STAGED_SALES}
 
 _LOAD_PREFIX = "load="
+_PLAIN_PREFIX = "files-"
 _STAGED_FILES = {"file_name": "string", "held": "bigint", "file_records": "bigint", "last_row_key": "bigint"}
 
 
@@ -42,6 +43,11 @@ class StagingTable:
             loads[self._name_by_listing(plain_files)] = plain_files
         return loads
 
+    def closed_loads(self) -> dict[str, str]:
+        """The loads that can gain no more rows. One that a crash has cut short is closed by the next."""
+        entered = self._ledger.entries()
+        return {name: path for name, path in self.loads().items() if name in entered or name.startswith(_PLAIN_PREFIX)}
+
     def read(self, load_paths: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all. `file_name` is null if a row names no source."""
         return read_folders(self.spark, STAGING, [self.path] if load_paths is None else load_paths)
@@ -79,7 +85,7 @@ class StagingTable:
 
     def _name_by_listing(self, path: str) -> str:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        return listing.selectExpr("concat_ws('', 'files-', hex(bit_xor(xxhash64(path, modificationTime))))").first()[0]
+        return f"{_PLAIN_PREFIX}{listing.selectExpr('hex(bit_xor(xxhash64(path, modificationTime)))').first()[0]}"
 
 
 def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
