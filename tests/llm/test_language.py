@@ -51,7 +51,7 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert predictions(spark, learned(spark, [("same", "b"), ("same", "a")]), "same") == [("a", 0.5)]
 
 
-def test_every_odd_row_gets_a_verdict(spark, model):
+def test_every_odd_row_gets_a_prediction(spark, model):
     rows = identify_language(documents_of(spark, odd_rows(), "lang_pred"), model).collect()
     assert bag((row.doc_id, row.text) for row in rows) == bag(odd_rows())
     assert all((row.lang_pred == "und") != any(map(str.isalpha, row.text or "")) for row in rows)

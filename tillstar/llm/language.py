@@ -90,8 +90,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     fields = docs.sparkSession.sparkContext.broadcast(vars(model))
     predict = text_function(lambda texts: _predict(texts, LanguageModel(**fields.value)), "lang string, score double")
-    verdict = predict(whole_text())
-    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    prediction = predict(whole_text())
+    return docs.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
