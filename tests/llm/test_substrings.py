@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents_of, edited, odd_rows, prose, words_of
+from tests.support.session import plan_of
 from tillstar.llm.factoring import Reference, merged_spans
 from tillstar.llm.ragged import Ragged
 from tillstar.llm.substrings import keep_new_passages, remove_repeated_passages
@@ -71,6 +72,7 @@ def test_what_is_kept_keeps_its_layout(spark):
 def test_filtering_drops_emptied_documents_and_keeps_the_columns(spark):
     rows = [(1, "a b c", 5, "p"), (2, "a b c", 5, "q"), (3, "a b c né", 8, "r"), (4, None, None, None)]
     kept = keep_new_passages(spark.createDataFrame(rows, "doc_id int, text string, n_chars bigint, spans string"), 3)
+    assert plan_of(kept).count("parse_all(") == 1
     assert kept.dtypes == [("doc_id", "int"), ("text", "string"), ("n_chars", "bigint"), ("spans", "string")]
     assert bag(kept.collect()) == [rows[0], (3, "né", 2, "r"), rows[3]]
 

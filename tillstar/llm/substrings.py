@@ -57,10 +57,11 @@ def remove_repeated_passages(
         parts = portions(byte_sizes(originals) + block_bytes.reduce(np.add, np.int64))
         return pa.concat_arrays([_parse(originals[rows], their_blocks[rows], window_words) for rows in parts])
 
-    parsed = F.col(parse)
+    # The parse is deterministic, but told so, Spark would run it once more for any filter on its results.
+    parse_once, parsed = F.arrow_udf(parse_all, _PARSE).asNondeterministic(), F.col(parse)
     return (
         docs.join(settle(references, "references").toDF(owner, reference), F.col("doc_id") == F.col(owner), "left")
-        .withColumn(parse, F.arrow_udf(parse_all, _PARSE)(whole_text(), reference))
+        .withColumn(parse, parse_once(whole_text(), reference))
         .withColumns({name: parsed[name] for name in ("n_words", "n_removed", "spans")})
         .withColumn("text", F.coalesce(parsed["text"], "text"))
         .drop(owner, reference, parse)
