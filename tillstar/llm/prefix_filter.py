@@ -21,7 +21,7 @@ from tillstar.functions.columns import named
 from tillstar.llm.columns import text_portions
 from tillstar.llm.ragged import run_starts
 from tillstar.llm.shingles import GlobalOrders, Similarity
-from tillstar.llm.shuffling import BUNDLES, bucket_count, bundled, padded_rows, settle, unbundled
+from tillstar.llm.shuffling import BUNDLES, bucket_count, bundled, by_bucket, fan_out, padded_rows, settle, unbundled
 from tillstar.operators.lookup import Lookup, look_up
 
 # A token with more holders than this is popular.
@@ -47,19 +47,21 @@ class PrefixFilter:
     def build(cls, texts: DataFrame, similarity: Similarity, orders: GlobalOrders, postings: int) -> "PrefixFilter":
         """Index the prefixes of `key` and `text`, which have about `postings` tokens under all orders together."""
         buckets = bucket_count(texts.sparkSession, postings)
+        first_buckets = fan_out(buckets)
         fields = texts.sparkSession.sparkContext.broadcast(vars(orders))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in text_portions(batches):
-                records = _postings(portion, similarity, GlobalOrders(**fields.value))
-                # A crowded token is known to be popular, so its holders need not meet and are spread by their key.
-                yield bundled(records, (records["token"] + records["key"] * records["crowded"]).view("u8"), buckets)
+                yield _bundles_of(_postings(portion, similarity, GlobalOrders(**fields.value)), first_buckets)
+
+        def rebundle(lot: pa.Table, finer_buckets: int) -> pa.RecordBatch:
+            return _bundles_of(unbundled(lot["bundle"], _POSTING), finer_buckets)
 
         def meet(bucket: pa.Table) -> pa.Table:
             return _meet(unbundled(bucket["bundle"], _POSTING), similarity)
 
-        bundles = texts.select("key", "text").mapInArrow(post, BUNDLES)
-        found = settle(bundles.groupBy("bucket").applyInArrow(meet, from_arrow_schema(_FOUND)), "prefixes")
+        bundles = by_bucket(texts.select("key", "text").mapInArrow(post, BUNDLES), buckets, rebundle)
+        found = settle(bundles.applyInArrow(meet, from_arrow_schema(_FOUND)), "prefixes")
         votes, holders = found.where("a IS NOT NULL").select("a", "b", "vote"), found.where("a IS NULL").drop("a", "b")
         return cls(similarity, len(orders.levels), votes, holders)
 
@@ -132,6 +134,11 @@ def _postings(portion: pa.RecordBatch, similarity: Similarity, orders: GlobalOrd
     return postings.ravel()
 
 
+def _bundles_of(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A crowded token is known to be popular, so its holders need not meet and are spread by their key."""
+    return bundled(postings, (postings["token"] + postings["key"] * postings["crowded"]).view("u8"), buckets)
+
+
 def _meet(postings: np.ndarray, similarity: Similarity) -> pa.Table:
     """The votes of a bucket's rare tokens, and the holders of its popular ones."""
     postings = postings.take(np.flatnonzero((_holder_counts(postings) > 1) | postings["crowded"]))

@@ -1,16 +1,19 @@
 """Keeping shuffles small where a corpus yields a record for every word.
 
 A shuffled row costs several times the dozen bytes that such a record holds. Tasks therefore send the records
-that are bound for one bucket as one compressed row, a bundle.
+that are bound for one bucket as one compressed row, a bundle. A large corpus needs more buckets than a portion of text
+has records, so there the records travel in two steps, each of which divides them among few enough to fill a bundle.
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.llm.columns import PORTION_BATCHES
 from tillstar.llm.ragged import run_starts
@@ -20,6 +23,8 @@ from tillstar.runtime.session import settings, shuffle_partitions
 BUNDLES = "bucket bigint, bundle binary"
 # A task holds the records of one bucket at a time.
 RECORDS_PER_BUCKET = 300_000
+# Divided among more buckets than this, a portion's records would cost more in tiny bundles than in a second shuffle.
+MAX_FAN_OUT = 1 << 15
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,6 +39,24 @@ def bucket_count(spark: SparkSession, records: int) -> int:
     return max(math.ceil(records / RECORDS_PER_BUCKET), 4 * shuffle_partitions(spark))
 
 
+def fan_out(buckets: int) -> int:
+    """Among how many buckets to divide records at first: all of them, or the square root where those are too many."""
+    return buckets if buckets <= MAX_FAN_OUT else math.isqrt(buckets - 1) + 1
+
+
+def by_bucket(bundles: DataFrame, buckets: int, rebundle: Callable[[pa.Table, int], pa.RecordBatch]) -> GroupedData:
+    """Bundles that were made for `fan_out(buckets)`, grouped into at least `buckets` and by any further columns.
+
+    `rebundle` divides the records of some bundles among a given number of buckets, by the same hashes as before.
+    """
+    keys, coarse = [name for name in bundles.columns if name != "bundle"], fan_out(buckets)
+    if coarse < buckets:
+        # A coarse bucket is too large for a task. Cut by sender, its lots hold the same records after a retry.
+        lots = bundles.withColumn("lot", F.spark_partition_id() % coarse).groupBy(*keys, "lot")
+        bundles = lots.applyInArrow(lambda lot: pa.table(rebundle(lot, coarse**2)), bundles.schema)
+    return bundles.groupBy(*keys)
+
+
 def bundled(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows of `BUNDLES` that hold a structured array, divided among the buckets by `hashes`."""
     targets = ((hashes >> np.uint64(16)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))

@@ -17,7 +17,7 @@ from tillstar.functions.columns import named
 from tillstar.llm.columns import byte_sizes, document_id, portions, text_portions, unused_name, whole_text
 from tillstar.llm.factoring import Reference, merged_spans
 from tillstar.llm.ragged import Ragged, ranges, run_starts
-from tillstar.llm.shuffling import BUNDLES, bucket_count, bundled, settle, unbundled
+from tillstar.llm.shuffling import BUNDLES, bucket_count, bundled, by_bucket, fan_out, settle, unbundled
 from tillstar.llm.words import mix, split_words, window_hashes
 
 WINDOW_WORDS = 13
@@ -90,32 +90,40 @@ def _cite_blocks(texts: DataFrame, window_words: int, block_words: int) -> DataF
     """
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     buckets = bucket_count(texts.sparkSession, size // WORD_BYTES)
+    first_buckets = fan_out(buckets)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_portions(batches):
             windows = window_hashes(split_words(portion["text"]).hashes(), window_words)
             doc_ids = np.repeat(portion["doc_id"].to_numpy(), windows.lengths)
             postings = np.rec.fromarrays([windows.values, doc_ids, windows.places() // block_words], _POSTING)
-            earliest, cited = _resolve(np.asarray(postings))
-            yield marked(bundled(earliest, earliest["window"], buckets), resolved=False)
-            yield marked(bundled(cited, mix(cited["doc_id"].view("u8"), 0), buckets), resolved=True)
+            yield from (_bundles_of(records, first_buckets) for records in _resolve(np.asarray(postings)))
 
-    def marked(bundles: pa.RecordBatch, resolved: bool) -> pa.RecordBatch:
-        return bundles.append_column("resolved", pa.repeat(resolved, bundles.num_rows))
+    def rebundle(lot: pa.Table, finer_buckets: int) -> pa.RecordBatch:
+        return _bundles_of(_records_in(lot), finer_buckets)
 
     def cite(bucket: pa.Table) -> pa.Table:
-        if bucket["resolved"][0].as_py():
-            cited = unbundled(bucket["bundle"], _CITATION)
-        else:
-            cited = _resolve(unbundled(bucket["bundle"], _POSTING))[1]
+        records = _records_in(bucket)
+        cited = records if records.dtype == _CITATION else _resolve(records)[1]
         return pa.table({name: cited[name].copy() for name in _CITATION.names})
 
     # Sorted, a retried task forms the same portions, whatever order its rows arrive in.
     bundles = texts.sortWithinPartitions("doc_id", "text").mapInArrow(index, f"{BUNDLES}, resolved boolean")
-    cited = bundles.groupBy("bucket", "resolved").applyInArrow(cite, "doc_id bigint, source_id bigint, block int")
+    cited = by_bucket(bundles, buckets, rebundle).applyInArrow(cite, "doc_id bigint, source_id bigint, block int")
     return cited.distinct()
 
 
+def _bundles_of(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Postings are bundled by their window. Citations travel beside them, by document and marked as `resolved`."""
+    resolved = records.dtype == _CITATION
+    bundles = bundled(records, mix(records["doc_id"].view("u8"), 0) if resolved else records["window"], buckets)
+    return bundles.append_column("resolved", pa.repeat(resolved, bundles.num_rows))
+
+
+def _records_in(bundles: pa.Table) -> np.ndarray:
+    return unbundled(bundles["bundle"], _CITATION if bundles["resolved"][0].as_py() else _POSTING)
+
+
 def _resolve(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest posting of each window, and the citations of it by later documents."""
     postings = postings.take(np.argsort(postings["doc_id"], kind="stable"))
