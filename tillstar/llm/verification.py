@@ -35,11 +35,11 @@ def verify(candidates: DataFrame, texts: DataFrame, census: DataFrame, similarit
     if pairs.isEmpty():
         return pairs.selectExpr("a", "b", "double(NULL) AS similarity")
     shingles = text_function(lambda portion: similarity.shingle_sets(portion).to_binary(), "binary")
-    sets = settle(_named_by(pairs, texts, "text").select("key", shingles("text").alias("shingles")), "sets")
+    sets = settle(_named_by(pairs, texts, "text").withColumn("shingles", shingles("text")).drop("text"), "sets")
     held = sets.selectExpr("sum(octet_length(shingles) div 8)").first()[0]
     lots = max(math.ceil(held / SHINGLES_PER_LOT), 4 * cores(texts.sparkSession))
 
-    of_a, of_b = (narrow_to(sets, pairs.selectExpr(f"{end} AS key"), ["key"]) for end in ("a", "b"))
+    of_a, of_b = (sets.where(role).select("key", "shingles") for role in ("is_a", "is_b"))
     visits = pairs.groupBy(*named(key="a", lot=f"pmod(b, {lots})")).agg(*named(partners="collect_list(b)"))
     meetings = (
         of_b.selectExpr("*", f"pmod(key, {lots}) AS lot")
@@ -52,9 +52,14 @@ def verify(candidates: DataFrame, texts: DataFrame, census: DataFrame, similarit
 
 
 def _named_by(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """One of the rows for each key in the pairs, and for few others."""
-    keys = pairs.selectExpr("explode(array(a, b)) AS key")
-    return narrow_to(rows.select("key", *columns), keys, ["key"]).dropDuplicates(["key"])
+    """One of the rows for each key in the pairs and for no other, with whether it `is_a` or `is_b` of any pair.
+
+    The filter at the scan lets more strangers pass the more keys there are; the join behind it removes them.
+    """
+    keys = pairs.selectExpr("posexplode(array(a, b)) AS (side, key)")
+    roles = keys.groupBy("key").agg(*named(is_a="bool_or(side = 0)", is_b="bool_or(side = 1)"))
+    likely = narrow_to(rows.select("key", *columns), keys, ["key"]).dropDuplicates(["key"])
+    return likely.join(roles.hint("shuffle_hash"), "key")
 
 
 def _within_reach(candidates: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
