@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import bag, documents_of, edited, odd_rows, prose, words_of
+from tillstar.llm import shuffling, verification
 from tillstar.llm.jaccard import JaccardJoin
 from tillstar.llm.prefix_filter import PrefixFilter
 from tillstar.llm.shingles import Similarity, take_census
@@ -66,6 +67,13 @@ def test_components_equal_brute_force(spark, as_on_a_cluster, similarity, option
     assert bag(join.components().collect()) == bag(brute_force(rows, similarity))
 
 
+def test_components_are_the_same_when_postings_travel_in_two_steps(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(shuffling, "MAX_FAN_OUT", 4)
+    rows = [*odd_rows(), *enumerate(tangled_texts(), 100)]
+    join = JaccardJoin(documents_of(spark, rows), crowd=20)
+    assert bag(join.components().collect()) == bag(brute_force(rows, Similarity()))
+
+
 def test_links_are_all_pairs_of_different_texts_and_membership_has_the_copies(spark):
     exactly_four_fifths = ["a b c d e f", "a b c d e f g"]
     texts, similarity = [*exactly_four_fifths, *tangled_texts()], Similarity(3, Fraction(4, 5))
@@ -115,5 +123,21 @@ def test_unrelated_candidates_are_refuted_without_their_texts(spark):
     assert verify(neighbours, unreadable, census, Similarity()).isEmpty()
 
 
+def test_only_candidates_are_shingled_even_if_the_scan_filter_lets_everything_pass(spark, monkeypatch):
+    stored = {}
+
+    def recorded(rows, purpose):
+        return stored.setdefault(purpose, shuffling.settle(rows, purpose))
+
+    monkeypatch.setattr(verification, "narrow_to", lambda table, wanted, key: table)
+    monkeypatch.setattr(verification, "settle", recorded)
+    texts = [edited(prose(0, 200), 1, 1), *(prose(n, 200) for n in range(20))]
+    keyed = documents_of(spark, list(enumerate(texts))).selectExpr("*", "doc_id AS key")
+    census, _ = take_census(keyed, Similarity(), orders=1, crowd=100)
+    links = verify(spark.sql("SELECT 0L AS a, 1L AS b"), keyed, census, Similarity())
+    assert bag(links.select("a", "b").collect()) == [(0, 1)]
+    assert bag(stored["sets"].select("key").collect()) == [(0,), (1,)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents_of(spark, [])).components().collect() == []

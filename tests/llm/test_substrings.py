@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents_of, edited, odd_rows, prose, words_of
 from tests.support.session import plan_of
+from tillstar.llm import shuffling
 from tillstar.llm.factoring import Reference, merged_spans
 from tillstar.llm.ragged import Ragged
 from tillstar.llm.substrings import keep_new_passages, remove_repeated_passages
@@ -47,8 +48,10 @@ def test_factors_cover_just_the_shared_windows_even_if_hashes_collide(words, blo
     assert [place for span in spans for place in range(*span)] == covered
 
 
-@pytest.mark.parametrize("width, block_words", [(13, 64), (4, 3)])
-def test_removal_equals_brute_force(spark, as_on_a_cluster, width, block_words):
+@pytest.mark.parametrize("width, block_words, in_two_steps", [(13, 64, False), (4, 3, False), (13, 64, True)])
+def test_removal_equals_brute_force(spark, as_on_a_cluster, monkeypatch, width, block_words, in_two_steps):
+    if in_two_steps:
+        monkeypatch.setattr(shuffling, "MAX_FAN_OUT", 4)
     chance, passage, original = random.Random(width), prose("passage", 70), prose("original", 400)
     rows = [
         *odd_rows(),
