@@ -17,7 +17,7 @@ from tillstar.runtime.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts without letters or a likely language."""
     use_portion_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 

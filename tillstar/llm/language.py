@@ -97,7 +97,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, unchanged, whose language is identified with at least `min_score`.
 
-    A model that knows no language can judge nothing; then only the texts without a letter go.
+    A text in a script that the model has not seen ties among all its languages. One in an unlearned language of a
+    known script passes as the nearest. A model that knows no language drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
