@@ -42,7 +42,7 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, block_valu
 
     def tiles(rows: DataFrame, query_block: Column, corpus_block: Column):
         keys = {"dimension": F.size("embedding"), "query_block": query_block, "corpus_block": corpus_block}
-        return rows.select("*", *(key.alias(name) for name, key in keys.items())).groupBy(*keys)
+        return rows.distinct().select("*", *(key.alias(name) for name, key in keys.items())).groupBy(*keys)
 
     found = (
         tiles(queries, _own_block(query_blocks), _every_block(corpus_blocks))
@@ -61,14 +61,12 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, block_valu
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return (
-        rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-        .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-        .distinct()
-    )
+    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
 
 
 def _blocks_for(rows: DataFrame, block_values: int) -> int:
+    """Repeated rows count too: that can only make blocks smaller, and needs no shuffle of the vectors."""
     return math.ceil((rows.selectExpr("sum(size(embedding))").first()[0] or 1) / block_values)
 
 
