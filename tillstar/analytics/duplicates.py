@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
 from tillstar.functions.text import folded
@@ -12,6 +13,7 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import Lookup, look_up
 from tillstar.operators.spreading import spread_if_coarse
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import shuffle_partitions
 
 NAME, ADDRESS, PET = ("first_name", "last_name"), ("country", "postal_code"), ("pet_type", "pet_name", "pet_breed")
 PERSONAL_FIELDS = (*NAME, *ADDRESS, *PET, "age")
@@ -28,9 +30,10 @@ BLOCKING_KEYS = (
     ("first_name", "postal_code", "pet_name"),
     ("last_name", "postal_code", "pet_name"),
 )
-# All profiles of a block up to this size are compared. A larger one is divided by each of the refinements.
-SMALL_BLOCK = 32
-REFINEMENTS = (("mailbox",), NAME, ADDRESS, PET, ("age",))
+# A block above this size is cut into tiles, so that many tasks share its comparisons.
+TILED_BLOCK = 256
+# Aliases are profiles that differ only in the email, but not in its mailbox. More than this many form a crowd.
+CROWD = 32
 
 # How much each kind of evidence counts, and the fields that it compares.
 EVIDENCE = {
@@ -50,17 +53,22 @@ AGE_SPAN = 10
 CONTRADICTION = 0.6
 
 _ENDS = ("customer_a", "customer_b")
+_ROUNDING = 1e-9
 
 
 def likely_duplicates(customers: DataFrame, min_score: float = 0.8) -> DataFrame:
     """Pairs `customer_a` < `customer_b` that are probably one person, with a `score` and its parts, all 0 to 1.
 
+    All profiles that share a block are compared, whatever its size. Evidence that either row lacks does not count
+    for or against, but there must be enough of it.
+
     Rows with equal profiles are each paired with their oldest, which stands for them in all other comparisons. The
-    work is thus linear even if a third of all rows are copies of one person. Evidence that either row lacks does
-    not count for or against, but there must be enough of it.
+    aliases of a crowd are tied together through their oldest too, and keep all their pairs with other rows. The
+    work is thus linear even if a third of all rows are copies of one person.
     """
     profiles = _profiles(customers)
-    return _scored(_candidate_pairs(profiles), profiles).where(f"score >= {min_score}")
+    candidates = _candidate_pairs(profiles.selectExpr("*", f"double({min_score}) AS min_score"))
+    return _scored(candidates, profiles).where(f"score >= {min_score}")
 
 
 def without_contradictions(customers: DataFrame, duplicates: DataFrame) -> DataFrame:
@@ -96,30 +104,71 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    distinct = materialize(profiles.groupBy("profile").agg(*named(oldest="min(customer_id)")), "distinct-profiles")
-    copies = look_up(profiles, Lookup(distinct, ["profile"]), spread_by="customer_id").select("oldest", "customer_id")
-    found = [copies]
-    members = distinct.selectExpr("oldest AS customer_id", "profile", f"explode({_first_masks()}) AS mask")
-    while True:
-        sized = materialize(_with_blocks(members), "customer-blocks")
-        small, large = sized.where(f"size <= {SMALL_BLOCK}"), sized.where(f"size > {SMALL_BLOCK}")
-        ids = small.groupBy("block").agg(*named(ids="collect_list(customer_id)"))
-        found.append(ids.selectExpr("ids", "explode(ids) AS first_id").selectExpr("first_id", "explode(ids)"))
-        if large.isEmpty():
-            break
-        found.append(large.select("oldest", "customer_id"))
-        finer = "array_remove(array({}), mask)".format(", ".join(f"mask | {_mask(more)}" for more in REFINEMENTS))
-        members = large.selectExpr("customer_id", "profile", f"explode({finer}) AS mask").distinct()
-    pairs = union_all(part.toDF(*_ENDS) for part in found)
+    """Copies with their oldest, and the profiles of each block that may reach their `min_score` together."""
+    distinct = profiles.groupBy("profile", "min_score").agg(*named(customer_id="min(customer_id)"))
+    distinct = materialize(distinct, "distinct-profiles")
+    originals = Lookup(distinct.selectExpr("profile", "customer_id AS oldest"), ["profile"])
+    copies = look_up(profiles, originals, spread_by="customer_id").select("oldest", "customer_id")
+
+    people = materialize(_with_crowds(distinct), "customer-crowds")
+    # The oldest of a crowd stands for it in all blocks but those of the emails.
+    masks = f"filter({_block_masks()}, mask -> crowd IS NULL OR crowd = customer_id OR mask = {_mask(['email'])})"
+    blocks = materialize(_with_blocks(people.selectExpr("*", f"explode({masks}) AS mask")), "customer-blocks")
+    close = _close_pairs(blocks)
+    aliases = people.where("crowd IS NOT NULL").select("crowd", "customer_id")
+    for end in _ENDS:
+        close = close.join(aliases.toDF("crowd", "alias"), F.expr(f"{end} = crowd AND under_any_email"), "left")
+        close = close.withColumn(end, F.coalesce("alias", end)).drop("crowd", "alias")
+    ordered = close.select(F.least(*_ENDS), F.greatest(*_ENDS))
+    pairs = union_all(part.toDF(*_ENDS) for part in (copies, aliases, ordered))
     return materialize(pairs.where("customer_a < customer_b").distinct(), "candidate-pairs")
 
 
+def _with_crowds(distinct: DataFrame) -> DataFrame:
+    """Add the oldest of each profile's `crowd`, unless `min_score` is so high that aliases might not be duplicates."""
+    person = ", ".join(f"profile.{name}" for name in ("mailbox", *PERSONAL_FIELDS))
+    people = distinct.selectExpr("*", f"struct({person}) AS person")
+    lowest_score = 1 - EVIDENCE["email_similarity"][0] * (1 - OTHER_HOST) / MIN_EVIDENCE
+    crowds = (
+        people.where(f"min_score < {lowest_score - _ROUNDING}")
+        .groupBy("person")
+        .agg(*named(crowd="min(customer_id)", size="count(*)"))
+        .where(f"size > {CROWD}")
+    )
+    crowds = materialize(crowds.drop("size"), "crowds")
+    return look_up(people, Lookup(crowds, ["person"]), spread_by="customer_id").drop("person")
+
+
+def _close_pairs(blocks: DataFrame) -> DataFrame:
+    """The pairs within each block that would reach `min_score` at one host. Another host only lowers a score.
+
+    Every two tiles of a block meet once, and pairs are judged as the join makes them, so no others are stored.
+    Those with enough evidence hold `under_any_email`; the rest depend on their equal emails.
+    """
+    tiles = f"ceil(sqrt(size / {TILED_BLOCK}))"
+    tiled = blocks.selectExpr("*", f"pmod(xxhash64(customer_id), {tiles}) AS tile")
+    meetings = {
+        "a": ("tile AS tile_a", f"explode(sequence(tile, {tiles} - 1)) AS tile_b", "min_score"),
+        "b": ("explode(sequence(0, tile)) AS tile_a", "tile AS tile_b"),
+    }
+    key, partitions = ["block", "tile_a", "tile_b"], shuffle_partitions(blocks.sparkSession)
+    a, b = (
+        tiled.selectExpr("block", *meeting, f"customer_id AS customer_{side}", f"profile AS {side}")
+        for side, meeting in meetings.items()
+    )
+    pairs = a.repartition(partitions, *key).join(b.repartition(partitions, *key).hint("merge"), key)
+    margins = (f"coalesce({EVIDENCE[name][0]} * ({value} - min_score), 0)" for name, value in _similarities().items())
+    close = f"(a.email = b.email OR {_enough_evidence()}) AND {' + '.join(margins)} >= -{_ROUNDING}"
+    pairs = pairs.where(f"(tile_a < tile_b OR customer_a < customer_b) AND {close}")
+    return pairs.selectExpr(*_ENDS, f"{_enough_evidence()} AS under_any_email")
+
+
 def _mask(fields: Sequence[str]) -> int:
     """A set of profile fields as bits."""
     return sum(1 << PROFILE_FIELDS.index(name) for name in fields)
 
 
-def _first_masks() -> str:
+def _block_masks() -> str:
     """The keys by which a profile is blocked: the `BLOCKING_KEYS`, and if it has a name, all its fields but any one."""
     keys = [(key, key) for key in BLOCKING_KEYS]
     keys += [(NAME, key) for key in combinations(PERSONAL_FIELDS, len(PERSONAL_FIELDS) - 1)]
@@ -129,10 +178,10 @@ def _first_masks() -> str:
 
 
 def _with_blocks(members: DataFrame) -> DataFrame:
-    """The members who agree with others in the fields of their `mask`, with that `block`, its `size` and `oldest`."""
+    """The members who agree with others in the fields of their `mask`, with that `block` and its `size`."""
     parts = (f"IF(mask & {_mask([name])} > 0, concat_ws('', string(profile.{name})), '')" for name in PROFILE_FIELDS)
     blocked = members.selectExpr("*", f"xxhash64(mask, {', '.join(parts)}) AS block")
-    blocks = blocked.groupBy("block").agg(*named(oldest="min(customer_id)", size="count(*)")).where("size > 1")
+    blocks = blocked.groupBy("block").agg(*named(size="count(*)")).where("size > 1")
     return look_up(blocked, Lookup(blocks, ["block"]), spread_by="customer_id").where("size IS NOT NULL")
 
 
@@ -140,19 +189,28 @@ def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs on which there is enough evidence, with their `score` and its parts."""
     sides = [Lookup(profiles.toDF(f"customer_{side}", side), [f"customer_{side}"]) for side in "ab"]
     pairs = look_up(spread_if_coarse(pairs, *_ENDS), *sides, spread_by=", ".join(_ENDS))
-    evidence = " + ".join(f"{weight} * ({_in_both(fields)}) / {len(fields)}" for weight, fields in EVIDENCE.values())
-    pairs = pairs.where(f"a.email = b.email OR {evidence} >= {MIN_EVIDENCE}")
+    pairs = pairs.where(f"a.email = b.email OR {_enough_evidence()}")
 
-    similarities = {name: _text_similarity(fields) for name, (_, fields) in EVIDENCE.items()}
+    similarities = _similarities()
     similarities["email_similarity"] += f" * IF(a.host = b.host, 1, {OTHER_HOST})"
-    age_gap = "abs(double(a.age) - b.age)"
-    similarities["age_similarity"] = f"IF({age_gap} > {AGE_SPAN}, 0, 1 - {age_gap} / {AGE_SPAN})"
     # Stored, since Spark would compute the edit distances anew wherever the score and its filter name them.
     compared = materialize(pairs.select(*_ENDS, *named(**similarities)), "compared-pairs")
     score = _weighted_mean({name: weight for name, (weight, _) in EVIDENCE.items()})
     return compared.selectExpr(*_ENDS, f"{score} AS score", *similarities)
 
 
+def _similarities() -> dict[str, str]:
+    """How alike `a` and `b` are in each kind of evidence, their hosts aside; null where either lacks it."""
+    similarities = {name: _text_similarity(fields) for name, (_, fields) in EVIDENCE.items()}
+    age_gap = "abs(double(a.age) - b.age)"
+    return similarities | {"age_similarity": f"IF({age_gap} > {AGE_SPAN}, 0, 1 - {age_gap} / {AGE_SPAN})"}
+
+
+def _enough_evidence() -> str:
+    evidence = " + ".join(f"{weight} * ({_in_both(fields)}) / {len(fields)}" for weight, fields in EVIDENCE.values())
+    return f"{evidence} >= {MIN_EVIDENCE}"
+
+
 def _in_both(fields: Sequence[str]) -> str:
     """How many of the fields both rows have."""
     return " + ".join(f"int(a.{field} IS NOT NULL AND b.{field} IS NOT NULL)" for field in fields)
