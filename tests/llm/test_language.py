@@ -62,6 +62,19 @@ def test_filtering_keeps_clear_documents_unchanged(spark, model):
     assert bag(keep_identified(docs, model, 0.9).collect()) == [(1, "the dog and the cat", "extra", "extra")]
 
 
+@pytest.mark.parametrize("languages", [1, 2, 3])
+def test_a_long_text_in_an_unseen_script_is_dropped(spark, languages):
+    # The texts are made up.
+    model = learned(spark, [*LESSONS[:2], ("il y a un chat", "fr")][:languages])
+    docs = documents_of(spark, [(1, "the dog and the cat"), (2, "собака и кошка идут домой " * 200)])
+    assert bag(keep_identified(docs, model).collect()) == [(1, "the dog and the cat")]
+
+
+def test_words_in_an_unseen_script_favour_no_language(spark, model):
+    alone, mixed = predictions(spark, model, "Katze", "Katze" + " кошка" * 1000)
+    assert mixed == alone
+
+
 def test_without_labels_nothing_is_identified_and_no_prose_is_dropped(spark):
     blank = learned(spark, [])
     assert predictions(spark, blank, "the dog") == [("und", 0)]

@@ -85,8 +85,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its probability among the model's languages, from the whole `text` alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
-    Ties go to the language whose name sorts first. Every row stays, repeated ones too, with its other columns,
-    unless they have one of the two new names. No rows give no rows. Nothing is shuffled.
+    Ties go to the language whose name sorts first, with score 0 if the model knows no character of the text's words.
+    Every row stays, repeated ones too, with its other columns, unless they have one of the two new names. No rows
+    give no rows. Nothing is shuffled.
     """
     fields = docs.sparkSession.sparkContext.broadcast(vars(model))
     predict = text_function(lambda texts: _predict(texts, LanguageModel(**fields.value)), "lang string, score double")
@@ -97,8 +98,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, unchanged, whose language is identified with at least `min_score`.
 
-    A text in a script that the model has not seen ties among all its languages. One in an unlearned language of a
-    known script passes as the nearest. A model that knows no language drops only the texts without a letter.
+    A text wholly in a script that the model has not seen scores 0. One in an unlearned language of a known script
+    passes as the nearest. A model that knows no language drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -129,9 +130,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for lang in portion["lang"].unique():
             codes, words, _ = _letter_words(portion["text"].filter(pc.equal(portion["lang"], lang)))
             uses = np.bincount(codes.values, minlength=len(words))
-            characters = _characters(words)
             for n in range(LONGEST_NGRAM + 1):
-                features = _whole_words(words) if n == _WHOLE_WORD else window_hashes(characters, n)
+                features = _whole_words(words) if n == _WHOLE_WORD else _ngrams(words, n)
                 which, distinct = pd.factorize(features.values.view(np.int64))
                 yield pa.record_batch(
                     {
@@ -147,23 +147,27 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     codes, words, has_letter = _letter_words(texts)
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
-        totals = [codes.holding(row.take(codes.values)).reduce(np.add, np.float64) for row in _score(words, model)]
+        gains, known = _score(words, model)
+        totals = [codes.holding(row.take(codes.values)).reduce(np.add, np.float64) for row in gains]
         likelihoods = np.array(totals)[:, has_letter]
         best[has_letter] = likelihoods.argmax(axis=0)
         scores[has_letter] = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
+        scores[codes.holding(known.take(codes.values)).reduce(np.maximum) == 0] = 0
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
 
-def _score(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Per language and word: the word's own gain, or else the mean gain of its longest known n-grams."""
+def _score(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Per language and word its own gain, or else the mean gain of its longest known n-grams; and 1 if it has any."""
     scores, known = model.add_up(_whole_words(words))
     unseen = np.flatnonzero(known == 0)
     for n in range(LONGEST_NGRAM, 0, -1):
-        sums, known = model.add_up(window_hashes(_characters(words.take(unseen)), n))
+        sums, known = model.add_up(_ngrams(words.take(unseen), n))
         scores[:, unseen] = sums / np.maximum(known, 1)
         unseen = unseen[known == 0]
-    return scores
+    scored = np.ones(len(words), np.uint8)
+    scored[unseen] = 0
+    return scores, scored
 
 
 def _letter_words(texts: pa.Array) -> tuple[Ragged, pa.Array, np.ndarray]:
@@ -183,8 +187,8 @@ def _whole_words(words: pa.Array) -> Ragged:
     return Ragged(hash_each(words), np.arange(len(words) + 1))
 
 
-def _characters(words: pa.Array) -> Ragged:
-    """Hashes of each word's characters between two spaces, so that n-grams tell its beginning and end."""
-    padded = pc.binary_join_element_wise(" ", words, " ", "")
+def _ngrams(words: pa.Array, n: int) -> Ragged:
+    """Hashes of each word's n-grams. Spaces mark its beginning and end, but a space alone tells no language."""
+    padded = pc.binary_join_element_wise(" ", words, " ", "") if n > 1 else words
     points = code_points(Ragged.of_bytes(padded).values).astype(np.uint64)
-    return Ragged.of_lengths(mix(points, 0), pc.utf8_length(padded).to_numpy())
+    return window_hashes(Ragged.of_lengths(mix(points, 0), pc.utf8_length(padded).to_numpy()), n)
