@@ -4,7 +4,7 @@ from tests.llm.corpora import documents_of, odd_rows, prose
 from tests.support.compare import stored_rows
 from tests.support.session import plan_of
 from tillstar.llm import queries
-from tillstar.llm.known_licences import RESERVED, TEXTS
+from tillstar.llm.known_licences import RESERVED, TEXTS, licence_files
 from tillstar.llm.licences import scan_licences
 
 
@@ -27,6 +27,23 @@ def test_every_known_text_is_found_in_disguise(spark):
     assert scanned(spark, rows) == {number: (name, [name]) for number, name in enumerate(TEXTS)}
 
 
+def test_entire_files_of_long_licences_are_found(spark):
+    names = ["Apache-2.0", "CC-BY-3.0", "CC-BY-SA-4.0", "CC0-1.0", "MPL-2.0", "Unlicense"]
+    names += ["GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only"]
+    texts = licence_files()
+    apache = texts["Apache-2.0"]
+    # The copyright holder and the changed word are made up.
+    cases = [
+        *((name, texts[name]) for name in names),
+        *((name, textwrap.indent(texts[name].upper(), "# ").replace("\n", "\r\n")) for name in names),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Jo Example")),
+        (None, apache.replace("irrevocable", "revocable")),
+    ]
+    found = scanned(spark, [(number, text) for number, (_, text) in enumerate(cases)])
+    assert [found[number][0] for number in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_a_title_is_allowed_but_a_changed_word_is_not(spark):
     mit = TEXTS["MIT"]
     rows = [(1, f"The MIT License (MIT)\n\n{mit}"), (2, mit.replace("without restriction", "with restriction"))]

@@ -1,6 +1,7 @@
 """The public wording of common licences and licence notices, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -104,6 +105,9 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 """,
 }
 
+# Copies of a licence file often stop before or after one of these phrases, where the terms give way to advice.
+END_PHRASES = ("END OF TERMS AND CONDITIONS", "For more information, please refer to")
+
 # The names by which titles and notices call a licence, besides its identifier.
 NAMES = {
     "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
@@ -141,6 +145,13 @@ NOTICE_PARTS = (
 )
 
 
+def licence_files() -> dict[str, str]:
+    """The entire licence files that the package holds."""
+    folder = files(__package__) / "licence_texts"
+    names = sorted(file.name for file in folder.iterdir() if file.name.endswith(".txt"))
+    return {name.removesuffix(".txt"): (folder / name).read_text(encoding="utf-8") for name in names}
+
+
 def known_wordings() -> Iterator[tuple[str, str]]:
     """Pairs of a licence and a text that states it."""
     commons = {
@@ -150,6 +161,10 @@ def known_wordings() -> Iterator[tuple[str, str]]:
     for licence, text in TEXTS.items():
         titles = ["", *NAMES[licence], *(f"The {name}" for name in NAMES[licence])]
         yield from ((licence, "\n".join(parts)) for parts in product(titles, ["", "All rights reserved"], [text]))
+    for licence, text in licence_files().items():
+        yield licence, text
+        for terms, end, _ in (text.partition(phrase) for phrase in END_PHRASES if phrase in text):
+            yield from ((licence, terms), (licence, terms + end))
     for licence, names in (NAMES | commons).items():
         yield licence, f"SPDX-License-Identifier: {licence}"
         yield from ((licence, " ".join(parts)) for parts in product(*NOTICE_PARTS, [licence, *names]))
