@@ -2,7 +2,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -62,6 +62,21 @@ def test_the_search_beats_best_fit_on_middling_lengths():
     assert len(pack(lengths, 2048)) < 0.99 * len(best_fit_decreasing(lengths, 2048))
 
 
+def test_no_gainful_exchange_is_left_among_many_underfull_bins():
+    lengths = random.Random(1).choices(range(500, 1100), k=900)
+    bins = pack(lengths, 2048)
+    assert sorted(item for items in bins for item in items) == list(range(len(lengths)))
+    assert len(bins) > math.ceil(sum(lengths) / 2048)
+
+    def offers(items):
+        return [(count, fill_of(some, lengths)) for count in range(3) for some in combinations(items, count)]
+
+    underfull = [(fill, offers(items)) for items in bins if (fill := fill_of(items, lengths)) < 2048]
+    for (giver_fill, given), (taker_fill, taken) in permutations(underfull, 2):
+        shifts = [out - back for (m, out), (n, back) in product(given, taken) if m + n <= 3 and out > back]
+        assert not any(giver_fill < taker_fill + shift <= 2048 for shift in shifts)
+
+
 def test_odd_rows_are_packed_whole_through_many_pools(spark, as_on_a_cluster, tokenize):
     exact_fits = [(900, " a" * 63), (901, " a" * 64), (902, " a" * 127)]
     rows = [*odd_rows(), *exact_fits, *((100 + n, prose(n, n % 37)) for n in range(600))]

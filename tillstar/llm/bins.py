@@ -13,7 +13,7 @@ import numpy as np
 
 Bin = list[int]
 
-# The search looks at this many underfull bins at a time, and carries the emptiest quarter on to the next ones.
+# A first, cheap pass looks at this many underfull bins at a time, and carries the emptiest quarter on to the next ones.
 NEIGHBOURHOOD = 96
 
 
@@ -44,8 +44,17 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def improve(bins: list[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]:
-    """Exchange items among all underfull bins, unless the free space that is left could not empty another."""
+    """Exchange items among all underfull bins until none gains, or the free space could not empty another bin."""
     fewest = -(-sum(lengths) // capacity)
+    bins = _improve_nearby(bins, lengths, capacity, fewest)
+    if len(bins) <= fewest:
+        return bins
+    full = [items for items in bins if fill_of(items, lengths) == capacity]
+    underfull = [items for items in bins if fill_of(items, lengths) < capacity]
+    return full + _Neighbourhood(underfull, lengths, capacity).search(fewest - len(full))
+
+
+def _improve_nearby(bins: list[Bin], lengths: Sequence[int], capacity: int, fewest: int) -> list[Bin]:
     done = [items for items in bins if fill_of(items, lengths) == capacity]
     waiting = [items for items in bins if fill_of(items, lengths) < capacity]
     waiting.sort(key=lambda items: fill_of(items, lengths))
@@ -65,10 +74,10 @@ class _Neighbourhood:
         self.bins, self.lengths, self.capacity = [list(items) for items in bins], lengths, capacity
         self.offers = [self._offers_of(number) for number in range(len(bins))]
 
-    def search(self) -> list[Bin]:
-        """Exchange until no exchange raises the squared fill; the bins that are left, the emptiest first."""
+    def search(self, fewest: int = 0) -> list[Bin]:
+        """Exchange until none raises the squared fill or `fewest` bins are left; those left, the emptiest first."""
         improved = True
-        while improved:
+        while improved and sum(map(bool, self.bins)) > fewest:
             improved = False
             for giver in sorted(range(len(self.bins)), key=lambda number: fill_of(self.bins[number], self.lengths)):
                 while self._make_best_exchange(giver):
