@@ -1,8 +1,7 @@
 """Cutting CSV text into records, and records into the fields that their file's header names.
 
-Quotes are doubled, a backslash is ordinary, and lines end in LF or CRLF. Spark's CSV reader does not serve here: it
-binds the files of one read to a single column order, numbers no records, and cannot keep a quoted CR apart from one
-that ends a line.
+Quotes are doubled, a backslash is ordinary, and lines end in LF or CRLF. Spark's `from_csv` parses the fields. Records
+and headers are found here, since Spark's file reader binds all files to a single column order and numbers no records.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,10 @@ _QUOTED = r'(?:[^"]++|"")*+'
 # A quote opens a quoted text only at the start of a field.
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_FIELD_TEXT = rf',"?+((?<="){_QUOTED}|[^,]*+)'
+# The most fields that `from_csv` takes in one call.
+_PARSER_FIELDS = 20480
+# With the line end named, a CR in a field stays as it is.
+_OPTIONS = rf"""map('escape', '"', 'lineSep', '\n', 'maxColumns', '{_PARSER_FIELDS}')"""
 # Files that were joined end to end repeat the usual header; its second to fourth names give it away.
 _USUAL_HEADER = r"\A[^,]*+" + "".join(f',"?{name}"?' for name in list(RAW_RECORD)[1:4]) + r"(?:,|\r?\z)"
 
@@ -54,18 +56,35 @@ def layout_of(header: str, assume_usual_order: bool) -> str:
     places = f"transform({known}, name -> int(size(names) - nullif(array_position(names, name), 0)))"
     if assume_usual_order:
         places = f"IF(arrays_overlap(names, {known}), {places}, sequence(0, {len(RAW_RECORD) - 1}))"
-    return f"transform(array(reverse({_fields(header)})), names -> {places})[0]"
+    return f"transform(array(reverse({_each_field(header)})), names -> {places})[0]"
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Replace `line` and `layout` by the fields of the raw record; empty and absent ones are null."""
-    value = """replace(nullif(get(fields, place), ''), '""', '"')"""
-    arranged = f"transform(array({_fields('line')}), fields -> transform(layout, place -> {value}))[0]"
+    commas = "octet_length(line) - octet_length(replace(line, ',', ''))"
+    unusual = f"array_max(layout) >= {len(RAW_RECORD)} OR {commas} >= {_PARSER_FIELDS} OR contains(line, chr(0))"
+    fields = f"IF({unusual}, {_each_field('line')}, {_first_fields('line')})"
+    arranged = f"transform(array({fields}), fields -> transform(layout, place -> get(fields, place)))[0]"
     return records.selectExpr("* EXCEPT (line, layout)", f"{arranged} AS arranged").selectExpr(
         "* EXCEPT (arranged)", *(f"arranged[{place}] AS {name}" for place, name in enumerate(RAW_RECORD))
     )
 
 
-def _fields(line: str) -> str:
-    without_line_end = rf"IF(endswith({line}, '\r'), left({line}, char_length({line}) - 1), {line})"
-    return f"regexp_extract_all(',' || {without_line_end}, r'{_FIELD_TEXT}')"
+def _first_fields(line: str) -> str:
+    """As many fields as the raw record has, parsed in one call."""
+    names = [f"field_{place}" for place in range(len(RAW_RECORD))]
+    schema, values = ", ".join(f"{name} string" for name in names), ", ".join(f"parsed.{name}" for name in names)
+    parsed = f"from_csv({_without_line_end(line)}, '{schema}', {_OPTIONS})"
+    return f"transform(array({parsed}), parsed -> array({values}))[0]"
+
+
+def _each_field(line: str) -> str:
+    """All fields of a line of any width. They are parsed one by one, as `from_csv` needs to know their number."""
+    pieces = f"regexp_extract_all(',' || {_without_line_end(line)}, r',({_FIELD})')"
+    # The parser drops a NUL beside a quote, so NULs pass through it escaped.
+    value = f"from_csv(replace(replace(piece, '~', '~1'), chr(0), '~0'), 'value string', {_OPTIONS}).value"
+    return f"transform({pieces}, piece -> replace(replace({value}, '~0', chr(0)), '~1', '~'))"
+
+
+def _without_line_end(line: str) -> str:
+    return rf"IF(endswith({line}, '\r'), left({line}, char_length({line}) - 1), {line})"
